@@ -15,11 +15,13 @@ from shopreach.sources.scratch import materialize
 PREVIEW_ROWS = 5
 
 
-def preview(answer: DataFrame, rows: int = PREVIEW_ROWS) -> None:
-    """Print the first rows of an answer and its number of rows, computing it once."""
+def preview(answer: DataFrame, rows: int = PREVIEW_ROWS, save_to: str | None = None) -> None:
+    """Print the first rows of an answer and its number of rows, and save it if asked, computing it once."""
     answer.persist()
     try:
         row_count = answer.count()
+        if save_to:
+            answer.write.parquet(save_to)
         answer.show(rows, truncate=False)
         print(f"{row_count} rows")
     finally:

@@ -10,7 +10,9 @@ SELECT
         ELSE 'string'
     END AS inferred_type,
     count(cell) AS value_count,
-    count(*) - count(cell) AS null_count,
+    count(raw_cells.column_name) - count(cell) AS null_count,
     CAST(max(length(cell)) AS INTEGER) AS max_length
-FROM raw_cells
+FROM information_schema.columns
+LEFT JOIN raw_cells USING (table_name, column_name)
+WHERE table_name IN ('raw_messages', 'raw_events', 'raw_campaigns', 'raw_first_purchase', 'raw_friends')
 GROUP BY table_name, column_name

@@ -13,13 +13,15 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
+LOCAL_MEMORY = "6g"
 
 
 def start_session(local_cores: int | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """The session that ``spark-submit`` describes, or a single-machine one when ``local_cores`` is given."""
     builder = SparkSession.builder.appName("shopreach")
     if local_cores:
-        builder = builder.master(f"local[{local_cores}]").config("spark.sql.shuffle.partitions", local_cores)
+        local = {"spark.sql.shuffle.partitions": local_cores, "spark.driver.memory": LOCAL_MEMORY}
+        builder = builder.master(f"local[{local_cores}]").config(map=local)
     return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
-from itertools import count
+from itertools import count, islice
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopreach.functions.measures import total
@@ -39,32 +40,59 @@ def _modularity(links: DataFrame, total_weight: int) -> Fraction:
     return Fraction(within, total_weight) - Fraction(int(expected), total_weight**2)
 
 
-def _move(links: DataFrame, nodes: DataFrame, total_weight: int, may_move: Column) -> DataFrame:
-    """Each node whose links pass ``may_move`` goes to the neighbouring group that gains most, or stays."""
-    pulls = skew_join(links.where(may_move), nodes.select("node", "group").toDF("dst", "group"), ["dst"])
+def _wishes(links: DataFrame, nodes: DataFrame, total_weight: int) -> DataFrame:
+    """Each node's best ``target`` among its own and neighbouring groups, and the ``benefit`` if it alone moved."""
+    pulls = skew_join(links, nodes.select("node", "group").toDF("dst", "group"), ["dst"])
     options = (
         pulls.select(F.col("src").alias("node"), "degree", "group", "weight")
-        .unionByName(nodes.withColumn("stays", F.lit(True)), allowMissingColumns=True)
+        .unionByName(nodes.withColumn("own", F.lit(True)), allowMissingColumns=True)
         .groupBy("node", "degree", "group")
-        .agg(total("weight").alias("weight"), F.count("stays").alias("stays"))
+        .agg(total("weight").alias("weight"), (F.count("own") > 0).alias("own"))
     )
     volumes = nodes.groupBy("group").agg(F.sum("degree").alias("volume"))
-    others = F.col("volume") - F.col("stays") * F.col("degree")
-    gain = F.col("weight") - F.col("degree") * (others / total_weight)
-    choice = F.max_by("group", F.struct(gain, "stays", -F.col("group")))
-    return skew_join(options, volumes, ["group"]).groupBy("node", "degree").agg(choice.alias("group"))
+    own, degree = F.col("own"), F.col("degree")
+    gain = F.col("weight") - degree * ((F.col("volume") - F.when(own, degree).otherwise(0)) / total_weight)
+    return (
+        skew_join(options, volumes, ["group"])
+        .groupBy("node", "degree")
+        .agg(
+            F.max_by("group", own).alias("group"),
+            F.max_by("group", F.struct(gain, own, "group")).alias("target"),
+            (F.max(gain) - F.max_by(gain, own)).alias("benefit"),
+        )
+    )
+
+
+def _grant(wishes: DataFrame, total_weight: int, turn: int) -> DataFrame:
+    """Make those of the wished moves that don't spoil each other when made at once.
+
+    Moves go only up a hashed order of the groups in one turn and only down in the next, so two groups never swap
+    members. And as a group loses appeal when it grows, a node joins only if that pays even with all other
+    applicants let in, or if it is the keenest of them. Otherwise everything would fall into a celebrity's group.
+    """
+    upward = F.xxhash64("target", F.lit(turn // 2)) > F.xxhash64("group", F.lit(turn // 2))
+    applies = (F.col("benefit") > 0) & (upward == bool(turn % 2))
+    crowds = (
+        wishes.where(applies)
+        .groupBy("target")
+        .agg(F.sum("degree").alias("crowd"), F.max_by("node", F.struct("benefit", "node")).alias("keenest"))
+    )
+    crowding = F.col("degree") * ((F.col("crowd") - F.col("degree")) / total_weight)
+    admitted = applies & ((F.col("benefit") > crowding) | (F.col("node") == F.col("keenest")))
+    new_group = F.when(admitted, F.col("target")).otherwise(F.col("group"))
+    return skew_join(wishes, crowds, ["target"], "left").select("node", "degree", new_group.alias("group"))
 
 
-def _divide(links: DataFrame, total_weight: int, to_beat: Fraction, scratch: Scratch) -> _Division | None:
+def _divide(
+    links: DataFrame, total_weight: int, to_beat: Fraction, turns: Iterator[int], scratch: Scratch
+) -> _Division | None:
     """The best grouping of a weighted graph's nodes that sweeps of moves find, if any beats leaving them apart."""
     degrees = links.groupBy("src").agg(F.sum("weight").alias("degree"))
     outward = scratch.save(skew_join(links.where(F.col("src") != F.col("dst")), degrees, ["src"]))
     nodes, best = degrees.select(F.col("src").alias("node"), "degree", F.col("src").alias("group")), None
-    for sweep in count():
-        # Neighbours that moved at the same time would only swap groups, so the nodes take turns in two halves.
-        for half in (0, 1):
-            its_turn = F.pmod(F.xxhash64("src", F.lit(sweep)), F.lit(2)) == half
-            nodes = scratch.save(_move(outward, nodes, total_weight, its_turn))
+    while True:
+        for turn in islice(turns, 2):
+            nodes = scratch.save(_grant(_wishes(outward, nodes, total_weight), total_weight, turn))
         grouped = at_both_ends(links, nodes.select("node", "group")).groupBy("src_value", "dst_value")
         contracted = scratch.save(grouped.agg(F.sum("weight")).toDF("src", "dst", "weight"))
         division = _Division(nodes, contracted, _modularity(contracted, total_weight))
@@ -82,10 +110,10 @@ def communities(network: Network) -> DataFrame:
     all sums are whole numbers, so the same graph always gives the same circles.
     """
     total_weight = network.edges.count()
-    links, merges = network.edges.withColumn("weight", F.lit(1).cast("bigint")), []
+    links, merges, turns = network.edges.withColumn("weight", F.lit(1).cast("bigint")), [], count()
     with Scratch(network.spark) as scratch:
         reached = _modularity(links, total_weight) if total_weight else None
-        while reached is not None and (division := _divide(links, total_weight, reached, scratch)):
+        while reached is not None and (division := _divide(links, total_weight, reached, turns, scratch)):
             merges.append(division.nodes.select("node", "group"))
             links = division.links
             reached = division.modularity if division.clearly_beats(reached, LEVEL_GAIN) else None

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import re
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +32,7 @@ class Namespace:
     """A catalog database, created if absent.
 
     Every table lives in the folder of its name under the namespace's location. A session whose catalog
-    does not outlast it therefore finds the same rows again when it declares the same tables.
+    does not outlast it therefore still finds the rows of earlier sessions.
     """
 
     def __init__(self, spark: SparkSession, name: str, location: str | None = None) -> None:
@@ -43,7 +44,7 @@ class Namespace:
             spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}`")
         else:
             spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}` LOCATION :at", {"at": qualified(spark, location)})
-        self.location = qualified(spark, spark.catalog.getDatabase(name).locationUri)
+        self.location = qualified(spark, unquote(spark.catalog.getDatabase(name).locationUri))
         if location is not None and qualified(spark, location) != self.location:
             raise ValueError(f"the namespace {name} already exists at {self.location}")
 
@@ -57,8 +58,11 @@ class Namespace:
         return f"`{self.name}`.`{table}`"
 
     def read(self, table: str) -> DataFrame:
-        """A table's current rows."""
-        return self.spark.table(self._full_name(table))
+        """A table's current rows, straight from its folder if this session's catalog has not heard of it."""
+        if self.spark.catalog.tableExists(self._full_name(table)):
+            self.spark.catalog.refreshTable(self._full_name(table))
+            return self.spark.table(self._full_name(table))
+        return self.spark.read.parquet(child(self.location, table))
 
     def declare(self, table: str, schema: StructType, comment: str) -> None:
         """Create a typed table if it is absent."""

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +11,7 @@ from pyspark.sql.types import ArrayType, StructType
 
 from shopreach.frames import union_all
 from shopreach.schemas import TEXT, record
+from shopreach.sources.filesystem import exact_path
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -31,7 +31,7 @@ def _spread_over_lines(spark: SparkSession, files: Sequence[str]) -> dict[str, b
     """For each of the files that has content, whether its documents span several lines."""
     if not files:
         return {}
-    lines = spark.read.text([unquote(file) for file in files])
+    lines = spark.read.text([exact_path(file) for file in files])
     layouts = lines.groupBy("_metadata.file_path").agg(F.bool_or(~F.col("value").rlike(_WHOLE_LINE)))
     return dict(layouts.collect())
 
@@ -54,7 +54,7 @@ def read_json(spark: SparkSession, paths: Sequence[str], schema: StructType) ->
         return by_line
     layouts.update((file, False) for file in files if _SPARK_FILE.search(file))
     return union_all(
-        load([unquote(file) for file in layouts if layouts[file] == spread], spread) for spread in set(layouts.values())
+        load([exact_path(file) for file in layouts if layouts[file] == spread], spread) for spread in set(layouts.values())
     )
 
 
