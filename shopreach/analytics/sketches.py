@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from shopreach.functions.identifiers import client_user
 from shopreach.functions.times import seconds_between
-from shopreach.operators.joins import skew_join
-from shopreach.operators.ordered import number_rows
+from shopreach.operators.joins import pairs_in_tiles, skew_join
 from shopreach.sources.scratch import materialize
 
 KEY = "campaign_type_id"
 
 # 2**14 registers or kept hashes give a standard error below 1%.
 SKETCH_BITS = 14
+TOPICS_PER_TILE = 32
 
 # A percentile is off by at most the inverse of this, as a share of the rows.
 PERCENTILE_ACCURACY = 10_000
@@ -57,20 +57,13 @@ def topic_overlap(messages: DataFrame, campaigns: DataFrame) -> DataFrame:
         .join(campaigns.where(F.isnotnull("topic")), KEY)
         .groupBy("topic")
         .agg(F.theta_union_agg("users", SKETCH_BITS).alias("users"))
-        .withColumn("place", F.monotonically_increasing_id())
     )
-    topics = number_rows(sketches, [], "place", "number")
-    partners = topics.select(F.col("number").alias("partner"), F.struct("topic", "users").alias("other"))
-    pairs = (
-        topics.where(F.col("number") > 1)
-        .withColumn("partner", F.explode(F.sequence(F.lit(1), F.col("number") - 1)))
-        .join(partners, "partner")
-    )
-    either = F.theta_sketch_estimate(F.theta_union("users", "other.users", SKETCH_BITS))
-    both = F.theta_sketch_estimate(F.theta_intersection("users", "other.users"))
-    return pairs.select(
-        F.least("topic", "other.topic").alias("topic_a"),
-        F.greatest("topic", "other.topic").alias("topic_b"),
+    tiles = F.lit(sketches.count() // TOPICS_PER_TILE + 1)
+    either = F.theta_sketch_estimate(F.theta_union("a.users", "b.users", SKETCH_BITS))
+    both = F.theta_sketch_estimate(F.theta_intersection("a.users", "b.users"))
+    return pairs_in_tiles(sketches, [], "topic", ["topic", "users"], tiles).select(
+        F.col("a.topic").alias("topic_a"),
+        F.col("b.topic").alias("topic_b"),
         F.least(both, either).alias("approx_shared"),
         either.alias("approx_union"),
     )

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from shopreach.analytics import conversion, favourites, summaries
 from shopreach.catalogue import QUERIES
-from shopreach.models.documents import collections
 from shopreach.models.shop import Shop
 from shopreach.plans import cleaning, document_files, document_store, graph_store, layout, warehouse
 from shopreach.plans.refresh import STAGES, Refresh
@@ -88,7 +87,8 @@ def _arrange(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _export_documents(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Export cleaned tables as five JSON collections."""
-    return document_files.export_collections(spark, collections(cleaning.read_cleaned(spark, args.input)), args.output)
+    document_files.export_cleaned(spark, args.input, args.output)
+    return document_files.export_contents(spark, args.output)
 
 
 def _load_documents(spark: SparkSession, args: argparse.Namespace) -> DataFrame:

@@ -5,29 +5,34 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shopreach.functions.parsing import empty_to_null
-
 # A client id is this prefix, then the digits of the user id, then those of the device id.
 CLIENT_PREFIX = "151591562"
 USER_DIGITS = 9
 
 DOCUMENT_ID_LENGTH = 24
 
+# The usual client ids, those with one device digit. They are decoded by arithmetic, and only others as text.
+_USUAL_CLIENTS = f"BETWEEN {CLIENT_PREFIX}{'0' * (USER_DIGITS + 1)} AND {CLIENT_PREFIX}{'9' * (USER_DIGITS + 1)}"
+
 
-def _client_piece(client: Column, skip: int, digits: int | None = None) -> Column:
-    text = client.cast("string")
-    piece = F.substr(text, F.lit(len(CLIENT_PREFIX) + skip + 1), None if digits is None else F.lit(digits))
-    return F.when(text.startswith(CLIENT_PREFIX), empty_to_null(piece).try_cast("bigint"))
+def _client_piece(client: str, arithmetic: str, text_range: str) -> Column:
+    number, text = f"try_cast({client} AS BIGINT)", f"CAST({client} AS STRING)"
+    return F.expr(
+        f"""CASE
+            WHEN {number} {_USUAL_CLIENTS} THEN {number} {arithmetic}
+            WHEN startswith({text}, '{CLIENT_PREFIX}') THEN try_cast(nullif(substr({text}, {text_range}), '') AS BIGINT)
+        END"""
+    )
 
 
 def client_user(client: str = "client_id") -> Column:
     """The user who owns a client, or null if the id has another prefix or no user digits."""
-    return _client_piece(F.col(client), 0, USER_DIGITS)
+    return _client_piece(client, f"DIV 10 % {10**USER_DIGITS}", f"{len(CLIENT_PREFIX) + 1}, {USER_DIGITS}")
 
 
 def client_device(client: str = "client_id") -> Column:
     """The device number of a client, or null if the id has another prefix or ends with the user."""
-    return _client_piece(F.col(client), USER_DIGITS)
+    return _client_piece(client, "% 10", f"{len(CLIENT_PREFIX) + USER_DIGITS + 1}")
 
 
 def composite_key(first: Column | str, second: Column | str) -> Column:

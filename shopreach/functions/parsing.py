@@ -1,7 +1,7 @@
 """Strict readers for exported text. Each gives null for text it cannot read and never fails a job.
 
 Spark's own casts accept too much (``2024`` as a time, ``1e3`` and ``NaN`` as numbers), so a pattern
-decides what is readable and the cast only converts.
+decides what is readable and the cast only converts. Every reader takes a column or field as SQL names it.
 """
 
 from __future__ import annotations
@@ -27,53 +27,53 @@ TRUE_WORDS = ("true", "t", "yes", "y", "1")
 FALSE_WORDS = ("false", "f", "no", "n", "0")
 
 
-def _read(text: Column | str, form: str, data_type: DataType) -> Column:
-    return F.regexp_substr(text, F.lit(form)).try_cast(data_type)
+def _read(text: str, form: str, data_type: DataType) -> Column:
+    return F.expr(f"try_cast(regexp_substr({text}, r'{form}') AS {data_type.simpleString()})")
 
 
-def empty_to_null(text: Column | str) -> Column:
+def empty_to_null(text: str) -> Column:
     """Text unchanged, except that empty text is null."""
-    return F.nullif(text, F.lit(""))
+    return F.expr(f"nullif({text}, '')")
 
 
-def read_time(text: Column | str) -> Column:
+def read_time(text: str) -> Column:
     """A date, or a date and clock time, as wall-clock time. A zone mark is dropped, never applied."""
     return _read(text, TIME_FORM, TIME)
 
 
-def read_number(text: Column | str) -> Column:
+def read_number(text: str) -> Column:
     """A plain decimal number as a finite double."""
     number = _read(text, NUMBER_FORM, NUMBER)
     return F.when(F.abs(number) < float("inf"), number)
 
 
-def read_whole(text: Column | str) -> Column:
+def read_whole(text: str) -> Column:
     """A 64-bit whole number, also when written as ``12.0``. It never passes through a double."""
     return _read(text, WHOLE_FORM, BIGINT)
 
 
-def read_int(text: Column | str) -> Column:
+def read_int(text: str) -> Column:
     """A whole number that fits 32 bits."""
     return _read(text, WHOLE_FORM, INT)
 
 
-def read_price(text: Column | str) -> Column:
+def read_price(text: str) -> Column:
     """An amount such as ``$1,234.50`` in exact cents, with halves going away from zero."""
-    return _read(F.replace(F.replace(text, F.lit("$")), F.lit(",")), NUMBER_FORM, PRICE)
+    return _read(f"replace(replace({text}, '$'), ',')", NUMBER_FORM, PRICE)
 
 
-def read_flag(text: Column | str) -> Column:
+def read_flag(text: str) -> Column:
     """One of the true or false words, in any case."""
-    word = F.lower(F.trim(text))
-    return F.when(word.isin(*TRUE_WORDS), True).when(word.isin(*FALSE_WORDS), False)
+    word = f"lower(trim({text}))"
+    return F.expr(f"CASE WHEN {word} IN {TRUE_WORDS} THEN true WHEN {word} IN {FALSE_WORDS} THEN false END")
 
 
-def read_uuid(text: Column | str) -> Column:
+def read_uuid(text: str) -> Column:
     """The text itself if it is a hyphenated uuid."""
     return _read(text, UUID_FORM, TEXT)
 
 
-READERS: Mapping[DataType, Callable[[Column | str], Column]] = {
+READERS: Mapping[DataType, Callable[[str], Column]] = {
     TEXT: empty_to_null,
     TIME: read_time,
     NUMBER: read_number,

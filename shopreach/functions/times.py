@@ -56,18 +56,17 @@ def month_number(time: Column) -> Column:
     return F.year(time) * 12 + F.month(time)
 
 
-def iso_text(time: Column) -> Column:
+def iso_text(time: str) -> Column:
     """``YYYY-MM-DDTHH:MM:SS``, followed by a six-digit fraction only when that is not zero."""
-    text = F.replace(time.cast("string"), F.lit(" "), F.lit("T"))
-    whole_second = F.date_part(F.lit("second"), time) == F.second(time)
-    return F.rpad(text, F.when(whole_second, 19).otherwise(26), "0")
+    length = f"if(date_part('second', {time}) = second({time}), 19, 26)"
+    return F.expr(f"rpad(replace(CAST({time} AS STRING), ' ', 'T'), {length}, '0')")
 
 
-def wrap_time(time: Column) -> Column:
+def wrap_time(time: str) -> Column:
     """A time as documents hold it. A null time is a null object, not an object holding null."""
-    return F.when(time.isNotNull(), F.struct(iso_text(time).alias(DATE_FIELD)))
+    return F.when(F.isnotnull(time), F.struct(iso_text(time).alias(DATE_FIELD)))
 
 
-def unwrap_time(wrapped: Column) -> Column:
+def unwrap_time(wrapped: str) -> Column:
     """The inverse of :func:`wrap_time`."""
-    return read_time(wrapped.getField(DATE_FIELD))
+    return read_time(f"{wrapped}.`{DATE_FIELD}`")

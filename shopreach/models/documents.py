@@ -62,7 +62,7 @@ def user_documents(users: DataFrame, user_friends: DataFrame, user_devices: Data
     """One document per known user, with ascending ``friends`` (known or not) and ``devices`` by client id."""
     friends = both_directions(user_friends, "user_id_1", "user_id_2").withColumnRenamed("src", "user_id")
     devices = user_devices.fillna(DEVICE_DEFAULTS).withColumn(
-        "first_purchase_date", iso_text(F.col("first_purchase_date"))
+        "first_purchase_date", iso_text("first_purchase_date")
     )
     befriended = nest(users, friends, "user_id", F.col("dst"), "friends")
     return nest(befriended, devices, "user_id", F.struct(*DEVICE.fieldNames()), "devices")
@@ -76,24 +76,24 @@ def product_documents(products: DataFrame, categories: DataFrame) -> DataFrame:
 
 def event_documents(events: DataFrame) -> DataFrame:
     """One document per event. Events get their ``_id`` when they are loaded into a store."""
-    converted = events.withColumns({"event_time": wrap_time(F.col("event_time")), "price": F.col("price").cast(NUMBER)})
+    converted = events.withColumns({"event_time": wrap_time("event_time"), "price": F.col("price").cast(NUMBER)})
     return converted.select(COLLECTIONS["events"].fieldNames())
 
 
 def _sub_documents(attributes: DataFrame, fields: Mapping[str, DataType], name: str) -> DataFrame:
     """Built before the join, so that a campaign without attributes gets a null rather than a struct of nulls."""
-    values = [iso_text(F.col(field)).alias(field) if fields[field] == TIME else field for field in fields]
+    values = [iso_text(field).alias(field) if fields[field] == TIME else field for field in fields]
     return current_attributes(attributes).select("campaign_type_id", F.struct(*values).alias(name))
 
 
 def campaign_documents(campaigns: DataFrame, bulk_attributes: DataFrame, subject_attributes: DataFrame) -> DataFrame:
     """One document per version of a campaign, embedding its current delivery settings and subject traits."""
-    return (
-        campaigns.join(_sub_documents(bulk_attributes, BULK_FIELDS, "bulk_attributes"), "campaign_type_id", "left")
-        .join(_sub_documents(subject_attributes, SUBJECT_FIELDS, "subject_attributes"), "campaign_type_id", "left")
-        .withColumnRenamed("campaign_type_id", "_id")
-        .select(COLLECTIONS["campaigns"].fieldNames())
-    )
+    for embedded in (
+        _sub_documents(bulk_attributes, BULK_FIELDS, "bulk_attributes"),
+        _sub_documents(subject_attributes, SUBJECT_FIELDS, "subject_attributes"),
+    ):
+        campaigns = skew_join(campaigns, embedded, ["campaign_type_id"], "left")
+    return campaigns.withColumnRenamed("campaign_type_id", "_id").select(COLLECTIONS["campaigns"].fieldNames())
 
 
 def message_documents(messages: DataFrame) -> DataFrame:
@@ -105,8 +105,8 @@ def message_documents(messages: DataFrame) -> DataFrame:
         F.col("message_id").alias("_id"),
         F.col("campaign_type_id").alias("campaign_id"),
         "client_id",
-        wrap_time(F.col("sent_at")).alias("sent_at"),
-        *(iso_text(F.col(name)).alias(name) for name in MESSAGE_TIMES[1:]),
+        wrap_time("sent_at").alias("sent_at"),
+        *(iso_text(name).alias(name) for name in MESSAGE_TIMES[1:]),
         ROW_ORDER,
     )
 

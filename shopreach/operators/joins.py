@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopreach.session import shuffle_partitions
+
 _KEY_HASH = "_key_hash"
 
 
@@ -32,6 +34,22 @@ def keep_known(rows: DataFrame, column: str, known: DataFrame, key: str) -> Data
     return skew_join(rows, known.select(F.col(key).alias(column)), [column], "left_semi").select(rows.columns)
 
 
+def pairs_in_tiles(rows: DataFrame, keys: Sequence[str], member: str, fields: Sequence[str], tiles: Column) -> DataFrame:
+    """Structs ``a`` and ``b`` of ``fields`` for every two rows of a key, the smaller ``member`` first.
+
+    A key's members are hashed into ``tiles`` groups, and every two groups meet in a task of their own. Only for
+    pairs that are the wanted result, or that a filter has already thinned out.
+    """
+    own_tile = F.pmod(F.xxhash64(member), tiles)
+    every_tile = F.explode(F.sequence(F.lit(0).cast("bigint"), tiles - 1))
+    across = rows.select(*keys, own_tile.alias("_row"), every_tile.alias("_column"), F.struct(*fields).alias("a"))
+    down = rows.select(*keys, every_tile.alias("_row"), own_tile.alias("_column"), F.struct(*fields).alias("b"))
+    tile = [*keys, "_row", "_column"]
+    # A fixed number of partitions keeps tiles from being coalesced by their input, which is small beside their output.
+    spread = across.repartition(shuffle_partitions(rows.sparkSession), *tile)
+    return spread.join(down, tile).where(F.col("a")[member] < F.col("b")[member]).select("a", "b")
+
+
 def nest(parents: DataFrame, children: DataFrame, key: str, element: Column, name: str) -> DataFrame:
     """Give each parent the sorted array ``name`` of its children's elements, empty if it has none.
 

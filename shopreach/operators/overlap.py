@@ -13,7 +13,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopreach.operators.joins import skew_join
+from shopreach.operators.joins import pairs_in_tiles, skew_join
 from shopreach.sources.scratch import materialize
 
 # An element in at most this many sets is cheaper to join on than to look up afterwards.
@@ -45,15 +45,9 @@ def _profiles(members: DataFrame, min_shared: int, min_similarity: Fraction, com
 def _candidates(prefixes: DataFrame, min_similarity: Fraction, tile_side: int) -> DataFrame:
     """Profiles ``a`` and ``b`` of comparable size, with the number of elements ``shared`` by their prefixes."""
     tiles = F.ceil(F.col("frequency") / tile_side)
-    own_tile = F.pmod(F.xxhash64("set"), tiles)
-    every_tile = F.explode(F.sequence(F.lit(0).cast("bigint"), tiles - 1))
-    profile = F.struct("set", "size", "cutoff", "aside")
-    rows = prefixes.select("element", own_tile.alias("row"), every_tile.alias("column"), profile.alias("a"))
-    columns = prefixes.select("element", every_tile.alias("row"), own_tile.alias("column"), profile.alias("b"))
     smaller, larger = F.least("a.size", "b.size"), F.greatest("a.size", "b.size")
     return (
-        skew_join(rows, columns, ["element", "row", "column"])
-        .where(F.col("a.set") < F.col("b.set"))
+        pairs_in_tiles(prefixes, ["element"], "set", ["set", "size", "cutoff", "aside"], tiles)
         .where(smaller * min_similarity.denominator >= larger * min_similarity.numerator)
         .groupBy("a", "b")
         .agg(F.count("*").alias("shared"))

@@ -15,6 +15,7 @@ from shopreach.sources.csv_files import read_csv, require_columns, with_file_ord
 from shopreach.sources.exports import CORE_EXPORTS, read_export
 from shopreach.sources.filesystem import child
 from shopreach.sources.parts import Parts
+from shopreach.sources.scratch import Scratch
 
 # Messages are also delivered in pieces, for loaders that cannot take them at once.
 MESSAGE_PIECES = "message_pieces"
@@ -54,6 +55,12 @@ def read_cleaned(spark: SparkSession, folder: str) -> Frames:
     return LazyFrames.loading(TABLES, read)
 
 
+def read_cleaned_for_reuse(spark: SparkSession, folder: str, scratch: Scratch) -> Frames:
+    """The same for jobs that make several passes over the messages, whose text is then parsed only once."""
+    tables = read_cleaned(spark, folder)
+    return LazyFrames.loading(TABLES, lambda name: scratch.save(tables[name]) if name == "messages" else tables[name])
+
+
 def table_contents(spark: SparkSession, tables: Frames) -> DataFrame:
     """The numbers of rows and of null cells in each table."""
 

@@ -10,8 +10,9 @@ from shopreach.functions.identifiers import document_id
 from shopreach.functions.measures import filled_cells, total
 from shopreach.functions.parsing import read_whole
 from shopreach.functions.times import WRAPPED_TIME, unwrap_time
-from shopreach.models.documents import COLLECTIONS
+from shopreach.models.documents import COLLECTIONS, collections
 from shopreach.operators.ordered import split_into_chunks
+from shopreach.plans.cleaning import read_cleaned_for_reuse
 from shopreach.schemas import NUMBER, ROW_ORDER, TEXT, record
 from shopreach.sources.filesystem import child
 from shopreach.sources.json_files import parse_documents, read_json, write_json
@@ -33,8 +34,8 @@ def write_message_chunks(message_documents: DataFrame, folder: str) -> DataFrame
     return placed
 
 
-def export_collections(spark: SparkSession, documents: Frames, folder: str) -> DataFrame:
-    """Write each collection to the folder of its name, in place of earlier output, and report what was written."""
+def export_collections(spark: SparkSession, documents: Frames, folder: str) -> None:
+    """Write each collection to the folder of its name, in place of earlier output."""
 
     def write(name: str) -> None:
         if name == "messages":
@@ -43,7 +44,12 @@ def export_collections(spark: SparkSession, documents: Frames, folder: str) -> D
             write_json(documents[name], child(folder, name))
 
     side_by_side(spark, COLLECTIONS, write)
-    return export_contents(spark, folder)
+
+
+def export_cleaned(spark: SparkSession, cleaned_dir: str, folder: str) -> None:
+    """Export the collections of a folder of cleaned CSV files."""
+    with Scratch(spark) as scratch:
+        export_collections(spark, collections(read_cleaned_for_reuse(spark, cleaned_dir, scratch)), folder)
 
 
 def read_collections(spark: SparkSession, folder: str) -> Frames:
@@ -95,7 +101,7 @@ def import_event_files(files: DataFrame, folder: str) -> DataFrame:
             (F.col("index") + 1).alias("doc_position"),
             F.coalesce("document._id", document_id("file_id", "index", "document")).alias("_id"),
             F.col("document._id").alias("given_id"),
-            unwrap_time(F.col("document.event_time")).alias("event_time"),
+            unwrap_time("document.event_time").alias("event_time"),
             "document.event_type",
             read_whole("document.product_id").alias("product_id"),
             read_whole("document.user_id").alias("user_id"),

@@ -67,7 +67,7 @@ def load_store(json_dir: str, store: Namespace) -> DataFrame:
     def load(name: str) -> None:
         documents = delivered[name]
         if name in TIME_FIELDS:
-            documents = documents.withColumn(TIME_FIELDS[name], unwrap_time(F.col(TIME_FIELDS[name])))
+            documents = documents.withColumn(TIME_FIELDS[name], unwrap_time(TIME_FIELDS[name]))
         store.publish(name, with_ids(documents) if name in GENERATED_IDS else documents, LAYOUTS[name])
 
     side_by_side(store.spark, COLLECTIONS, load)

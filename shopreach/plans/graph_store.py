@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shopreach.frames import Frames, LazyFrames, row_counts, side_by_side, union_all
 from shopreach.models.graph import EDGE_SETS, VERTEX_SETS, bare_campaign_vertices, property_graph, set_campaign_properties
-from shopreach.plans.cleaning import read_cleaned
+from shopreach.plans.cleaning import read_cleaned_for_reuse
 from shopreach.quality.constraints import fail_on_any
 from shopreach.sources.filesystem import child
 from shopreach.sources.scratch import Scratch
@@ -47,10 +47,8 @@ def load_graph(spark: SparkSession, cleaned_dir: str, graph_dir: str) -> DataFra
     Each set changes all at once and only by what is absent, so an edge never lacks an end, and a load that was
     stopped anywhere is completed by running it again.
     """
-    cleaned = read_cleaned(spark, cleaned_dir)
     with Scratch(spark) as scratch:
-        # Four sets come from the messages, so their text is parsed once for all of them.
-        tables = LazyFrames.loading(cleaned, lambda name: scratch.save(cleaned[name]) if name == "messages" else cleaned[name])
+        tables = read_cleaned_for_reuse(spark, cleaned_dir, scratch)
         graph = property_graph(tables)
 
         def insert(name: str) -> None:

@@ -22,7 +22,7 @@ def message_vertex_table(spark: SparkSession, folder: str) -> AppendTable:
 def merge_messages(target: AppendTable, export: DataFrame, origin: str) -> None:
     """Insert the messages of a raw export that the target lacks. Stored messages stay as they are."""
     vertices = relational.first_messages(relational.messages(export))
-    target.insert_absent(vertices.withColumn("origin", F.lit(origin)))
+    target.insert_absent(vertices.withColumn("origin", F.lit(origin)), export.select("message_id"))
 
 
 def campaign_table(spark: SparkSession, folder: str) -> AppendTable:

@@ -43,7 +43,9 @@ def message_documents(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def export_document_collections(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the five collections as JSON files, and count what the files hold."""
-    return document_files.export_collections(spark, Shop(spark, data_dir).documents, output_folder(spark, output_dir))
+    folder = output_folder(spark, output_dir)
+    document_files.export_collections(spark, Shop(spark, data_dir).documents, folder)
+    return document_files.export_contents(spark, folder)
 
 
 def import_event_documents(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

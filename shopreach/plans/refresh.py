@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from shopreach.analytics.conversion import conversion_from_tables
 from shopreach.analytics.favourites import favourites_from_tables
-from shopreach.models.documents import collections
 from shopreach.plans.cleaning import clean_exports, read_cleaned
-from shopreach.plans.document_files import export_collections
+from shopreach.plans.document_files import export_cleaned
 from shopreach.plans.document_store import load_store
 from shopreach.plans.graph_store import load_graph
 from shopreach.plans.warehouse import load_warehouse
@@ -57,7 +56,7 @@ class Refresh:
 
     def documents(self) -> DataFrame:
         """The JSON export and the document store loaded from it."""
-        export_collections(self.spark, collections(self.tables), self._path("document_files"))
+        export_cleaned(self.spark, self.cleaned_dir, self._path("document_files"))
         return load_store(self._path("document_files"), self._catalog("documents")).agg(F.sum("document_count"))
 
     def graph(self) -> DataFrame:

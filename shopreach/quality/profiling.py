@@ -13,12 +13,26 @@ from shopreach.functions.measures import filled_cells
 from shopreach.functions.parsing import empty_to_null, read_flag, read_number, read_time, read_whole
 from shopreach.schemas import ROW_ORDER
 
-# Types a text column may turn out to have, narrowest first.
-CANDIDATE_TYPES = {"bigint": read_whole, "double": read_number, "boolean": read_flag, "timestamp": read_time}
+# Types a text column may turn out to have, narrowest first, and the reader of each.
+INFERRED_TYPES = {
+    "bigint": read_whole,
+    "double": read_number,
+    "boolean": read_flag,
+    "timestamp": read_time,
+    "string": empty_to_null,
+}
 
 
-def _cell_text(column: str) -> Column:
-    return empty_to_null(F.col(column).cast("string"))
+def _as_text(column: str) -> str:
+    return f"CAST(`{column}` AS STRING)"
+
+
+def _cells(rows: DataFrame) -> DataFrame:
+    """Every ``cell`` with its column's ``position``. One row that is not ``_real`` keeps an empty export's columns."""
+    placeholder = rows.sparkSession.range(1, numPartitions=1).select(F.lit(False).alias("_real"))
+    padded = rows.withColumn("_real", F.lit(True)).unionByName(placeholder, allowMissingColumns=True)
+    texts = F.array(*(empty_to_null(_as_text(column)) for column in rows.columns))
+    return padded.select("_real", F.posexplode(texts).alias("position", "cell"))
 
 
 def column_profiles(exports: Frames) -> DataFrame:
@@ -26,29 +40,41 @@ def column_profiles(exports: Frames) -> DataFrame:
 
     Every row is read, because a single odd cell is enough to break a typed load.
     """
+    # Only a time has two hyphens and every whole number is a number, so most cells need just one pattern.
+    form = (
+        F.when(F.col("cell").isNull(), None)
+        .when(F.substr("cell", F.instr("cell", "-") + 1).contains("-"), F.when(read_time("cell").isNotNull(), "timestamp"))
+        .when(read_whole("cell").isNotNull(), "bigint")
+        .when(read_number("cell").isNotNull(), "double")
+    )
+    values = F.count("cell")
+    inferred_type = (
+        F.when(values == 0, "string")
+        .when(F.count_if(F.col("form") == "bigint") == values, "bigint")
+        .when(F.count_if(F.col("form").isin("bigint", "double")) == values, "double")
+        .when(F.count(read_flag("cell")) == values, "boolean")
+        .when(F.count_if(F.col("form") == "timestamp") == values, "timestamp")
+        .otherwise("string")
+    )
+    statistics = [
+        inferred_type.alias("inferred_type"),
+        values.alias("value_count"),
+        (F.count_if("_real") - values).alias("null_count"),
+        F.max(F.length("cell")).alias("max_length"),
+    ]
 
-    def cells(name: str, rows: DataFrame) -> DataFrame:
-        texts = rows.select(F.lit(True).alias("_real"), *(_cell_text(column).alias(column) for column in rows.columns))
-        # A row that counts for nothing keeps the columns of an empty export in the result.
-        placeholder = rows.sparkSession.range(1).select(F.lit(False).alias("_real"))
-        return (
-            texts.unionByName(placeholder, allowMissingColumns=True)
-            .unpivot("_real", rows.columns, "column_name", "cell")
-            .withColumn("table_name", F.lit(name))
-        )
+    def profile(name: str, rows: DataFrame) -> DataFrame:
+        columns = _cells(rows).withColumn("form", form).groupBy("position").agg(*statistics)
+        column_name = F.lit(rows.columns)[F.col("position")].alias("column_name")
+        return columns.select(F.lit(name).alias("table_name"), column_name, "*").drop("position")
 
-    cell, values = F.col("cell"), F.count("cell")
-    fitting = [F.when((values > 0) & (F.count(read(cell)) == values), name) for name, read in CANDIDATE_TYPES.items()]
-    return (
-        union_all(cells(name, rows) for name, rows in exports.items())
-        .groupBy("table_name", "column_name")
-        .agg(
-            F.coalesce(*fitting, F.lit("string")).alias("inferred_type"),
-            values.alias("value_count"),
-            (F.count_if("_real") - values).alias("null_count"),
-            F.max(F.length(cell)).alias("max_length"),
-        )
-    )
+    return union_all(profile(name, rows) for name, rows in exports.items())
+
+
+def with_inferred_types(rows: DataFrame) -> DataFrame:
+    """Rows of unknown text columns, with each column read as the narrowest type that loses none of its cells."""
+    types = dict(column_profiles({"": rows}).select("column_name", "inferred_type").collect())
+    return rows.select(*(INFERRED_TYPES[types[column]](_as_text(column)).alias(column) for column in rows.columns))
 
 
 def completeness_histogram(exports: Frames) -> DataFrame:
@@ -58,7 +84,7 @@ def completeness_histogram(exports: Frames) -> DataFrame:
         columns = rows.drop(ROW_ORDER).columns
         return rows.select(
             F.lit(name).alias("table_name"),
-            filled_cells(map(_cell_text, columns)).alias("filled_cells"),
+            filled_cells(empty_to_null(_as_text(column)) for column in columns).alias("filled_cells"),
             F.lit(len(columns)).alias("column_count"),
         )
 

@@ -7,13 +7,9 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopreach.operators.joins import skew_join
-from shopreach.session import shuffle_partitions
 from shopreach.social.network import Network
 from shopreach.sources.scratch import Scratch
 
-FRIENDS_PER_BLOCK = 10_000
-
 
 def _chebyshev_weights(damping: float) -> Iterator[float]:
     """How far to overshoot in each step (Golub and Varga, 1961).
@@ -28,41 +24,20 @@ def _chebyshev_weights(damping: float) -> Iterator[float]:
         yield weight
 
 
-def influence(
-    network: Network, damping: float = 0.85, tolerance: float = 0.009, block_size: int = FRIENDS_PER_BLOCK
-) -> DataFrame:
+def influence(network: Network, damping: float = 0.85, tolerance: float = 0.009) -> DataFrame:
     """Every user's PageRank, scaled to average 1 and within the relative ``tolerance`` of the exact solution.
 
     Iteration ends when no user's equation is off by more than ``tolerance`` times the share that everyone
     gets anyway. Errors spread exactly as that share does, so the same factor then bounds each final value.
     """
     befriended = network.friend_counts.where(F.col("friend_count") > 0)
-    block_count = F.ceil(F.col("friend_count") / block_size)
     scratch = Scratch(network.spark)
-
-    # Friend lists are cut into blocks of bounded size and partitioned once. Each step moves only the ranks.
-    friend_blocks = (
-        skew_join(network.edges.toDF("user_id", "friend"), befriended, ["user_id"])
-        .withColumn("block", F.pmod(F.xxhash64("friend"), block_count))
-        .repartition(shuffle_partitions(network.spark), "user_id", "block")
-        .groupBy("user_id", "block")
-        .agg(F.collect_list("friend").alias("friends"))
-        .persist()
-    )
+    network.friend_blocks.persist()
     try:
         ranks = scratch.save(befriended.withColumns({"rank": F.lit(1.0), "previous": F.lit(1.0)}))
         for weight in _chebyshev_weights(damping):
-            shares = ranks.select(
-                "user_id",
-                F.explode(F.sequence(F.lit(0), block_count - 1)).alias("block"),
-                (F.col("rank") / F.col("friend_count")).alias("share"),
-            )
-            inflow = (
-                friend_blocks.join(shares, ["user_id", "block"])
-                .select(F.explode("friends").alias("user_id"), "share")
-                .groupBy("user_id")
-                .agg((1 - damping + damping * F.sum("share")).alias("due"))
-            )
+            shares = network.pass_to_friends(ranks.withColumn("share", F.col("rank") / F.col("friend_count")), "share")
+            inflow = shares.groupBy("user_id").agg((1 - damping + damping * F.sum("share")).alias("due"))
             stepped = ranks.join(inflow, "user_id").select(
                 "user_id",
                 "friend_count",
@@ -74,7 +49,7 @@ def influence(
             if ranks.where(F.abs("residual") > tolerance * (1 - damping)).isEmpty():
                 break
     finally:
-        friend_blocks.unpersist()
+        network.friend_blocks.unpersist()
 
     # Users without friends spread their rank over everybody, which scales all ranks by one factor.
     friendless_share = network.friend_counts.agg(F.avg((F.col("friend_count") == 0).cast("int"))).first()[0] or 0

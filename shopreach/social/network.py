@@ -10,16 +10,20 @@ from pyspark.sql import functions as F
 from shopreach.frames import Frames
 from shopreach.models.graph import friend_edges
 from shopreach.operators.joins import skew_join
+from shopreach.session import shuffle_partitions
 from shopreach.sources.scratch import materialize
 
+FRIENDS_PER_BLOCK = 2_000
+
 
 class Network:
     """Known ``users``, and as ``edges`` both directions of every friendship between two different ones."""
 
-    def __init__(self, tables: Frames) -> None:
+    def __init__(self, tables: Frames, block_size: int = FRIENDS_PER_BLOCK) -> None:
         self.users = materialize(tables["users"])
         self.edges = materialize(friend_edges(tables["user_friends"], self.users).where(F.col("src") != F.col("dst")))
         self.spark = self.users.sparkSession
+        self._block_count = F.ceil(F.col("friend_count") / block_size)
 
     @cached_property
     def friend_counts(self) -> DataFrame:
@@ -27,6 +31,27 @@ class Network:
         ends = self.edges.toDF("user_id", "friend").unionByName(self.users, allowMissingColumns=True)
         return materialize(ends.groupBy("user_id").agg(F.count("friend").alias("friend_count")))
 
+    @cached_property
+    def friend_blocks(self) -> DataFrame:
+        """Friend lists cut into blocks of bounded size, so that a celebrity's are spread over all partitions.
+
+        Persist this when passing values on repeatedly. It keeps its partitioning, and only the values then move.
+        """
+        return (
+            skew_join(self.edges.toDF("user_id", "friend"), self.friend_counts, ["user_id"])
+            .withColumn("block", F.pmod(F.xxhash64("friend"), self._block_count))
+            .repartition(shuffle_partitions(self.spark), "user_id", "block")
+            .groupBy("user_id", "block")
+            .agg(F.collect_list("friend").alias("friends"))
+        )
+
+    def pass_to_friends(self, rows: DataFrame, *values: str) -> DataFrame:
+        """For rows with a ``user_id`` and its ``friend_count``, their ``values`` under the id of each friend."""
+        blocks = F.explode(F.sequence(F.lit(0), self._block_count - 1))
+        addressed = rows.where(F.col("friend_count") > 0).withColumn("block", blocks)
+        delivered = self.friend_blocks.join(addressed, ["user_id", "block"])
+        return delivered.select(F.explode("friends").alias("user_id"), *values)
+
 
 def at_both_ends(edges: DataFrame, values: DataFrame) -> DataFrame:
     """Add ``src_value`` and ``dst_value`` to edges, from rows of a vertex and its value."""

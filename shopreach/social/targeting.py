@@ -20,12 +20,14 @@ HEAVY_BUYER_ABOVE = 200
 def friend_audiences(network: Network, messages: DataFrame, campaigns: DataFrame) -> DataFrame:
     """Per listed campaign, the users it has not reached and how many of their friends it converted."""
     contacts = materialize(campaign_contacts(messages))
-    converts = keep_known(contacts.where("purchased"), KEY, campaigns, KEY).withColumnRenamed("user_id", "src")
+    converts = keep_known(contacts.where("purchased"), KEY, campaigns, KEY).join(network.friend_counts, "user_id")
     return (
-        skew_join(network.edges, converts, ["src"])
-        .groupBy(KEY, F.col("dst").alias("user_id"))
-        .agg(F.count("*").alias("converted_friends"))
-        .join(contacts, [KEY, "user_id"], "left_anti")
+        network.pass_to_friends(converts, KEY)
+        .unionByName(contacts, allowMissingColumns=True)
+        .groupBy(KEY, "user_id")
+        .agg(F.count("*").alias("converted_friends"), F.count("purchased").alias("own_contacts"))
+        .where(F.col("own_contacts") == 0)
+        .drop("own_contacts")
     )
 
 

@@ -88,9 +88,14 @@ class AppendTable(VersionedTable):
         """Publish further rows, and return them as stored."""
         return self._load([self._publish(self._typed(rows), version, _CHANGE)], self.schema)
 
-    def insert_absent(self, rows: DataFrame) -> DataFrame:
-        """Of rows with distinct keys, append and return those whose key is new. The first writer of a key wins."""
-        return self.append(absent_rows(rows, self.read(), self.key))
+    def insert_absent(self, rows: DataFrame, keys: DataFrame | None = None) -> DataFrame:
+        """Of rows with distinct keys, append and return those whose key is new. The first writer of a key wins.
+
+        Given the rows' non-null ``keys``, the table is first narrowed to those. Spark can do that without shuffling
+        the table when the keys are few, which it cannot do for the anti join itself.
+        """
+        stored = self.read() if keys is None else self.read().join(keys.distinct(), self.key, "left_semi")
+        return self.append(absent_rows(rows, stored, self.key))
 
 
 class UpsertTable(VersionedTable):

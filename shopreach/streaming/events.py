@@ -41,7 +41,7 @@ class TopProducts(StreamJob):
         return self._start(interest_counts(actions), "update", every)
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        listed = self.lists.read(before=number, matching=batch.select("user_id")).drop(POSITION)
+        listed = self.lists.read(before=number, matching=batch.select("user_id").distinct()).drop(POSITION)
         contenders = batch.unionByName(listed).groupBy("user_id", "product_id").agg(F.max("event_count").alias("event_count"))
         self.lists.upsert(top_k(contenders, ["user_id"], most_wanted_first(), self.k), number)
 

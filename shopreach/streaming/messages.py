@@ -30,7 +30,7 @@ class MessageVertices(StreamJob):
         return self._start(relational.messages(raw_messages), "append", every)
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        self.vertices.insert_absent(relational.first_messages(batch))
+        self.vertices.insert_absent(relational.first_messages(batch), batch.select("message_id"))
 
     def result(self) -> DataFrame:
         return self.vertices.read()

@@ -110,8 +110,8 @@ def test_percentages_are_exact_at_ties(spark, half_even, mode):
 @given(st.lists(st.datetimes(min_value=datetime(1, 1, 2)), min_size=20))
 def test_wrapped_times_are_iso_text_and_come_back_unchanged(spark, drawn):
     instants = [*drawn, SKIPPED_HOUR, datetime(2024, 3, 1), datetime(1969, 12, 31, 23, 59, 59, 10)]
-    wrapped = times.wrap_time(F.col("value"))
-    results = evaluate(spark, "timestamp_ntz", [*instants, None], F.struct(wrapped, times.unwrap_time(wrapped)))
+    wrapped = frame(spark, "value timestamp_ntz", zip([*instants, None])).select(times.wrap_time("value").alias("at"))
+    results = wrapped.select("at", times.unwrap_time("at")).collect()
     assert results == [*(((instant.isoformat(),), instant) for instant in instants), (None, None)]
 
 

@@ -6,13 +6,15 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from shopreach.analytics import conversion
 from shopreach.catalogue import QUERIES
+from shopreach.models.shop import Shop
 from shopreach.operators import overlap
 from shopreach.operators.dedup import number_copies
 from shopreach.operators.joins import skew_join
 from shopreach.operators.ordered import number_rows
 from shopreach.operators.temporal import trailing_sum
-from tests.support import physical_plan, settings
+from tests.support import assert_rows, expected_rows, physical_plan, settings
 
 ROWS = 60_000
 
@@ -85,3 +87,20 @@ def test_top_products_filters_in_the_scan_and_ranks_before_the_shuffle(spark, ti
 
 def test_document_queries_never_build_friend_arrays(spark, tiny_shop):
     assert "raw_friends" not in physical_plan(QUERIES["top_products_documents"](spark, tiny_shop))
+
+
+@pytest.mark.parametrize("crowded_above", [0, 1, 5])
+def test_counting_crowded_messages_whole_changes_no_result(spark, odd_shop, crowded_above):
+    graph = Shop(spark, odd_shop).graph
+    result = conversion.ranked_conversion(conversion.graph_counts(graph, crowded_above), graph["Campaign"])
+    assert_rows(result, expected_rows("campaign_conversion_graph", odd_shop))
+
+
+def test_a_placeholder_id_does_not_multiply_campaigns_by_users(spark):
+    everyone = spark.range(ROWS).withColumn("dst", F.lit("placeholder"))
+    graph = {
+        "Message": spark.sql("SELECT 'placeholder' AS message_id, localtimestamp() AS purchased_at"),
+        "SENT_MESSAGE": everyone.withColumn("id", F.col("id").cast("string")),
+        "USER_RECEIVED": everyone,
+    }
+    assert_rows(conversion.graph_counts(graph).groupBy(*conversion.COUNTS).count(), [(ROWS, ROWS, ROWS)])

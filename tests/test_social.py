@@ -39,7 +39,7 @@ def reported_pairs():
 @pytest.fixture(scope="module")
 def network(spark):
     pairs = user_friends(frame(spark, "a bigint, b bigint", reported_pairs()))
-    return Network({"users": frame(spark, "user_id bigint", zip(USERS)), "user_friends": pairs})
+    return Network({"users": frame(spark, "user_id bigint", zip(USERS)), "user_friends": pairs}, block_size=50)
 
 
 @pytest.fixture(scope="module")
@@ -86,7 +86,7 @@ def test_distances_are_exact_far_along_chains(spark, network, friends):
 def test_influence_is_within_its_tolerance_of_the_solved_equations(network, friends):
     walk = np.array([[(user in friends[other]) / len(friends[other]) if friends[other] else 1 / len(USERS) for other in USERS] for user in USERS])
     solution = np.linalg.solve(np.eye(len(USERS)) - 0.85 * walk, np.full(len(USERS), 0.15))
-    ranks = {row.user_id: row for row in influence(network, block_size=50).collect()}
+    ranks = {row.user_id: row for row in influence(network).collect()}
     assert [ranks[user].friend_count for user in USERS] == [len(friends[user]) for user in USERS]
     assert [ranks[user].influence for user in USERS] == pytest.approx(solution, rel=0.009)
 
