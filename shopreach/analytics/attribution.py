@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopreach.functions.identifiers import client_user
+from shopreach.functions.measures import money_total
 from shopreach.operators.temporal import asof_join, not_followed
 from shopreach.schemas import CART, PURCHASE, REMOVE_FROM_CART, ROW_ORDER
 from shopreach.sources.scratch import materialize
@@ -16,7 +17,10 @@ from shopreach.sources.scratch import materialize
 def clicks(messages: DataFrame) -> DataFrame:
     """Who first clicked which message of which campaign, and when, for the message rows that tell all that."""
     return messages.select(
-        client_user().alias("user_id"), F.col("clicked_first_time_at").alias("clicked_at"), "message_id", "campaign_type_id"
+        client_user().alias("user_id"),
+        F.col("clicked_first_time_at").alias("clicked_at"),
+        "message_id",
+        "campaign_type_id",
     ).dropna(subset=["clicked_at", "user_id", "message_id"])
 
 
@@ -30,7 +34,18 @@ def last_click_credit(actions: DataFrame, messages: DataFrame, window: timedelta
     return credited.select(ROW_ORDER, "user_id", "price", "message_id", "campaign_type_id", "clicked_at")
 
 
-def abandoned_cart_items(actions: DataFrame, reminders: DataFrame, window: timedelta = timedelta(hours=24)) -> DataFrame:
+def revenue_per_campaign(credited: DataFrame) -> DataFrame:
+    """The purchases of :func:`last_click_credit` per campaign. Those that no campaign can claim have a null key."""
+    return credited.groupBy("campaign_type_id").agg(
+        F.count("*").alias("purchases"),
+        F.count_distinct("user_id").alias("buyers"),
+        money_total("price").alias("revenue"),
+    )
+
+
+def abandoned_cart_items(
+    actions: DataFrame, reminders: DataFrame, window: timedelta = timedelta(hours=24)
+) -> DataFrame:
     """Cart rows whose product the user neither bought nor removed within ``window``.
 
     ``reminded_at`` is when the first of the ``reminders`` (message rows) went to that user in the window.

@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopreach.frames import Frames
+from shopreach.frames import Frames, union_all
 from shopreach.operators.joins import skew_join
 from shopreach.operators.ranking import POSITION, top_k, top_k_array
 from shopreach.schemas import PURCHASE, VIEW
@@ -58,10 +58,14 @@ def _clients(documents: Frames) -> DataFrame:
     return documents["users"].select("user_id", F.explode("devices.client_id").alias("client_id"))
 
 
+def _best_listings(documents: Frames, k: int) -> DataFrame:
+    best = top_k(_competing_listings(documents, k), ["user_id"], _best_listing_first(), k)
+    return best.join(_clients(documents), "user_id").select("client_id", POSITION, *LISTING)
+
+
 def favourites_from_documents(documents: Frames, k: int = 5) -> DataFrame:
     """Per client, its user's ``k`` favourite listings. A product in two categories takes two of the places."""
-    best = top_k(_competing_listings(documents, k), ["user_id"], _best_listing_first(), k)
-    return best.join(_clients(documents), "user_id").orderBy("client_id", POSITION).select("client_id", *LISTING)
+    return _best_listings(documents, k).orderBy("client_id", POSITION).drop(POSITION)
 
 
 def recommendation_documents(documents: Frames, k: int = 3) -> DataFrame:
@@ -72,6 +76,18 @@ def recommendation_documents(documents: Frames, k: int = 3) -> DataFrame:
     return lists.join(_clients(documents), "user_id").select("client_id", "top_recommendations")
 
 
+def favourite_differences(tables: Frames, documents: Frames, k: int = 5) -> DataFrame:
+    """The listings that a client is shown by only one of the two models, which ``only_in`` names."""
+    answers = {"tables": favourites_from_tables(tables, k), "documents": _best_listings(documents, k).drop(POSITION)}
+    return (
+        union_all(rows.withColumn("only_in", F.lit(model)) for model, rows in answers.items())
+        .groupBy("client_id", *LISTING)
+        .agg(F.count("*").alias("models"), F.min("only_in").alias("only_in"))
+        .where(F.col("models") == 1)
+        .drop("models")
+    )
+
+
 def backtest(events: DataFrame, cutoff: date, depth: int = 5) -> DataFrame:
     """For lists of 1 to ``depth`` products, how many users later bought from their own favourites or the shop's.
 
@@ -112,5 +128,5 @@ def backtest(events: DataFrame, cutoff: date, depth: int = 5) -> DataFrame:
         return F.struct(F.lit(k).alias("k"), F.count("*").alias("tested_users"), *hits)
 
     rates = {f"{kind}_hit_rate": F.try_divide(f"{kind}_hits", "tested_users") for kind in ("personal", "popular")}
-    tested = own_hits.join(shop_hits, "user_id")
-    return tested.agg(F.array(*map(at, range(1, depth + 1))).alias("lists")).select(F.inline("lists")).withColumns(rates)
+    every_length = F.array(*map(at, range(1, depth + 1))).alias("lists")
+    return own_hits.join(shop_hits, "user_id").agg(every_length).select(F.inline("lists")).withColumns(rates)

@@ -91,10 +91,27 @@ def subject_lift(messages: DataFrame, campaigns: DataFrame, subjects: DataFrame)
         for side, condition in (("with", present), ("without", ~present))
         for count in ("messages", "opened")
     ]
-    lift = F.try_divide(F.try_divide("opened_with", "messages_with"), F.try_divide("opened_without", "messages_without"))
+    rate_with, rate_without = (F.try_divide(f"opened_{side}", f"messages_{side}") for side in ("with", "without"))
+    lift = F.try_divide(rate_with, rate_without)
     return traits.groupBy("channel", "feature").agg(*sums).withColumn("open_lift", lift)
 
 
+def send_time_response(messages: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """Opens, clicks and purchases per channel, ``weekday`` (1 is Monday) and ``hour`` of sending."""
+    stages = ("opened", "clicked", "purchased")
+    slots = (
+        messages.where(F.isnotnull("sent_at"))
+        .groupBy(KEY, (F.weekday("sent_at") + 1).alias("weekday"), F.hour("sent_at").alias("hour"))
+        .agg(F.count("*").alias("messages"), *_stage_counts(*stages))
+    )
+    return (
+        slots.join(campaigns, KEY)
+        .groupBy("channel", "weekday", "hour")
+        .agg(*(F.sum(count).alias(count) for count in ("messages", *stages)))
+        .withColumn("open_rate", F.col("opened") / F.col("messages"))
+    )
+
+
 def bulk_audit(messages: DataFrame, campaign_vertices: DataFrame) -> DataFrame:
     """What each bulk campaign really sent, beside its planned size, sending window and hourly limit."""
     plans = campaign_vertices.where(F.col("campaign_type") == BULK)

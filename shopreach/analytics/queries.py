@@ -17,7 +17,7 @@ from shopreach.sources.filesystem import child
 from shopreach.sources.json_files import read_json, write_json
 from shopreach.sources.scratch import output_folder
 
-# The first day that backtests and models are judged on rather than built from.
+# The first day that backtests and models are measured on rather than built from.
 HOLDOUT_START = date(2024, 6, 1)
 
 # The order-line table that the metric queries describe: its name, grouping column and measurements.
@@ -64,6 +64,12 @@ def top_products_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return favourites.favourites_from_documents(Shop(spark, data_dir).documents)
 
 
+def compare_top_product_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The favourite listings on which the tables and the documents disagree."""
+    shop = Shop(spark, data_dir)
+    return favourites.favourite_differences(shop.tables, shop.documents)
+
+
 def recommendation_lists(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish one JSON document per client with its three best listings, and show the published lists flat."""
     path = child(output_folder(spark, output_dir), "recommendation_lists")
@@ -110,6 +116,12 @@ def subject_feature_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     return messaging.subject_lift(shop.messages, shop.campaigns, subjects)
 
 
+def response_by_send_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How messages fare by the weekday and hour at which they were sent, per channel."""
+    shop = Shop(spark, data_dir)
+    return messaging.send_time_response(shop.messages, shop.campaigns)
+
+
 def bulk_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether bulk campaigns kept to their planned size, sending window and hourly limit."""
     shop = Shop(spark, data_dir)
@@ -133,6 +145,11 @@ def purchase_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return attribution.last_click_credit(shop.actions, shop.messages)
 
 
+def campaign_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shop's purchases, buyers and revenue divided among the campaigns by last click."""
+    return attribution.revenue_per_campaign(purchase_attribution(spark, data_dir))
+
+
 def abandoned_carts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products left in the cart for a day, and when a trigger message followed."""
     shop = Shop(spark, data_dir)

@@ -77,9 +77,8 @@ def revenue_tree(actions: DataFrame, categories: DataFrame) -> DataFrame:
     """
     code = F.col("category_code")
     depths = F.when(code.isNull(), F.array(F.lit(0))).otherwise(F.sequence(F.lit(1), F.size(F.split(code, r"\."))))
-    paths = categories.withColumn("depth", F.explode(depths)).select(
-        "category_id", F.call_function("substring_index", code, F.lit("."), F.col("depth")).alias("category_path"), "depth"
-    )
+    path = F.call_function("substring_index", code, F.lit("."), F.col("depth")).alias("category_path")
+    paths = categories.withColumn("depth", F.explode(depths)).select("category_id", path, "depth")
     spending = (
         actions.where(is_type(PURCHASE))
         .groupBy(month_start(F.col("event_time")).alias("purchase_month"), "category_id", "user_id")

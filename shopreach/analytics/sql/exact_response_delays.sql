@@ -4,7 +4,8 @@ FROM (
     SELECT
         channel,
         unnest(['open', 'click', 'purchase']) AS stage,
-        (epoch_us(unnest([opened_first_time_at, clicked_first_time_at, purchased_at])) - epoch_us(sent_at)) / 1e6 AS delay
+        (epoch_us(unnest([opened_first_time_at, clicked_first_time_at, purchased_at])) - epoch_us(sent_at)) / 1e6
+            AS delay
     FROM first_messages
     JOIN first_campaigns USING (campaign_type_id)
 )

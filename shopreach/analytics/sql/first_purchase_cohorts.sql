@@ -1,13 +1,16 @@
 WITH members AS (
     SELECT *, count(*) OVER (PARTITION BY cohort_month) AS cohort_users
     FROM (
-        SELECT user_of(client_id) AS user_id, date_trunc('month', min(as_time(first_purchase_date)))::DATE AS cohort_month
+        SELECT
+            user_of(client_id) AS user_id,
+            date_trunc('month', min(as_time(first_purchase_date)))::DATE AS cohort_month
         FROM raw_first_purchase
         GROUP BY ALL
     )
     WHERE user_id IS NOT NULL AND cohort_month IS NOT NULL
 ), activity AS (
-    SELECT cohort_month, date_diff('month', cohort_month, event_time::DATE) AS months_since, cohort_users, user_id, price
+    SELECT
+        cohort_month, date_diff('month', cohort_month, event_time::DATE) AS months_since, cohort_users, user_id, price
     FROM members
     JOIN event_rows USING (user_id)
     WHERE event_type = 'purchase' AND event_time >= cohort_month

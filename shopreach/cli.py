@@ -18,12 +18,14 @@ from shopreach.plans import cleaning, document_files, document_store, graph_stor
 from shopreach.plans.refresh import STAGES, Refresh
 from shopreach.plans.reports import PREVIEW_ROWS, preview, write_campaign_report
 from shopreach.quality.constraints import ConstraintError
+from shopreach.quality.profiling import with_inferred_types
 from shopreach.session import start_session
 from shopreach.sources import jdbc
 from shopreach.sources.catalog import Namespace
 from shopreach.sources.csv_files import MissingColumnError, read_csv
 from shopreach.sources.exports import EXPORTS, read_exports
 from shopreach.sources.filesystem import child
+from shopreach.sources.json_files import read_whole_files
 from shopreach.streaming.click_purchases import ClickPurchases
 from shopreach.streaming.events import HourlyActivity, TopProducts, UserVisits
 from shopreach.streaming.job import FILES_PER_BATCH, csv_stream, parquet_stream
@@ -138,6 +140,16 @@ def _summarize(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return (summaries.mean_matrix(summary, ["file_name"], metrics) if args.matrix else summary).orderBy("file_name")
 
 
+def _scan(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Read any headed CSV, with each column as the narrowest type that holds all its cells."""
+    return with_inferred_types(read_csv(spark, args.input))
+
+
+def _import_events(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Import a folder of delivered JSON files as one event collection, quarantining invalid files."""
+    return document_files.import_event_files(read_whole_files(spark, args.input), args.output)
+
+
 def _fetch(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Fetch a database's answer to a query in parallel ranges of one of its columns."""
     return jdbc.read_query(spark, args.url, args.sql, jdbc.Ranges(args.column, args.lower, args.upper, args.ranges))
@@ -169,15 +181,22 @@ def build_parser() -> argparse.ArgumentParser:
         added.set_defaults(run=run)
         return added
 
-    for job in (_clean, _export_documents, _load_graph, _report):
-        command(job, "input", "output")
-    refresh, load, arrange, store = (command(job, "input", "output") for job in (_refresh, _load_warehouse, _arrange, _load_documents))
-    for publisher in (refresh, load, arrange, store):
-        publisher.add_argument("--namespace", help="the catalog name to publish tables under")
-    refresh.add_argument("--stop-after", choices=STAGES, default=STAGES[-1])
+    def publishing(run: Callable[..., DataFrame]) -> argparse.ArgumentParser:
+        added = command(run, "input", "output")
+        added.add_argument("--namespace", help="the catalog name to publish tables under")
+        return added
+
+    publishing(_refresh).add_argument("--stop-after", choices=STAGES, default=STAGES[-1])
+    command(_clean, "input", "output")
+    load = publishing(_load_warehouse)
     load.add_argument("--strict", action="store_true", help="fail, loading nothing, if any row is rejected")
     load.add_argument("--replace", action="store_true", help="replace earlier loads instead of appending")
-    arrange.add_argument("--buckets", type=int)
+    publishing(_arrange).add_argument("--buckets", type=int)
+    command(_export_documents, "input", "output")
+    publishing(_load_documents)
+    command(_import_events, "input", "output", rows=PREVIEW_ROWS)
+    command(_load_graph, "input", "output")
+    command(_report, "input", "output")
 
     command(_conversion, "input", rows=PREVIEW_ROWS).add_argument("--source", choices=SOURCES, default="exports")
     top = command(_top_products, "input", rows=PREVIEW_ROWS)
@@ -190,6 +209,7 @@ def build_parser() -> argparse.ArgumentParser:
     query.add_argument("--output-dir", help="where a query that publishes files or a model puts them")
     query.add_argument("--strict", action="store_true", help="make a check fail if it finds a violation")
 
+    command(_scan, "input", rows=PREVIEW_ROWS)
     command(_summarize, "input").add_argument("--matrix", action="store_true", help="show only means, side by side")
 
     fetch = command(_fetch, "url", "sql", "column", rows=PREVIEW_ROWS)

@@ -12,7 +12,6 @@ import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 Frames = Mapping[str, DataFrame]
@@ -58,10 +57,10 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right), frames)
 
 
-def small_frame(spark: SparkSession, rows: Iterable[Sequence[object]], schema: StructType) -> DataFrame:
+def small_frame(spark: SparkSession, rows: Sequence[Sequence[object]], schema: StructType) -> DataFrame:
     """A frame of a few given rows. The optimizer knows its size, so a join against an empty one costs nothing."""
-    records = [dict(zip(schema.fieldNames(), row)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+    columns = {name: [row[position] for row in rows] for position, name in enumerate(schema.fieldNames())}
+    return spark.createDataFrame(pa.table(columns), schema)
 
 
 def row_counts(frames: Frames, name_column: str = "table_name", count_column: str = "row_count") -> DataFrame:

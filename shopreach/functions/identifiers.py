@@ -42,7 +42,8 @@ def composite_key(first: Column | str, second: Column | str) -> Column:
 
 def exact_json(*parts: Column | str) -> Column:
     """The parts as a JSON object that loses nothing: nulls are spelled out and times keep their microseconds."""
-    return F.to_json(F.struct(*parts), {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"})
+    options = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+    return F.to_json(F.struct(*parts), options)
 
 
 def document_id(*parts: Column | str) -> Column:

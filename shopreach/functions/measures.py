@@ -13,7 +13,7 @@ from shopreach.schemas import MONEY_TOTAL
 def percentage(part: Column, whole: Column, places: int = 2, half_even: bool = False) -> Column:
     """``100 * part / whole`` of two counts to ``places`` decimals, or null when the whole is zero.
 
-    The quotient is taken in decimals, because doubles misjudge ties: 23/160 must give 14.38.
+    The quotient is taken in decimals, because doubles get ties wrong: 23/160 must give 14.38.
     """
     quotient = F.try_divide((part * 100).cast("decimal(19,0)"), whole.cast("decimal(18,0)"))
     return (F.bround if half_even else F.round)(quotient, places).cast("double")

@@ -1,4 +1,4 @@
-"""How likely a message is to lead to a purchase, judged only by what is known when it is sent."""
+"""How likely a message is to lead to a purchase, going only by what is known when it is sent."""
 
 from __future__ import annotations
 
@@ -115,7 +115,8 @@ def type_rate_baseline(training: DataFrame, rows: DataFrame) -> DataFrame:
     """Add as ``probability`` the training purchase rate of the message's type, or the overall one for a new type."""
     rate = F.avg(F.col("purchased").cast("int")).alias("probability")
     overall = training.agg(rate).first().probability or 0.0
-    return skew_join(rows, training.groupBy("message_type").agg(rate), ["message_type"], "left").fillna(overall, ["probability"])
+    by_type = training.groupBy("message_type").agg(rate)
+    return skew_join(rows, by_type, ["message_type"], "left").fillna(overall, ["probability"])
 
 
 def area_under_roc(scored: DataFrame) -> float | None:

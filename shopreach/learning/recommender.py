@@ -10,16 +10,15 @@ ones of the shelves they know, and are found exactly without scoring users again
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from dataclasses import dataclass, fields, replace
 from itertools import product
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopreach.frames import side_by_side, union_all
+from shopreach.frames import Frames, side_by_side, union_all
 from shopreach.operators.dedup import last_per_key
-from shopreach.operators.joins import skew_join
+from shopreach.operators.joins import keep_known, skew_join
 from shopreach.operators.ordered import number_rows
 from shopreach.operators.ranking import POSITION, top_k
 from shopreach.sources.filesystem import child
@@ -35,7 +34,7 @@ WEIGHT_STEPS = 10
 
 @dataclass(frozen=True)
 class TasteModel:
-    """``shelves`` ranks the products on each shelf, ``tastes`` weighs shelves per user, ``seen`` is not to be offered."""
+    """The ranked products on all ``shelves``, each user's ``tastes`` for shelves, and what they have ``seen``."""
 
     shelves: DataFrame
     tastes: DataFrame
@@ -87,73 +86,94 @@ def _on_each_shelf(rows: DataFrame) -> DataFrame:
     return rows.select("*", F.posexplode("path").alias("level", "shelf"))
 
 
+def _visits(seen: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Per user and shelf they know: how many of its products they have ``seen``, and the ``trail`` leading to it.
+
+    The trail has one step per shelf from the whole shop down, with the user's ``seen`` and everybody's ``traffic``.
+    """
+    counts = materialize(
+        _on_each_shelf(skew_join(seen, catalogue, ["product_id"]))
+        .groupBy("user_id", "level", "shelf", F.slice("path", 1, F.col("level") + 1).alias("path"))
+        .agg(F.count("*").alias("seen"))
+    )
+    traffic = _on_each_shelf(catalogue).groupBy("shelf").agg(F.sum("users").alias("traffic"))
+    step = F.struct("level", "seen", "traffic").alias("step")
+    steps = skew_join(counts, traffic, ["shelf"]).select("user_id", "shelf", step)
+    return (
+        _on_each_shelf(counts.drop("level", "shelf"))
+        .join(steps, ["user_id", "shelf"])
+        .groupBy("user_id", F.element_at("path", -1).alias("shelf"), "seen")
+        .agg(F.sort_array(F.collect_list("step")).alias("trail"))
+    )
+
+
 def _fit_weights(visits: DataFrame) -> list[float]:
     """The level weights under which each product a user saw is most likely given all their others.
 
-    Every candidate is scored in the same pass. The shop always keeps some weight, so nothing is ruled out.
+    All candidates are scored in one pass. The shop always keeps some weight, so that no product is ruled out.
     """
-    steps = [split for split in product(range(WEIGHT_STEPS + 1), repeat=len(LEVELS)) if split[0] and sum(split) == WEIGHT_STEPS]
+    levels = range(len(LEVELS))
+    candidates = [
+        [steps / WEIGHT_STEPS for steps in split]
+        for split in product(range(WEIGHT_STEPS, -1, -1), repeat=len(LEVELS))
+        if split[0] and sum(split) == WEIGHT_STEPS
+    ]
     trail = F.col("trail")
-    chance = sum(
-        (F.col("steps")[level] * (trail[level]["seen"] - 1) / trail[level]["traffic"] for level in range(len(LEVELS))),
-        F.lit(0),
+    chances = visits.where((F.size(trail) == len(LEVELS)) & (trail[0]["seen"] > 1)).select(
+        "seen", *(((trail[level]["seen"] - 1) / trail[level]["traffic"]).alias(LEVELS[level]) for level in levels)
     )
-    likelihoods = (
-        visits.where((F.size("path") == len(LEVELS)) & (trail[0]["seen"] > 1))
-        .withColumn("steps", F.explode(F.lit([list(split) for split in steps])))
-        .groupBy("steps")
-        .agg(F.sum(F.col("seen") * F.log(chance)).cast("float").alias("likelihood"))
+    mixed = sum(F.col("weights")[level] * F.col(LEVELS[level]) for level in levels)
+    # Single precision hides the last digits of a sum, which depend on the order in which tasks finish.
+    best = (
+        chances.select("*", F.posexplode(F.lit(candidates)).alias("candidate", "weights"))
+        .groupBy("candidate")
+        .agg(F.sum(F.col("seen") * F.log(mixed)).cast("float").alias("likelihood"))
+        .orderBy(F.desc("likelihood"), "candidate")
+        .first()
     )
-    best = likelihoods.orderBy(F.desc("likelihood"), F.desc("steps")).first()
-    return [step / WEIGHT_STEPS for step in (best.steps if best else max(steps))]
+    return candidates[best.candidate if best else 0]
 
 
-def fit(history: DataFrame, categories: DataFrame) -> TasteModel:
-    """Learn from rows of ``user_id``, ``product_id`` and ``category_id`` in which a user showed interest."""
-    seen = materialize(history.select(PAIR).distinct())
-    catalogue = materialize(_catalogue(history, seen, categories))
-    stocked = _on_each_shelf(catalogue)
-    traffic = stocked.groupBy("shelf").agg(F.sum("users").alias("traffic"))
+def _tastes(visits: DataFrame, weights: list[float]) -> DataFrame:
+    """A shelf's ``strength`` for a user, which times a product's number of users is the chance of choosing it."""
+    everything_seen = F.col("trail")[0]["seen"]
 
-    counts = materialize(
-        _on_each_shelf(skew_join(seen, catalogue, ["product_id"]))
-        .groupBy("user_id", "shelf", F.slice("path", 1, F.col("level") + 1).alias("path"))
-        .agg(F.count("*").alias("seen"))
-    )
-    steps = skew_join(counts, traffic, ["shelf"]).select("user_id", "shelf", F.struct(F.size("path"), "seen", "traffic").alias("step"))
-    visits = materialize(
-        _on_each_shelf(counts.drop("shelf"))
-        .join(steps, ["user_id", "shelf"])
-        .groupBy("user_id", "path", "seen")
-        .agg(F.sort_array(F.collect_list("step")).alias("trail"))
-    )
-    weights = F.lit(_fit_weights(visits))
+    def add_step(strength: Column, step: Column) -> Column:
+        return strength + F.lit(weights)[step["level"]] * step["seen"] / everything_seen / step["traffic"]
 
-    def pull(step: Column, level: Column) -> Column:
-        return weights[level] * step["seen"] / F.col("trail")[0]["seen"] / step["traffic"]
+    return visits.select("user_id", "shelf", "seen", F.aggregate("trail", F.lit(0.0), add_step).alias("strength"))
 
-    strength = F.aggregate(F.transform("trail", pull), F.lit(0.0), lambda so_far, more: so_far + more)
-    tastes = visits.select("user_id", F.element_at("path", -1).alias("shelf"), "seen", strength.alias("strength"))
 
+def _ranked_shelves(catalogue: DataFrame) -> DataFrame:
+    """Each product's ``place`` on each of its shelves: most users first, and among equals the lowest id."""
     by_id = materialize(number_rows(catalogue, [], "product_id", "id_place"))
-    ordered = _on_each_shelf(by_id).withColumn("order", F.col("id_place") - F.col("users") * (catalogue.count() + 1))
-    shelves = number_rows(ordered, ["shelf"], "order", "place").select("shelf", "place", "product_id", "users")
-    return TasteModel(shelves, tastes, seen)
+    order = F.col("id_place") - F.col("users") * (catalogue.count() + 1)
+    ranked = number_rows(_on_each_shelf(by_id).withColumn("order", order), ["shelf"], "order", "place")
+    return ranked.select("shelf", "place", "product_id", "users")
+
+
+def fit(history: DataFrame, categories: DataFrame) -> TasteModel:
+    """Learn from rows of ``user_id``, ``product_id`` and ``category_id`` in which a user showed interest."""
+    seen = materialize(history.select(PAIR).distinct())
+    catalogue = materialize(_catalogue(history, seen, categories))
+    visits = materialize(_visits(seen, catalogue))
+    return TasteModel(_ranked_shelves(catalogue), _tastes(visits, _fit_weights(visits)), seen)
 
 
-def hit_rates(lists: Mapping[str, DataFrame], seen: DataFrame, later: DataFrame) -> DataFrame:
+def hit_rates(lists: Frames, seen: DataFrame, later: DataFrame) -> DataFrame:
     """Per named set of lists, the share of users whose list holds a product that they went on to view or buy.
 
     Tested are the users of ``seen`` with a ``later`` row for a product that others had seen but they had not.
     """
     discoveries = later.select(PAIR).distinct().join(seen, PAIR, "left_anti")
     for column in PAIR:
-        discoveries = skew_join(discoveries, seen.select(column).distinct(), [column], "left_semi")
+        discoveries = keep_known(discoveries, column, seen.select(column).distinct(), column)
     discoveries = materialize(discoveries)
 
-    def judge(name: str, offers: DataFrame) -> DataFrame:
-        users = discoveries.join(offers, PAIR, "left").groupBy("user_id").agg((F.count(POSITION) > 0).alias("hit"))
-        return users.select(F.lit(name).alias("model"), F.count("*").alias("tested_users"), F.count_if("hit").alias("hits"))
+    def count_hits(name: str, offers: DataFrame) -> DataFrame:
+        users = discoveries.join(offers, PAIR, "left").groupBy("user_id").agg(F.count(POSITION).alias("offered"))
+        hits = F.count_if(F.col("offered") > 0)
+        return users.select(F.lit(name).alias("model"), F.count("*").alias("tested_users"), hits.alias("hits"))
 
-    results = union_all(judge(name, offers) for name, offers in lists.items())
+    results = union_all(count_hits(name, offers) for name, offers in lists.items())
     return results.withColumn("hit_rate", F.try_divide("hits", "tested_users"))

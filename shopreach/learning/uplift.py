@@ -77,7 +77,9 @@ def _comparisons(recipients: DataFrame, kinds: DataFrame, purchases: DataFrame,
     # A recipient is no comparison for anybody else in the campaign, in whichever of its months it reached them.
     active_months = recipients.groupBy(KEY).agg(F.collect_set("month").alias("months"))
     excluded = skew_join(recipients, active_months, [KEY]).select(KEY, "user_id", F.explode("months").alias("month"))
-    excluded_kinds, excluded_outcomes = (skew_join(excluded, facts, ["user_id", "month"]) for facts in (kinds, outcomes))
+    excluded_kinds, excluded_outcomes = (
+        skew_join(excluded, facts, ["user_id", "month"]) for facts in (kinds, outcomes)
+    )
 
     figures = recipients.groupBy(cell).agg(F.count("*").alias("recipients"))
     for keys, rows, aggregates in (
@@ -88,7 +90,9 @@ def _comparisons(recipients: DataFrame, kinds: DataFrame, purchases: DataFrame,
         (STRATUM, kinds, [F.count("*").alias("all_users")]),
     ):
         figures = figures.join(rows.groupBy(keys).agg(*aggregates), keys, "left")
-    left_out = {f"other_{name}": F.col(f"all_{name}") - F.col(f"excluded_{name}") for name in ("users", "sum", "squares")}
+    left_out = {
+        f"other_{name}": F.col(f"all_{name}") - F.col(f"excluded_{name}") for name in ("users", "sum", "squares")
+    }
     return figures.fillna(0).withColumns(left_out)
 
 

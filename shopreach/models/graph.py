@@ -20,23 +20,21 @@ from shopreach.schemas import (
     BULK_FIELDS,
     LIFECYCLE_FIELDS,
     NUMBER,
-    ROW_ORDER,
     SUBJECT_FIELDS,
     TABLES,
     TEXT,
     TIME,
+    extended,
     record,
 )
 
-_CAMPAIGN_FIELDS = {field.name: field.dataType for field in TABLES["campaigns"].schema}
-
 # The first column of a vertex set is its key.
 VERTEX_SETS = {
     "User": record(user_id=BIGINT),
     "Device": record(client_id=BIGINT, user_id=BIGINT),
     "Category": record(category_id=BIGINT, category_code=TEXT),
     "Product": record(product_id=BIGINT, composite_id=TEXT, category_id=BIGINT, brand=TEXT),
-    "Campaign": record(**_CAMPAIGN_FIELDS, **BULK_FIELDS, **SUBJECT_FIELDS),
+    "Campaign": extended(TABLES["campaigns"].schema, **BULK_FIELDS, **SUBJECT_FIELDS),
     "Message": record(message_id=TEXT, **LIFECYCLE_FIELDS),
 }
 EDGE_SETS = {
@@ -80,7 +78,9 @@ def bare_campaign_vertices(campaigns: DataFrame) -> DataFrame:
     return first_versions(campaigns).withColumns(unset)
 
 
-def set_campaign_properties(vertices: DataFrame, bulk_attributes: DataFrame, subject_attributes: DataFrame) -> DataFrame:
+def set_campaign_properties(
+    vertices: DataFrame, bulk_attributes: DataFrame, subject_attributes: DataFrame
+) -> DataFrame:
     """Overwrite each group of properties on the campaigns that have a row in its table."""
     key = ["campaign_type_id"]
     with_bulk = update_matched(vertices, current_attributes(bulk_attributes), key, list(BULK_FIELDS))
@@ -106,7 +106,7 @@ def sent_message_edges(messages: DataFrame, campaigns: DataFrame) -> DataFrame:
 def performed_event_edges(events: DataFrame, users: DataFrame) -> DataFrame:
     """From known users to products, one edge per event. The row order tells identical edges apart."""
     edges = events.where(F.isnotnull("product_id")).withColumnsRenamed({"user_id": "src", "product_id": "dst"})
-    priced = edges.select("src", "dst", "event_time", "event_type", "user_session", F.col("price").cast(NUMBER), ROW_ORDER)
+    priced = edges.withColumn("price", F.col("price").cast(NUMBER)).select(EDGE_SETS["PERFORMED_EVENT"].fieldNames())
     return keep_known(priced, "src", users, "user_id")
 
 
@@ -117,7 +117,9 @@ def property_graph(tables: Frames) -> Frames:
         Device=lambda: tables["user_devices"].select("client_id", "user_id"),
         Category=lambda: tables["categories"].where(F.isnotnull("category_id")),
         Product=lambda: product_vertices(tables["products"]),
-        Campaign=lambda: campaign_vertices(tables["campaigns"], tables["bulk_attributes"], tables["subject_attributes"]),
+        Campaign=lambda: campaign_vertices(
+            tables["campaigns"], tables["bulk_attributes"], tables["subject_attributes"]
+        ),
         Message=lambda: first_messages(tables["messages"]).select(VERTEX_SETS["Message"].fieldNames()),
         FRIEND_WITH=lambda: friend_edges(tables["user_friends"], tables["users"]),
         HAS_DEVICE=lambda: _links(tables["user_devices"], "user_id", "client_id"),

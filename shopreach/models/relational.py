@@ -110,7 +110,9 @@ def unified_events(feeds: Frames) -> DataFrame:
 def campaigns(raw_campaigns: DataFrame) -> DataFrame:
     """Every distinct version of every campaign."""
     details = read_columns(campaign_type=TEXT, channel=TEXT, topic=TEXT, position=INT)
-    return distinct_versions(raw_campaigns.select(_campaign_key(), F.col("id").alias("campaign_id"), *details, ROW_ORDER))
+    return distinct_versions(
+        raw_campaigns.select(_campaign_key(), F.col("id").alias("campaign_id"), *details, ROW_ORDER)
+    )
 
 
 def messages(raw_messages: DataFrame) -> DataFrame:

@@ -34,7 +34,9 @@ def keep_known(rows: DataFrame, column: str, known: DataFrame, key: str) -> Data
     return skew_join(rows, known.select(F.col(key).alias(column)), [column], "left_semi").select(rows.columns)
 
 
-def pairs_in_tiles(rows: DataFrame, keys: Sequence[str], member: str, fields: Sequence[str], tiles: Column) -> DataFrame:
+def pairs_in_tiles(
+    rows: DataFrame, keys: Sequence[str], member: str, fields: Sequence[str], tiles: Column
+) -> DataFrame:
     """Structs ``a`` and ``b`` of ``fields`` for every two rows of a key, the smaller ``member`` first.
 
     A key's members are hashed into ``tiles`` groups, and every two groups meet in a task of their own. Only for
@@ -64,4 +66,5 @@ def both_directions(pairs: DataFrame, first: str, second: str) -> DataFrame:
     """Each pair as ``(src, dst)`` and reversed; a pair of equal values appears once."""
     forward = F.struct(F.col(first).alias("src"), F.col(second).alias("dst"))
     backward = F.struct(F.col(second).alias("src"), F.col(first).alias("dst"))
-    return pairs.select(F.inline(F.when(F.col(first) == F.col(second), F.array(forward)).otherwise(F.array(forward, backward))))
+    directions = F.when(F.col(first) == F.col(second), F.array(forward)).otherwise(F.array(forward, backward))
+    return pairs.select(F.inline(directions))

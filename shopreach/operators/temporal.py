@@ -94,9 +94,11 @@ def trailing_sum(
     leaves it just after the lookback has passed, so no window is ever held in memory.
     """
     stored = materialize(rows)
+    # Rows enter on even ticks and leave on odd ones, so the two never tie.
     tick = epoch_micros(F.col(time)) * 2
     entering = stored.withColumn("_tick", tick)
-    leaving = stored.select(*keys, (tick + span_micros(lookback) * 2 + 1).alias("_tick"), (-F.col(weight)).alias(weight))
+    expiry = tick + span_micros(lookback) * 2 + 1
+    leaving = stored.select(*keys, expiry.alias("_tick"), (-F.col(weight)).alias(weight))
     summed = running(entering.unionByName(leaving, allowMissingColumns=True), keys, "_tick", F.sum, F.col(weight), name)
     return summed.where(F.col(time).isNotNull()).select(*rows.columns, (F.col(name) - F.col(weight)).alias(name))
 

@@ -4,13 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from shopreach.frames import Frames, LazyFrames, side_by_side, union_all
 from shopreach.functions.measures import filled_cells, total
 from shopreach.models.relational import clean_tables
 from shopreach.operators.ordered import split_evenly
-from shopreach.schemas import BIGINT, ROW_ORDER, TABLES, record
+from shopreach.schemas import BIGINT, ROW_ORDER, TABLES, extended
 from shopreach.sources.csv_files import read_csv, require_columns, with_file_order, write_csv
 from shopreach.sources.exports import CORE_EXPORTS, read_export
 from shopreach.sources.filesystem import child
@@ -46,7 +45,7 @@ def read_cleaned(spark: SparkSession, folder: str) -> Frames:
 
     def read(name: str) -> DataFrame:
         table, path = TABLES[name], child(folder, name)
-        rows = read_csv(spark, path, StructType([*table.schema, *record(row_ord=BIGINT)]))
+        rows = read_csv(spark, path, extended(table.schema, row_ord=BIGINT))
         require_columns(path, rows.columns, table.columns)
         if not table.ordered:
             return rows.select(table.columns)

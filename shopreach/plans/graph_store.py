@@ -6,7 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopreach.frames import Frames, LazyFrames, row_counts, side_by_side, union_all
-from shopreach.models.graph import EDGE_SETS, VERTEX_SETS, bare_campaign_vertices, property_graph, set_campaign_properties
+from shopreach.models.graph import (
+    EDGE_SETS,
+    VERTEX_SETS,
+    bare_campaign_vertices,
+    property_graph,
+    set_campaign_properties,
+)
 from shopreach.plans.cleaning import read_cleaned_for_reuse
 from shopreach.quality.constraints import fail_on_any
 from shopreach.sources.filesystem import child
@@ -57,7 +63,9 @@ def load_graph(spark: SparkSession, cleaned_dir: str, graph_dir: str) -> DataFra
                 target.insert_absent(graph[name])
                 return
             target.insert_absent(bare_campaign_vertices(tables["campaigns"]))
-            target.replace(set_campaign_properties(target.read(), tables["bulk_attributes"], tables["subject_attributes"]))
+            target.replace(
+                set_campaign_properties(target.read(), tables["bulk_attributes"], tables["subject_attributes"])
+            )
 
         side_by_side(spark, VERTEX_SETS, insert)
         fail_on_any(repeated_vertex_keys(read_graph(spark, graph_dir)), "vertex keys are repeated")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopreach.frames import Frames, side_by_side, union_all
-from shopreach.operators.joins import skew_join
+from shopreach.functions.measures import total
 from shopreach.schemas import TABLES
 from shopreach.sources.catalog import Layout, Namespace
 
@@ -52,10 +52,12 @@ def daily_linkage(warehouse: Namespace) -> DataFrame:
     def verify(log: str) -> DataFrame:
         key = LOOKUP_KEYS[log]
         linked = owned.select(key, F.lit(True).alias("linked")).distinct()
+        # Grouping by the bare key would read each bucket in one task, however much of the log a hot key puts there.
+        counts = warehouse.read(log).groupBy(F.struct(key, DAY).alias("cell")).count().select("cell.*", "count")
         return (
-            skew_join(warehouse.read(log), linked, [key], "left")
+            counts.join(linked, key, "left")
             .groupBy(F.lit(log).alias("table_name"), DAY)
-            .agg(F.count("*").alias("row_count"), F.count("linked").alias("linked_rows"))
+            .agg(F.sum("count").alias("row_count"), total(F.when(F.col("linked"), F.col("count"))).alias("linked_rows"))
         )
 
     return union_all(map(verify, LOG_TIMES))

@@ -4,19 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from shopreach.models import relational
 from shopreach.models.graph import VERTEX_SETS, campaign_vertices
 from shopreach.operators.dedup import last_per_key
 from shopreach.operators.merge import changed_rows, update_matched
-from shopreach.schemas import BULK_FIELDS, FLAG, SUBJECT_FIELDS, TABLES, TEXT, record
+from shopreach.schemas import BULK_FIELDS, FLAG, SUBJECT_FIELDS, TABLES, TEXT, extended
 from shopreach.sources.versioned import AppendTable, UpsertTable
 
 
 def message_vertex_table(spark: SparkSession, folder: str) -> AppendTable:
     """Stored message vertices, each with the ``origin`` that the export which brought it was given."""
-    return AppendTable(spark, folder, StructType([*VERTEX_SETS["Message"], *record(origin=TEXT)]), ["message_id"])
+    return AppendTable(spark, folder, extended(VERTEX_SETS["Message"], origin=TEXT), ["message_id"])
 
 
 def merge_messages(target: AppendTable, export: DataFrame, origin: str) -> None:
@@ -27,7 +26,7 @@ def merge_messages(target: AppendTable, export: DataFrame, origin: str) -> None:
 
 def campaign_table(spark: SparkSession, folder: str) -> AppendTable:
     """Stored campaign vertices; ``matched`` tells whether the latest update mentioned the campaign."""
-    return AppendTable(spark, folder, StructType([*VERTEX_SETS["Campaign"], *record(matched=FLAG)]), ["campaign_type_id"])
+    return AppendTable(spark, folder, extended(VERTEX_SETS["Campaign"], matched=FLAG), ["campaign_type_id"])
 
 
 def _campaigns_of(export: DataFrame) -> DataFrame:
@@ -49,7 +48,7 @@ def update_campaigns(target: AppendTable, export: DataFrame) -> None:
 
 def message_table(spark: SparkSession, folder: str) -> UpsertTable:
     """Stored messages; ``outcome`` tells what the last upsert that changed a row did, if any has."""
-    return UpsertTable(spark, folder, StructType([*TABLES["messages"].schema, *record(outcome=TEXT)]), ["message_id"])
+    return UpsertTable(spark, folder, extended(TABLES["messages"].schema, outcome=TEXT), ["message_id"])
 
 
 def store_messages(target: UpsertTable, export: DataFrame) -> None:

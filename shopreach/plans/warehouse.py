@@ -46,7 +46,7 @@ def _contested_keys(screened: DataFrame, stored: DataFrame, table: Table) -> Dat
     return counted.where(F.col("_claims") > 1)
 
 
-def _judge(tables: Frames, stored: Frames, scratch: Scratch) -> Frames:
+def _with_verdicts(tables: Frames, stored: Frames, scratch: Scratch) -> Frames:
     """Every row with its final verdict. Asking for a table screens its parents first, so rejections cascade."""
 
     def screen(name: str) -> DataFrame:
@@ -56,7 +56,7 @@ def _judge(tables: Frames, stored: Frames, scratch: Scratch) -> Frames:
         key = list(TABLES[name].key)
         return screened[name].where(F.isnull("verdict")).select(key).union(stored[name].select(key)).distinct()
 
-    def judge(name: str) -> DataFrame:
+    def decide(name: str) -> DataFrame:
         table = TABLES[name]
         if not table.key:
             return screened[name]
@@ -67,7 +67,7 @@ def _judge(tables: Frames, stored: Frames, scratch: Scratch) -> Frames:
 
     screened = LazyFrames.loading(TABLES, screen)
     parent_keys = LazyFrames.loading(TABLES, admitted_keys)
-    return LazyFrames.loading(TABLES, judge)
+    return LazyFrames.loading(TABLES, decide)
 
 
 def _load_order() -> list[list[str]]:
@@ -92,7 +92,7 @@ def warehouse_contents(warehouse: Namespace) -> DataFrame:
 def load_warehouse(cleaned_dir: str, warehouse: Namespace, strict: bool = False, replace: bool = False) -> DataFrame:
     """Append the cleaned rows that meet the constraints, quarantine the rest, and report the warehouse's contents.
 
-    All files are read and judged before the first row is appended. A malformed file, or under ``strict`` any
+    All files are read and checked before the first row is appended. A malformed file, or under ``strict`` any
     rejected row, therefore leaves the warehouse as it was. With ``replace``, the load takes the place of all
     earlier ones, which also makes it safe to repeat after a failure.
     """
@@ -103,16 +103,17 @@ def load_warehouse(cleaned_dir: str, warehouse: Namespace, strict: bool = False,
     stored = {name: rows.limit(0) if replace else rows for name, rows in read_warehouse(warehouse).items()}
 
     with Scratch(spark) as scratch:
-        judged = side_by_side(spark, TABLES, _judge(read_cleaned(spark, cleaned_dir), stored, scratch).__getitem__)
+        pending = _with_verdicts(read_cleaned(spark, cleaned_dir), stored, scratch)
+        checked = side_by_side(spark, TABLES, lambda name: pending[name])
         rejected = union_all(
             rows.where(F.isnotnull("verdict")).select(
                 F.lit(name).alias("table_name"), "verdict", exact_json(*TABLES[name].columns).alias("content")
             )
-            for name, rows in judged.items()
+            for name, rows in checked.items()
         )
         if strict:
             fail_on_any(rejected, "rows break the warehouse's constraints")
-        additions = {QUARANTINE: rejected, **{name: rows.where(F.isnull("verdict")) for name, rows in judged.items()}}
+        additions = {QUARANTINE: rejected, **{name: rows.where(F.isnull("verdict")) for name, rows in checked.items()}}
         first_group, *later_groups = _load_order()
         for group in ([QUARANTINE, *first_group], *later_groups):
             side_by_side(spark, group, lambda name: warehouse.insert(name, additions[name], replace))

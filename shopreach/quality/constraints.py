@@ -61,7 +61,10 @@ def repeated_keys(tables: Frames, strict: bool = False) -> DataFrame:
             .agg(F.sum("count").alias("row_count"), F.count("*").alias("versions"))
             .where(F.col("row_count") > 1)
             .select(
-                F.lit(name).alias("table_name"), F.concat_ws(",", *table.key).alias("key_value"), "row_count", "versions"
+                F.lit(name).alias("table_name"),
+                F.concat_ws(",", *table.key).alias("key_value"),
+                "row_count",
+                "versions",
             )
         )
 

@@ -11,7 +11,7 @@ from shopreach.frames import Frames, union_all
 from shopreach.functions.identifiers import CLIENT_PREFIX, client_device, client_user
 from shopreach.functions.measures import filled_cells
 from shopreach.functions.parsing import empty_to_null, read_flag, read_number, read_time, read_whole
-from shopreach.schemas import ROW_ORDER
+from shopreach.schemas import MESSAGE_TIMES, ROW_ORDER
 
 # Types a text column may turn out to have, narrowest first, and the reader of each.
 INFERRED_TYPES = {
@@ -22,6 +22,14 @@ INFERRED_TYPES = {
     "string": empty_to_null,
 }
 
+# For each lifecycle time, the one that must have happened first.
+PRECEDING_STEPS = {
+    **dict.fromkeys(MESSAGE_TIMES[1:], "sent_at"),
+    "opened_last_time_at": "opened_first_time_at",
+    "clicked_first_time_at": "opened_first_time_at",
+    "clicked_last_time_at": "clicked_first_time_at",
+}
+
 
 def _as_text(column: str) -> str:
     return f"CAST(`{column}` AS STRING)"
@@ -41,9 +49,10 @@ def column_profiles(exports: Frames) -> DataFrame:
     Every row is read, because a single odd cell is enough to break a typed load.
     """
     # Only a time has two hyphens and every whole number is a number, so most cells need just one pattern.
+    two_hyphens = F.substr("cell", F.instr("cell", "-") + 1).contains("-")
     form = (
         F.when(F.col("cell").isNull(), None)
-        .when(F.substr("cell", F.instr("cell", "-") + 1).contains("-"), F.when(read_time("cell").isNotNull(), "timestamp"))
+        .when(two_hyphens, F.when(read_time("cell").isNotNull(), "timestamp"))
         .when(read_whole("cell").isNotNull(), "bigint")
         .when(read_number("cell").isNotNull(), "double")
     )
@@ -103,4 +112,22 @@ def client_id_audit(exports: Iterable[DataFrame]) -> DataFrame:
         .otherwise("complete")
     )
     decoded = clients.withColumns({"user_id": client_user(), "device_id": client_device()})
-    return decoded.select("client_id", "user_id", "device_id", status.alias("status"), F.col("count").alias("row_count"))
+    return decoded.select(
+        "client_id", "user_id", "device_id", status.alias("status"), F.col("count").alias("row_count")
+    )
+
+
+def lifecycle_anomalies(messages: DataFrame) -> DataFrame:
+    """Per step of :data:`PRECEDING_STEPS`, the message rows that have it without, or before, the step it follows."""
+
+    def tally(step: str, preceding: str) -> Column:
+        return F.struct(
+            F.lit(step).alias("step"),
+            F.lit(preceding).alias("preceding_step"),
+            F.count(step).alias("row_count"),
+            F.count_if(F.isnotnull(step) & F.isnull(preceding)).alias("without_preceding"),
+            F.count_if(F.col(step) < F.col(preceding)).alias("before_preceding"),
+        )
+
+    tallies = F.array(*(tally(step, preceding) for step, preceding in PRECEDING_STEPS.items()))
+    return messages.agg(tallies.alias("tallies")).select(F.inline("tallies"))

@@ -43,3 +43,8 @@ def decode_client_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every client id in the exports, split into user and device and classified by form."""
     with_clients = read_exports(spark, data_dir, ["raw_messages", "raw_first_purchase", "raw_device_events"])
     return profiling.client_id_audit(with_clients.values())
+
+
+def check_message_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often message times are in an impossible order, such as a click without an open. Cleaning repairs none."""
+    return profiling.lifecycle_anomalies(Shop(spark, data_dir).tables["messages"])

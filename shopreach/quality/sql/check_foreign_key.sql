@@ -8,7 +8,8 @@ FROM (
     UNION ALL SELECT 'messages', 'client_id', client_id::VARCHAR, 'user_devices' FROM build_messages
     UNION ALL SELECT 'messages', 'campaign_type_id', campaign_type_id, 'campaigns' FROM build_messages
     UNION ALL SELECT 'bulk_attributes', 'campaign_type_id', campaign_type_id, 'campaigns' FROM build_bulk_attributes
-    UNION ALL SELECT 'subject_attributes', 'campaign_type_id', campaign_type_id, 'campaigns' FROM build_subject_attributes
+    UNION ALL SELECT 'subject_attributes', 'campaign_type_id', campaign_type_id, 'campaigns'
+        FROM build_subject_attributes
 ) links (child_table, child_column, missing_value, parent_table)
 WHERE missing_value IS NOT NULL
     AND NOT EXISTS (SELECT 1 FROM table_keys WHERE table_name = parent_table AND key_value = missing_value)

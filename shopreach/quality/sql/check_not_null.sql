@@ -16,5 +16,6 @@ FROM (
     UNION ALL SELECT 'messages', 'message_id', count(message_id), count(*) FROM build_messages
     UNION ALL SELECT 'messages', 'client_id', count(client_id), count(*) FROM build_messages
     UNION ALL SELECT 'bulk_attributes', 'campaign_type_id', count(campaign_type_id), count(*) FROM build_bulk_attributes
-    UNION ALL SELECT 'subject_attributes', 'campaign_type_id', count(campaign_type_id), count(*) FROM build_subject_attributes
+    UNION ALL SELECT 'subject_attributes', 'campaign_type_id', count(campaign_type_id), count(*)
+        FROM build_subject_attributes
 ) counts (table_name, column_name, filled, total_rows)

@@ -2,7 +2,7 @@
 SELECT *
 FROM (
     SELECT 'users', CAST(user_id AS VARCHAR), to_json(t) FROM build_users t
-    UNION ALL SELECT 'user_friends', CAST(user_id_1 || ',' || user_id_2 AS VARCHAR), to_json(t) FROM build_user_friends t
+    UNION ALL SELECT 'user_friends', user_id_1 || ',' || user_id_2, to_json(t) FROM build_user_friends t
     UNION ALL SELECT 'user_devices', CAST(client_id AS VARCHAR), to_json(t) FROM build_user_devices t
     UNION ALL SELECT 'categories', CAST(category_id AS VARCHAR), to_json(t) FROM build_categories t
     UNION ALL SELECT 'products', CAST(id AS VARCHAR), to_json(t) FROM build_products t

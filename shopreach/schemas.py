@@ -34,6 +34,11 @@ def record(**fields: T.DataType) -> T.StructType:
     return T.StructType([T.StructField(name, data_type) for name, data_type in fields.items()])
 
 
+def extended(schema: T.StructType, **fields: T.DataType) -> T.StructType:
+    """A struct with further fields at its end."""
+    return T.StructType([*schema, *record(**fields)])
+
+
 # The lifecycle of a message; each time is null until that step happens.
 MESSAGE_TIMES = (
     "sent_at",

@@ -29,6 +29,7 @@ class _Division:
     modularity: Fraction
 
     def clearly_beats(self, other: Fraction, gain: Fraction) -> bool:
+        """Whether this division's lead over another modularity is more than the share ``gain`` of its own."""
         return self.modularity - other > gain * abs(self.modularity)
 
 
@@ -103,18 +104,26 @@ def _divide(
         to_beat = division.modularity
 
 
+def _levels(edges: DataFrame, scratch: Scratch) -> Iterator[_Division]:
+    """Ever coarser divisions, each of which takes the groups of the one before as its nodes."""
+    total_weight = edges.count()
+    if not total_weight:
+        return
+    links, turns = edges.withColumn("weight", F.lit(1).cast("bigint")), count()
+    reached = _modularity(links, total_weight)
+    while division := _divide(links, total_weight, reached, turns, scratch):
+        yield division
+        if not division.clearly_beats(reached, LEVEL_GAIN):
+            return
+        links, reached = division.links, division.modularity
+
+
 def communities(network: Network) -> DataFrame:
     """Every user with the smallest user id and the size of their circle of friends.
 
     Groups spread only along friendships, so none spans two components. Turns and ties are decided by ids and
     all sums are whole numbers, so the same graph always gives the same circles.
     """
-    total_weight = network.edges.count()
-    links, merges, turns = network.edges.withColumn("weight", F.lit(1).cast("bigint")), [], count()
     with Scratch(network.spark) as scratch:
-        reached = _modularity(links, total_weight) if total_weight else None
-        while reached is not None and (division := _divide(links, total_weight, reached, turns, scratch)):
-            merges.append(division.nodes.select("node", "group"))
-            links = division.links
-            reached = division.modularity if division.clearly_beats(reached, LEVEL_GAIN) else None
+        merges = [level.nodes.select("node", "group") for level in _levels(network.edges, scratch)]
         return name_groups(network.friend_counts, merges, "community")

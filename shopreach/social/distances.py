@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import count
+from itertools import chain, repeat
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopreach.frames import union_all
 from shopreach.operators.joins import skew_join
 from shopreach.social.network import Network
 from shopreach.sources.scratch import Scratch
@@ -26,16 +27,30 @@ def _leaps(network: Network, scratch: Scratch) -> Iterator[DataFrame]:
         .agg(F.min("dst").alias("low"), F.max("dst").alias("high"), F.count("*").alias("friends"))
         .where(F.col("friends") == 2)
     )
-    through = inner.select("low", "src", "high").union(inner.select("high", "src", "low")).toDF("a", "b", "c")
-    walks = through.select(F.array("a", "b").alias("first"), F.array("b", "c").alias("last"))
+    walks = union_all(
+        inner.select(F.array(before, "src").alias("first"), F.array("src", after).alias("last"))
+        for before, after in (("low", "high"), ("high", "low"))
+    )
     for doubling in range(network.users.count().bit_length()):
         walks = scratch.save(walks)
         if walks.isEmpty():
             return
-        yield walks.select(F.col("first")[0].alias("src"), F.col("last")[1].alias("dst"), F.lit(2**doubling + 1).alias("length"))
+        yield walks.select(F.col("first")[0], F.col("last")[1], F.lit(2**doubling + 1)).toDF("src", "dst", "length")
         walks = walks.toDF("first", "joint").join(walks.toDF("joint", "last"), "joint").drop("joint")
 
 
+def _relax(routes: DataFrame, links: DataFrame) -> DataFrame:
+    """Offer every route that just ``improved`` to the users it links to, and keep each user's best."""
+    frontier = routes.where("improved").withColumnRenamed("user_id", "src")
+    offers = skew_join(links, frontier, ["src"]).select(
+        F.col("dst").alias("user_id"), (F.col("hops") + F.col("length")).alias("hops"), "nearest_user_id", "improved"
+    )
+    # An offer that only equals the standing route sorts after it, and so improves nothing.
+    best = F.min(F.struct("hops", "nearest_user_id", "improved")).alias("best")
+    standing = routes.withColumn("improved", F.lit(False))
+    return standing.unionByName(offers).groupBy("user_id").agg(best).select("user_id", "best.*")
+
+
 def nearest_source(network: Network, sources: DataFrame, steps_before_leaping: int = STEPS_BEFORE_LEAPING) -> DataFrame:
     """Every user's ``hops`` to the nearest of the users in ``sources``, and the smallest such user's id.
 
@@ -43,21 +58,13 @@ def nearest_source(network: Network, sources: DataFrame, steps_before_leaping: i
     search runs until none does. A chain would cost a step per user, so a long search adds leaps along chains.
     """
     scratch = Scratch(network.spark)
-    links, leaps = network.edges.withColumn("length", F.lit(1)), _leaps(network, scratch)
-    route = F.struct(F.lit(0).alias("hops"), F.col("user_id").alias("nearest_user_id"))
-    best = scratch.save(sources.select("user_id", route.alias("route"), F.lit(True).alias("improved")))
-
-    for step in count():
-        frontier = best.where("improved").withColumnRenamed("user_id", "src")
-        if frontier.isEmpty():
-            break
-        if step >= steps_before_leaping and (longer := next(leaps, None)) is not None:
+    start = {"hops": F.lit(0), "nearest_user_id": F.col("user_id"), "improved": F.lit(True)}
+    routes = scratch.save(sources.select("user_id").withColumns(start))
+    links = network.edges.withColumn("length", F.lit(1))
+    leaps = chain(repeat(None, steps_before_leaping), _leaps(network, scratch))
+
+    while not routes.where("improved").isEmpty():
+        if (longer := next(leaps, None)) is not None:
             links = links.unionByName(longer)
-        offers = skew_join(links, frontier, ["src"]).select(
-            F.col("dst").alias("user_id"), F.col("route").withField("hops", F.col("route.hops") + F.col("length")), "improved"
-        )
-        # An offer that only equals the standing route sorts after it, and so improves nothing.
-        winner = F.min(F.struct("route", "improved")).alias("winner")
-        standing = best.withColumn("improved", F.lit(False))
-        best = scratch.replace(best, standing.union(offers).groupBy("user_id").agg(winner).select("user_id", "winner.*"))
-    return network.users.join(best, "user_id", "left").select("user_id", "route.*")
+        routes = scratch.replace(routes, _relax(routes, links))
+    return network.users.join(routes.drop("improved"), "user_id", "left")

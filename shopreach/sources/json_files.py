@@ -54,10 +54,17 @@ def read_json(spark: SparkSession, paths: Sequence[str], schema: StructType) ->
         return by_line
     layouts.update((file, False) for file in files if _SPARK_FILE.search(file))
     return union_all(
-        load([exact_path(file) for file in layouts if layouts[file] == spread], spread) for spread in set(layouts.values())
+        load([exact_path(file) for file in layouts if layouts[file] == spread], spread)
+        for spread in set(layouts.values())
     )
 
 
+def read_whole_files(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per file under a folder: its path as ``file_id`` and its text as ``body``."""
+    files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
+    return files.select("_metadata.file_path", "value").toDF("file_id", "body")
+
+
 def parse_documents(files: DataFrame, body: str, schema: StructType, name: str) -> DataFrame:
     """Add the array ``name`` with the documents in each file's text: one array of them, or a single one.
 

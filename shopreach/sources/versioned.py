@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from shopreach.frames import small_frame
 from shopreach.operators.dedup import last_per_key
 from shopreach.operators.merge import absent_rows
-from shopreach.schemas import BIGINT, FLAG, record
+from shopreach.schemas import BIGINT, FLAG, extended
 from shopreach.sources.filesystem import child, create_marker, list_names
 
 # A snapshot holds the whole table. It sorts after, and includes, the change with the same number.
@@ -111,7 +111,7 @@ class UpsertTable(VersionedTable):
         key's latest row whenever it holds for an earlier one.
         """
         names = self._live(before)
-        stamped = StructType([*self.schema, *record(_version=BIGINT, _removed=FLAG)])
+        stamped = extended(self.schema, _version=BIGINT, _removed=FLAG)
         snapshot = self._load([name for name in names if name.endswith(_SNAPSHOT)], self.schema)
         changes = self._load([name for name in names if name.endswith(_CHANGE)], stamped)
         if where is not None:

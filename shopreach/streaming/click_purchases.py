@@ -25,7 +25,9 @@ class ClickPurchases(StreamJob):
     """
 
     # A click has a message id, a purchase has an event row.
-    HISTORY = record(user_id=BIGINT, time=TIME, day=DATE, message_id=TEXT, event_row_ord=BIGINT, product_id=BIGINT, price=PRICE)
+    HISTORY = record(
+        user_id=BIGINT, time=TIME, day=DATE, message_id=TEXT, event_row_ord=BIGINT, product_id=BIGINT, price=PRICE
+    )
     MATCHES = record(
         message_id=TEXT,
         clicked_at=TIME,
@@ -41,23 +43,26 @@ class ClickPurchases(StreamJob):
         self.window = window
         identity = ["user_id", "time", "message_id", "event_row_ord"]
         self.history = AppendTable(spark, self._path("history"), self.HISTORY, identity)
-        self.matches = AppendTable(spark, self._path("matches"), self.MATCHES, ["message_id", "clicked_at", "event_row_ord"])
+        self.matches = AppendTable(
+            spark, self._path("matches"), self.MATCHES, ["message_id", "clicked_at", "event_row_ord"]
+        )
 
     def start(self, raw_messages: DataFrame, raw_events: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume the job."""
-        clicked = clicks(relational.messages(raw_messages)).select("user_id", F.col("clicked_at").alias("time"), "message_id")
+        clicked = clicks(relational.messages(raw_messages)).withColumnRenamed("clicked_at", "time")
         purchases = (
             relational.shop_actions(raw_events)
             .where(F.col("event_type") == PURCHASE)
-            .select("user_id", F.col("event_time").alias("time"), F.col(ROW_ORDER).alias("event_row_ord"), "product_id", "price")
+            .withColumnsRenamed({"event_time": "time", ROW_ORDER: "event_row_ord"})
             .dropna(subset=["user_id", "time"])
         )
-        both = clicked.unionByName(purchases, allowMissingColumns=True)
-        return self._start(both.withColumn("day", F.col("time").cast(DATE)), "append", every)
+        both = clicked.unionByName(purchases, allowMissingColumns=True).withColumn("day", F.col("time").cast(DATE))
+        return self._start(both.select(self.HISTORY.fieldNames()), "append", every)
 
     def _pairs(self, with_clicks: DataFrame, with_purchases: DataFrame) -> DataFrame:
-        clicked = with_clicks.where(F.isnotnull("message_id")).select("user_id", "message_id", F.col("time").alias("clicked_at"))
-        bought = with_purchases.where(F.isnull("message_id")).drop("message_id").withColumnRenamed("time", "event_time")
+        is_click = F.isnotnull("message_id")
+        clicked = with_clicks.where(is_click).select("user_id", "message_id", F.col("time").alias("clicked_at"))
+        bought = with_purchases.where(~is_click).drop("message_id").withColumnRenamed("time", "event_time")
         return join_following(clicked, bought, ["user_id"], "clicked_at", "event_time", self.window)
 
     def apply(self, batch: DataFrame, number: int) -> None:

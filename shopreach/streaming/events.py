@@ -7,17 +7,30 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from shopreach.analytics.favourites import interest_counts, most_wanted_first
 from shopreach.functions.measures import money_total
 from shopreach.functions.parsing import read_time
 from shopreach.functions.times import hour_start
 from shopreach.models import relational
+from shopreach.operators.dedup import last_per_key
 from shopreach.operators.merge import absent_rows
 from shopreach.operators.ranking import POSITION, top_k
 from shopreach.operators.temporal import merge_spans
-from shopreach.schemas import BIGINT, DATE, INT, MONEY_TOTAL, PURCHASE, RAW_EVENTS, ROW_ORDER, TABLES, TEXT, TIME, record
+from shopreach.schemas import (
+    BIGINT,
+    DATE,
+    INT,
+    MONEY_TOTAL,
+    PURCHASE,
+    RAW_EVENTS,
+    ROW_ORDER,
+    TABLES,
+    TEXT,
+    TIME,
+    extended,
+    record,
+)
 from shopreach.sources.versioned import AppendTable, UpsertTable
 from shopreach.streaming.job import StreamJob, days_around
 
@@ -42,7 +55,7 @@ class TopProducts(StreamJob):
 
     def apply(self, batch: DataFrame, number: int) -> None:
         listed = self.lists.read(before=number, matching=batch.select("user_id").distinct()).drop(POSITION)
-        contenders = batch.unionByName(listed).groupBy("user_id", "product_id").agg(F.max("event_count").alias("event_count"))
+        contenders = last_per_key(batch.unionByName(listed), ["user_id", "product_id"], "event_count")
         self.lists.upsert(top_k(contenders, ["user_id"], most_wanted_first(), self.k), number)
 
     def result(self) -> DataFrame:
@@ -55,7 +68,7 @@ class HourlyActivity(StreamJob):
     Rows without a readable time go, as they came, to the table ``quarantine``.
     """
 
-    EVENTS = StructType([*TABLES["events"].schema, *record(day=DATE)])
+    EVENTS = extended(TABLES["events"].schema, day=DATE)
     HOURS = record(
         hour_start=TIME, event_type=TEXT, event_count=BIGINT, priced_events=BIGINT, total_price=MONEY_TOTAL, day=DATE
     )
@@ -104,7 +117,9 @@ class HourlyActivity(StreamJob):
 class UserVisits(StreamJob):
     """Groups each user's events into visits that end after ``idle`` time. A late row may extend or join visits."""
 
-    VISITS = record(user_id=BIGINT, visit_start=TIME, visit_end=TIME, event_count=BIGINT, purchases=BIGINT, end_day=DATE)
+    VISITS = record(
+        user_id=BIGINT, visit_start=TIME, visit_end=TIME, event_count=BIGINT, purchases=BIGINT, end_day=DATE
+    )
 
     def __init__(self, spark: SparkSession, folder: str, idle: timedelta = timedelta(minutes=30)) -> None:
         super().__init__(spark, folder)
@@ -125,7 +140,8 @@ class UserVisits(StreamJob):
     def apply(self, batch: DataFrame, number: int) -> None:
         first_day, _ = days_around(batch, "visit_start", self.idle)
         reach = batch.groupBy("user_id").agg(
-            (F.min("visit_start") - F.lit(self.idle)).alias("_after"), (F.max("visit_end") + F.lit(self.idle)).alias("_before")
+            (F.min("visit_start") - F.lit(self.idle)).alias("_after"),
+            (F.max("visit_end") + F.lit(self.idle)).alias("_before"),
         )
         # A visit's end never moves back, so a filter on it cannot hide a newer version and expose an older one.
         recent = self.visits.read(before=number, where=F.col("end_day") >= first_day)

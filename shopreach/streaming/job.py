@@ -26,7 +26,9 @@ def parquet_stream(
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
-def csv_stream(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+def csv_stream(
+    spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """The same for headed CSV files. A file whose header is not the schema's stops the stream."""
     as_text = record(**dict.fromkeys(schema.fieldNames(), TEXT))
     reader = spark.readStream.options(**DIALECT, maxFilesPerTrigger=files_per_batch)

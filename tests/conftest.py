@@ -28,7 +28,7 @@ def sample_shop():
 
 @pytest.fixture(scope="session")
 def large_sample_shop():
-    """The same with thousands of users, which is enough purchases to judge a model on."""
+    """The same with thousands of users, which is enough purchases to measure a model on."""
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
 
 

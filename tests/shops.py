@@ -33,8 +33,8 @@ AWKWARD_TEXTS = [
     "null",
     "\ttabbed",
     "żółć 青 🎁",
-    "￮",
-    "é",
+    "\uffee",
+    "e\u0301",
     "x" * 5000,
 ]
 UNREADABLE_TIMES = [
@@ -95,7 +95,9 @@ def tiny_exports():
             "client_id first_purchase_date", (client(A), "2021-01-05"), (client(C), "2021-02-01")
         ),
         "raw_campaigns": numbered(
-            _records("id campaign_type channel", (1, "bulk", "email"), (1, "trigger", "mobile_push"), (2, "bulk", "sms"))
+            _records(
+                "id campaign_type channel", (1, "bulk", "email"), (1, "trigger", "mobile_push"), (2, "bulk", "sms")
+            )
         ),
         "raw_messages": numbered(
             _records(
@@ -152,7 +154,9 @@ class _OddRows:
             microseconds=self.pick([0, 0, 0, 1, -1, 250000]),
         )
         text = (datetime(2024, 6, 1) + offset).isoformat(self.pick(" T"))
-        return self.mostly([text, f" {text} UTC ", f"{text}Z", f"{text}-03:30"], [None, *UNREADABLE_TIMES, *EXTREME_TIMES])
+        return self.mostly(
+            [text, f" {text} UTC ", f"{text}Z", f"{text}-03:30"], [None, *UNREADABLE_TIMES, *EXTREME_TIMES]
+        )
 
     def campaign_type(self):
         return self.mostly(["bulk", "bulk", "trigger", "transactional"], ["Bulk", "bulk ", "bulk_1", "", None])
@@ -165,7 +169,10 @@ class _OddRows:
             "message_type": self.campaign_type(),
             **{name: self.mostly([None, ""], AWKWARD_TEXTS, 0.7) for name in ("platform", "email_provider", "stream")},
             **{name: self.mostly([None], [self.time()], 0.9) for name in MESSAGE_TIMES},
-            **{name: self.mostly([None], [self.time()], 0.7) for name in ("clicked_first_time_at", "opened_first_time_at")},
+            **{
+                name: self.mostly([None], [self.time()], 0.7)
+                for name in ("clicked_first_time_at", "opened_first_time_at")
+            },
             "sent_at": self.time(),
         }
 
@@ -191,7 +198,9 @@ class _OddRows:
             "event_type": self.mostly(["view", "view", "cart", "purchase"], ["remove_from_cart", "View", "", None]),
             "product_id": product,
             "category_id": self.mostly([3140000000000000000 + (product or 0) % 5], [9, 10, None], 0.95),
-            "category_code": self.mostly([None], ["a.b.c", "a.b", "A.b", "a..c", "z.", "é.x", "🎁.y", "￮", ""], 0.98),
+            "category_code": self.mostly(
+                [None], ["a.b.c", "a.b", "A.b", "a..c", "z.", "é.x", "🎁.y", "\uffee", ""], 0.98
+            ),
             "brand": self.mostly([None, ""], AWKWARD_TEXTS, 0.6),
             "price": self.pick(prices),
             "user_id": self.mostly([self.user()], [None, 999], 0.95),
@@ -215,11 +224,18 @@ class _OddRows:
             "Price": {"extra": ["]"]},
         }
         text = json.dumps(self.pick([document, [], [document, document, {}]]), indent=self.pick([None, 2]))
-        return {"body": self.mostly([text, f"\n {text} \n"], [None, "", text[:-1], text + text, f"{text} x", f"{text}]"], 0.6)}
+        return {
+            "body": self.mostly(
+                [text, f"\n {text} \n"], [None, "", text[:-1], text + text, f"{text} x", f"{text}]"], 0.6
+            )
+        }
 
     def order_line(self):
         values = [None, float("nan"), float("inf"), float("-inf"), 0.5, 2.0, -7.25]
-        return {"l_returnflag": self.pick(["A", "a", "", None]), **{name: self.pick(values) for name in ORDER_LINE_METRICS[1:]}}
+        return {
+            "l_returnflag": self.pick(["A", "a", "", None]),
+            **{name: self.pick(values) for name in ORDER_LINE_METRICS[1:]},
+        }
 
     def table(self, draw, size):
         rows = [draw() for _ in range(size)]

@@ -1,5 +1,7 @@
 """The command line, from exports through every published form to the answers."""
 
+from datetime import datetime
+
 import pytest
 
 from shopreach.cli import main
@@ -52,7 +54,12 @@ def test_measurement_files_are_summarized_one_by_one(spark, run, tmp_path):
     run("summarize", tmp_path / "runs", "--save", tmp_path / "summary")
     assert_rows(
         spark.read.parquet(str(tmp_path / "summary")),
-        [("a.csv", "x", 3, 2.0, 1.0), ("a.csv", "y", 1, 5.0, None), ("b.csv", "x", 1, 0.001, None), ("b.csv", "y", 0, None, None)],
+        [
+            ("a.csv", "x", 3, 2.0, 1.0),
+            ("a.csv", "y", 1, 5.0, None),
+            ("b.csv", "x", 1, 0.001, None),
+            ("b.csv", "y", 0, None, None),
+        ],
     )
     assert "2 rows" in run("summarize", tmp_path / "runs", "--matrix")
 
@@ -62,3 +69,22 @@ def test_a_stream_drains_the_files_that_have_arrived(run, tmp_path):
     shops.write_parquet(tmp_path / "raw_campaigns.parquet", "raw_campaigns", exports["raw_campaigns"])
     shops.write_parquet(tmp_path / "raw_messages" / "first.parquet", "raw_messages", exports["raw_messages"])
     assert "2 rows" in run("stream", "campaign_conversion", tmp_path, tmp_path / "job")
+
+
+def test_scan_types_each_column_by_all_its_cells(spark, run, tmp_path):
+    (tmp_path / "any.csv").write_text(
+        "id,unit price,on,day,note\n1515915625651478851,2,1,2024-01-01,1\n2.0,2.5,no,,x\n"
+    )
+    run("scan", tmp_path / "any.csv", "--save", tmp_path / "typed")
+    assert_rows(
+        spark.read.parquet(str(tmp_path / "typed")),
+        [(1515915625651478851, 2.0, True, datetime(2024, 1, 1), "1"), (2, 2.5, False, None, "x")],
+    )
+
+
+def test_delivered_files_are_imported_from_a_folder(spark, run, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "whole.json").write_text('[{"user_id": 1},\n {"user_id": 1}]')
+    (tmp_path / "in" / "cut_off.json").write_text('[{"user_id": 2},')
+    assert "2 rows" in run("import-events", tmp_path / "in", tmp_path / "out")
+    assert spark.read.parquet(str(tmp_path / "out" / "quarantine")).first().file_id.endswith("cut_off.json")

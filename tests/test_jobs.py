@@ -16,7 +16,16 @@ from shopreach.expected_sql import expected_sql
 from shopreach.models.documents import collections
 from shopreach.models.graph import EDGE_ENDS
 from shopreach.models.shop import Shop
-from shopreach.plans import cleaning, database, document_files, document_store, graph_store, layout, maintenance, refresh
+from shopreach.plans import (
+    cleaning,
+    database,
+    document_files,
+    document_store,
+    graph_store,
+    layout,
+    maintenance,
+    refresh,
+)
 from shopreach.plans.warehouse import QUARANTINE, load_warehouse, read_warehouse, warehouse_contents
 from shopreach.quality import constraints
 from shopreach.schemas import ROW_ORDER, TABLES
@@ -115,11 +124,15 @@ def test_arranged_tables_join_without_a_shuffle_and_skip_other_months(spark, tin
     assert arranged.read("messages").count() == tables["messages"].count()
 
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        assert "Exchange" not in physical_plan(arranged.read("messages").join(arranged.read("user_devices"), "client_id"))
+        assert "Exchange" not in physical_plan(
+            arranged.read("messages").join(arranged.read("user_devices"), "client_id")
+        )
 
     first, last = date(2024, 3, 9), date(2024, 3, 11)
     week = layout.read_days(arranged, "events", first, last)
-    assert re.search(r"PartitionFilters: \[[^\]]*calendar_month.*PushedFilters: \[[^\]]*calendar_day", physical_plan(week))
+    assert re.search(
+        r"PartitionFilters: \[[^\]]*calendar_month.*PushedFilters: \[[^\]]*calendar_day", physical_plan(week)
+    )
     assert_rows(week, tables["events"].where(F.col("event_time").cast("date").between(first, last)).drop(ROW_ORDER))
 
 

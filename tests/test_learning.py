@@ -1,4 +1,4 @@
-"""Models are judged on held-out data or planted effects, and must not see what they are judged on."""
+"""Models are measured on held-out data or planted effects, and must not see what they are measured on."""
 
 import math
 import random
@@ -40,11 +40,14 @@ def test_recommendations_are_the_models_best_and_beat_popularity(spark, sample_s
     seen, later = interests(sample_shop)
     audiences = Counter(product for products in seen.values() for product in products)
 
-    model, stock, scores = TasteModel.load(spark, str(tmp_path / "taste_model")), defaultdict(list), defaultdict(Counter)
+    model = TasteModel.load(spark, str(tmp_path / "taste_model"))
+    stock, scores = defaultdict(list), defaultdict(Counter)
     for row in model.shelves.collect():
         stock[row.shelf].append(row.product_id)
     for taste in model.tastes.collect():
-        scores[taste.user_id] |= {p: taste.strength * audiences[p] for p in set(stock[taste.shelf]) - seen[taste.user_id]}
+        scores[taste.user_id] |= {
+            p: taste.strength * audiences[p] for p in set(stock[taste.shelf]) - seen[taste.user_id]
+        }
     assert lists.keys() == seen.keys()
     for user, rows in lists.items():
         assert [row.score for row in rows] == pytest.approx([score for _, score in scores[user].most_common(5)])
@@ -52,10 +55,14 @@ def test_recommendations_are_the_models_best_and_beat_popularity(spark, sample_s
     popular = sorted(audiences, key=lambda product: (-audiences[product], product))
     discoveries = {user: new for user in seen if (new := later[user] & audiences.keys() - seen[user])}
     hits = sum(any(row.product_id in new for row in lists[user]) for user, new in discoveries.items())
-    baseline = sum(not new.isdisjoint([p for p in popular if p not in seen[user]][:5]) for user, new in discoveries.items())
+    baseline = sum(
+        not new.isdisjoint([p for p in popular if p not in seen[user]][:5]) for user, new in discoveries.items()
+    )
     assert hits > 2 * baseline
     reported = read_csv(spark, str(tmp_path / "hit_rates")).select("model", "tested_users", "hits")
-    assert_rows(reported, [(name, str(len(discoveries)), str(n)) for name, n in (("taste", hits), ("popularity", baseline))])
+    assert_rows(
+        reported, [(name, str(len(discoveries)), str(n)) for name, n in (("taste", hits), ("popularity", baseline))]
+    )
 
 
 def test_recommendations_are_new_complete_and_blind_to_later_events(spark, odd_shop, tmp_path):
@@ -80,7 +87,9 @@ def area_under_roc(labels, scores):
 def test_propensity_is_calibrated_and_beats_the_rate_by_type(spark, large_sample_shop, tmp_path):
     scored = queries.message_purchase_propensity(spark, large_sample_shop, str(tmp_path)).toPandas()
     messages = pd.DataFrame(expected_records("first_messages", large_sample_shop))
-    messages = messages.assign(label=messages.purchased_at.notna(), kind=messages.campaign_type_id.str.split("_").str[0])
+    messages = messages.assign(
+        label=messages.purchased_at.notna(), kind=messages.campaign_type_id.str.split("_").str[0]
+    )
     training, new = messages[messages.sent_at < CUTOFF], messages[messages.sent_at >= CUTOFF]
     assert sorted(scored.message_id) == sorted(new.message_id)
 
@@ -141,7 +150,9 @@ def test_segments_count_every_row_of_a_user(spark, odd_shop):
     for event in expected_records("event_rows", odd_shop):
         types[event.user_id][event.event_type] += 1
         days[event.user_id] |= {event.event_time.date()} if event.event_time else set()
-    expected = [(user, own["view"], own["cart"], own["purchase"], len(days[user])) for user, own in types.items() if user]
+    expected = [
+        (user, own["view"], own["cart"], own["purchase"], len(days[user])) for user, own in types.items() if user
+    ]
     assert_rows(queries.shopper_segments(spark, odd_shop).drop("segment"), expected)
 
 
@@ -155,7 +166,9 @@ def test_uplift_finds_a_planted_effect_and_sees_through_targeting(spark, tmp_pat
         exports["raw_events"].append({"user_id": user, "event_type": "purchase", "event_time": str(time)})
 
     def send(user, campaign, time):
-        message = {"client_id": shops.client(user), "campaign_id": campaign, "message_type": "bulk", "sent_at": str(time)}
+        message = {
+            "client_id": shops.client(user), "campaign_id": campaign, "message_type": "bulk", "sent_at": str(time)
+        }
         exports["raw_messages"].append(message)
 
     for user in range(1, 3001):

@@ -168,7 +168,9 @@ def test_spans_merge_when_less_than_the_gap_apart(spark):
     assert_rows(temporal.merge_spans(data, ["key"], "start", "end", HOUR, ["count"]), expected)
 
 
-@pytest.mark.parametrize("min_shared, similarity", [(2, Fraction(0)), (3, Fraction(0)), (2, Fraction(3, 10)), (1, Fraction(1, 2))])
+@pytest.mark.parametrize(
+    "min_shared, similarity", [(2, Fraction(0)), (3, Fraction(0)), (2, Fraction(3, 10)), (1, Fraction(1, 2))]
+)
 def test_overlap_search_is_exact_with_common_elements_and_tiles(spark, min_shared, similarity):
     draw = random.Random(7)
     sets = defaultdict(set)

@@ -18,7 +18,8 @@ def answers(spark, request):
 
     def answer(name, data_dir):
         result = QUERIES[name](spark, data_dir)
-        assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|Python|Pandas", result._jdf.queryExecution().simpleString())
+        plan = result._jdf.queryExecution().simpleString()
+        assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|Python|Pandas", plan)
         return result.columns, result.collect()
 
     cases = [item.callspec.params for item in request.session.items if item.module is request.module]

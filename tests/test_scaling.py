@@ -36,7 +36,9 @@ def skewed(spark):
 
 
 def largest_task_share(rows):
-    sizes = [row["count"] for row in rows.groupBy(F.spark_partition_id()).agg(F.count(F.hash(*rows.columns)).alias("count"), F.max(F.hash(*rows.columns))).collect()]
+    """Every column is used, so that the optimizer cannot drop the work under test."""
+    tasks = rows.groupBy(F.spark_partition_id()).agg(F.count("*").alias("size"), F.max(F.hash(*rows.columns)))
+    sizes = [task.size for task in tasks.collect()]
     return max(sizes) / sum(sizes)
 
 
@@ -68,13 +70,20 @@ def test_one_giant_basket_proposes_no_pairs(spark, monkeypatch):
     giant = spark.range(ROWS).select(F.col("id").alias("set"), F.lit(-1).cast("bigint").alias("element"))
     couples = spark.range(ROWS).select("id", F.floor(F.col("id") / 2))
     candidates, proposed = overlap._candidates, []
-    monkeypatch.setattr(overlap, "_candidates", lambda *arguments: proposed.append(candidates(*arguments)) or proposed[0])
+
+    def record_candidates(*arguments):
+        proposed.append(candidates(*arguments))
+        return proposed[0]
+
+    monkeypatch.setattr(overlap, "_candidates", record_candidates)
     assert overlap.overlapping_sets(giant.union(couples), min_shared=2).count() == ROWS // 2
     assert proposed[0].count() == ROWS // 2
 
 
 def test_conversion_reads_four_message_columns_once(spark, tiny_shop):
-    scans = re.findall(r"raw_messages.*ReadSchema: struct<(.*)>", physical_plan(QUERIES["campaign_conversion"](spark, tiny_shop)))
+    scans = re.findall(
+        r"raw_messages.*ReadSchema: struct<(.*)>", physical_plan(QUERIES["campaign_conversion"](spark, tiny_shop))
+    )
     assert scans == ["client_id:bigint,campaign_id:bigint,message_type:string,purchased_at:string"]
 
 

@@ -39,14 +39,17 @@ def test_overlap(spark, shop, request):
 def test_delays(spark, shop, request):
     data_dir = request.getfixturevalue(shop)
     estimates = {row[:2]: row for row in queries.approx_response_delays(spark, data_dir).collect()}
-    truths = {row[:2]: [round(delay, 3) for delay in row[2]] for row in expected_rows("exact_response_delays", data_dir)}
+    truths = {
+        row[:2]: [round(delay, 3) for delay in row[2]] for row in expected_rows("exact_response_delays", data_dir)
+    }
     assert estimates.keys() == truths.keys()
     for key, delays in truths.items():
         assert (estimates[key].delay_count, round(estimates[key].max_seconds, 3)) == (len(delays), delays[-1])
         for column, share in sketches.PERCENTILES.items():
             value = round(estimates[key][column], 3)
             assert value in delays
-            assert bisect_left(delays, value) / len(delays) - 0.005 <= share <= bisect_right(delays, value) / len(delays) + 0.005
+            assert bisect_left(delays, value) / len(delays) <= share + 0.005
+            assert bisect_right(delays, value) / len(delays) >= share - 0.005
 
 
 def test_audiences_far_larger_than_a_sketch_are_estimated_from_bounded_summaries(spark):

@@ -84,7 +84,8 @@ def test_distances_are_exact_far_along_chains(spark, network, friends):
 
 
 def test_influence_is_within_its_tolerance_of_the_solved_equations(network, friends):
-    walk = np.array([[(user in friends[other]) / len(friends[other]) if friends[other] else 1 / len(USERS) for other in USERS] for user in USERS])
+    links = np.array([[user in friends[other] or not friends[other] for other in USERS] for user in USERS])
+    walk = links / links.sum(axis=0)
     solution = np.linalg.solve(np.eye(len(USERS)) - 0.85 * walk, np.full(len(USERS), 0.15))
     ranks = {row.user_id: row for row in influence(network).collect()}
     assert [ranks[user].friend_count for user in USERS] == [len(friends[user]) for user in USERS]

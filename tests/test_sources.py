@@ -28,7 +28,7 @@ def test_csv_keeps_every_value(spark, tmp_path):
     schema = "first string, id bigint, at timestamp_ntz, price decimal(19,2), limit double, flag boolean, last string"
     rows = [
         (text, 2**63 - 1 - index, datetime(2024, 3, 10, 2, 30, 0, index), Decimal("-0.10"), 1e-7, True, text)
-        for index, text in enumerate([*AWKWARD_TEXTS, "﻿marked", "nul\0inside", " "])
+        for index, text in enumerate([*AWKWARD_TEXTS, "\ufeffmarked", "nul\0inside", "\u2028"])
     ]
     written = frame(spark, schema, [*rows, [None] * 7])
     write_csv(written, str(tmp_path / "out"))
@@ -100,7 +100,9 @@ def test_json_files_of_all_layouts_form_one_collection(spark, tmp_path):
 def test_only_wholly_valid_json_gives_documents(spark):
     # The invalid bodies are corrupted on purpose.
     valid = {'{"key": 1}': [(1, None)], ' [{"key": 1, "other": []}, {}]\n': [(1, None), (None, None)], "[]": []}
-    invalid = ['[{"key": 1}, {"key"', '[{"key": 1}', "{},{}", "{}{}", "[],[]", "[]]", "[{}] x", "[1]", "[{}, 1]", "[null]"]
+    invalid = [
+        '[{"key": 1}, {"key"', '[{"key": 1}', "{},{}", "{}{}", "[],[]", "[]]", "[{}] x", "[1]", "[{}, 1]", "[null]"
+    ]
     invalid += ["[[]]", "null", "7", '"text"', "{'key': 1}", '[{"key": NaN}]', "[{},]", " ", '[]],"end":"x"}', None]
     parsed = parse_documents(frame(spark, "body string", zip([*valid, *invalid])), "body", PAIRS, "documents")
     assert dict(parsed.collect()) == {**valid, **dict.fromkeys(invalid)}
@@ -128,7 +130,9 @@ def test_a_failed_change_is_invisible_and_a_retry_completes_it(spark, tmp_path):
     table.append(frame(spark, PAIRS, [(1, "first")]))
     batch = frame(spark, PAIRS, [(1, "second"), (2, "second"), (3, "second")])
     with pytest.raises(Exception, match="stopped"):
-        table.insert_absent(batch.withColumn("value", F.when(F.col("key") == 3, F.raise_error("stopped")).otherwise("x")))
+        table.insert_absent(
+            batch.withColumn("value", F.when(F.col("key") == 3, F.raise_error("stopped")).otherwise("x"))
+        )
     assert_rows(table.read(), [(1, "first")])
     assert table.insert_absent(batch).count() == 2
     assert table.insert_absent(batch).count() == 0
@@ -141,7 +145,9 @@ def test_upserts_replace_remove_and_survive_compaction(spark, tmp_path, monkeypa
     changes = [({1: "a", 2: "a", None: "a"}, []), ({2: None}, [1, 2]), ({1: "c"}, []), ({None: "d", 4: "d"}, [2])]
     states = [{}]
     for version, (written, replaced) in enumerate(changes):
-        table.upsert(frame(spark, PAIRS, written.items()), version, frame(spark, PAIRS, [(key, "") for key in replaced]))
+        table.upsert(
+            frame(spark, PAIRS, written.items()), version, frame(spark, PAIRS, [(key, "") for key in replaced])
+        )
         states.append({key: value for key, value in states[-1].items() if key not in replaced} | written)
     table.upsert(frame(spark, PAIRS, [(9, "replayed")]), 3)
 

@@ -32,7 +32,9 @@ def run_with_a_crash(spark, tmp_path, monkeypatch):
                 shops.write_parquet(tmp_path / name / f"{number}.parquet", name, rows)
 
         def drain(job):
-            streams = [parquet_stream(spark, str(tmp_path / name), EXPORTS[name], files_per_batch=1) for name in exports]
+            streams = [
+                parquet_stream(spark, str(tmp_path / name), EXPORTS[name], files_per_batch=1) for name in exports
+            ]
             job.start(*streams).awaitTermination()
             return job
 
@@ -108,7 +110,8 @@ def test_hourly_activity(spark, events, run_with_a_crash):
     for event in {event._replace(row_ord=None, category_id=None) for event in events if event.event_time}:
         hours[event.event_time.replace(minute=0, second=0, microsecond=0), event.event_type].append(event.price)
     expected = [
-        (*key, len(prices), len(prices) - prices.count(None), sum(filter(None, prices))) for key, prices in hours.items()
+        (*key, len(prices), len(prices) - prices.count(None), sum(filter(None, prices)))
+        for key, prices in hours.items()
     ]
     job = run_with_a_crash(lambda folder: HourlyActivity(spark, folder), "hours", "raw_events")
     assert_rows(job.result(), expected)

@@ -44,7 +44,8 @@ def test_cleaned_tables(shop):
     assert_rows(shop.tables["user_friends"], [(A, B), (A, STRANGER), (C, C)])
     assert_rows(shop.tables["categories"], [(1, "a.y"), (2, "c.z"), (3, None)])
     assert_rows(
-        shop.tables["products"].select("id", "brand"), [("10_1", "acme"), ("10_2", "acme"), ("11_1", None), ("12_3", "zed")]
+        shop.tables["products"].select("id", "brand"),
+        [("10_1", "acme"), ("10_2", "acme"), ("11_1", None), ("12_3", "zed")],
     )
 
 
@@ -62,7 +63,9 @@ def test_conversion_counts_users_or_clients_and_comes_best_first(shop):
     trigger = (1, "trigger", "mobile_push", 1, 1, 100.0)
     assert conversion.conversion_from_tables(shop.tables).collect() == [trigger, (1, "bulk", "email", 2, 1, 50.0)]
     assert conversion.conversion_from_graph(shop.graph).collect() == [trigger, (1, "bulk", "email", 2, 1, 50.0)]
-    assert conversion.conversion_from_documents(shop.documents).collect() == [trigger, (1, "bulk", "email", 3, 1, 33.33)]
+    assert conversion.conversion_from_documents(shop.documents).collect() == [
+        trigger, (1, "bulk", "email", 3, 1, 33.33)
+    ]
 
 
 def test_models_differ_on_a_campaign_that_reached_only_a_foreign_client(spark, tmp_path):
