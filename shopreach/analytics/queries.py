@@ -15,6 +15,7 @@ from shopreach.operators.ranking import POSITION
 from shopreach.schemas import TRIGGER
 from shopreach.sources.filesystem import child
 from shopreach.sources.json_files import read_json, write_json
+from shopreach.sources.publishing import new_version, publish_parquet
 from shopreach.sources.scratch import output_folder
 
 # The first day that backtests and models are measured on rather than built from.
@@ -72,9 +73,9 @@ def compare_top_product_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recommendation_lists(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish one JSON document per client with its three best listings, and show the published lists flat."""
-    path = child(output_folder(spark, output_dir), "recommendation_lists")
     documents = favourites.recommendation_documents(Shop(spark, data_dir).documents)
-    write_json(documents, path)
+    with new_version(spark, output_folder(spark, output_dir)) as path:
+        write_json(documents, path)
     entries = read_json(spark, [path], documents.schema).select(
         "client_id", F.posexplode("top_recommendations").alias("index", "listing")
     )
@@ -191,10 +192,8 @@ def customer_value_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_campaign_reach(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store one sketch per campaign and day, and estimate daily, monthly and overall reach from what is stored."""
-    path = child(output_folder(spark, output_dir), "daily_reach_sketches")
     daily = sketches.daily_reach_sketches(Shop(spark, data_dir).tables["messages"])
-    daily.write.parquet(path, mode="overwrite")
-    return sketches.reach_by_period(spark.read.schema(daily.schema).parquet(path))
+    return sketches.reach_by_period(publish_parquet(daily, output_folder(spark, output_dir)))
 
 
 def approx_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

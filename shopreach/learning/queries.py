@@ -24,6 +24,7 @@ from shopreach.models.shop import Shop
 from shopreach.schemas import NUMBER, TEXT, record
 from shopreach.sources.csv_files import write_csv
 from shopreach.sources.filesystem import child
+from shopreach.sources.publishing import new_version, publish_parquet
 from shopreach.sources.scratch import materialize, output_folder
 
 log = logging.getLogger(__name__)
@@ -33,7 +34,7 @@ def _report(evaluation: DataFrame, path: str) -> None:
     """Log and write the comparison of a model with its baseline, which has a row for each."""
     rows = evaluation.collect()
     for row in rows:
-        log.info("%s: %s", path, row.asDict())
+        log.info("held-out result: %s", row.asDict())
     write_csv(small_frame(evaluation.sparkSession, rows, evaluation.schema), path)
 
 
@@ -41,15 +42,15 @@ def learned_product_recommendations(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: date = HOLDOUT_START
 ) -> DataFrame:
     """Five new products for every user seen before the cutoff. Later events serve only to report hit rates."""
-    folder = output_folder(spark, output_dir)
     feed = Shop(spark, data_dir).raw["raw_events"].where(F.isnotnull("product_id"))
     day = read_time("event_time").cast("date")
     past, later = (interest(feed).where(period) for period in (day < cutoff, day >= cutoff))
 
-    recommender.fit(past, relational.categories(past)).save(child(folder, "taste_model"))
-    model = recommender.TasteModel.load(spark, child(folder, "taste_model"))
-    lists = {"taste": materialize(model.recommend()), "popularity": model.popularity_only().recommend()}
-    _report(recommender.hit_rates(lists, model.seen, later), child(folder, "hit_rates"))
+    with new_version(spark, output_folder(spark, output_dir)) as version:
+        recommender.fit(past, relational.categories(past)).save(child(version, "model"))
+        model = recommender.TasteModel.load(spark, child(version, "model"))
+        lists = {"taste": materialize(model.recommend()), "popularity": model.popularity_only().recommend()}
+        _report(recommender.hit_rates(lists, model.seen, later), child(version, "evaluation"))
     return lists["taste"]
 
 
@@ -57,28 +58,27 @@ def message_purchase_propensity(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: date = HOLDOUT_START
 ) -> DataFrame:
     """The chance of a purchase for every message sent from the cutoff on, learned from those sent before."""
-    folder = output_folder(spark, output_dir)
     shop = Shop(spark, data_dir)
     campaigns = shop.campaigns.join(relational.first_versions(shop.tables["subject_attributes"]), "campaign_type_id")
     rows = propensity.examples(shop.messages, campaigns, customer_since(shop.first_purchases), cutoff)
     training, new = rows.where("is_training"), rows.where(~F.col("is_training"))
 
-    propensity.fit(training).write().overwrite().save(child(folder, "propensity_model"))
-    scored = propensity.score(PipelineModel.load(child(folder, "propensity_model")), new)
-    areas = [
-        ("logistic_regression", propensity.area_under_roc(scored)),
-        ("rate_by_message_type", propensity.area_under_roc(propensity.type_rate_baseline(training, new))),
-    ]
-    _report(small_frame(spark, areas, record(model=TEXT, area_under_roc=NUMBER)), child(folder, "areas_under_roc"))
+    with new_version(spark, output_folder(spark, output_dir)) as version:
+        propensity.fit(training).save(child(version, "model"))
+        scored = propensity.score(PipelineModel.load(child(version, "model")), new)
+        areas = [
+            ("logistic_regression", propensity.area_under_roc(scored)),
+            ("rate_by_message_type", propensity.area_under_roc(propensity.type_rate_baseline(training, new))),
+        ]
+        _report(small_frame(spark, areas, record(model=TEXT, area_under_roc=NUMBER)), child(version, "evaluation"))
     return scored.select("message_id", "purchased", "probability")
 
 
 def shopper_segments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every shopper's activity, and the one of six behavioural segments that it puts them in."""
-    path = child(output_folder(spark, output_dir), "segment_centres")
     profiles = materialize(segments.activity_profiles(Shop(spark, data_dir).actions))
-    segments.fit_centres(profiles).write.parquet(path, mode="overwrite")
-    return segments.assign(profiles, spark.read.schema(segments.CENTRES).parquet(path))
+    centres = publish_parquet(segments.fit_centres(profiles), output_folder(spark, output_dir))
+    return segments.assign(profiles, centres)
 
 
 def campaign_uplift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,11 +41,11 @@ class TasteModel:
     seen: DataFrame
 
     def save(self, folder: str) -> None:
-        """Write the model's tables in place of any earlier model."""
+        """Write the model's tables to a new folder."""
         side_by_side(
             self.seen.sparkSession,
             (part.name for part in fields(self)),
-            lambda name: getattr(self, name).write.parquet(child(folder, name), mode="overwrite"),
+            lambda name: getattr(self, name).write.parquet(child(folder, name)),
         )
 
     @classmethod

@@ -8,6 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopreach.session import shuffle_partitions
+from shopreach.sources.scratch import materialize
+
+ROWS_PER_SALT = 500
 
 _KEY_HASH = "_key_hash"
 
@@ -29,6 +32,26 @@ def skew_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "
     return hashed_left.join(hashed_right, [*on, _KEY_HASH], how).drop(_KEY_HASH)
 
 
+def _join_uncoalesced(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
+    """A fixed number of partitions keeps Spark from merging tasks whose input is small but whose output is not."""
+    partitions = shuffle_partitions(left.sparkSession)
+    return left.repartition(partitions, *on).join(right.repartition(partitions, *on), on)
+
+
+def fan_out_join(left: DataFrame, right: DataFrame, on: Sequence[str], rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
+    """An inner join on a key that may repeat on both sides.
+
+    Adaptive execution goes by a task's input, which is small beside such a key's output. So a key with many left
+    rows is salted instead: those rows are dealt into groups, and only that key's right rows are copied to each.
+    """
+    counts = left.groupBy(*on).agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))
+    busy = materialize(counts.where(F.col("_salts") > 1))
+    salts = F.coalesce("_salts", F.lit(1))
+    dealt = skew_join(left, busy, on, "left").withColumn("_salt", F.pmod(F.xxhash64(*left.columns), salts))
+    copied = skew_join(right, busy, on, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return _join_uncoalesced(dealt, copied, [*on, "_salt"]).drop("_salts", "_salt")
+
+
 def keep_known(rows: DataFrame, column: str, known: DataFrame, key: str) -> DataFrame:
     """The rows whose ``column`` holds a value of ``known[key]``. Repeated keys never multiply a row."""
     return skew_join(rows, known.select(F.col(key).alias(column)), [column], "left_semi").select(rows.columns)
@@ -46,10 +69,8 @@ def pairs_in_tiles(
     every_tile = F.explode(F.sequence(F.lit(0).cast("bigint"), tiles - 1))
     across = rows.select(*keys, own_tile.alias("_row"), every_tile.alias("_column"), F.struct(*fields).alias("a"))
     down = rows.select(*keys, every_tile.alias("_row"), own_tile.alias("_column"), F.struct(*fields).alias("b"))
-    tile = [*keys, "_row", "_column"]
-    # A fixed number of partitions keeps tiles from being coalesced by their input, which is small beside their output.
-    spread = across.repartition(shuffle_partitions(rows.sparkSession), *tile)
-    return spread.join(down, tile).where(F.col("a")[member] < F.col("b")[member]).select("a", "b")
+    met = _join_uncoalesced(across, down, [*keys, "_row", "_column"])
+    return met.where(F.col("a")[member] < F.col("b")[member]).select("a", "b")
 
 
 def nest(parents: DataFrame, children: DataFrame, key: str, element: Column, name: str) -> DataFrame:

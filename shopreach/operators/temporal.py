@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shopreach.functions.measures import false_if_null
 from shopreach.functions.times import epoch_micros, span_micros, time_cell
-from shopreach.operators.joins import skew_join
+from shopreach.operators.joins import fan_out_join, skew_join
 from shopreach.operators.ordered import running
 from shopreach.sources.scratch import materialize
 
@@ -62,7 +62,7 @@ def join_following(
     start, end = F.col(earlier_time), F.col(later_time)
     own_cell = time_cell(start, within)
     reaching = earlier.withColumn("_cell", F.explode(F.array(own_cell, own_cell + span_micros(within))))
-    matched = skew_join(reaching, later.withColumn("_cell", time_cell(end, within)), [*on, "_cell"])
+    matched = fan_out_join(reaching, later.withColumn("_cell", time_cell(end, within)), [*on, "_cell"])
     return matched.where(end.between(start, start + F.lit(within))).drop("_cell")
 
 

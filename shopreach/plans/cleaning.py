@@ -14,6 +14,7 @@ from shopreach.sources.csv_files import read_csv, require_columns, with_file_ord
 from shopreach.sources.exports import CORE_EXPORTS, read_export
 from shopreach.sources.filesystem import child
 from shopreach.sources.parts import Parts
+from shopreach.sources.publishing import current, new_version
 from shopreach.sources.scratch import Scratch
 
 # Messages are also delivered in pieces, for loaders that cannot take them at once.
@@ -21,30 +22,32 @@ MESSAGE_PIECES = "message_pieces"
 PIECES = Parts(5, "piece_no", "piece_position")
 
 
-def write_message_pieces(messages: DataFrame, folder: str) -> DataFrame:
+def write_message_pieces(messages: DataFrame, path: str) -> DataFrame:
     """Write the messages as consecutive CSV pieces of nearly equal size, and return them with their places."""
     placed = split_evenly(messages, ROW_ORDER, PIECES.count, PIECES.number, PIECES.position)
-    PIECES.write(placed, TABLES["messages"].columns, child(folder, MESSAGE_PIECES), write_csv)
+    PIECES.write(placed, TABLES["messages"].columns, path, write_csv)
     return placed
 
 
 def write_cleaned(spark: SparkSession, tables: Frames, folder: str, with_pieces: bool = True) -> None:
-    """Write the ten tables, and the message pieces if wanted, each in place of its earlier output."""
+    """Publish the ten tables, and the message pieces if wanted, together in place of the folder's earlier output."""
+    with new_version(spark, folder) as version:
 
-    def write(name: str) -> None:
-        if name == MESSAGE_PIECES:
-            write_message_pieces(tables["messages"], folder)
-        else:
-            write_csv(tables[name], child(folder, name))
+        def write(name: str) -> None:
+            if name == MESSAGE_PIECES:
+                write_message_pieces(tables["messages"], child(version, name))
+            else:
+                write_csv(tables[name], child(version, name))
 
-    side_by_side(spark, [MESSAGE_PIECES, *TABLES] if with_pieces else TABLES, write)
+        side_by_side(spark, [MESSAGE_PIECES, *TABLES] if with_pieces else TABLES, write)
 
 
 def read_cleaned(spark: SparkSession, folder: str) -> Frames:
     """The ten tables from their CSV files. A value that does not fit its column aborts the job that reads it."""
+    version = current(spark, folder)
 
     def read(name: str) -> DataFrame:
-        table, path = TABLES[name], child(folder, name)
+        table, path = TABLES[name], child(version, name)
         rows = read_csv(spark, path, extended(table.schema, row_ord=BIGINT))
         require_columns(path, rows.columns, table.columns)
         if not table.ordered:
@@ -77,8 +80,8 @@ def table_contents(spark: SparkSession, tables: Frames) -> DataFrame:
 def clean_exports(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """Clean the five core exports into ``output_dir``, and report what each written table holds.
 
-    All exports are opened first, so one that is missing or lacks a column stops the job before any earlier
-    output is replaced.
+    All exports are opened first, so one that is missing or lacks a column stops the job before anything
+    is written.
     """
     raw = side_by_side(spark, CORE_EXPORTS, lambda name: read_export(spark, input_dir, name))
     write_cleaned(spark, clean_tables(raw), output_dir)

@@ -17,6 +17,7 @@ from shopreach.schemas import NUMBER, ROW_ORDER, TEXT, record
 from shopreach.sources.filesystem import child
 from shopreach.sources.json_files import parse_documents, read_json, write_json
 from shopreach.sources.parts import Parts
+from shopreach.sources.publishing import current, new_version
 from shopreach.sources.scratch import Scratch
 
 CHUNKS = Parts(6, "chunk_no", "chunk_position")
@@ -27,23 +28,22 @@ DELIVERED_EVENT = record(
 )
 
 
-def write_message_chunks(message_documents: DataFrame, folder: str) -> DataFrame:
+def write_message_chunks(message_documents: DataFrame, path: str) -> DataFrame:
     """Write the message documents as consecutive JSON chunks, and return them with their places."""
     placed = split_into_chunks(message_documents, ROW_ORDER, CHUNKS.count, CHUNKS.number, CHUNKS.position)
-    CHUNKS.write(placed, COLLECTIONS["messages"].fieldNames(), child(folder, "messages"), write_json)
+    CHUNKS.write(placed, COLLECTIONS["messages"].fieldNames(), path, write_json)
     return placed
 
 
 def export_collections(spark: SparkSession, documents: Frames, folder: str) -> None:
-    """Write each collection to the folder of its name, in place of earlier output."""
+    """Publish the five collections together, each under its name, in place of the folder's earlier output."""
+    with new_version(spark, folder) as version:
 
-    def write(name: str) -> None:
-        if name == "messages":
-            write_message_chunks(documents[name], folder)
-        else:
-            write_json(documents[name], child(folder, name))
+        def write(name: str) -> None:
+            writer = write_message_chunks if name == "messages" else write_json
+            writer(documents[name], child(version, name))
 
-    side_by_side(spark, COLLECTIONS, write)
+        side_by_side(spark, COLLECTIONS, write)
 
 
 def export_cleaned(spark: SparkSession, cleaned_dir: str, folder: str) -> None:
@@ -54,10 +54,11 @@ def export_cleaned(spark: SparkSession, cleaned_dir: str, folder: str) -> None:
 
 def read_collections(spark: SparkSession, folder: str) -> Frames:
     """The five collections from the JSON files under the folders of their names, each with an ``_id`` field."""
+    version = current(spark, folder)
 
     def read(name: str) -> DataFrame:
         fields = {"_id": TEXT, **{field.name: field.dataType for field in COLLECTIONS[name]}}
-        return read_json(spark, [child(folder, name)], record(**fields))
+        return read_json(spark, [child(version, name)], record(**fields))
 
     return LazyFrames.loading(COLLECTIONS, read)
 
@@ -66,7 +67,7 @@ def export_contents(spark: SparkSession, folder: str) -> DataFrame:
     """The documents in each exported output, message chunks apart, and the entries nested in them."""
     exported = read_collections(spark, folder)
     outputs = {name: exported[name] for name in COLLECTIONS if name != "messages"}
-    for number, path in enumerate(CHUNKS.folders(child(folder, "messages")), start=1):
+    for number, path in enumerate(CHUNKS.folders(child(current(spark, folder), "messages")), start=1):
         outputs[f"messages_chunk_{number}"] = read_json(spark, [path], COLLECTIONS["messages"])
     nested = {
         "users": F.array_size("friends") + F.array_size("devices"),
@@ -82,31 +83,32 @@ def export_contents(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _typed_events(parsed_files: DataFrame) -> DataFrame:
+    documents = parsed_files.select("file_id", F.posexplode("documents").alias("index", "document"))
+    return documents.select(
+        "file_id",
+        (F.col("index") + 1).alias("doc_position"),
+        F.coalesce("document._id", document_id("file_id", "index", "document")).alias("_id"),
+        F.col("document._id").alias("given_id"),
+        unwrap_time("document.event_time").alias("event_time"),
+        "document.event_type",
+        read_whole("document.product_id").alias("product_id"),
+        read_whole("document.user_id").alias("user_id"),
+        "document.user_session",
+        F.col("document.price").try_cast(NUMBER).alias("price"),
+    )
+
+
 def import_event_files(files: DataFrame, folder: str) -> DataFrame:
-    """Turn delivered files, rows of ``file_id`` and ``body``, into the typed collection ``events`` under a folder.
+    """Publish delivered files, rows of ``file_id`` and ``body``, as the typed collection ``events``, and return it.
 
     A document without an ``_id`` gets one that is the same on every run. A file that is not wholly valid
-    contributes nothing and goes to ``quarantine``. Returns the written collection.
+    contributes nothing and goes to ``quarantine``.
     """
     spark = files.sparkSession
-    with Scratch(spark) as scratch:
+    with Scratch(spark) as scratch, new_version(spark, folder) as version:
         parsed = parse_documents(files.where(F.col("body") != ""), "body", DELIVERED_EVENT, "documents")
         parsed = scratch.save(parsed.withColumn("body", F.when(F.isnull("documents"), F.col("body"))))
-        invalid = parsed.where(F.isnotnull("body")).select("file_id", "body")
-        invalid.write.parquet(child(folder, "quarantine"), mode="overwrite")
-
-        documents = parsed.select("file_id", F.posexplode("documents").alias("index", "document"))
-        events = documents.select(
-            "file_id",
-            (F.col("index") + 1).alias("doc_position"),
-            F.coalesce("document._id", document_id("file_id", "index", "document")).alias("_id"),
-            F.col("document._id").alias("given_id"),
-            unwrap_time("document.event_time").alias("event_time"),
-            "document.event_type",
-            read_whole("document.product_id").alias("product_id"),
-            read_whole("document.user_id").alias("user_id"),
-            "document.user_session",
-            F.col("document.price").try_cast(NUMBER).alias("price"),
-        )
-        events.write.parquet(child(folder, "events"), mode="overwrite")
-    return spark.read.schema(events.schema).parquet(child(folder, "events"))
+        parsed.where(F.isnotnull("body")).select("file_id", "body").write.parquet(child(version, "quarantine"))
+        _typed_events(parsed).write.parquet(child(version, "events"))
+    return spark.read.parquet(child(version, "events"))

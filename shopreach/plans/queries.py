@@ -18,6 +18,7 @@ from shopreach.plans.warehouse import load_warehouse
 from shopreach.schemas import MESSAGE_TIMES, ROW_ORDER
 from shopreach.sources.catalog import Namespace
 from shopreach.sources.filesystem import child
+from shopreach.sources.publishing import new_version
 from shopreach.sources.scratch import output_folder
 
 
@@ -29,14 +30,15 @@ def _cleaned_files(spark: SparkSession, data_dir: str, folder: str) -> str:
 
 def split_messages_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the cleaned messages as five consecutive CSV pieces, and tell where each row went."""
-    placed = cleaning.write_message_pieces(Shop(spark, data_dir).tables["messages"], output_folder(spark, output_dir))
+    with new_version(spark, output_folder(spark, output_dir)) as version:
+        placed = cleaning.write_message_pieces(Shop(spark, data_dir).tables["messages"], version)
     return placed.select("piece_no", "piece_position", ROW_ORDER, "message_id", "client_id", "campaign_type_id")
 
 
 def message_documents(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the message documents as six consecutive JSON chunks, and show each with its place."""
-    documents = Shop(spark, data_dir).documents["messages"]
-    placed = document_files.write_message_chunks(documents, output_folder(spark, output_dir))
+    with new_version(spark, output_folder(spark, output_dir)) as version:
+        placed = document_files.write_message_chunks(Shop(spark, data_dir).documents["messages"], version)
     shown = placed.withColumn("sent_at", F.to_json("sent_at"))
     return shown.select("chunk_no", "chunk_position", *COLLECTIONS["messages"].fieldNames())
 

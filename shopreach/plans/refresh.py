@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shopreach.analytics.conversion import conversion_from_tables
 from shopreach.analytics.favourites import favourites_from_tables
+from shopreach.frames import Frames
 from shopreach.plans.cleaning import clean_exports, read_cleaned
 from shopreach.plans.document_files import export_cleaned
 from shopreach.plans.document_store import load_store
@@ -15,6 +16,7 @@ from shopreach.plans.warehouse import load_warehouse
 from shopreach.schemas import BIGINT, INT, TEXT, record
 from shopreach.sources.catalog import Namespace
 from shopreach.sources.filesystem import child, create_marker, list_names
+from shopreach.sources.publishing import publish_parquet
 from shopreach.sources.versioned import AppendTable
 
 STAGES = ("clean", "warehouse", "documents", "graph", "conversion", "top_products")
@@ -33,19 +35,17 @@ class Refresh:
         self.output_dir = output_dir
         self.namespace = namespace
         self.cleaned_dir = self._path("cleaned")
-        self.tables = read_cleaned(spark, self.cleaned_dir)
         self.finished = AppendTable(spark, self._path("finished_stages"), FINISHED_STAGES, ["stage"])
 
     def _path(self, name: str) -> str:
         return child(self.output_dir, name)
 
+    def _tables(self) -> Frames:
+        return read_cleaned(self.spark, self.cleaned_dir)
+
     def _catalog(self, name: str) -> Namespace:
         return Namespace.at(self.spark, self._path(name), self.namespace and f"{self.namespace}_{name}")
 
-    def _publish_answer(self, name: str, answer: DataFrame) -> DataFrame:
-        answer.write.parquet(self._path(name), mode="overwrite")
-        return self.spark.read.schema(answer.schema).parquet(self._path(name)).agg(F.count("*"))
-
     def clean(self) -> DataFrame:
         """The cleaned CSV files, which all later stages read."""
         return clean_exports(self.spark, self.input_dir, self.cleaned_dir).agg(F.sum("row_count"))
@@ -65,11 +65,11 @@ class Refresh:
 
     def conversion(self) -> DataFrame:
         """Campaign conversion."""
-        return self._publish_answer("conversion", conversion_from_tables(self.tables))
+        return publish_parquet(conversion_from_tables(self._tables()), self._path("conversion")).agg(F.count("*"))
 
     def top_products(self) -> DataFrame:
         """Every client's favourite products."""
-        return self._publish_answer("top_products", favourites_from_tables(self.tables))
+        return publish_parquet(favourites_from_tables(self._tables()), self._path("top_products")).agg(F.count("*"))
 
     def run(self, stop_after: str = STAGES[-1]) -> DataFrame:
         """Run the unfinished stages up to ``stop_after``, and return the record of all finished ones.

@@ -10,6 +10,7 @@ from shopreach.analytics.summaries import SUMMARIES, campaign_summaries
 from shopreach.frames import Frames, side_by_side
 from shopreach.sources.csv_files import write_csv
 from shopreach.sources.filesystem import child
+from shopreach.sources.publishing import new_version
 from shopreach.sources.scratch import materialize
 
 PREVIEW_ROWS = 5
@@ -29,12 +30,13 @@ def preview(answer: DataFrame, rows: int = PREVIEW_ROWS, save_to: str | None = N
 
 
 def write_campaign_report(spark: SparkSession, tables: Frames, report_dir: str) -> DataFrame:
-    """Write each of the four campaign summaries to the folder of its name, and return them together."""
+    """Publish the four campaign summaries, each as CSV under its name, and return them together."""
     summaries = materialize(campaign_summaries(materialize(conversion_from_tables(tables))))
+    with new_version(spark, report_dir) as version:
 
-    def write(name: str) -> None:
-        rows = summaries.where(F.col("summary") == name).drop("summary")
-        write_csv(rows.orderBy(F.desc("amount"), "label"), child(report_dir, name))
+        def write(name: str) -> None:
+            rows = summaries.where(F.col("summary") == name).drop("summary")
+            write_csv(rows.orderBy(F.desc("amount"), "label"), child(version, name))
 
-    side_by_side(spark, SUMMARIES, write)
+        side_by_side(spark, SUMMARIES, write)
     return summaries

@@ -78,6 +78,12 @@ def _load_order() -> list[list[str]]:
     return [[name for name in TABLES if depths[name] == depth] for depth in sorted(set(depths.values()))]
 
 
+def _declare_tables(warehouse: Namespace, afresh: bool = False) -> None:
+    for name, table in TABLES.items():
+        warehouse.declare(name, table.schema, table.comment, afresh)
+    warehouse.declare(QUARANTINE, QUARANTINE_SCHEMA, "Rejected rows as JSON, with the reason", afresh)
+
+
 def read_warehouse(warehouse: Namespace) -> Frames:
     """The ten tables as loaded."""
     return LazyFrames.loading(TABLES, warehouse.read)
@@ -97,9 +103,7 @@ def load_warehouse(cleaned_dir: str, warehouse: Namespace, strict: bool = False,
     earlier ones, which also makes it safe to repeat after a failure.
     """
     spark = warehouse.spark
-    for name, table in TABLES.items():
-        warehouse.declare(name, table.schema, table.comment)
-    warehouse.declare(QUARANTINE, QUARANTINE_SCHEMA, "Rejected rows as JSON, with the reason")
+    _declare_tables(warehouse)
     stored = {name: rows.limit(0) if replace else rows for name, rows in read_warehouse(warehouse).items()}
 
     with Scratch(spark) as scratch:
@@ -113,8 +117,10 @@ def load_warehouse(cleaned_dir: str, warehouse: Namespace, strict: bool = False,
         )
         if strict:
             fail_on_any(rejected, "rows break the warehouse's constraints")
+        if replace:
+            _declare_tables(warehouse, afresh=True)
         additions = {QUARANTINE: rejected, **{name: rows.where(F.isnull("verdict")) for name, rows in checked.items()}}
         first_group, *later_groups = _load_order()
         for group in ([QUARANTINE, *first_group], *later_groups):
-            side_by_side(spark, group, lambda name: warehouse.insert(name, additions[name], replace))
+            side_by_side(spark, group, lambda name: warehouse.append(name, additions[name]))
     return warehouse_contents(warehouse)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shopreach.sources.filesystem import child, create_folder, qualified
+from shopreach.sources.publishing import current, new_version, versions
 
 
 @dataclass(frozen=True)
@@ -31,8 +32,8 @@ class Layout:
 class Namespace:
     """A catalog database, created if absent.
 
-    Every table lives in the folder of its name under the namespace's location. A session whose catalog
-    does not outlast it therefore still finds the rows of earlier sessions.
+    Every table is published in the folder of its name under the namespace's location. A session whose
+    catalog does not outlast it therefore still finds the rows of earlier sessions.
     """
 
     def __init__(self, spark: SparkSession, name: str, location: str | None = None) -> None:
@@ -62,18 +63,23 @@ class Namespace:
         if self.spark.catalog.tableExists(self._full_name(table)):
             self.spark.catalog.refreshTable(self._full_name(table))
             return self.spark.table(self._full_name(table))
-        return self.spark.read.parquet(child(self.location, table))
+        return self.spark.read.parquet(current(self.spark, child(self.location, table)))
 
-    def declare(self, table: str, schema: StructType, comment: str) -> None:
-        """Create a typed table if it is absent."""
-        if not self.spark.catalog.tableExists(self._full_name(table)):
-            path = child(self.location, table)
-            create_folder(self.spark, path)
-            self.spark.catalog.createTable(self._full_name(table), path, "parquet", schema, comment)
+    def declare(self, table: str, schema: StructType, comment: str, afresh: bool = False) -> None:
+        """Create a typed table if it is absent. With ``afresh``, an empty one takes the place of any earlier one."""
+        folder = child(self.location, table)
+        if afresh:
+            self.drop(table)
+        if self.spark.catalog.tableExists(self._full_name(table)):
+            return
+        if afresh or not versions(self.spark, folder):
+            with new_version(self.spark, folder) as path:
+                create_folder(self.spark, path)
+        self.spark.catalog.createTable(self._full_name(table), current(self.spark, folder), "parquet", schema, comment)
 
-    def insert(self, table: str, rows: DataFrame, replace: bool = False) -> None:
-        """Append rows to a declared table, or with ``replace`` make them its only rows."""
-        rows.select(self.read(table).columns).write.insertInto(self._full_name(table), overwrite=replace)
+    def append(self, table: str, rows: DataFrame) -> None:
+        """Add rows to a declared table."""
+        rows.select(self.read(table).columns).write.insertInto(self._full_name(table))
 
     def publish(self, table: str, rows: DataFrame, layout: Layout) -> None:
         """Store rows in the given arrangement, in place of any earlier table of that name."""
@@ -86,10 +92,14 @@ class Namespace:
             .drop("_bucket")
         )
         writer = gathered.write.bucketBy(buckets, layout.bucket_by).sortBy(*layout.sort_by)
-        writer.saveAsTable(
-            self._full_name(table), "parquet", "overwrite", list(layout.partition_by), path=child(self.location, table)
-        )
+        self.drop(table)
+        with new_version(self.spark, child(self.location, table)) as path:
+            writer.partitionBy(*layout.partition_by).saveAsTable(self._full_name(table), "parquet", path=path)
 
     def drop(self, table: str) -> None:
-        """Take a table out of the catalog if it is there."""
-        self.spark.sql(f"DROP TABLE IF EXISTS {self._full_name(table)}")
+        """Take a table out of the catalog, leaving its files. A managed table would lose them, and is refused."""
+        name = self._full_name(table)
+        if self.spark.catalog.tableExists(name):
+            if self.spark.catalog.getTable(name).tableType != "EXTERNAL":
+                raise ValueError(f"{name} was not published by these jobs, and will not be replaced")
+            self.spark.sql(f"DROP TABLE {name}")

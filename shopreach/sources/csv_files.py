@@ -85,6 +85,6 @@ def with_file_order(rows: DataFrame) -> DataFrame:
 
 
 def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Write a folder of headed files in place of any earlier output."""
+    """Write a new folder of headed files."""
     times = {field.name: F.col(field.name).cast(TEXT) for field in rows.schema if field.dataType == TIME}
-    rows.withColumns(times).write.options(**DIALECT).partitionBy(*partition_by).csv(path, mode="overwrite")
+    rows.withColumns(times).write.options(**DIALECT).partitionBy(*partition_by).csv(path)

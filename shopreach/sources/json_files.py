@@ -23,8 +23,8 @@ _SPARK_FILE = re.compile(r"/part-\d+-[0-9a-f-]{36}[.-]c\d+\.json[^/]*$")
 
 
 def write_json(documents: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Write one document per line, with null fields spelled out, in place of any earlier output."""
-    documents.write.partitionBy(*partition_by).json(path, mode="overwrite", ignoreNullFields=False)
+    """Write a new folder with one document per line, null fields spelled out."""
+    documents.write.partitionBy(*partition_by).json(path, ignoreNullFields=False)
 
 
 def _spread_over_lines(spark: SparkSession, files: Sequence[str]) -> dict[str, bool]:

@@ -1,9 +1,7 @@
-"""Parquet tables that change all at once or not at all.
+"""Parquet tables that take changes, which plain Parquet cannot.
 
-Plain Parquet has no merge and no transactions. So every change goes to a numbered folder of its own and
-counts only once an empty marker file names it. A reader never sees half a change, a change costs only its
-own rows, and publishing a number again has no effect, which makes a replayed batch harmless.
-A table has one writer at a time.
+Every change is published as a version of its own, so it costs only its own rows. Publishing a number again has
+no effect, which makes a replayed batch harmless.
 """
 
 from __future__ import annotations
@@ -18,22 +16,14 @@ from shopreach.frames import small_frame
 from shopreach.operators.dedup import last_per_key
 from shopreach.operators.merge import absent_rows
 from shopreach.schemas import BIGINT, FLAG, extended
-from shopreach.sources.filesystem import child, create_marker, list_names
-
-# A snapshot holds the whole table. It sorts after, and includes, the change with the same number.
-_CHANGE = "change"
-_SNAPSHOT = "snapshot"
+from shopreach.sources.publishing import CHANGE, FULL, Version, live_versions, new_version, next_number, versions
 
 # After this many upserts they are folded into a snapshot, which bounds the work of a read.
 UPSERTS_PER_SNAPSHOT = 32
 
 
-def _number(name: str) -> int:
-    return int(name.partition(".")[0])
-
-
 class VersionedTable:
-    """The numbered folders of a table. Methods that take no ``version`` use the next free number."""
+    """What both kinds of table share. A change that is given no ``version`` takes the next free number."""
 
     def __init__(self, spark: SparkSession, folder: str, schema: StructType, key: Sequence[str]) -> None:
         self.spark = spark
@@ -41,40 +31,26 @@ class VersionedTable:
         self.schema = schema
         self.key = list(key)
 
-    def _published(self) -> list[str]:
-        return list_names(self.spark, child(self.folder, "_published"))
+    def _live(self, before: int | None) -> list[Version]:
+        return live_versions(self.spark, self.folder, before)
 
-    def _live(self, before: int | None = None) -> list[str]:
-        names = [name for name in self._published() if before is None or _number(name) < before]
-        snapshots = [position for position, name in enumerate(names) if name.endswith(_SNAPSHOT)]
-        return names[snapshots[-1] :] if snapshots else names
-
-    def _load(self, names: Sequence[str], schema: StructType) -> DataFrame:
-        if not names:
-            return small_frame(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(*(child(self.folder, name) for name in names))
-
-    def _version(self, version: int | None = None) -> int:
-        return max(map(_number, self._published()), default=-1) + 1 if version is None else version
+    def _load(self, paths: Sequence[str], schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*paths) if paths else small_frame(self.spark, [], schema)
 
     def _typed(self, rows: DataFrame) -> DataFrame:
         return rows.select(self.schema.fieldNames()).to(self.schema)
 
-    def _publish(self, rows: DataFrame, version: int | None, kind: str) -> str:
-        name = f"{self._version(version):012d}.{kind}"
-        if name not in self._published():
-            rows.write.parquet(child(self.folder, name), mode="overwrite")
-            create_marker(self.spark, child(self.folder, "_published", name))
-        return name
+    def _publish(self, rows: DataFrame, number: int | None, kind: str) -> str:
+        for published in versions(self.spark, self.folder):
+            if (published.number, published.kind) == (number, kind):
+                return published.path
+        with new_version(self.spark, self.folder, number, kind) as path:
+            rows.write.parquet(path)
+        return path
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Publish rows, which may be derived from the current ones, as the whole table."""
-        self._publish(self._typed(rows), version, _SNAPSHOT)
-
-    def superseded_folders(self) -> list[str]:
-        """Folders that neither a read nor a replay of the latest version needs, for a retention job to remove."""
-        needed = self._live(before=self._version() - 1)
-        return [child(self.folder, name) for name in self._published() if needed and name < needed[0]]
+        self._publish(self._typed(rows), version, FULL)
 
 
 class AppendTable(VersionedTable):
@@ -82,11 +58,11 @@ class AppendTable(VersionedTable):
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or those that stood before the given version."""
-        return self._load(self._live(before), self.schema)
+        return self._load([version.path for version in self._live(before)], self.schema)
 
     def append(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Publish further rows, and return them as stored."""
-        return self._load([self._publish(self._typed(rows), version, _CHANGE)], self.schema)
+        return self._load([self._publish(self._typed(rows), version, CHANGE)], self.schema)
 
     def insert_absent(self, rows: DataFrame, keys: DataFrame | None = None) -> DataFrame:
         """Of rows with distinct keys, append and return those whose key is new. The first writer of a key wins.
@@ -110,10 +86,10 @@ class UpsertTable(VersionedTable):
         ``matching`` holds wanted values of some key columns. ``where`` reaches the scan, and must hold for a
         key's latest row whenever it holds for an earlier one.
         """
-        names = self._live(before)
+        live = self._live(before)
         stamped = extended(self.schema, _version=BIGINT, _removed=FLAG)
-        snapshot = self._load([name for name in names if name.endswith(_SNAPSHOT)], self.schema)
-        changes = self._load([name for name in names if name.endswith(_CHANGE)], stamped)
+        snapshot = self._load([version.path for version in live if version.kind == FULL], self.schema)
+        changes = self._load([version.path for version in live if version.kind == CHANGE], stamped)
         if where is not None:
             snapshot, changes = snapshot.where(where), changes.where(where)
         if matching is not None:
@@ -123,11 +99,11 @@ class UpsertTable(VersionedTable):
 
     def upsert(self, rows: DataFrame, version: int | None = None, replacing: DataFrame | None = None) -> None:
         """Publish rows with distinct keys. Rows of ``replacing`` whose key is not among them are removed."""
-        version = self._version(version)
+        version = next_number(self.spark, self.folder) if version is None else version
         change = self._typed(rows).withColumn("_removed", F.lit(False))
         if replacing is not None:
             removals = self._typed(replacing).withColumn("_removed", F.lit(True))
             change = last_per_key(change.unionByName(removals), self.key, ~F.col("_removed"))
-        self._publish(change.withColumn("_version", F.lit(version).cast(BIGINT)), version, _CHANGE)
+        self._publish(change.withColumn("_version", F.lit(version).cast(BIGINT)), version, CHANGE)
         if len(self._live(before=version + 1)) > UPSERTS_PER_SNAPSHOT:
             self.replace(self.read(before=version + 1), version)

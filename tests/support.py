@@ -8,7 +8,7 @@ from pathlib import Path
 import duckdb
 
 from shopreach.expected_sql import expected_sql
-from shopreach.sources import versioned
+from shopreach.sources import publishing
 
 
 def frame(spark, schema, rows):
@@ -60,14 +60,14 @@ class Stopped(Exception):
 
 def stop_before_publishing(monkeypatch, table):
     """Let the named table's next change be written but not published."""
-    create_marker = versioned.create_marker
+    create_marker = publishing.create_marker
 
     def create_or_stop(spark, path):
         if f"/{table}/" in path:
             raise Stopped
         create_marker(spark, path)
 
-    monkeypatch.setattr(versioned, "create_marker", create_or_stop)
+    monkeypatch.setattr(publishing, "create_marker", create_or_stop)
 
 
 @contextmanager

@@ -36,7 +36,7 @@ def test_each_loader_feeds_the_questions(run, tiny_shop, tmp_path):
 
 def test_report_writes_four_csv_files(run, tiny_shop, tmp_path):
     run("report", tiny_shop, tmp_path)
-    written = {file.parent.name: file.read_text() for file in tmp_path.glob("*/*.csv")}
+    written = {file.parent.name: file.read_text() for file in tmp_path.glob("*/*/*.csv")}
     assert len(written) == 4
     assert written["purchase_ratio"] == "label,amount,share_pct\nPurchased,2,66.7\nNot Purchased,1,33.3\n"
 
@@ -87,4 +87,4 @@ def test_delivered_files_are_imported_from_a_folder(spark, run, tmp_path):
     (tmp_path / "in" / "whole.json").write_text('[{"user_id": 1},\n {"user_id": 1}]')
     (tmp_path / "in" / "cut_off.json").write_text('[{"user_id": 2},')
     assert "2 rows" in run("import-events", tmp_path / "in", tmp_path / "out")
-    assert spark.read.parquet(str(tmp_path / "out" / "quarantine")).first().file_id.endswith("cut_off.json")
+    assert spark.read.parquet(str(tmp_path / "out" / "*" / "quarantine")).first().file_id.endswith("cut_off.json")

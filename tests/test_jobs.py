@@ -33,6 +33,7 @@ from shopreach.sources.catalog import Namespace
 from shopreach.sources.csv_files import MissingColumnError
 from shopreach.sources.exports import CORE_EXPORTS, EXPORTS
 from shopreach.sources.jdbc import Ranges
+from shopreach.sources.publishing import current
 from tests import shops
 from tests.support import Stopped, assert_rows, expected_rows, physical_plan, run_sql, settings, stop_before_publishing
 
@@ -68,9 +69,9 @@ def test_cleaning_reports_rows_and_null_cells(spark, cleaned, odd_shop):
     )
 
 
-def test_message_pieces_read_in_order_give_the_export_in_order(cleaned):
+def test_message_pieces_read_in_order_give_the_export_in_order(spark, cleaned):
     ids = []
-    for file in sorted(Path(cleaned, cleaning.MESSAGE_PIECES).glob("*/*.csv")):
+    for file in sorted(Path(current(spark, cleaned), cleaning.MESSAGE_PIECES).glob("*/*.csv")):
         with open(file, encoding="utf-8", newline="") as text:
             header, *rows = csv.reader(text)
         assert header == TABLES["messages"].columns
@@ -105,7 +106,7 @@ def test_strict_or_malformed_loads_leave_the_warehouse_empty(spark, cleaned, tmp
     warehouse = Namespace.at(spark, str(tmp_path / "warehouse"))
     with pytest.raises(constraints.ConstraintError):
         load_warehouse(cleaned, warehouse, strict=True)
-    broken = shutil.copytree(cleaned, tmp_path / "broken")
+    broken = shutil.copytree(current(spark, cleaned), tmp_path / "broken")
     (broken / "products" / "more.csv").write_text("id,product_id,brand,category_id\n1_1,one,acme,1\n")
     with pytest.raises(Exception, match="MALFORMED"):
         load_warehouse(str(broken), warehouse)
@@ -139,7 +140,8 @@ def test_arranged_tables_join_without_a_shuffle_and_skip_other_months(spark, tin
 def test_document_store_is_repeatable_and_answers_both_questions(spark, cleaned, odd_shop, tmp_path):
     json_dir, store = str(tmp_path / "json"), Namespace.at(spark, str(tmp_path / "store"))
     document_files.export_collections(spark, collections(cleaning.read_cleaned(spark, cleaned)), json_dir)
-    Path(json_dir, "events", "delivered.json").write_text(json.dumps({"_id": "given", "event_type": "cart"}, indent=1))
+    delivered = Path(current(spark, json_dir), "events", "delivered.json")
+    delivered.write_text(json.dumps({"_id": "given", "event_type": "cart"}, indent=1))
 
     document_store.load_store(json_dir, store)
     events = store.read("events").collect()
@@ -172,7 +174,7 @@ def test_import_takes_whole_files_and_quarantines_the_rest(spark, shop, tmp_path
             return True
         return False
 
-    quarantined = spark.read.parquet(str(tmp_path / "quarantine"))
+    quarantined = spark.read.parquet(f"{current(spark, str(tmp_path))}/quarantine")
     assert_rows(quarantined, [row for row in files.collect() if is_invalid(row.body)])
 
 
@@ -255,7 +257,8 @@ def test_refresh_skips_finished_stages_and_redoes_unrecorded_ones(spark, raw_csv
         ],
     )
     assert sorted((tmp_path / "cleaned").rglob("*")) == cleaned_files
-    assert_rows(spark.read.parquet(str(tmp_path / "top_products")), expected_rows("top_products", odd_shop))
+    published = spark.read.parquet(current(spark, str(tmp_path / "top_products")))
+    assert_rows(published, expected_rows("top_products", odd_shop))
 
 
 def test_a_database_gives_every_conversion_row_once_whatever_the_ranges(spark, odd_shop):

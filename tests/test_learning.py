@@ -13,6 +13,7 @@ from shopreach.learning import queries, segments
 from shopreach.learning.recommender import TasteModel
 from shopreach.schemas import MESSAGE_TIMES
 from shopreach.sources.csv_files import read_csv
+from shopreach.sources.publishing import current
 from tests import shops
 from tests.support import assert_rows, expected_records, frame, settings
 
@@ -40,7 +41,7 @@ def test_recommendations_are_the_models_best_and_beat_popularity(spark, sample_s
     seen, later = interests(sample_shop)
     audiences = Counter(product for products in seen.values() for product in products)
 
-    model = TasteModel.load(spark, str(tmp_path / "taste_model"))
+    model = TasteModel.load(spark, f"{current(spark, str(tmp_path))}/model")
     stock, scores = defaultdict(list), defaultdict(Counter)
     for row in model.shelves.collect():
         stock[row.shelf].append(row.product_id)
@@ -59,7 +60,7 @@ def test_recommendations_are_the_models_best_and_beat_popularity(spark, sample_s
         not new.isdisjoint([p for p in popular if p not in seen[user]][:5]) for user, new in discoveries.items()
     )
     assert hits > 2 * baseline
-    reported = read_csv(spark, str(tmp_path / "hit_rates")).select("model", "tested_users", "hits")
+    reported = read_csv(spark, f"{current(spark, str(tmp_path))}/evaluation").select("model", "tested_users", "hits")
     assert_rows(
         reported, [(name, str(len(discoveries)), str(n)) for name, n in (("taste", hits), ("popularity", baseline))]
     )
@@ -99,7 +100,7 @@ def test_propensity_is_calibrated_and_beats_the_rate_by_type(spark, large_sample
     assert new.purchased.equals(new.label) and new.probability.between(0, 1).all()
     assert areas[0] > areas[1] + 0.03
     assert new.probability.mean() == pytest.approx(new.label.mean(), rel=0.2)
-    reported = sorted(read_csv(spark, str(tmp_path / "areas_under_roc")).collect())
+    reported = sorted(read_csv(spark, f"{current(spark, str(tmp_path))}/evaluation").collect())
     assert [float(row.area_under_roc) for row in reported] == pytest.approx(areas, abs=0.005)
 
 
@@ -141,7 +142,7 @@ def test_segments_are_tight_repeatable_and_reusable(spark, sample_shop, tmp_path
         assert_rows(queries.shopper_segments(spark, sample_shop), rows)
 
     newcomers = frame(spark, list(segments.COUNTS), [(0, 0, 0, 1), (900, 200, 90, 100)])
-    assigned = segments.assign(newcomers, spark.read.parquet(str(tmp_path / "segment_centres")))
+    assigned = segments.assign(newcomers, spark.read.parquet(current(spark, str(tmp_path))))
     assert [row.segment for row in assigned.collect()] == [0, 5]
 
 

@@ -11,7 +11,7 @@ from shopreach.catalogue import QUERIES
 from shopreach.models.shop import Shop
 from shopreach.operators import overlap
 from shopreach.operators.dedup import number_copies
-from shopreach.operators.joins import skew_join
+from shopreach.operators.joins import fan_out_join, skew_join
 from shopreach.operators.ordered import number_rows
 from shopreach.operators.temporal import trailing_sum
 from tests.support import assert_rows, expected_rows, physical_plan, settings
@@ -51,6 +51,12 @@ def test_a_hot_join_key_is_split_even_between_two_aggregations(skewed):
     assert "skew=true" not in plan(lambda left, right, on, how: left.join(right, on, how))
 
 
+def test_a_key_that_repeats_on_both_sides_is_joined_by_many_tasks(skewed):
+    joined = fan_out_join(skewed, skewed.where("id < 40").withColumnRenamed("id", "other"), ["key"], rows_per_salt=100)
+    assert joined.count() == joined.distinct().count() == ROWS // 2 * 20 + 20
+    assert largest_task_share(joined) < 0.1
+
+
 @pytest.mark.parametrize("keys", [[], ["key"]])
 def test_numbering_spreads_a_hot_key_and_a_whole_table(skewed, keys):
     assert largest_task_share(number_rows(skewed, keys, "id", "number")) < 0.12

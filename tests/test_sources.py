@@ -16,6 +16,7 @@ from shopreach.sources.catalog import Namespace
 from shopreach.sources.csv_files import MissingColumnError, read_csv, write_csv
 from shopreach.sources.exports import read_export
 from shopreach.sources.json_files import parse_documents, read_json, write_json
+from shopreach.sources.publishing import current, publish_parquet, superseded_folders
 from shopreach.sources.scratch import Scratch, shared_folder
 from shopreach.sources.versioned import AppendTable, UpsertTable
 from tests.shops import AWKWARD_TEXTS, write_csv_file
@@ -125,6 +126,24 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(cluster)
 
 
+def test_a_rerun_replaces_an_output_without_removing_anything(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("somebody else's")
+    first = publish_parquet(spark.range(1), str(tmp_path))
+    publish_parquet(spark.range(2), str(tmp_path))
+    with pytest.raises(Exception, match="stopped"):
+        publish_parquet(spark.range(3).where(F.raise_error("stopped").isNull()), str(tmp_path))
+    assert spark.read.parquet(current(spark, str(tmp_path))).count() == 2
+    assert first.count() == 1 and (tmp_path / "notes.txt").exists()
+
+
+def test_a_managed_table_is_never_dropped(spark, tmp_path):
+    namespace = Namespace.at(spark, str(tmp_path))
+    spark.range(3).write.saveAsTable(f"{namespace.name}.events")
+    with pytest.raises(ValueError, match="will not be replaced"):
+        namespace.drop("events")
+    assert namespace.read("events").count() == 3
+
+
 def test_a_failed_change_is_invisible_and_a_retry_completes_it(spark, tmp_path):
     table = AppendTable(spark, str(tmp_path), PAIRS, ["key"])
     table.append(frame(spark, PAIRS, [(1, "first")]))
@@ -155,7 +174,8 @@ def test_upserts_replace_remove_and_survive_compaction(spark, tmp_path, monkeypa
         assert_rows(table.read(before=version), state.items())
     assert_rows(table.read(matching=frame(spark, "key bigint", [(1,), (2,), (1,)])), [(1, "c")])
     needed = {str(Path(urlparse(file).path).parent) for file in table.read().inputFiles()}
-    assert len(table.superseded_folders()) == 3 and needed.isdisjoint(table.superseded_folders())
+    superseded = superseded_folders(spark, str(tmp_path))
+    assert len(superseded) == 3 and needed.isdisjoint(superseded)
 
 
 def test_a_namespace_is_never_silently_somewhere_else(spark, tmp_path):
