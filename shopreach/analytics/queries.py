@@ -57,7 +57,8 @@ def unique_reach_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every client, the five products its user viewed or bought most, in each of their categories."""
     shop = Shop(spark, data_dir)
-    return favourites.favourites_from_tables(ChainMap({"events": shop.actions}, shop.tables))
+    narrowed = {"events": shop.actions, "user_devices": relational.device_owners(shop.raw["raw_messages"])}
+    return favourites.favourites_from_tables(ChainMap(narrowed, shop.tables))
 
 
 def top_products_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,7 +108,8 @@ def campaign_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 def deliverability_by_provider(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bounces, blocks and complaints of email campaigns per mailbox provider and month."""
     shop = Shop(spark, data_dir)
-    return messaging.deliverability(shop.messages, shop.campaigns, shop.tables["user_devices"])
+    devices = relational.device_descriptions(shop.raw["raw_messages"])
+    return messaging.deliverability(shop.messages, shop.campaigns, devices)
 
 
 def subject_feature_lift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -84,5 +84,5 @@ def shopper_segments(spark: SparkSession, data_dir: str, output_dir: str | None
 def campaign_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The purchases each campaign caused, beyond what similar users who did not receive it bought anyway."""
     shop = Shop(spark, data_dir)
-    customers = customer_since(shop.first_purchases)
-    return uplift(shop.tables["messages"], shop.actions, shop.campaigns, shop.tables["users"], customers)
+    users = shop.tables["users"].join(customer_since(shop.first_purchases), "user_id", "left")
+    return uplift(shop.tables["messages"], shop.actions, shop.campaigns, users)

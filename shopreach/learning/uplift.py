@@ -1,11 +1,12 @@
 """How many purchases a campaign caused, by comparing its recipients with similar users whom it left out.
 
-Users are similar if, at the start of the month, they agree in having bought before and in how much they browsed
-and bought during the month before. Each recipient is set against all similar non-recipients over the same days,
-which removes season and known differences in appetite. It cannot remove differences that nothing here measures,
-so a trigger or transactional campaign, which is sent because of what a user just did, will look better than it is.
+Users are of one kind if, at the start of the month, they agree in having bought before and in how much they
+browsed, bought and were messaged during the month before. Each recipient is set against all non-recipients of
+their kind over the same days, which removes season, known appetite and the pull of other campaigns. It cannot
+remove what nothing here measures. A campaign that is sent because of what a user just did will look better than
+it is, and so may any campaign in the first month of the data, when all users look alike.
 
-Recipients and non-recipients are never paired. Totals are taken once per kind of user and day, and a campaign's
+Recipients and non-recipients are never paired. Totals are taken once per kind and day, and a campaign's
 comparison group is those totals minus its own recipients.
 """
 
@@ -25,29 +26,31 @@ from shopreach.operators.temporal import join_following
 from shopreach.schemas import PURCHASE
 from shopreach.sources.scratch import materialize
 
-# Where the previous month's numbers of events and of purchases are cut into bands.
-EVENT_BANDS = (1, 4, 16)
-PURCHASE_BANDS = (1, 3)
+# Where a user's numbers of the previous month are cut into bands.
+BAND_FLOORS = {"events": (1, 4, 16, 64), "purchases": (1, 3, 10), "messages": (1, 2, 4, 8, 16)}
 
 STRATUM = ["month", "kind"]
+CELL = [KEY, *STRATUM, "day"]
 
 
-def _band(count: str, floors: tuple[int, ...]) -> Column:
-    return sum((false_if_null(F.col(count) >= floor).cast("int") for floor in floors), F.lit(0))
+def _kinds(users: DataFrame, actions: DataFrame, sends: DataFrame, months: list[int]) -> DataFrame:
+    """Each user's ``kind`` in each of the months, from nothing later than that month's start."""
 
+    def by_following_month(rows: DataFrame, time: str, *counts: Column) -> DataFrame:
+        return rows.groupBy("user_id", (month_number(F.col(time)) + 1).alias("month")).agg(*counts)
 
-def _kinds(users: DataFrame, actions: DataFrame, customers: DataFrame, months: list[int]) -> DataFrame:
-    """Each user's ``kind`` in each of the months, from nothing later than that month's start."""
-    month_before = actions.groupBy("user_id", (month_number(F.col("event_time")) + 1).alias("month")).agg(
-        F.count("*").alias("events"), F.count_if(F.col("event_type") == PURCHASE).alias("purchases")
-    )
-    was_customer = false_if_null(month_number(F.col("first_purchase_date")) < F.col("month")).cast("int")
-    kind = F.concat_ws("/", was_customer, _band("events", EVENT_BANDS), _band("purchases", PURCHASE_BANDS))
+    def band(count: str) -> Column:
+        return sum(false_if_null(F.col(count) >= floor).cast("int") for floor in BAND_FLOORS[count])
+
+    purchases = F.count_if(F.col("event_type") == PURCHASE).alias("purchases")
+    shopped = by_following_month(actions, "event_time", F.count("*").alias("events"), purchases)
+    messaged = by_following_month(sends, "sent_at", F.count("*").alias("messages"))
+    was_customer = false_if_null(month_number(F.col("first_purchase_date")) < F.col("month"))
     return (
-        users.join(customers, "user_id", "left")
-        .withColumn("month", F.explode(F.lit(months).cast("array<int>")))
-        .join(month_before, ["user_id", "month"], "left")
-        .select("user_id", "month", kind.alias("kind"))
+        users.withColumn("month", F.explode(F.lit(months).cast("array<int>")))
+        .join(shopped, ["user_id", "month"], "left")
+        .join(messaged, ["user_id", "month"], "left")
+        .select("user_id", "month", F.concat_ws("/", was_customer, *map(band, BAND_FLOORS)).alias("kind"))
     )
 
 
@@ -57,92 +60,79 @@ def _outcomes(purchases: DataFrame, kinds: DataFrame, days: int) -> DataFrame:
     return (
         purchases.withColumn("day", F.explode(F.array(*(F.date_sub(bought_on, back) for back in range(days)))))
         .groupBy("user_id", "day")
-        .agg(F.sum("bought").cast("double").alias("bought"))
+        .agg(F.sum("bought").alias("bought"))
         .withColumn("month", month_number(F.col("day")))
         .join(kinds, ["user_id", "month"])
     )
 
 
-def _comparisons(recipients: DataFrame, kinds: DataFrame, purchases: DataFrame, days: int) -> DataFrame:
-    """Per campaign, kind of user and day: recipients and their purchases, and the same for the users left out."""
-    outcomes = materialize(_outcomes(purchases, kinds, days))
-    cell = [KEY, *STRATUM, "day"]
+def _moments(rows: DataFrame, keys: list[str], prefix: str) -> DataFrame:
+    bought = F.col("bought")
+    return rows.groupBy(keys).agg(F.sum(bought).alias(f"{prefix}_sum"), F.sum(bought**2).alias(f"{prefix}_squares"))
 
-    def moments(prefix: str) -> list[Column]:
-        return [F.sum("bought").alias(f"{prefix}_sum"), F.sum(F.col("bought") ** 2).alias(f"{prefix}_squares")]
 
+def _head_counts(rows: DataFrame, keys: list[str], prefix: str) -> DataFrame:
+    return rows.groupBy(keys).agg(F.count("*").alias(f"{prefix}_users"))
+
+
+def _own_figures(recipients: DataFrame, purchases: DataFrame, days: int) -> DataFrame:
+    """Per :data:`CELL`, the campaign's ``own`` recipients and what they bought after its message."""
     responses = join_following(recipients, purchases, ["user_id"], "sent_at", "event_time", timedelta(days=days))
-    responders = responses.groupBy(*cell, "user_id").agg(F.sum("bought").alias("bought"))
+    responders = responses.groupBy(*CELL, "user_id").agg(F.sum("bought").alias("bought"))
+    return _head_counts(recipients, CELL, "own").join(_moments(responders, CELL, "own"), CELL, "left")
 
-    # A recipient is no comparison for anybody else in the campaign, in whichever of its months it reached them.
+
+def _with_other_figures(cells: DataFrame, recipients: DataFrame, kinds: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Add the same for the ``other`` users of each cell's kind: all of them, less any that the campaign reached."""
     active_months = recipients.groupBy(KEY).agg(F.collect_set("month").alias("months"))
-    excluded = skew_join(recipients, active_months, [KEY]).select(KEY, "user_id", F.explode("months").alias("month"))
-    excluded_kinds, excluded_outcomes = (
-        skew_join(excluded, facts, ["user_id", "month"]) for facts in (kinds, outcomes)
+    reached = skew_join(recipients, active_months, [KEY]).select(KEY, "user_id", F.explode("months").alias("month"))
+    user_month, campaign_stratum, stratum_day = ["user_id", "month"], [KEY, *STRATUM], [*STRATUM, "day"]
+    figures = (
+        cells.join(_head_counts(kinds, STRATUM, "all"), STRATUM)
+        .join(_head_counts(reached.join(kinds, user_month), campaign_stratum, "reached"), campaign_stratum)
+        .join(_moments(outcomes, stratum_day, "all"), stratum_day, "left")
+        .join(_moments(reached.join(outcomes, user_month), CELL, "reached"), CELL, "left")
+    )
+    return figures.fillna(0).withColumns(
+        {f"other_{name}": F.col(f"all_{name}") - F.col(f"reached_{name}") for name in ("users", "sum", "squares")}
     )
 
-    figures = recipients.groupBy(cell).agg(F.count("*").alias("recipients"))
-    for keys, rows, aggregates in (
-        (cell, responders, moments("own")),
-        (cell, excluded_outcomes, moments("excluded")),
-        ([KEY, *STRATUM], excluded_kinds, [F.count("*").alias("excluded_users")]),
-        ([*STRATUM, "day"], outcomes, moments("all")),
-        (STRATUM, kinds, [F.count("*").alias("all_users")]),
-    ):
-        figures = figures.join(rows.groupBy(keys).agg(*aggregates), keys, "left")
-    left_out = {
-        f"other_{name}": F.col(f"all_{name}") - F.col(f"excluded_{name}") for name in ("users", "sum", "squares")
-    }
-    return figures.fillna(0).withColumns(left_out)
-
-
-def uplift(
-    messages: DataFrame, actions: DataFrame, campaigns: DataFrame, users: DataFrame, customers: DataFrame, days: int = 7
-) -> DataFrame:
+
+def _estimates(cells: DataFrame) -> DataFrame:
+    """Add up a campaign's cells, leaving out of the estimate those that have nobody to compare with."""
+    own, others = F.col("own_users"), F.nullif("other_users", F.lit(0))
+    everyone = own + others
+    mean = (F.col("own_sum") + F.col("other_sum")) / everyone
+    variance = (F.col("own_squares") + F.col("other_squares") - everyone * mean**2) / (everyone - 1)
+    purchases = total(F.when(others.isNotNull(), F.col("own_sum")))
+    expected = F.sum(F.col("other_sum") / others * own)
+    return cells.groupBy(KEY).agg(
+        F.sum(own).alias("recipients"),
+        total(F.when(others.isNotNull(), own)).alias("compared_recipients"),
+        purchases.alias("purchases"),
+        expected.alias("expected_purchases"),
+        (purchases - expected).alias("extra_purchases"),
+        F.sqrt(F.abs(F.sum(variance * own * everyone / others))).alias("standard_error"),
+        F.try_divide(purchases - expected, expected).alias("relative_uplift"),
+    )
+
+
+def uplift(messages: DataFrame, actions: DataFrame, campaigns: DataFrame, users: DataFrame, days: int = 7) -> DataFrame:
     """Per listed campaign, the shop purchases within ``days`` of a user's first message, and how many were extra.
 
+    ``users`` holds every known user with their ``first_purchase_date``, if any. In the result,
     ``expected_purchases`` is what as many similar non-recipients bought, ``extra_purchases`` the difference and
-    ``standard_error`` its chance variation if the campaign did nothing. Recipients for whom nobody similar was
-    left out are not among the ``compared_recipients`` and enter no estimate.
+    ``standard_error`` its chance variation if the campaign did nothing.
     """
-    first_sends = materialize(
-        keep_known(
-            messages.groupBy(KEY, client_user().alias("user_id")).agg(F.min("sent_at").alias("sent_at")).dropna(),
-            KEY,
-            campaigns,
-            KEY,
-        ).withColumns({"day": F.col("sent_at").cast("date"), "month": month_number(F.col("sent_at"))})
-    )
-    months = first_sends.agg(F.collect_set("month")).first()[0]
-    kinds = materialize(_kinds(users, actions, customers, months))
-    recipients = materialize(first_sends.join(kinds, ["user_id", "month"]))
+    first_sends = messages.groupBy(KEY, client_user().alias("user_id")).agg(F.min("sent_at").alias("sent_at")).dropna()
+    sent_at = F.col("sent_at")
+    sends = materialize(first_sends.withColumns({"day": sent_at.cast("date"), "month": month_number(sent_at)}))
+    kinds = materialize(_kinds(users, actions, sends, months=sends.agg(F.collect_set("month")).first()[0]))
+    recipients = materialize(keep_known(sends, KEY, campaigns, KEY).join(kinds, ["user_id", "month"]))
+
     orders = actions.where(F.col("event_type") == PURCHASE).groupBy("user_id", "event_time")
     purchases = materialize(orders.agg(F.count("*").alias("bought")).dropna())
+    outcomes = materialize(_outcomes(purchases, kinds, days))
 
-    treated, others = F.col("recipients"), F.nullif("other_users", F.lit(0))
-    everyone = treated + others
-    pooled_mean = (F.col("own_sum") + F.col("other_sum")) / everyone
-    pooled_variance = (F.col("own_squares") + F.col("other_squares") - everyone * pooled_mean**2) / (everyone - 1)
-    estimates = (
-        _comparisons(recipients, kinds, purchases, days)
-        .groupBy(KEY)
-        .agg(
-            F.sum(treated).alias("recipients"),
-            total(F.when(others.isNotNull(), treated)).alias("compared_recipients"),
-            total(F.when(others.isNotNull(), F.col("own_sum"))).alias("purchases"),
-            F.sum(treated * F.col("other_sum") / others).alias("expected_purchases"),
-            F.sqrt(F.abs(F.sum(pooled_variance * treated * everyone / others))).alias("standard_error"),
-        )
-    )
-    extra = F.col("purchases") - F.col("expected_purchases")
-    return campaigns.join(estimates, KEY).select(
-        KEY,
-        "channel",
-        "recipients",
-        "compared_recipients",
-        "purchases",
-        "expected_purchases",
-        extra.alias("extra_purchases"),
-        "standard_error",
-        F.try_divide(extra, "expected_purchases").alias("relative_uplift"),
-    )
+    cells = _with_other_figures(_own_figures(recipients, purchases, days), recipients, kinds, outcomes)
+    return campaigns.select(KEY, "channel").join(_estimates(cells), KEY)

@@ -46,6 +46,12 @@ def first_purchases(raw_first_purchase: DataFrame) -> DataFrame:
     return raw_first_purchase.where(F.col("client_id").isNotNull()).groupBy("client_id").agg(earliest)
 
 
+def device_owners(raw_messages: DataFrame) -> DataFrame:
+    """Every messaged client with its user: all of the device table that most questions need."""
+    clients = raw_messages.select("client_id").where(F.isnotnull("client_id")).distinct()
+    return clients.withColumn("user_id", client_user())
+
+
 def device_descriptions(raw_messages: DataFrame) -> DataFrame:
     """Per client, the traits from the message that revealed most about the device. Works on a stream too."""
     traits = read_columns(**dict.fromkeys(DEVICE_TRAITS, TEXT))
