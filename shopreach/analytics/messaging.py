@@ -16,11 +16,9 @@ from shopreach.functions.measures import false_if_null, total
 from shopreach.functions.times import hour_start, month_start
 from shopreach.operators.joins import skew_join
 from shopreach.operators.temporal import trailing_sum
-from shopreach.schemas import BULK, SUBJECT_FLAGS
+from shopreach.schemas import BULK, CAMPAIGN, SUBJECT_FLAGS
 from shopreach.sources.scratch import materialize
 
-KEY = "campaign_type_id"
-
 # The lifecycle time whose presence shows that a message reached each stage.
 STAGE_TIMES = {
     "opened": "opened_first_time_at",
@@ -47,15 +45,15 @@ def _failed() -> Column:
 
 def funnel(messages: DataFrame, campaigns: DataFrame) -> DataFrame:
     """Each campaign's messages at every stage, and its open, click and purchase rates per delivered message."""
-    counts = messages.groupBy(KEY).agg(
+    counts = messages.groupBy(CAMPAIGN).agg(
         F.count("*").alias("messages"),
         F.count_if(~_failed()).alias("delivered"),
         *_stage_counts("opened", "clicked", "purchased", "unsubscribed", "complained"),
     )
     rates = {"open_rate": "opened", "click_rate": "clicked", "purchase_rate": "purchased"}
     return (
-        campaigns.select(KEY, "channel")
-        .join(counts, KEY, "left")
+        campaigns.select(CAMPAIGN, "channel")
+        .join(counts, CAMPAIGN, "left")
         .fillna(0)
         .withColumns({rate: F.try_divide(stage, "delivered") for rate, stage in rates.items()})
     )
@@ -64,7 +62,7 @@ def funnel(messages: DataFrame, campaigns: DataFrame) -> DataFrame:
 def deliverability(messages: DataFrame, campaigns: DataFrame, user_devices: DataFrame) -> DataFrame:
     """Bounces, blocks and complaints of email campaigns per mailbox provider and month."""
     emails = skew_join(
-        messages.where(F.isnotnull("sent_at")), campaigns.where(F.col("channel") == "email"), [KEY], "left_semi"
+        messages.where(F.isnotnull("sent_at")), campaigns.where(F.col("channel") == "email"), [CAMPAIGN], "left_semi"
     )
     return (
         skew_join(emails, user_devices.select("client_id", "email_provider"), ["client_id"], "left")
@@ -79,10 +77,10 @@ def deliverability(messages: DataFrame, campaigns: DataFrame, user_devices: Data
 
 def subject_lift(messages: DataFrame, campaigns: DataFrame, subjects: DataFrame) -> DataFrame:
     """Per channel and subject-line trait, the open rate with the trait divided by the open rate without it."""
-    per_campaign = messages.groupBy(KEY).agg(F.count("*").alias("messages"), *_stage_counts("opened"))
+    per_campaign = messages.groupBy(CAMPAIGN).agg(F.count("*").alias("messages"), *_stage_counts("opened"))
     traits = (
-        per_campaign.join(campaigns.select(KEY, "channel"), KEY)
-        .join(subjects, KEY, "left")
+        per_campaign.join(campaigns.select(CAMPAIGN, "channel"), CAMPAIGN)
+        .join(subjects, CAMPAIGN, "left")
         .unpivot(["channel", "messages", "opened"], SUBJECT_FLAGS, "feature", "flag")
     )
     present = false_if_null("flag")
@@ -101,11 +99,11 @@ def send_time_response(messages: DataFrame, campaigns: DataFrame) -> DataFrame:
     stages = ("opened", "clicked", "purchased")
     slots = (
         messages.where(F.isnotnull("sent_at"))
-        .groupBy(KEY, (F.weekday("sent_at") + 1).alias("weekday"), F.hour("sent_at").alias("hour"))
+        .groupBy(CAMPAIGN, (F.weekday("sent_at") + 1).alias("weekday"), F.hour("sent_at").alias("hour"))
         .agg(F.count("*").alias("messages"), *_stage_counts(*stages))
     )
     return (
-        slots.join(campaigns, KEY)
+        slots.join(campaigns, CAMPAIGN)
         .groupBy("channel", "weekday", "hour")
         .agg(*(F.sum(count).alias(count) for count in ("messages", *stages)))
         .withColumn("open_rate", F.col("opened") / F.col("messages"))
@@ -117,8 +115,8 @@ def bulk_audit(messages: DataFrame, campaign_vertices: DataFrame) -> DataFrame:
     plans = campaign_vertices.where(F.col("campaign_type") == BULK)
     sent_at = F.col("sent_at")
     hours = (
-        skew_join(messages, plans.select(KEY, "started_at", "finished_at"), [KEY])
-        .groupBy(KEY, hour_start(sent_at))
+        skew_join(messages, plans.select(CAMPAIGN, "started_at", "finished_at"), [CAMPAIGN])
+        .groupBy(CAMPAIGN, hour_start(sent_at))
         .agg(
             F.count("*").alias("messages"),
             F.count(sent_at).alias("timed"),
@@ -127,8 +125,8 @@ def bulk_audit(messages: DataFrame, campaign_vertices: DataFrame) -> DataFrame:
     )
     over_limit = (F.col("timed") > 0) & (F.col("timed") > F.col("hour_limit"))
     return (
-        plans.join(hours, KEY, "left")
-        .groupBy(KEY, "total_count", "hour_limit")
+        plans.join(hours, CAMPAIGN, "left")
+        .groupBy(CAMPAIGN, "total_count", "hour_limit")
         .agg(
             total("messages").alias("messages"),
             total("outside").alias("outside_window"),
@@ -160,10 +158,10 @@ def fatigue(messages: DataFrame, lookback: timedelta = timedelta(days=7)) -> Dat
 
 def opt_out_breaches(messages: DataFrame, campaigns: DataFrame) -> DataFrame:
     """Messages sent to a client on a channel after it unsubscribed, complained or hard-bounced there."""
-    channels = campaigns.where(F.isnotnull("channel")).select(KEY, "channel")
-    described = ["message_id", "client_id", "channel", KEY, "sent_at"]
+    channels = campaigns.where(F.isnotnull("channel")).select(CAMPAIGN, "channel")
+    described = ["message_id", "client_id", "channel", CAMPAIGN, "sent_at"]
     sends = materialize(
-        skew_join(messages.where(F.isnotnull("client_id")), channels, [KEY]).select(*described, *OPT_OUT_TIMES)
+        skew_join(messages.where(F.isnotnull("client_id")), channels, [CAMPAIGN]).select(*described, *OPT_OUT_TIMES)
     )
     earliest = F.least(*OPT_OUT_TIMES)
     reason = F.coalesce(*(F.when(F.col(name) == earliest, name) for name in OPT_OUT_TIMES))

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from shopreach.functions.identifiers import client_user
 from shopreach.functions.times import seconds_between
-from shopreach.operators.joins import pairs_in_tiles, skew_join
+from shopreach.operators.joins import skew_join
+from shopreach.operators.tiles import pairs_in_tiles
+from shopreach.schemas import CAMPAIGN
 from shopreach.sources.scratch import materialize
 
-KEY = "campaign_type_id"
-
 # 2**14 registers or kept hashes give a standard error below 1%.
 SKETCH_BITS = 14
 TOPICS_PER_TILE = 32
@@ -24,8 +24,10 @@ RESPONSE_TIMES = {"open": "opened_first_time_at", "click": "clicked_first_time_a
 
 def daily_reach_sketches(messages: DataFrame) -> DataFrame:
     """Per campaign key and day, the number of message rows and a HyperLogLog sketch of their users."""
-    sends = messages.select(KEY, F.col("sent_at").cast("date").alias("day"), client_user().alias("user_id")).dropna()
-    return sends.groupBy(KEY, "day").agg(
+    sends = messages.select(
+        CAMPAIGN, F.col("sent_at").cast("date").alias("day"), client_user().alias("user_id")
+    ).dropna()
+    return sends.groupBy(CAMPAIGN, "day").agg(
         F.count("*").alias("message_rows"), F.hll_sketch_agg("user_id", SKETCH_BITS).alias("users")
     )
 
@@ -35,8 +37,8 @@ def reach_by_period(daily_sketches: DataFrame) -> DataFrame:
     starts = {"day": F.col("day"), "month": F.trunc("day", "month"), "all": F.lit(None).cast("date")}
     return (
         daily_sketches.withColumns(starts)
-        .unpivot([KEY, "message_rows", "users"], list(starts), "grain", "period_start")
-        .groupBy(KEY, "grain", "period_start")
+        .unpivot([CAMPAIGN, "message_rows", "users"], list(starts), "grain", "period_start")
+        .groupBy(CAMPAIGN, "grain", "period_start")
         .agg(
             F.sum("message_rows").alias("message_rows"),
             F.hll_sketch_estimate(F.hll_union_agg("users")).alias("approx_users"),
@@ -50,11 +52,11 @@ def topic_overlap(messages: DataFrame, campaigns: DataFrame) -> DataFrame:
     Messages are reduced to one theta sketch per campaign and then per topic, so a user's topics are never
     paired. Each row of the result costs one comparison of two sketches.
     """
-    recipients = messages.select(KEY, client_user().alias("user_id")).dropna()
+    recipients = messages.select(CAMPAIGN, client_user().alias("user_id")).dropna()
     sketches = materialize(
-        recipients.groupBy(KEY)
+        recipients.groupBy(CAMPAIGN)
         .agg(F.theta_sketch_agg("user_id", SKETCH_BITS).alias("users"))
-        .join(campaigns.where(F.isnotnull("topic")), KEY)
+        .join(campaigns.where(F.isnotnull("topic")), CAMPAIGN)
         .groupBy("topic")
         .agg(F.theta_union_agg("users", SKETCH_BITS).alias("users"))
     )
@@ -72,10 +74,10 @@ def topic_overlap(messages: DataFrame, campaigns: DataFrame) -> DataFrame:
 def response_delays(messages: DataFrame, campaigns: DataFrame) -> DataFrame:
     """Per channel, percentiles of the seconds from sending a message to its first open, click and purchase."""
     seconds = [seconds_between(F.col("sent_at"), F.col(time)).alias(stage) for stage, time in RESPONSE_TIMES.items()]
-    delays = messages.select(KEY, *seconds).unpivot(KEY, list(RESPONSE_TIMES), "stage", "delay")
+    delays = messages.select(CAMPAIGN, *seconds).unpivot(CAMPAIGN, list(RESPONSE_TIMES), "stage", "delay")
     percentiles = F.percentile_approx("delay", list(PERCENTILES.values()), PERCENTILE_ACCURACY)
     return (
-        skew_join(delays.where(F.col("delay") >= 0), campaigns.select(KEY, "channel"), [KEY])
+        skew_join(delays.where(F.col("delay") >= 0), campaigns.select(CAMPAIGN, "channel"), [CAMPAIGN])
         .groupBy("channel", "stage")
         .agg(
             F.count("*").alias("delay_count"),

@@ -13,16 +13,16 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopreach.analytics.messaging import KEY, STAGE_TIMES
+from shopreach.analytics.messaging import STAGE_TIMES
 from shopreach.functions.identifiers import client_user
 from shopreach.functions.measures import false_if_null
 from shopreach.functions.times import month_number
 from shopreach.operators.joins import skew_join
-from shopreach.schemas import SUBJECT_FLAGS
+from shopreach.schemas import CAMPAIGN, SUBJECT_FLAGS
 from shopreach.sources.scratch import materialize
 
 RESPONSES = ("opened", "clicked", "purchased")
-TRACK_RECORDS = ("user_id", KEY)
+TRACK_RECORDS = ("user_id", CAMPAIGN)
 FEATURES = (
     "message_type",
     "channel",
@@ -62,7 +62,7 @@ def examples(messages: DataFrame, campaigns: DataFrame, customers: DataFrame, cu
     sends = materialize(
         messages.where(sent_at.isNotNull()).select(
             "message_id",
-            KEY,
+            CAMPAIGN,
             "sent_at",
             client_user().alias("user_id"),
             is_training.alias("is_training"),
@@ -73,7 +73,7 @@ def examples(messages: DataFrame, campaigns: DataFrame, customers: DataFrame, cu
     rates = sends.where("is_training").agg(*(F.avg(F.col(name).cast("int")).alias(name) for name in RESPONSES))
     usual_rates = rates.fillna(0).first().asDict()
 
-    rows = skew_join(skew_join(sends, campaigns, [KEY], "left"), customers, ["user_id"], "left")
+    rows = skew_join(skew_join(sends, campaigns, [CAMPAIGN], "left"), customers, ["user_id"], "left")
     for owner in TRACK_RECORDS:
         rows = skew_join(rows, _track_records(sends, owner, usual_rates), [owner, "period"], "left")
     first_purchase = F.col("first_purchase_date")
@@ -83,7 +83,7 @@ def examples(messages: DataFrame, campaigns: DataFrame, customers: DataFrame, cu
     }
     described = rows.withColumns(
         {
-            "message_type": F.regexp_extract(KEY, r"(?s)\A(.*)_", 1),
+            "message_type": F.regexp_extract(CAMPAIGN, r"(?s)\A(.*)_", 1),
             **{name: false_if_null(flag).cast("double") for name, flag in flags.items()},
         }
     )

@@ -17,20 +17,19 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopreach.analytics.conversion import KEY
 from shopreach.functions.identifiers import client_user
 from shopreach.functions.measures import false_if_null, total
 from shopreach.functions.times import month_number
 from shopreach.operators.joins import keep_known, skew_join
 from shopreach.operators.temporal import join_following
-from shopreach.schemas import PURCHASE
+from shopreach.schemas import CAMPAIGN, PURCHASE
 from shopreach.sources.scratch import materialize
 
 # Where a user's numbers of the previous month are cut into bands.
 BAND_FLOORS = {"events": (1, 4, 16, 64), "purchases": (1, 3, 10), "messages": (1, 2, 4, 8, 16)}
 
 STRATUM = ["month", "kind"]
-CELL = [KEY, *STRATUM, "day"]
+CELL = [CAMPAIGN, *STRATUM, "day"]
 
 
 def _kinds(users: DataFrame, actions: DataFrame, sends: DataFrame, months: list[int]) -> DataFrame:
@@ -84,9 +83,11 @@ def _own_figures(recipients: DataFrame, purchases: DataFrame, days: int) -> Data
 
 def _with_other_figures(cells: DataFrame, recipients: DataFrame, kinds: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Add the same for the ``other`` users of each cell's kind: all of them, less any that the campaign reached."""
-    active_months = recipients.groupBy(KEY).agg(F.collect_set("month").alias("months"))
-    reached = skew_join(recipients, active_months, [KEY]).select(KEY, "user_id", F.explode("months").alias("month"))
-    user_month, campaign_stratum, stratum_day = ["user_id", "month"], [KEY, *STRATUM], [*STRATUM, "day"]
+    active_months = recipients.groupBy(CAMPAIGN).agg(F.collect_set("month").alias("months"))
+    reached = skew_join(recipients, active_months, [CAMPAIGN]).select(
+        CAMPAIGN, "user_id", F.explode("months").alias("month")
+    )
+    user_month, campaign_stratum, stratum_day = ["user_id", "month"], [CAMPAIGN, *STRATUM], [*STRATUM, "day"]
     figures = (
         cells.join(_head_counts(kinds, STRATUM, "all"), STRATUM)
         .join(_head_counts(reached.join(kinds, user_month), campaign_stratum, "reached"), campaign_stratum)
@@ -106,7 +107,7 @@ def _estimates(cells: DataFrame) -> DataFrame:
     variance = (F.col("own_squares") + F.col("other_squares") - everyone * mean**2) / (everyone - 1)
     purchases = total(F.when(others.isNotNull(), F.col("own_sum")))
     expected = F.sum(F.col("other_sum") / others * own)
-    return cells.groupBy(KEY).agg(
+    return cells.groupBy(CAMPAIGN).agg(
         F.sum(own).alias("recipients"),
         total(F.when(others.isNotNull(), own)).alias("compared_recipients"),
         purchases.alias("purchases"),
@@ -124,15 +125,17 @@ def uplift(messages: DataFrame, actions: DataFrame, campaigns: DataFrame, users:
     ``expected_purchases`` is what as many similar non-recipients bought, ``extra_purchases`` the difference and
     ``standard_error`` its chance variation if the campaign did nothing.
     """
-    first_sends = messages.groupBy(KEY, client_user().alias("user_id")).agg(F.min("sent_at").alias("sent_at")).dropna()
+    first_sends = messages.groupBy(CAMPAIGN, client_user().alias("user_id")).agg(
+        F.min("sent_at").alias("sent_at")
+    ).dropna()
     sent_at = F.col("sent_at")
     sends = materialize(first_sends.withColumns({"day": sent_at.cast("date"), "month": month_number(sent_at)}))
     kinds = materialize(_kinds(users, actions, sends, months=sends.agg(F.collect_set("month")).first()[0]))
-    recipients = materialize(keep_known(sends, KEY, campaigns, KEY).join(kinds, ["user_id", "month"]))
+    recipients = materialize(keep_known(sends, CAMPAIGN, campaigns, CAMPAIGN).join(kinds, ["user_id", "month"]))
 
     orders = actions.where(F.col("event_type") == PURCHASE).groupBy("user_id", "event_time")
     purchases = materialize(orders.agg(F.count("*").alias("bought")).dropna())
     outcomes = materialize(_outcomes(purchases, kinds, days))
 
     cells = _with_other_figures(_own_figures(recipients, purchases, days), recipients, kinds, outcomes)
-    return campaigns.select(KEY, "channel").join(_estimates(cells), KEY)
+    return campaigns.select(CAMPAIGN, "channel").join(_estimates(cells), CAMPAIGN)

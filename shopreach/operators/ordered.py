@@ -12,12 +12,17 @@ from shopreach.session import shuffle_partitions
 
 _SLICE = "_slice"
 _PLACE = "_place"
+_PROBES_PER_SLICE = 200
 
 
 def _with_slices(rows: DataFrame, order: str, slices: int) -> DataFrame:
-    """Cut the range of ``order`` at its quantiles. The cuts affect the balance of the work, never its result."""
+    """Cut the range of ``order`` at its quantiles.
+
+    The cuts affect only the balance of the work, never its result, so a bounded number of values can place them.
+    """
     placed = rows.withColumn(_PLACE, F.col(order).cast("double"))
-    quantiles = placed.approxQuantile(_PLACE, [cut / slices for cut in range(1, slices)], 0.25 / slices)
+    probes = placed.select(_PLACE).sample(min(1.0, _PROBES_PER_SLICE * slices / max(rows.count(), 1)), seed=0)
+    quantiles = probes.approxQuantile(_PLACE, [cut / slices for cut in range(1, slices)], 0.25 / slices)
     splits = [float("-inf"), *(sorted(set(quantiles)) or [0.0]), float("inf")]
     sliced = Bucketizer(splits=splits, inputCol=_PLACE, outputCol=_SLICE).transform(placed)
     return sliced.withColumn(_SLICE, F.col(_SLICE).cast("int")).drop(_PLACE)
@@ -32,7 +37,7 @@ def running(
 
     The order is cut into as many slices as the session has shuffle partitions. Each slice of a key is
     scanned on its own, starting from one extra row that carries the aggregate of the earlier slices.
-    No window therefore exceeds one slice, whatever the keys. ``rows`` is read three times, once right
+    No window therefore exceeds one slice, whatever the keys. ``rows`` is read several times, starting right
     away, so materialize it first if it is costly.
     """
     slices = max(shuffle_partitions(rows.sparkSession), 2)
@@ -43,6 +48,7 @@ def running(
         sliced.groupBy(*keys, _SLICE)
         .agg(aggregate(name).alias(name))
         .withColumn(name, aggregate(name).over(earlier_slices))
+        .where(F.isnotnull(name))
     )
     seeded = sliced.unionByName(carried, allowMissingColumns=True)
     if not keys:

@@ -13,15 +13,13 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopreach.operators.joins import pairs_in_tiles, skew_join
+from shopreach.operators.joins import skew_join
+from shopreach.operators.tiles import TILE_SIDE, pairs_in_tiles
 from shopreach.sources.scratch import materialize
 
 # An element in at most this many sets is cheaper to join on than to look up afterwards.
 COMMON_ABOVE = 32
 
-# The sets of one element meet in tiles of about this many a side, which go to different tasks.
-TILE_SIDE = 1_000
-
 
 def _profiles(members: DataFrame, min_shared: int, min_similarity: Fraction, common_above: int) -> DataFrame:
     """Per set that is large enough: its ``size``, and how many elements it sets ``aside`` above which ``cutoff``."""

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from shopreach.functions.measures import false_if_null
 from shopreach.functions.times import epoch_micros, span_micros, time_cell
-from shopreach.operators.joins import fan_out_join, skew_join
+from shopreach.operators.joins import skew_join
 from shopreach.operators.ordered import running
+from shopreach.operators.tiles import fan_out_join
 from shopreach.sources.scratch import materialize
 
 

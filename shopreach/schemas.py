@@ -20,6 +20,9 @@ MONEY_TOTAL = T.DecimalType(38, 2)
 # A row's place in its export. Wherever a job speaks of the first or last row, this decides.
 ROW_ORDER = "row_ord"
 
+# Campaign type and id joined, which is what identifies a campaign in every table.
+CAMPAIGN = "campaign_type_id"
+
 # Spellings of the shop's event types and of the campaign types that jobs treat specially.
 VIEW = "view"
 CART = "cart"

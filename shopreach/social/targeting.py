@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopreach.analytics.conversion import KEY, campaign_contacts
+from shopreach.analytics.conversion import campaign_contacts
 from shopreach.operators.joins import keep_known, skew_join
 from shopreach.operators.ordered import number_rows
 from shopreach.operators.ranking import POSITION, top_k
-from shopreach.schemas import PURCHASE
+from shopreach.schemas import CAMPAIGN, PURCHASE
 from shopreach.social.network import Network
 from shopreach.sources.scratch import materialize
 
@@ -20,11 +20,13 @@ HEAVY_BUYER_ABOVE = 200
 def friend_audiences(network: Network, messages: DataFrame, campaigns: DataFrame) -> DataFrame:
     """Per listed campaign, the users it has not reached and how many of their friends it converted."""
     contacts = materialize(campaign_contacts(messages))
-    converts = keep_known(contacts.where("purchased"), KEY, campaigns, KEY).join(network.friend_counts, "user_id")
+    converts = keep_known(contacts.where("purchased"), CAMPAIGN, campaigns, CAMPAIGN).join(
+        network.friend_counts, "user_id"
+    )
     return (
-        network.pass_to_friends(converts, KEY)
+        network.pass_to_friends(converts, CAMPAIGN)
         .unionByName(contacts, allowMissingColumns=True)
-        .groupBy(KEY, "user_id")
+        .groupBy(CAMPAIGN, "user_id")
         .agg(F.count("*").alias("converted_friends"), F.count("purchased").alias("own_contacts"))
         .where(F.col("own_contacts") == 0)
         .drop("own_contacts")

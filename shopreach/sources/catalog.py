@@ -6,6 +6,7 @@ import hashlib
 import re
 from dataclasses import dataclass
 from urllib.parse import unquote
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -92,9 +93,11 @@ class Namespace:
             .drop("_bucket")
         )
         writer = gathered.write.bucketBy(buckets, layout.bucket_by).sortBy(*layout.sort_by)
-        self.drop(table)
+        successor = f"{table}_{uuid4().hex}"
         with new_version(self.spark, child(self.location, table)) as path:
-            writer.partitionBy(*layout.partition_by).saveAsTable(self._full_name(table), "parquet", path=path)
+            writer.partitionBy(*layout.partition_by).saveAsTable(self._full_name(successor), "parquet", path=path)
+        self.drop(table)
+        self.spark.sql(f"ALTER TABLE {self._full_name(successor)} RENAME TO {self._full_name(table)}")
 
     def drop(self, table: str) -> None:
         """Take a table out of the catalog, leaving its files. A managed table would lose them, and is refused."""

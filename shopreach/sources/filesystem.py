@@ -42,7 +42,10 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     file_system, hadoop_path = locate(spark, folder)
     if not file_system.exists(hadoop_path):
         return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(hadoop_path))
+    # Joined in the JVM, because asking for each name would cost two calls per file.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(hadoop_path))
+    joined = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(paths).mkString("\0")
+    return sorted(path.rpartition("/")[2] for path in joined.split("\0") if path)
 
 
 def create_marker(spark: SparkSession, path: str) -> None:

@@ -1,7 +1,7 @@
 """Parquet tables that take changes, which plain Parquet cannot.
 
-Every change is published as a version of its own, so it costs only its own rows. Publishing a number again has
-no effect, which makes a replayed batch harmless.
+Every change is published as a version of its own, so it costs only its own rows. Publishing the latest number
+again has no effect, which makes a replayed batch harmless.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from shopreach.operators.merge import absent_rows
 from shopreach.schemas import BIGINT, FLAG, extended
 from shopreach.sources.publishing import CHANGE, FULL, Version, live_versions, new_version, next_number, versions
 
-# After this many upserts they are folded into a snapshot, which bounds the work of a read.
+# After this many upserts they are folded into a full version, which bounds the work of a read.
 UPSERTS_PER_SNAPSHOT = 32
 
 
@@ -41,9 +41,12 @@ class VersionedTable:
         return rows.select(self.schema.fieldNames()).to(self.schema)
 
     def _publish(self, rows: DataFrame, number: int | None, kind: str) -> str:
-        for published in versions(self.spark, self.folder):
-            if (published.number, published.kind) == (number, kind):
-                return published.path
+        published = versions(self.spark, self.folder)
+        if number is not None and published and number < published[-1].number:
+            raise ValueError(f"{self.folder} is past version {number}; has its stream lost its checkpoint?")
+        for version in published:
+            if (version.number, version.kind) == (number, kind):
+                return version.path
         with new_version(self.spark, self.folder, number, kind) as path:
             rows.write.parquet(path)
         return path

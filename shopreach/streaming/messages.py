@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shopreach.analytics.conversion import CONVERSION, COUNTS, KEY, LABELS, ranked_conversion
+from shopreach.analytics.conversion import CONVERSION, COUNTS, LABELS, ranked_conversion
 from shopreach.functions.identifiers import client_user
 from shopreach.models import relational
 from shopreach.plans.graph_store import stored_set
-from shopreach.schemas import BIGINT, TABLES, TEXT, record
+from shopreach.schemas import BIGINT, CAMPAIGN, TABLES, TEXT, record
 from shopreach.sources.scratch import materialize
 from shopreach.sources.versioned import AppendTable, UpsertTable
 from shopreach.streaming.job import StreamJob
@@ -76,8 +76,8 @@ class CampaignConversion(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, raw_campaigns: DataFrame) -> None:
         super().__init__(spark, folder)
         self.campaigns = relational.campaigns(raw_campaigns)
-        counts = record(**{KEY: TEXT}, **dict.fromkeys(COUNTS, BIGINT))
-        self.counts = AppendTable(spark, self._path("counts"), counts, [KEY])
+        counts = record(**{CAMPAIGN: TEXT}, **dict.fromkeys(COUNTS, BIGINT))
+        self.counts = AppendTable(spark, self._path("counts"), counts, [CAMPAIGN])
         self.conversion = AppendTable(spark, self._path("conversion"), CONVERSION, LABELS)
 
     def start(self, raw_messages: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -85,13 +85,13 @@ class CampaignConversion(StreamJob):
         reached, converted = (F.lit(name) for name in COUNTS)
         raises = F.when(F.isnull("purchased_at"), F.array(reached)).otherwise(F.array(reached, converted))
         facts = relational.messages(raw_messages).select(
-            KEY, client_user().alias("user_id"), F.explode(raises).alias("count")
+            CAMPAIGN, client_user().alias("user_id"), F.explode(raises).alias("count")
         )
         return self._start(_first_sightings(facts.dropna()), "update", every)
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        gains = batch.select(KEY, *((F.col("count") == name).cast(BIGINT).alias(name) for name in COUNTS))
-        summed = gains.unionByName(self.counts.read(before=number)).groupBy(KEY)
+        gains = batch.select(CAMPAIGN, *((F.col("count") == name).cast(BIGINT).alias(name) for name in COUNTS))
+        summed = gains.unionByName(self.counts.read(before=number)).groupBy(CAMPAIGN)
         self.counts.replace(summed.agg(*(F.sum(name).alias(name) for name in COUNTS)), number)
         self.conversion.replace(ranked_conversion(self.counts.read(before=number + 1), self.campaigns), number)
 

@@ -11,9 +11,10 @@ from shopreach.catalogue import QUERIES
 from shopreach.models.shop import Shop
 from shopreach.operators import overlap
 from shopreach.operators.dedup import number_copies
-from shopreach.operators.joins import fan_out_join, skew_join
+from shopreach.operators.joins import skew_join
 from shopreach.operators.ordered import number_rows
 from shopreach.operators.temporal import trailing_sum
+from shopreach.operators.tiles import fan_out_join
 from tests.support import assert_rows, expected_rows, physical_plan, settings
 
 ROWS = 60_000
@@ -51,9 +52,11 @@ def test_a_hot_join_key_is_split_even_between_two_aggregations(skewed):
     assert "skew=true" not in plan(lambda left, right, on, how: left.join(right, on, how))
 
 
-def test_a_key_that_repeats_on_both_sides_is_joined_by_many_tasks(skewed):
-    joined = fan_out_join(skewed, skewed.where("id < 40").withColumnRenamed("id", "other"), ["key"], rows_per_salt=100)
-    assert joined.count() == joined.distinct().count() == ROWS // 2 * 20 + 20
+@pytest.mark.parametrize("left_rows, right_rows", [(ROWS, 40), (40, ROWS), (2000, 2000)])
+def test_a_key_that_repeats_on_both_sides_is_joined_by_many_tasks(skewed, left_rows, right_rows):
+    left, right = (skewed.where(F.col("id") < rows) for rows in (left_rows, right_rows))
+    joined = fan_out_join(left, right.withColumnRenamed("id", "other"), ["key"], tile_side=100)
+    assert joined.count() == joined.distinct().count() == left_rows * right_rows // 4 + min(left_rows, right_rows) // 2
     assert largest_task_share(joined) < 0.1
 
 

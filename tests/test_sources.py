@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shopreach.schemas import BIGINT, RAW_EVENTS, TEXT, record
 from shopreach.sources import versioned
-from shopreach.sources.catalog import Namespace
+from shopreach.sources.catalog import Layout, Namespace
 from shopreach.sources.csv_files import MissingColumnError, read_csv, write_csv
 from shopreach.sources.exports import read_export
 from shopreach.sources.json_files import parse_documents, read_json, write_json
@@ -136,6 +136,17 @@ def test_a_rerun_replaces_an_output_without_removing_anything(spark, tmp_path):
     assert first.count() == 1 and (tmp_path / "notes.txt").exists()
 
 
+def test_a_failed_publication_leaves_the_catalog_table_in_force(spark, tmp_path):
+    namespace, layout = Namespace.at(spark, str(tmp_path)), Layout("id", ("id",))
+    namespace.publish("numbers", spark.range(2), layout)
+    with pytest.raises(Exception, match="stopped"):
+        namespace.publish("numbers", spark.range(3).where(F.raise_error("stopped").isNull()), layout)
+    assert spark.table(f"{namespace.name}.numbers").count() == 2
+    namespace.publish("numbers", spark.range(4), layout)
+    assert spark.table(f"{namespace.name}.numbers").count() == 4
+    assert [table.name for table in spark.catalog.listTables(namespace.name)] == ["numbers"]
+
+
 def test_a_managed_table_is_never_dropped(spark, tmp_path):
     namespace = Namespace.at(spark, str(tmp_path))
     spark.range(3).write.saveAsTable(f"{namespace.name}.events")
@@ -169,6 +180,8 @@ def test_upserts_replace_remove_and_survive_compaction(spark, tmp_path, monkeypa
         )
         states.append({key: value for key, value in states[-1].items() if key not in replaced} | written)
     table.upsert(frame(spark, PAIRS, [(9, "replayed")]), 3)
+    with pytest.raises(ValueError, match="checkpoint"):
+        table.upsert(frame(spark, PAIRS, [(9, "from a stream that started over")]), 0)
 
     for version, state in enumerate(states):
         assert_rows(table.read(before=version), state.items())
