@@ -24,7 +24,7 @@ from shopreach.sources import jdbc
 from shopreach.sources.catalog import Namespace
 from shopreach.sources.csv_files import MissingColumnError, read_csv
 from shopreach.sources.exports import EXPORTS, read_exports
-from shopreach.sources.filesystem import child
+from shopreach.sources.filesystem import child, exists
 from shopreach.sources.json_files import read_whole_files
 from shopreach.streaming.click_purchases import ClickPurchases
 from shopreach.streaming.events import HourlyActivity, TopProducts, UserVisits
@@ -231,8 +231,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(message)s")
     logging.getLogger("shopreach").setLevel(logging.INFO)
+    spark = start_session(args.local)
     try:
-        preview(args.run(start_session(args.local), args), args.rows, args.save)
+        if "input" in args and not exists(spark, args.input):
+            raise FileNotFoundError(f"{args.input} does not exist")
+        preview(args.run(spark, args), args.rows, args.save)
     except (ConstraintError, MissingColumnError, FileNotFoundError) as error:
         print(f"shopreach: {error}", file=sys.stderr)
         return 1

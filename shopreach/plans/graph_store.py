@@ -15,7 +15,7 @@ from shopreach.models.graph import (
 )
 from shopreach.plans.cleaning import read_cleaned_for_reuse
 from shopreach.quality.constraints import fail_on_any
-from shopreach.sources.filesystem import child
+from shopreach.sources.filesystem import child, exists
 from shopreach.sources.scratch import Scratch
 from shopreach.sources.versioned import AppendTable
 
@@ -29,6 +29,8 @@ def stored_set(spark: SparkSession, graph_dir: str, name: str) -> AppendTable:
 
 def read_graph(spark: SparkSession, graph_dir: str) -> Frames:
     """All vertex and edge sets as stored."""
+    if not any(exists(spark, child(graph_dir, name)) for name in VERTEX_SETS):
+        raise FileNotFoundError(f"{graph_dir} holds no graph")
     return LazyFrames.loading([*VERTEX_SETS, *EDGE_SETS], lambda name: stored_set(spark, graph_dir, name).read())
 
 

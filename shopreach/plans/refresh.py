@@ -84,4 +84,4 @@ class Refresh:
             if stage not in done:
                 published = getattr(self, stage)().toDF("output_rows")
                 self.finished.append(published.withColumns({"stage": F.lit(stage), "finished_in_run": F.lit(start)}))
-        return self.finished.read()
+        return self.finished.read().orderBy(F.array_position(F.lit(list(STAGES)), F.col("stage")))

@@ -48,6 +48,11 @@ def test_named_queries_can_be_saved_or_made_strict(spark, run, tiny_shop, tmp_pa
     assert "holds none of" in run("query", "build_users", tmp_path, status=1)
 
 
+def test_a_wrong_folder_is_an_error_rather_than_an_empty_answer(run, tmp_path):
+    assert "holds no graph" in run("conversion", tmp_path, "--source", "graph", status=1)
+    assert "does not exist" in run("conversion", tmp_path / "nowhere", "--source", "warehouse", status=1)
+
+
 def test_measurement_files_are_summarized_one_by_one(spark, run, tmp_path):
     shops.write_csv_file(tmp_path / "runs" / "a.csv", ["x", "y"], [{"x": 1, "y": 5}, {"x": 2}, {"x": 3, "y": "n/a"}])
     shops.write_csv_file(tmp_path / "runs" / "b.csv", ["x", "y"], [{"x": "1e-3"}])
