@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopreach.analytics import attribution, conversion, customers, favourites, messaging, shopping, sketches, summaries
+from shopreach.frames import Frames
 from shopreach.models import relational
+from shopreach.models.documents import event_documents, user_client_documents
 from shopreach.models.shop import Shop
 from shopreach.operators.ranking import POSITION
 from shopreach.schemas import TRIGGER
@@ -27,6 +29,15 @@ ORDER_LINE_GROUPS = ("l_returnflag",)
 ORDER_LINE_METRICS = ("l_quantity", "l_extendedprice", "l_discount", "l_tax")
 
 
+def _documents_for_favourites(shop: Shop) -> Frames:
+    """Only the documents, and the parts of them, that favourites are found from."""
+    return {
+        "events": event_documents(shop.actions),
+        "products": shop.documents["products"],
+        "users": user_client_documents(shop.device_owners),
+    }
+
+
 def campaign_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per campaign, the distinct users it reached and the share of them who purchased, best first."""
     return conversion.conversion_from_tables(Shop(spark, data_dir).tables)
@@ -57,24 +68,24 @@ def unique_reach_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every client, the five products its user viewed or bought most, in each of their categories."""
     shop = Shop(spark, data_dir)
-    narrowed = {"events": shop.actions, "user_devices": relational.device_owners(shop.raw["raw_messages"])}
+    narrowed = {"events": shop.actions, "user_devices": shop.device_owners}
     return favourites.favourites_from_tables(ChainMap(narrowed, shop.tables))
 
 
 def top_products_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every client, its user's five favourite listings, answered from the documents."""
-    return favourites.favourites_from_documents(Shop(spark, data_dir).documents)
+    return favourites.favourites_from_documents(_documents_for_favourites(Shop(spark, data_dir)))
 
 
 def compare_top_product_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The favourite listings on which the tables and the documents disagree."""
     shop = Shop(spark, data_dir)
-    return favourites.favourite_differences(shop.tables, shop.documents)
+    return favourites.favourite_differences(shop.tables, _documents_for_favourites(shop))
 
 
 def recommendation_lists(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish one JSON document per client with its three best listings, and show the published lists flat."""
-    documents = favourites.recommendation_documents(Shop(spark, data_dir).documents)
+    documents = favourites.recommendation_documents(_documents_for_favourites(Shop(spark, data_dir)))
     with new_version(spark, output_folder(spark, output_dir)) as path:
         write_json(documents, path)
     entries = read_json(spark, [path], documents.schema).select(

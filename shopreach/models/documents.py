@@ -68,6 +68,15 @@ def user_documents(users: DataFrame, user_friends: DataFrame, user_devices: Data
     return nest(befriended, devices, "user_id", F.struct(*DEVICE.fieldNames()), "devices")
 
 
+def user_client_documents(user_devices: DataFrame) -> DataFrame:
+    """The user documents cut down to ``devices.client_id``.
+
+    Spark prunes nested fields when it reads stored documents, but not while it is still building them.
+    """
+    owned = user_devices.where(F.isnotnull("user_id"))
+    return owned.groupBy("user_id").agg(F.sort_array(F.collect_list(F.struct("client_id"))).alias("devices"))
+
+
 def product_documents(products: DataFrame, categories: DataFrame) -> DataFrame:
     """One document per listing, with its category's code inlined."""
     coded = skew_join(products, categories, ["category_id"], "left")

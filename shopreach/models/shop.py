@@ -36,6 +36,11 @@ class Shop:
         """The typed event log with its categories."""
         return relational.shop_actions(self.raw["raw_events"])
 
+    @cached_property
+    def device_owners(self) -> DataFrame:
+        """Every messaged client with its user."""
+        return relational.device_owners(self.raw["raw_messages"])
+
     @cached_property
     def first_purchases(self) -> DataFrame:
         """When each client first bought."""

@@ -9,6 +9,7 @@ from shopreach.analytics.conversion import campaign_contacts
 from shopreach.operators.joins import keep_known, skew_join
 from shopreach.operators.ordered import number_rows
 from shopreach.operators.ranking import POSITION, top_k
+from shopreach.operators.tiles import fan_out_join
 from shopreach.schemas import CAMPAIGN, PURCHASE
 from shopreach.social.network import Network
 from shopreach.sources.scratch import materialize
@@ -20,11 +21,9 @@ HEAVY_BUYER_ABOVE = 200
 def friend_audiences(network: Network, messages: DataFrame, campaigns: DataFrame) -> DataFrame:
     """Per listed campaign, the users it has not reached and how many of their friends it converted."""
     contacts = materialize(campaign_contacts(messages))
-    converts = keep_known(contacts.where("purchased"), CAMPAIGN, campaigns, CAMPAIGN).join(
-        network.friend_counts, "user_id"
-    )
+    converts = keep_known(contacts.where("purchased"), CAMPAIGN, campaigns, CAMPAIGN)
     return (
-        network.pass_to_friends(converts, CAMPAIGN)
+        network.pass_to_friends(converts.join(network.friend_counts, "user_id"), CAMPAIGN)
         .unionByName(contacts, allowMissingColumns=True)
         .groupBy(CAMPAIGN, "user_id")
         .agg(F.count("*").alias("converted_friends"), F.count("purchased").alias("own_contacts"))
@@ -53,7 +52,7 @@ def products_from_friends(
         skew_join(friends, heavy, ["friend"]).groupBy("user_id").agg(F.max_by("friend", "size").alias("friend"))
     )
 
-    proposed = skew_join(friends.join(heaviest, ["user_id", "friend"], "left_anti"), friends_bought, ["friend"])
+    proposed = fan_out_join(friends.join(heaviest, ["user_id", "friend"], "left_anti"), friends_bought, ["friend"])
     enough_places = F.sequence(F.lit(1), k + F.coalesce("size", F.lit(0)))
     places = heaviest.join(sizes, "user_id", "left").withColumn("place", F.explode(enough_places))
     lowest = skew_join(places, number_rows(heavy_bought, ["friend"], "product_id", "place"), ["friend", "place"])

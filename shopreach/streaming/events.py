@@ -90,8 +90,11 @@ class HourlyActivity(StreamJob):
         touched = F.col("day").between(*days_around(arrived, "event_time"))
         known = self.events.read(before=number).where(touched)
         new = self.events.append(absent_rows(arrived.dropna(subset="day").distinct(), known, self.events.key), number)
+        self.hours.upsert(self._corrected(self.hours.read(before=number, where=touched), new), number)
 
-        additions = new.select(
+    @staticmethod
+    def _corrected(hours: DataFrame, new_events: DataFrame) -> DataFrame:
+        additions = new_events.select(
             hour_start(F.col("event_time")).alias("hour_start"),
             "event_type",
             F.lit(1).alias("event_count"),
@@ -99,8 +102,8 @@ class HourlyActivity(StreamJob):
             F.col("price").alias("total_price"),
             "day",
         )
-        corrected = (
-            additions.unionByName(self.hours.read(before=number, where=touched))
+        return (
+            additions.unionByName(hours)
             .groupBy("hour_start", "event_type", "day")
             .agg(
                 F.sum("event_count").alias("event_count"),
@@ -108,7 +111,6 @@ class HourlyActivity(StreamJob):
                 money_total("total_price").alias("total_price"),
             )
         )
-        self.hours.upsert(corrected, number)
 
     def result(self) -> DataFrame:
         return self.hours.read().drop("day")

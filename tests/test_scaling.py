@@ -6,7 +6,7 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from shopreach.analytics import conversion
+from shopreach.analytics import conversion, favourites
 from shopreach.catalogue import QUERIES
 from shopreach.models.shop import Shop
 from shopreach.operators import overlap
@@ -96,15 +96,16 @@ def test_conversion_reads_four_message_columns_once(spark, tiny_shop):
     assert scans == ["client_id:bigint,campaign_id:bigint,message_type:string,purchased_at:string"]
 
 
-def test_top_products_filters_in_the_scan_and_ranks_before_the_shuffle(spark, tiny_shop):
-    plan = physical_plan(QUERIES["top_products"](spark, tiny_shop))
+@pytest.mark.parametrize("name", ["top_products", "top_products_documents"])
+def test_top_products_filters_in_the_scan_and_ranks_before_the_shuffle(spark, tiny_shop, name):
+    plan = physical_plan(QUERIES[name](spark, tiny_shop))
     assert re.search(r"PushedFilters: \[In\(event_type, \[purchase,view\]\)", plan)
     assert re.search(r"WindowGroupLimit .* Partial", plan)
     assert "raw_first_purchase" not in plan
 
 
 def test_document_queries_never_build_friend_arrays(spark, tiny_shop):
-    assert "raw_friends" not in physical_plan(QUERIES["top_products_documents"](spark, tiny_shop))
+    assert "raw_friends" not in physical_plan(favourites.favourites_from_documents(Shop(spark, tiny_shop).documents))
 
 
 @pytest.mark.parametrize("crowded_above", [0, 1, 5])
