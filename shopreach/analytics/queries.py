@@ -182,6 +182,11 @@ def category_revenue_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     return shopping.revenue_tree(shop.actions, shop.tables["categories"])
 
 
+def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each price that a product has had, with the days on which it was valid."""
+    return shopping.price_history(Shop(spark, data_dir).actions)
+
+
 def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of products bought in the same session more than once, with their lift."""
     return shopping.basket_pairs(Shop(spark, data_dir).actions)

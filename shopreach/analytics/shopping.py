@@ -1,10 +1,10 @@
-"""What happens in the shop: sessions, revenue by category, and products that go together."""
+"""What happens in the shop: sessions, revenue by category, prices, and products that go together."""
 
 from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopreach.analytics.favourites import interest
@@ -12,7 +12,7 @@ from shopreach.functions.measures import money_total
 from shopreach.functions.times import month_start
 from shopreach.operators.joins import skew_join
 from shopreach.operators.overlap import overlapping_sets
-from shopreach.schemas import CART, PURCHASE, VIEW
+from shopreach.schemas import CART, PURCHASE, ROW_ORDER, VIEW
 from shopreach.sources.scratch import materialize
 
 
@@ -97,6 +97,26 @@ def revenue_tree(actions: DataFrame, categories: DataFrame) -> DataFrame:
     )
 
 
+def price_history(actions: DataFrame) -> DataFrame:
+    """The spans of days over which each product kept its price, going by the last price seen on each day.
+
+    ``valid_until`` is the first day of the next price, and null for the current one. Events are reduced to days
+    first, so the calendar bounds a product's window however popular the product is.
+    """
+    closing_prices = (
+        actions.where(F.isnotnull("product_id"))
+        .dropna(subset=["event_time", "price"])
+        .groupBy("product_id", F.col("event_time").cast("date").alias("valid_from"))
+        .agg(F.max_by("price", F.struct("event_time", ROW_ORDER)).alias("price"))
+    )
+    by_day = Window.partitionBy("product_id").orderBy("valid_from")
+    return (
+        closing_prices.withColumn("previous_price", F.lag("price").over(by_day))
+        .where(~F.equal_null("price", "previous_price"))
+        .select("product_id", "valid_from", F.lead("valid_from").over(by_day).alias("valid_until"), "price")
+    )
+
+
 def basket_pairs(actions: DataFrame, min_baskets: int = 2) -> DataFrame:
     """Products bought in the same session at least ``min_baskets`` times, with their support and lift."""
     bought = actions.where(is_type(PURCHASE)).dropna(subset=["user_id", "user_session", "product_id"])

@@ -22,7 +22,10 @@ COMMON_ABOVE = 32
 
 
 def _profiles(members: DataFrame, min_shared: int, min_similarity: Fraction, common_above: int) -> DataFrame:
-    """Per set that is large enough: its ``size``, and how many elements it sets ``aside`` above which ``cutoff``."""
+    """Per set that is large enough: its ``size``, and how many elements it sets ``aside`` above which ``cutoff``.
+
+    The windows run over a set's distinct frequencies, of which there are at most the square root of twice all rows.
+    """
     histogram = members.groupBy("set", F.greatest("frequency", F.lit(common_above)).alias("frequency")).count()
     whole_set = Window.partitionBy("set")
     sized = histogram.withColumns(

@@ -1,10 +1,12 @@
 """The command line, from exports through every published form to the answers."""
 
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 
-from shopreach.cli import main
+from shopreach.catalogue import QUERIES
+from shopreach.cli import STREAMS, main
 from tests import shops
 from tests.support import assert_rows
 
@@ -93,3 +95,14 @@ def test_delivered_files_are_imported_from_a_folder(spark, run, tmp_path):
     (tmp_path / "in" / "cut_off.json").write_text('[{"user_id": 2},')
     assert "2 rows" in run("import-events", tmp_path / "in", tmp_path / "out")
     assert spark.read.parquet(str(tmp_path / "out" / "*" / "quarantine")).first().file_id.endswith("cut_off.json")
+
+
+def test_the_readme_names_every_query_and_stream():
+    readme = Path(__file__).parents[1].joinpath("README.md").read_text("utf-8")
+    assert [name for name in [*QUERIES, *STREAMS] if f"`{name}`" not in readme] == []
+
+
+def test_fetch_reads_a_query_in_ranges(run):
+    """The database is an in-memory one inside Spark's own process; there is no server."""
+    numbers = "SELECT * FROM (VALUES 1, 5, 99) AS numbers (n)"
+    assert "3 rows" in run("fetch", "jdbc:derby:memory:fetch;create=true", numbers, "n", 2, 8, 3)
