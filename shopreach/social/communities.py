@@ -29,8 +29,8 @@ class _Division:
     modularity: Fraction
 
     def clearly_beats(self, other: Fraction, gain: Fraction) -> bool:
-        """Whether this division's lead over another modularity is more than the share ``gain`` of its own."""
-        return self.modularity - other > gain * abs(self.modularity)
+        """Whether the lead over another modularity exceeds the share ``gain`` of this one. Below zero, any does."""
+        return self.modularity - other > gain * max(self.modularity, 0)
 
 
 def _modularity(links: DataFrame, total_weight: int) -> Fraction:
@@ -68,8 +68,8 @@ def _grant(wishes: DataFrame, total_weight: int, turn: int) -> DataFrame:
     """Make those of the wished moves that don't spoil each other when made at once.
 
     Moves go only up a hashed order of the groups in one turn and only down in the next, so two groups never swap
-    members. And as a group loses appeal when it grows, a node joins only if that pays even with all other
-    applicants let in, or if it is the keenest of them. Otherwise everything would fall into a celebrity's group.
+    members. And as a group loses appeal when it grows, it takes its keenest applicant and, by lot, only as many
+    others as still gain together. Otherwise everything would fall into a celebrity's group.
     """
     upward = F.xxhash64("target", F.lit(turn // 2)) > F.xxhash64("group", F.lit(turn // 2))
     applies = (F.col("benefit") > 0) & (upward == bool(turn % 2))
@@ -79,7 +79,8 @@ def _grant(wishes: DataFrame, total_weight: int, turn: int) -> DataFrame:
         .agg(F.sum("degree").alias("crowd"), F.max_by("node", F.struct("benefit", "node")).alias("keenest"))
     )
     crowding = F.col("degree") * ((F.col("crowd") - F.col("degree")) / total_weight)
-    admitted = applies & ((F.col("benefit") > crowding) | (F.col("node") == F.col("keenest")))
+    lot = F.abs(F.xxhash64(F.lit(turn), "node") / 2.0**63)
+    admitted = applies & ((F.col("benefit") > lot * crowding) | (F.col("node") == F.col("keenest")))
     new_group = F.when(admitted, F.col("target")).otherwise(F.col("group"))
     return skew_join(wishes, crowds, ["target"], "left").select("node", "degree", new_group.alias("group"))
 
@@ -121,7 +122,7 @@ def _levels(edges: DataFrame, scratch: Scratch) -> Iterator[_Division]:
 def communities(network: Network) -> DataFrame:
     """Every user with the smallest user id and the size of their circle of friends.
 
-    Groups spread only along friendships, so none spans two components. Turns and ties are decided by ids and
+    Groups spread only along friendships, so none spans two components. Turns, lots and ties are decided by ids and
     all sums are whole numbers, so the same graph always gives the same circles.
     """
     with Scratch(network.spark) as scratch:

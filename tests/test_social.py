@@ -116,6 +116,13 @@ def test_communities_rival_the_planted_circles_and_ignore_partitioning(spark, ne
         assert_rows(communities(network), rows)
 
 
+def test_communities_do_not_stall_where_everybody_wants_the_same_group(spark):
+    cliques = [pair for start in (0, 40) for pair in combinations(range(start, start + 40), 2)]
+    pairs = frame(spark, "user_id_1 bigint, user_id_2 bigint", [*cliques, (0, 40)])
+    found = communities(Network({"users": spark.range(80).toDF("user_id"), "user_friends": pairs}))
+    assert_rows(found.select("user_id", "community_id"), [(user, user // 40 * 40) for user in range(80)])
+
+
 def test_communities_of_a_realistic_graph_have_high_modularity(spark, sample_shop):
     found = communities(Network(Shop(spark, sample_shop).tables)).select("user_id", "community_id")
     assert modularity(dict(found.collect()), expected_rows("friendships", sample_shop)) > 0.7
