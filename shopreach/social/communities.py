@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopreach.functions.measures import total
+from shopreach.operators.components import at_both_ends
 from shopreach.operators.joins import skew_join
-from shopreach.social.network import Network, at_both_ends, name_groups
+from shopreach.social.network import Network, name_groups
 from shopreach.sources.scratch import Scratch
 
 # Sweeps within a level, and further levels, go on while they raise modularity by more than these shares.

@@ -1,28 +1,15 @@
-"""Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020)."""
+"""The connected groups of the friendship graph."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from shopreach.social.network import Network, at_both_ends, name_groups
+from shopreach.operators.components import contract
+from shopreach.social.network import Network, name_groups
 from shopreach.sources.scratch import Scratch
 
 
 def components(network: Network) -> DataFrame:
-    """Every user with the smallest user id and the size of their connected component.
-
-    In each step every vertex joins whichever of itself and its neighbours has the lowest hash, and the graph is
-    contracted. A constant share of the vertices is expected to go each time, so even a long chain takes a
-    logarithmic number of steps, on ever less data. The result does not depend on the hashes.
-    """
+    """Every user with the smallest user id and the size of their connected component."""
     with Scratch(network.spark) as scratch:
-        edges, merges = network.edges, []
-        while not edges.isEmpty():
-            own, neighbour = (F.xxhash64(end, F.lit(len(merges))) for end in ("src", "dst"))
-            lower_end = F.when(own < neighbour, F.col("src")).otherwise(F.col("dst"))
-            leaders = edges.groupBy("src").agg(F.min_by(lower_end, F.least(own, neighbour))).toDF("node", "group")
-            merges.append(scratch.save(leaders))
-            contracted = at_both_ends(edges, merges[-1]).select("src_value", "dst_value").toDF("src", "dst")
-            edges = scratch.save(contracted.where(F.col("src") != F.col("dst")).distinct())
-        return name_groups(network.users, merges, "component")
+        return name_groups(network.users, contract(network.edges, scratch), "component")

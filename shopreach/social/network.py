@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shopreach.frames import Frames
 from shopreach.models.graph import friend_edges
+from shopreach.operators.components import follow_merges
 from shopreach.operators.joins import skew_join
 from shopreach.session import shuffle_partitions
 from shopreach.sources.scratch import materialize
@@ -53,27 +54,8 @@ class Network:
         return delivered.select(F.explode("friends").alias("user_id"), *values)
 
 
-def at_both_ends(edges: DataFrame, values: DataFrame) -> DataFrame:
-    """Add ``src_value`` and ``dst_value`` to edges, from rows of a vertex and its value."""
-    for end in ("src", "dst"):
-        edges = skew_join(edges, values.toDF(end, f"{end}_value"), [end])
-    return edges
-
-
 def name_groups(users: DataFrame, merges: list[DataFrame], kind: str) -> DataFrame:
-    """Give each user the smallest user id and the size of their group, as ``<kind>_id`` and ``<kind>_size``.
-
-    Each of ``merges`` maps a ``node`` to its ``group``, and the groups of one are the nodes of the next. They are
-    composed from the last and smallest backwards, so that only one join is as large as the graph.
-    """
-
-    def resolved(nodes: DataFrame, later: DataFrame) -> DataFrame:
-        joined = skew_join(nodes, later.select("node", "group").toDF("group", "_final"), ["group"], "left")
-        return joined.withColumn("group", F.coalesce("_final", "group")).drop("_final")
-
-    *earlier, members = [users.withColumn("group", F.col("user_id")), *merges]
-    for nodes in reversed(earlier):
-        members = resolved(nodes, members)
-    members = materialize(members)
+    """Give each user the smallest user id and the size of their merged group, as ``<kind>_id`` and ``<kind>_size``."""
+    members = materialize(follow_merges(users.withColumn("group", F.col("user_id")), merges))
     groups = members.groupBy("group").agg(F.min("user_id").alias(f"{kind}_id"), F.count("*").alias(f"{kind}_size"))
     return skew_join(members, groups, ["group"]).drop("group")

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopreach.social.network import Network, at_both_ends
+from shopreach.operators.components import at_both_ends
+from shopreach.social.network import Network
 from shopreach.sources.scratch import materialize
 
 
