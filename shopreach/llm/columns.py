@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -33,3 +34,8 @@ def total_bytes(rows: DataFrame, name: str) -> int:
 def bind(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with ``value`` computed once. Spark would otherwise recompute it in every call of a lambda."""
     return F.transform(F.array(value), lambda bound: use(bound))[0]
+
+
+def constant(value: object, data_type: str) -> Column:
+    """A nested constant, passed to Spark in one piece rather than element by element."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)

@@ -2,17 +2,29 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopreach.frames import small_frame
 from shopreach.llm import mixing
 from shopreach.llm.decontamination import find_contamination
 from shopreach.llm.exact_copies import CopyLedger
+from shopreach.llm.licences import find_licences
+from shopreach.llm.main_text import general_extractor
 from shopreach.llm.near_copies import find_near_copies
+from shopreach.llm.personal_data import CONTEXTUAL, FORMATS, find_personal_data
 from shopreach.llm.repeated_passages import remove_repeated_passages
+from shopreach.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
+from shopreach.llm.url_rules import ALLOW, BLOCK, RULE_SCHEMA, judge_urls
 from shopreach.sources.filesystem import child
 
 SOURCE_WEIGHTS = (3, 1, 2)
+URL_RULES = (
+    ("net", "/", BLOCK),
+    ("example.net", "/en/", ALLOW),
+    ("example.com", "/de/", BLOCK),
+    ("org", "/fr/", ALLOW),
+)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -20,6 +32,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(child(data_dir, f"{name}.parquet"))
 
 
+def _held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """The model of four fifths of the labels. Ids whose CRC-32 is divisible by 5 are held out to measure it on."""
+    labels = read_table(spark, data_dir, "labels").where(~_held_out())
+    return fit_toxicity(read_table(spark, data_dir, "documents"), labels)
+
+
 def training_mixture(documents: DataFrame) -> mixing.Mixture:
     """Sources weigh 3, 1 and 2 in turn and share 150% of all words, in at most two epochs. Plain prose goes first."""
     weights = mixing.repeating_weights(documents, SOURCE_WEIGHTS)
@@ -50,12 +72,50 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how many spans it has of each fixed format, a digest of those, and all its spans."""
+
+    def spans_of(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span.kind.isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    return find_personal_data(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *(F.size(spans_of(kind)).cast("long").alias(f"n_{kind}") for kind in FORMATS),
+        F.sha2(listed(spans_of(*FORMATS)), 256).alias("base_sha256"),
+        listed(spans_of(*FORMATS, CONTEXTUAL)).alias("spans"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how likely it is toxic, with its telling words and its nearest labelled example."""
+    scored = score_toxicity(read_table(spark, data_dir, "documents"), toxicity_model(spark, data_dir))
+    nearest = F.get("neighbours", 0)
+    return scored.select(
+        "doc_id",
+        _held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+        F.array_join("terms", ",").alias("terms"),
+        nearest["doc_id"].alias("nearest_example"),
+        nearest["similarity"].alias("nearest_similarity"),
+    )
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how many words the training mixture takes from it, beside its source's size and target."""
     documents = read_table(spark, data_dir, "documents")
     return training_mixture(documents).plan(documents)
 
 
+def licence_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the licence whose wording it matches best, how well, and all licences that it matches."""
+    found = find_licences(read_table(spark, data_dir, "documents"))
+    return found.select("doc_id", "licence", "dice", F.array_join("matches.licence", ",").alias("licences"))
+
+
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its component and number of links at a Jaccard similarity of 0.9 over three-word shingles."""
     return find_near_copies(read_table(spark, data_dir, "documents"), width=3, similarity=0.9)
@@ -65,3 +125,14 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the largest id and the number of the documents with its very text."""
     verdicts = CopyLedger(spark, child(data_dir, "documents.parquet")).catch_up().verdicts()
     return verdicts.select("doc_id", "keep_id", "group_size", "kept", F.col("digest").alias("text_sha256"))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per page, its host and path, the longest rule that fits them, and whether it is allowed or blocked."""
+    return judge_urls(read_table(spark, data_dir, "pages"), small_frame(spark, URL_RULES, RULE_SCHEMA))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per page, its article as plain text, and that text's length."""
+    texts = general_extractor().extract(read_table(spark, data_dir, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))

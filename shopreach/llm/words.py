@@ -50,6 +50,11 @@ class Words:
         self.bounds = np.searchsorted(self.starts, self.offsets)
         self.counts = np.diff(self.bounds)
 
+    def array(self) -> pa.Array:
+        """The words themselves."""
+        buffers = map(pa.py_buffer, [bounds_of(self.ends - self.starts), self.data.translate(None, b" ")])
+        return pa.Array.from_buffers(pa.large_string(), len(self.starts), [None, *buffers])
+
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each whole word, which is read eight bytes at a time."""
         octets = np.ndarray(len(self.data) - 7, "<u8", self.data, strides=1)
