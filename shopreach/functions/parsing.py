@@ -21,6 +21,7 @@ _CLOCK = r"[ T](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?"
 _ZONE_MARK = r"(?: UTC|Z|[+-]\d\d:\d\d)?"
 TIME_FORM = rf"\A *{_DATE}(?:{_CLOCK}(?={_ZONE_MARK}{_END})|(?={_END}))"
 NUMBER_FORM = rf"\A *[+-]?\d+(?:\.\d+)?(?={_END})"
+EXPONENT_FORM = rf"\A *[+-]?\d+(?:\.\d+)?(?:[eE][+-]?\d{{1,3}})?(?={_END})"
 WHOLE_FORM = rf"\A *[+-]?\d+(?=(?:\.0+)?{_END})"
 UUID_FORM = r"\A\p{XDigit}{8}(?:-\p{XDigit}{4}){3}-\p{XDigit}{12}\z"
 TRUE_WORDS = ("true", "t", "yes", "y", "1")
@@ -87,3 +88,15 @@ READERS: Mapping[DataType, Callable[[str], Column]] = {
 def read_columns(**fields: DataType) -> list[Column]:
     """The text columns of those names, each read as the given type and keeping its name."""
     return [READERS[data_type](name).alias(name) for name, data_type in fields.items()]
+
+
+def read_strictly(text: str, data_type: DataType, label: str) -> Column:
+    """Text that is already clean, as the given type. Unlike the other readers, this fails on what it cannot read.
+
+    A number may have an exponent here, because that is how very large and very small ones are written out.
+    """
+    if data_type == TEXT:
+        return F.col(text)
+    value = _read(text, EXPONENT_FORM, NUMBER) if data_type == NUMBER else READERS[data_type](text)
+    message = F.concat(F.lit(f"MALFORMED value in {label}, which is no {data_type.simpleString()}: "), text)
+    return F.when(F.isnotnull(text), F.coalesce(value, F.raise_error(message)))

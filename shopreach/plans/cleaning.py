@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,12 +13,12 @@ from shopreach.functions.measures import filled_cells, total
 from shopreach.models.relational import clean_tables
 from shopreach.operators.ordered import split_evenly
 from shopreach.schemas import BIGINT, ROW_ORDER, TABLES, extended
-from shopreach.sources.csv_files import read_csv, require_columns, with_file_order, write_csv
+from shopreach.sources.csv_files import read_csv, require_columns, write_csv
 from shopreach.sources.exports import CORE_EXPORTS, read_export
-from shopreach.sources.filesystem import child
+from shopreach.sources.filesystem import child, require_paths
 from shopreach.sources.parts import Parts
 from shopreach.sources.publishing import current, new_version
-from shopreach.sources.scratch import Scratch
+from shopreach.sources.scratch import Scratch, materialize
 
 # Messages are also delivered in pieces, for loaders that cannot take them at once.
 MESSAGE_PIECES = "message_pieces"
@@ -42,25 +45,49 @@ def write_cleaned(spark: SparkSession, tables: Frames, folder: str, with_pieces:
         side_by_side(spark, [MESSAGE_PIECES, *TABLES] if with_pieces else TABLES, write)
 
 
-def read_cleaned(spark: SparkSession, folder: str) -> Frames:
-    """The ten tables from their CSV files. A value that does not fit its column aborts the job that reads it."""
+class TableFiles(NamedTuple):
+    """The CSV files or folders of one table. Given ``columns``, headers are skipped and fields taken by position."""
+
+    paths: Sequence[str]
+    columns: Sequence[str] | None = None
+
+
+def cleaned_files(
+    spark: SparkSession, folder: str, columns: Mapping[str, Sequence[str]] | None = None
+) -> dict[str, TableFiles]:
+    """The ten tables of a cleaned folder, with the stated column lists of any of them."""
     version = current(spark, folder)
+    return {name: TableFiles([child(version, name)], (columns or {}).get(name)) for name in TABLES}
+
+
+def read_table(spark: SparkSession, name: str, files: TableFiles, scratch: Scratch | None = None) -> DataFrame:
+    """Parse one table, once. A value that does not fit its column aborts the read.
+
+    Without a column list, a header made of the table's names gives the files' column order. One that has none of
+    them in another place is skipped, and the order is the table's own.
+    """
+    table = TABLES[name]
+    require_paths(spark, files.paths)
+
+    def bind(header: list[str]) -> Sequence[str]:
+        own = [*table.columns, ROW_ORDER][: max(len(header), len(table.columns))]
+        names = files.columns or (own if all(a == b or a not in own for a, b in zip(header, own)) else header)
+        require_columns(", ".join(files.paths), names, table.columns)
+        return names
 
-    def read(name: str) -> DataFrame:
-        table, path = TABLES[name], child(version, name)
-        rows = read_csv(spark, path, extended(table.schema, row_ord=BIGINT))
-        require_columns(path, rows.columns, table.columns)
-        if not table.ordered:
-            return rows.select(table.columns)
-        return (rows if ROW_ORDER in rows.columns else with_file_order(rows)).select(*table.columns, ROW_ORDER)
+    types, order = extended(table.schema, row_ord=BIGINT), [ROW_ORDER] if table.ordered else []
+    rows = read_csv(spark, files.paths, types, bind([]) if files.columns else bind, *order, scratch=scratch)
+    return rows.select(*table.columns, *order)
 
-    return LazyFrames.loading(TABLES, read)
 
+def read_tables(spark: SparkSession, files: Mapping[str, TableFiles], scratch: Scratch | None = None) -> Frames:
+    """The tables, each parsed when it is first asked for and then kept in ``scratch``."""
+    return LazyFrames.loading(files, lambda name: read_table(spark, name, files[name], scratch))
 
-def read_cleaned_for_reuse(spark: SparkSession, folder: str, scratch: Scratch) -> Frames:
-    """The same for jobs that make several passes over the messages, whose text is then parsed only once."""
-    tables = read_cleaned(spark, folder)
-    return LazyFrames.loading(TABLES, lambda name: scratch.save(tables[name]) if name == "messages" else tables[name])
+
+def read_cleaned(spark: SparkSession, folder: str, scratch: Scratch | None = None) -> Frames:
+    """The ten tables of a cleaned folder."""
+    return read_tables(spark, cleaned_files(spark, folder), scratch)
 
 
 def table_contents(spark: SparkSession, tables: Frames) -> DataFrame:
@@ -77,12 +104,19 @@ def table_contents(spark: SparkSession, tables: Frames) -> DataFrame:
     return union_all(side_by_side(spark, tables, measure).values())
 
 
-def clean_exports(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
-    """Clean the five core exports into ``output_dir``, and report what each written table holds.
+def publish_cleaned(spark: SparkSession, input_dir: str, output_dir: str) -> None:
+    """Clean the five core exports into ``output_dir``.
 
     All exports are opened first, so one that is missing or lacks a column stops the job before anything
     is written.
     """
-    raw = side_by_side(spark, CORE_EXPORTS, lambda name: read_export(spark, input_dir, name))
-    write_cleaned(spark, clean_tables(raw), output_dir)
-    return table_contents(spark, read_cleaned(spark, output_dir))
+    with Scratch(spark) as scratch:
+        raw = side_by_side(spark, CORE_EXPORTS, lambda name: read_export(spark, input_dir, name, scratch))
+        write_cleaned(spark, clean_tables(raw), output_dir)
+
+
+def clean_exports(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+    """Run :func:`publish_cleaned`, and report what each table holds as read back from its files."""
+    publish_cleaned(spark, input_dir, output_dir)
+    with Scratch(spark) as scratch:
+        return materialize(table_contents(spark, read_cleaned(spark, output_dir, scratch)))

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+from urllib.parse import quote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,9 +15,9 @@ from shopreach.functions.parsing import read_whole
 from shopreach.functions.times import WRAPPED_TIME, unwrap_time
 from shopreach.models.documents import COLLECTIONS, collections
 from shopreach.operators.ordered import split_into_chunks
-from shopreach.plans.cleaning import read_cleaned_for_reuse
+from shopreach.plans.cleaning import read_cleaned
 from shopreach.schemas import NUMBER, ROW_ORDER, TEXT, record
-from shopreach.sources.filesystem import child
+from shopreach.sources.filesystem import child, exact_path, require_paths
 from shopreach.sources.json_files import parse_documents, read_json, write_json
 from shopreach.sources.parts import Parts
 from shopreach.sources.publishing import current, new_version
@@ -49,18 +52,29 @@ def export_collections(spark: SparkSession, documents: Frames, folder: str) -> N
 def export_cleaned(spark: SparkSession, cleaned_dir: str, folder: str) -> None:
     """Export the collections of a folder of cleaned CSV files."""
     with Scratch(spark) as scratch:
-        export_collections(spark, collections(read_cleaned_for_reuse(spark, cleaned_dir, scratch)), folder)
+        export_collections(spark, collections(read_cleaned(spark, cleaned_dir, scratch)), folder)
 
 
-def read_collections(spark: SparkSession, folder: str) -> Frames:
-    """The five collections from the JSON files under the folders of their names, each with an ``_id`` field."""
-    version = current(spark, folder)
+def read_listed_files(spark: SparkSession, files: Mapping[str, Sequence[str]]) -> Frames:
+    """Each collection from just the JSON files or folders listed for it, with an ``_id`` field."""
+    require_paths(spark, (path for paths in files.values() for path in paths))
 
     def read(name: str) -> DataFrame:
         fields = {"_id": TEXT, **{field.name: field.dataType for field in COLLECTIONS[name]}}
-        return read_json(spark, [child(version, name)], record(**fields))
+        return read_json(spark, [exact_path(quote(path)) for path in files[name]], record(**fields))
+
+    return LazyFrames.loading(files, read)
+
 
-    return LazyFrames.loading(COLLECTIONS, read)
+def collection_folders(spark: SparkSession, folder: str) -> dict[str, list[str]]:
+    """Where an export keeps each collection."""
+    version = current(spark, folder)
+    return {name: [child(version, name)] for name in COLLECTIONS}
+
+
+def read_collections(spark: SparkSession, folder: str) -> Frames:
+    """The five collections of an export."""
+    return read_listed_files(spark, collection_folders(spark, folder))
 
 
 def export_contents(spark: SparkSession, folder: str) -> DataFrame:

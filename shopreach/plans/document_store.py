@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopreach.frames import Frames, LazyFrames, side_by_side, union_all
@@ -11,24 +11,22 @@ from shopreach.functions.times import unwrap_time
 from shopreach.models.documents import COLLECTIONS
 from shopreach.operators.dedup import number_copies
 from shopreach.plans.document_files import read_collections
+from shopreach.plans.layout import DAY, MONTH, publish_by_key
 from shopreach.schemas import TIME
-from shopreach.sources.catalog import Layout, Namespace
+from shopreach.sources.catalog import Layout, Namespace, bucket_count
 
 # The field that each collection stores as a real time rather than as text.
 TIME_FIELDS = {"events": "event_time", "messages": "sent_at"}
 
-# A lookup by the bucket key opens one bucket; one by the sort key skips row groups in all of them.
-LAYOUTS = {
-    "users": Layout("user_id", ("user_id",)),
-    "products": Layout("product_id", ("product_id",)),
-    "events": Layout("user_id", ("event_time",)),
-    "campaigns": Layout("_id", ("_id",)),
-    "messages": Layout("client_id", ("campaign_id",)),
+# A lookup by the first key opens one bucket; one by the second skips pages in all of them.
+LOOKUP_KEYS = {
+    "users": ("user_id", "user_id"),
+    "products": ("product_id", "product_id"),
+    "events": ("user_id", "event_time"),
+    "campaigns": ("_id", "_id"),
+    "messages": ("client_id", "campaign_id"),
 }
 
-# Collections whose documents may come without an ``_id``.
-GENERATED_IDS = ("users", "events")
-
 
 def with_ids(documents: DataFrame) -> DataFrame:
     """Fill in each missing ``_id`` from the document's content and its number among identical documents."""
@@ -36,9 +34,19 @@ def with_ids(documents: DataFrame) -> DataFrame:
     return number_copies(documents, "_copy").withColumn("_id", F.coalesce("_id", generated)).drop("_copy")
 
 
+def with_user_ids(users: DataFrame) -> DataFrame:
+    """The same from the user id and a number among that user's documents, so that no friend list becomes a key."""
+    copy = F.row_number().over(Window.partitionBy("user_id").orderBy(F.xxhash64(*users.columns)))
+    return users.withColumn("_id", F.coalesce("_id", document_id("user_id", copy.alias("copy"))))
+
+
+# How the collections whose documents may come without an ``_id`` get one.
+GENERATED_IDS = {"users": with_user_ids, "events": with_ids}
+
+
 def read_store(store: Namespace) -> Frames:
-    """The five collections as stored."""
-    return LazyFrames.loading(COLLECTIONS, store.read)
+    """The five collections as stored. For the events of some days, use :func:`shopreach.plans.layout.read_days`."""
+    return LazyFrames.loading(COLLECTIONS, lambda name: store.read(name).drop(DAY, MONTH))
 
 
 def store_contents(store: Namespace) -> DataFrame:
@@ -58,17 +66,27 @@ def store_contents(store: Namespace) -> DataFrame:
     return union_all(measure(name, documents) for name, documents in read_store(store).items())
 
 
-def load_store(json_dir: str, store: Namespace) -> DataFrame:
-    """Drop the collections, reload them from the JSON folder, and report the store's contents."""
-    delivered = dict(read_collections(store.spark, json_dir))
+def store_collections(delivered: Frames, store: Namespace) -> DataFrame:
+    """Drop the collections, store the delivered ones, and report the store's contents."""
+    buckets = bucket_count(*(delivered[name] for name in TIME_FIELDS))
     for name in COLLECTIONS:
         store.drop(name)
 
     def load(name: str) -> None:
-        documents = delivered[name]
+        documents, (key, order) = delivered[name], LOOKUP_KEYS[name]
         if name in TIME_FIELDS:
             documents = documents.withColumn(TIME_FIELDS[name], unwrap_time(TIME_FIELDS[name]))
-        store.publish(name, with_ids(documents) if name in GENERATED_IDS else documents, LAYOUTS[name])
+        if name in GENERATED_IDS:
+            documents = GENERATED_IDS[name](documents)
+        if order == TIME_FIELDS.get(name):
+            publish_by_key(store, name, documents, key, order, buckets)
+        else:
+            store.publish(name, documents, Layout(key, (order,), buckets=buckets))
 
     side_by_side(store.spark, COLLECTIONS, load)
     return store_contents(store)
+
+
+def load_store(json_dir: str, store: Namespace) -> DataFrame:
+    """The same for a folder of exported JSON."""
+    return store_collections(read_collections(store.spark, json_dir), store)

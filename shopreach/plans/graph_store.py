@@ -13,17 +13,18 @@ from shopreach.models.graph import (
     property_graph,
     set_campaign_properties,
 )
-from shopreach.plans.cleaning import read_cleaned_for_reuse
+from shopreach.plans.cleaning import read_cleaned
 from shopreach.quality.constraints import fail_on_any
 from shopreach.sources.filesystem import child, exists
 from shopreach.sources.scratch import Scratch
-from shopreach.sources.versioned import AppendTable
+from shopreach.sources.versioned import AppendTable, BucketedTable
 
 
 def stored_set(spark: SparkSession, graph_dir: str, name: str) -> AppendTable:
     """The table of one set. A vertex is identified by its key, an edge by all its columns."""
     if name in VERTEX_SETS:
-        return AppendTable(spark, child(graph_dir, name), VERTEX_SETS[name], VERTEX_SETS[name].fieldNames()[:1])
+        kind = BucketedTable if name == "Message" else AppendTable
+        return kind(spark, child(graph_dir, name), VERTEX_SETS[name], VERTEX_SETS[name].fieldNames()[:1])
     return AppendTable(spark, child(graph_dir, name), EDGE_SETS[name], EDGE_SETS[name].fieldNames())
 
 
@@ -49,27 +50,29 @@ def graph_contents(graph: Frames) -> DataFrame:
     return row_counts(graph, "set_name", "element_count").select("set_name", kind.alias("kind"), "element_count")
 
 
-def load_graph(spark: SparkSession, cleaned_dir: str, graph_dir: str) -> DataFrame:
+def add_to_graph(spark: SparkSession, tables: Frames, graph_dir: str) -> DataFrame:
     """Add the vertices and then the edges that the stored graph lacks, and report its contents.
 
     Each set changes all at once and only by what is absent, so an edge never lacks an end, and a load that was
     stopped anywhere is completed by running it again.
     """
-    with Scratch(spark) as scratch:
-        tables = read_cleaned_for_reuse(spark, cleaned_dir, scratch)
-        graph = property_graph(tables)
-
-        def insert(name: str) -> None:
-            target = stored_set(spark, graph_dir, name)
-            if name != "Campaign":
-                target.insert_absent(graph[name])
-                return
-            target.insert_absent(bare_campaign_vertices(tables["campaigns"]))
-            target.replace(
-                set_campaign_properties(target.read(), tables["bulk_attributes"], tables["subject_attributes"])
-            )
-
-        side_by_side(spark, VERTEX_SETS, insert)
-        fail_on_any(repeated_vertex_keys(read_graph(spark, graph_dir)), "vertex keys are repeated")
-        side_by_side(spark, EDGE_SETS, insert)
+    graph = property_graph(tables)
+
+    def insert(name: str) -> None:
+        target = stored_set(spark, graph_dir, name)
+        if name != "Campaign":
+            target.insert_absent(graph[name])
+            return
+        target.insert_absent(bare_campaign_vertices(tables["campaigns"]))
+        target.replace(set_campaign_properties(target.read(), tables["bulk_attributes"], tables["subject_attributes"]))
+
+    side_by_side(spark, VERTEX_SETS, insert)
+    fail_on_any(repeated_vertex_keys(read_graph(spark, graph_dir)), "vertex keys are repeated")
+    side_by_side(spark, EDGE_SETS, insert)
     return graph_contents(read_graph(spark, graph_dir))
+
+
+def load_graph(spark: SparkSession, cleaned_dir: str, graph_dir: str) -> DataFrame:
+    """The same for a cleaned folder."""
+    with Scratch(spark) as scratch:
+        return add_to_graph(spark, read_cleaned(spark, cleaned_dir, scratch), graph_dir)

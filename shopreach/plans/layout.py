@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shopreach.frames import Frames, side_by_side, union_all
 from shopreach.functions.measures import total
 from shopreach.schemas import TABLES
-from shopreach.sources.catalog import Layout, Namespace
+from shopreach.sources.catalog import Layout, Namespace, bucket_count
 
 DAY = "calendar_day"
 MONTH = "calendar_month"
@@ -20,21 +20,30 @@ LOOKUP_KEYS = {"messages": "client_id", "user_devices": "client_id", "events": "
 LOG_TIMES = {"messages": "sent_at", "events": "event_time"}
 
 
+def publish_by_key(store: Namespace, name: str, rows: DataFrame, key: str, time: str | None, buckets: int) -> None:
+    """Store rows in buckets by a key, in place of any earlier table of that name.
+
+    With a ``time`` they are also split into monthly folders and sorted by it, so :func:`read_days` skips other months
+    unopened and other days by their pages. Spark skips by a date, but not by a time without a zone.
+    """
+    if time is None:
+        store.publish(name, rows, Layout(key, (key,), buckets=buckets))
+        return
+    day = F.col(time).cast("date")
+    dated = rows.withColumns({DAY: day, MONTH: F.trunc(day, "month")})
+    store.publish(name, dated, Layout(key, (time,), (MONTH,), buckets))
+
+
 def publish_arranged(tables: Frames, warehouse: Namespace, buckets: int | None = None) -> None:
-    """Store messages, devices and events in buckets by their key, in place of any earlier copy.
+    """Store messages, devices and events by their keys, so that messages and devices join without a shuffle.
 
-    Messages and devices then join without a shuffle. The two logs are also split into monthly folders and
-    sorted by time, so :func:`read_days` skips other months unopened and other days by their row groups.
+    Unless it is given, the number of buckets follows the size of the larger log.
     """
+    buckets = buckets or bucket_count(*(tables[log] for log in LOG_TIMES))
 
     def publish(name: str) -> None:
-        rows, key = tables[name].select(TABLES[name].columns), LOOKUP_KEYS[name]
-        if name in LOG_TIMES:
-            day = F.col(LOG_TIMES[name]).cast("date")
-            dated = rows.withColumns({DAY: day, MONTH: F.trunc(day, "month")})
-            warehouse.publish(name, dated, Layout(key, (LOG_TIMES[name],), (MONTH,), buckets))
-        else:
-            warehouse.publish(name, rows, Layout(key, (key,), buckets=buckets))
+        rows = tables[name].select(TABLES[name].columns)
+        publish_by_key(warehouse, name, rows, LOOKUP_KEYS[name], LOG_TIMES.get(name), buckets)
 
     side_by_side(warehouse.spark, LOOKUP_KEYS, publish)
 

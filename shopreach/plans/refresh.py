@@ -7,22 +7,29 @@ from pyspark.sql import functions as F
 
 from shopreach.analytics.conversion import conversion_from_tables
 from shopreach.analytics.favourites import favourites_from_tables
-from shopreach.frames import Frames
-from shopreach.plans.cleaning import clean_exports, read_cleaned
-from shopreach.plans.document_files import export_cleaned
+from shopreach.frames import Frames, LazyFrames
+from shopreach.models.documents import collections
+from shopreach.plans.cleaning import publish_cleaned, read_cleaned, table_contents
+from shopreach.plans.document_files import export_collections
 from shopreach.plans.document_store import load_store
-from shopreach.plans.graph_store import load_graph
-from shopreach.plans.warehouse import load_warehouse
-from shopreach.schemas import BIGINT, INT, TEXT, record
+from shopreach.plans.graph_store import add_to_graph
+from shopreach.plans.warehouse import load_tables, warehouse_contents
+from shopreach.schemas import BIGINT, INT, TABLES, TEXT, record
 from shopreach.sources.catalog import Namespace
-from shopreach.sources.filesystem import child, create_marker, list_names
+from shopreach.sources.exports import CORE_EXPORTS, export_path
+from shopreach.sources.filesystem import child, create_marker, files_fingerprint, list_names
 from shopreach.sources.publishing import publish_parquet
+from shopreach.sources.scratch import Scratch
 from shopreach.sources.versioned import AppendTable
 
 STAGES = ("clean", "warehouse", "documents", "graph", "conversion", "top_products")
 FINISHED_STAGES = record(stage=TEXT, output_rows=BIGINT, finished_in_run=INT)
 
 
+class ChangedInputError(ValueError):
+    """The exports are not those that the finished stages of a refresh were made from."""
+
+
 class Refresh:
     """One refresh of an output folder. Each stage publishes its output and returns the count of what it published.
 
@@ -40,48 +47,57 @@ class Refresh:
     def _path(self, name: str) -> str:
         return child(self.output_dir, name)
 
-    def _tables(self) -> Frames:
-        return read_cleaned(self.spark, self.cleaned_dir)
-
     def _catalog(self, name: str) -> Namespace:
         return Namespace.at(self.spark, self._path(name), self.namespace and f"{self.namespace}_{name}")
 
-    def clean(self) -> DataFrame:
+    def clean(self, tables: Frames) -> DataFrame:
         """The cleaned CSV files, which all later stages read."""
-        return clean_exports(self.spark, self.input_dir, self.cleaned_dir).agg(F.sum("row_count"))
+        publish_cleaned(self.spark, self.input_dir, self.cleaned_dir)
+        return table_contents(self.spark, tables).agg(F.sum("row_count"))
 
-    def warehouse(self) -> DataFrame:
+    def warehouse(self, tables: Frames) -> DataFrame:
         """The constrained relational tables."""
-        return load_warehouse(self.cleaned_dir, self._catalog("warehouse"), replace=True).agg(F.sum("loaded"))
+        load_tables(tables, self.cleaned_dir, self._catalog("warehouse"), replace=True)
+        return warehouse_contents(self._catalog("warehouse")).agg(F.sum("loaded"))
 
-    def documents(self) -> DataFrame:
+    def documents(self, tables: Frames) -> DataFrame:
         """The JSON export and the document store loaded from it."""
-        export_cleaned(self.spark, self.cleaned_dir, self._path("document_files"))
+        export_collections(self.spark, collections(tables), self._path("document_files"))
         return load_store(self._path("document_files"), self._catalog("documents")).agg(F.sum("document_count"))
 
-    def graph(self) -> DataFrame:
+    def graph(self, tables: Frames) -> DataFrame:
         """The property graph."""
-        return load_graph(self.spark, self.cleaned_dir, self._path("graph")).agg(F.sum("element_count"))
+        return add_to_graph(self.spark, tables, self._path("graph")).agg(F.sum("element_count"))
 
-    def conversion(self) -> DataFrame:
+    def conversion(self, tables: Frames) -> DataFrame:
         """Campaign conversion."""
-        return publish_parquet(conversion_from_tables(self._tables()), self._path("conversion")).agg(F.count("*"))
+        return publish_parquet(conversion_from_tables(tables), self._path("conversion")).agg(F.count("*"))
 
-    def top_products(self) -> DataFrame:
+    def top_products(self, tables: Frames) -> DataFrame:
         """Every client's favourite products."""
-        return publish_parquet(favourites_from_tables(self._tables()), self._path("top_products")).agg(F.count("*"))
+        return publish_parquet(favourites_from_tables(tables), self._path("top_products")).agg(F.count("*"))
+
+    def _record_start(self, resuming: bool) -> int:
+        """Number this start from 1, and refuse to resume what was begun on other exports."""
+        exports = files_fingerprint(self.spark, (export_path(self.spark, self.input_dir, one) for one in CORE_EXPORTS))
+        starts = list_names(self.spark, self._path("starts"))
+        if resuming and not starts[-1].endswith(f"-{exports}"):
+            raise ChangedInputError(f"{self.output_dir} was refreshed from other exports; choose a new output folder")
+        create_marker(self.spark, child(self._path("starts"), f"{len(starts) + 1:06d}-{exports}"))
+        return len(starts) + 1
 
     def run(self, stop_after: str = STAGES[-1]) -> DataFrame:
         """Run the unfinished stages up to ``stop_after``, and return the record of all finished ones.
 
-        A stage enters the record only after its output is complete and counted. Starts are numbered from 1.
+        A stage enters the record only after its output is complete and counted. The stages of a start share one
+        parsed copy of each cleaned table, which is released at its end.
         """
-        wanted = STAGES[: STAGES.index(stop_after) + 1]
-        start = len(list_names(self.spark, self._path("starts"))) + 1
-        create_marker(self.spark, child(self._path("starts"), str(start)))
         done = {row.stage for row in self.finished.read().take(len(STAGES))}
-        for stage in wanted:
-            if stage not in done:
-                published = getattr(self, stage)().toDF("output_rows")
-                self.finished.append(published.withColumns({"stage": F.lit(stage), "finished_in_run": F.lit(start)}))
+        start = F.lit(self._record_start(resuming=bool(done)))
+        with Scratch(self.spark) as scratch:
+            tables = LazyFrames.loading(TABLES, lambda name: read_cleaned(self.spark, self.cleaned_dir, scratch)[name])
+            for stage in STAGES[: STAGES.index(stop_after) + 1]:
+                if stage not in done:
+                    published = getattr(self, stage)(tables).toDF("output_rows")
+                    self.finished.append(published.withColumns({"stage": F.lit(stage), "finished_in_run": start}))
         return self.finished.read().orderBy(F.array_position(F.lit(list(STAGES)), F.col("stage")))

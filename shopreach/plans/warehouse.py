@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,10 +11,21 @@ from shopreach.frames import Frames, LazyFrames, row_counts, side_by_side, union
 from shopreach.functions.identifiers import exact_json
 from shopreach.functions.parsing import read_uuid
 from shopreach.operators.joins import skew_join
-from shopreach.plans.cleaning import read_cleaned
+from shopreach.plans.cleaning import TableFiles, cleaned_files, read_tables
 from shopreach.quality.constraints import fail_on_any
 from shopreach.schemas import ROW_ORDER, TABLES, TEXT, Table, record
 from shopreach.sources.catalog import Namespace
+from shopreach.sources.filesystem import (
+    child,
+    create_marker,
+    exists,
+    files_fingerprint,
+    move_data_files,
+    read_text,
+    require_paths,
+    write_text,
+)
+from shopreach.sources.publishing import CHANGE, FULL, new_version, versions
 from shopreach.sources.scratch import Scratch
 
 # Why a row is turned away; the first that applies is given.
@@ -21,6 +34,9 @@ VERDICTS = NULL, TYPE, ORPHAN, DUPLICATE = "rejected_null", "rejected_type", "re
 QUARANTINE = "quarantine"
 QUARANTINE_SCHEMA = record(table_name=TEXT, verdict=TEXT, content=TEXT)
 
+# The folder in which loads are staged, and the files that tell which load one is and how far it has come.
+_LOADS, _LOAD_ID, _EMPTIED, _APPENDED = "_loads", "id", "emptied", "appended"
+
 
 def _screen(rows: DataFrame, table: Table, parent_keys: Frames) -> DataFrame:
     """Give each row an id and the verdict that it earns on its own, null if it passes."""
@@ -70,14 +86,6 @@ def _with_verdicts(tables: Frames, stored: Frames, scratch: Scratch) -> Frames:
     return LazyFrames.loading(TABLES, decide)
 
 
-def _load_order() -> list[list[str]]:
-    """The tables in groups, each of which only has parents in earlier groups."""
-    depths: dict[str, int] = {}
-    for name, table in TABLES.items():
-        depths[name] = max((depths[parent] + 1 for parent in table.parents.values()), default=0)
-    return [[name for name in TABLES if depths[name] == depth] for depth in sorted(set(depths.values()))]
-
-
 def _declare_tables(warehouse: Namespace, afresh: bool = False) -> None:
     for name, table in TABLES.items():
         warehouse.declare(name, table.schema, table.comment, afresh)
@@ -95,19 +103,41 @@ def warehouse_contents(warehouse: Namespace) -> DataFrame:
     return row_counts(read_warehouse(warehouse), count_column="loaded").join(rejected, "table_name", "left").fillna(0)
 
 
-def load_warehouse(cleaned_dir: str, warehouse: Namespace, strict: bool = False, replace: bool = False) -> DataFrame:
-    """Append the cleaned rows that meet the constraints, quarantine the rest, and report the warehouse's contents.
+def _complete_staged_load(warehouse: Namespace) -> str | None:
+    """Append the last staged load, parents first, and give its id; or give nothing if it is appended already.
 
-    All files are read and checked before the first row is appended. A malformed file, or under ``strict`` any
-    rejected row, therefore leaves the warehouse as it was. With ``replace``, the load takes the place of all
-    earlier ones, which also makes it safe to repeat after a failure.
+    Appending moves files, so a row is in its table or still staged, never both, however often this is stopped.
+    """
+    spark, staged = warehouse.spark, versions(warehouse.spark, child(warehouse.location, _LOADS))
+    if not staged or exists(spark, child(staged[-1].path, _APPENDED)):
+        return None
+    path = staged[-1].path
+    if staged[-1].kind == FULL and not exists(spark, child(path, _EMPTIED)):
+        _declare_tables(warehouse, afresh=True)
+        create_marker(spark, child(path, _EMPTIED))
+    for name in (*TABLES, QUARANTINE):
+        move_data_files(spark, child(path, name), warehouse.folder(name))
+    create_marker(spark, child(path, _APPENDED))
+    return read_text(spark, child(path, _LOAD_ID))
+
+
+def load_tables(
+    tables: Frames, load_id: str, warehouse: Namespace, strict: bool = False, replace: bool = False
+) -> None:
+    """Append the rows that meet the constraints and quarantine the rest; with ``replace``, in place of earlier loads.
+
+    All rows are checked and staged before the first is appended. A malformed file, or under ``strict`` any
+    rejected row, therefore leaves the warehouse as it was. A load that stopped while appending is completed by the
+    next call, and if that has the same ``load_id`` it is a retry and adds nothing more.
     """
     spark = warehouse.spark
     _declare_tables(warehouse)
+    if _complete_staged_load(warehouse) == load_id and not replace:
+        return
     stored = {name: rows.limit(0) if replace else rows for name, rows in read_warehouse(warehouse).items()}
 
     with Scratch(spark) as scratch:
-        pending = _with_verdicts(read_cleaned(spark, cleaned_dir), stored, scratch)
+        pending = _with_verdicts(tables, stored, scratch)
         checked = side_by_side(spark, TABLES, lambda name: pending[name])
         rejected = union_all(
             rows.where(F.isnotnull("verdict")).select(
@@ -117,10 +147,25 @@ def load_warehouse(cleaned_dir: str, warehouse: Namespace, strict: bool = False,
         )
         if strict:
             fail_on_any(rejected, "rows break the warehouse's constraints")
-        if replace:
-            _declare_tables(warehouse, afresh=True)
-        additions = {QUARANTINE: rejected, **{name: rows.where(F.isnull("verdict")) for name, rows in checked.items()}}
-        first_group, *later_groups = _load_order()
-        for group in ([QUARANTINE, *first_group], *later_groups):
-            side_by_side(spark, group, lambda name: warehouse.append(name, additions[name]))
+        additions = {name: checked[name].where(F.isnull("verdict")).select(TABLES[name].columns) for name in TABLES}
+        additions[QUARANTINE] = rejected
+        with new_version(spark, child(warehouse.location, _LOADS), kind=FULL if replace else CHANGE) as path:
+            side_by_side(spark, additions, lambda name: additions[name].write.parquet(child(path, name)))
+            write_text(spark, child(path, _LOAD_ID), load_id)
+    _complete_staged_load(warehouse)
+
+
+def load_files(
+    files: Mapping[str, TableFiles], warehouse: Namespace, strict: bool = False, replace: bool = False
+) -> DataFrame:
+    """Run :func:`load_tables` on the CSV files of the ten tables, and report the warehouse's contents."""
+    spark, paths = warehouse.spark, [path for table in files.values() for path in table.paths]
+    require_paths(spark, paths)
+    with Scratch(spark) as scratch:
+        load_tables(read_tables(spark, files, scratch), files_fingerprint(spark, paths), warehouse, strict, replace)
     return warehouse_contents(warehouse)
+
+
+def load_warehouse(cleaned_dir: str, warehouse: Namespace, strict: bool = False, replace: bool = False) -> DataFrame:
+    """The same for a cleaned folder."""
+    return load_files(cleaned_files(warehouse.spark, cleaned_dir), warehouse, strict, replace)

@@ -116,6 +116,8 @@ RAW_CAMPAIGNS = record(
 RAW_FIRST_PURCHASE = record(client_id=BIGINT, first_purchase_date=TEXT)
 RAW_FRIENDS = record(friend1=BIGINT, friend2=BIGINT)
 DELIVERED_FILES = record(file_id=BIGINT, body=TEXT)
+ERASURE_REQUESTS = record(row_ord=BIGINT, user_id=BIGINT, requested_at=TEXT)
+MESSAGE_VARIANTS = record(row_ord=BIGINT, message_id=TEXT, variant=TEXT)
 
 
 @dataclass(frozen=True)

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import hashlib
+import json
 import re
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from urllib.parse import unquote
 from uuid import uuid4
 
@@ -12,29 +13,44 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shopreach.sources.filesystem import child, create_folder, qualified
+from shopreach.sources.filesystem import child, create_folder, exists, qualified, read_text, write_text
 from shopreach.sources.publishing import current, new_version, versions
 
+ROWS_PER_BUCKET = 5_000_000
+LEAST_BUCKETS = 4
+
+_LAYOUT_FILE = "_layout.json"
+
+
+def bucket_count(*tables: DataFrame) -> int:
+    """The power of two that keeps the buckets of the largest table small. Tables that are joined should share it."""
+    return max(1 << (max(table.count() for table in tables) // ROWS_PER_BUCKET).bit_length(), LEAST_BUCKETS)
+
 
 @dataclass(frozen=True)
 class Layout:
     """What stands in for indexes: buckets for joins and lookups by key, folders and sorting for ranges.
 
-    Tables bucketed by the same key into as many buckets join without a shuffle. ``buckets`` defaults to the
-    cluster's number of cores.
+    Tables bucketed by the same key into as many buckets join without a shuffle.
     """
 
     bucket_by: str
     sort_by: tuple[str, ...]
     partition_by: tuple[str, ...] = ()
-    buckets: int | None = None
+    buckets: int = LEAST_BUCKETS
+
+    def clauses(self) -> str:
+        """The layout as part of ``CREATE TABLE``."""
+        folders, order = (", ".join(f"`{name}`" for name in names) for names in (self.partition_by, self.sort_by))
+        buckets = f"CLUSTERED BY (`{self.bucket_by}`) SORTED BY ({order}) INTO {int(self.buckets)} BUCKETS"
+        return f"PARTITIONED BY ({folders}) {buckets}" if folders else buckets
 
 
 class Namespace:
     """A catalog database, created if absent.
 
     Every table is published in the folder of its name under the namespace's location. A session whose
-    catalog does not outlast it therefore still finds the rows of earlier sessions.
+    catalog does not outlast it therefore still finds the rows and layouts of earlier sessions.
     """
 
     def __init__(self, spark: SparkSession, name: str, location: str | None = None) -> None:
@@ -60,11 +76,30 @@ class Namespace:
         return f"`{self.name}`.`{table}`"
 
     def read(self, table: str) -> DataFrame:
-        """A table's current rows, straight from its folder if this session's catalog has not heard of it."""
-        if self.spark.catalog.tableExists(self._full_name(table)):
-            self.spark.catalog.refreshTable(self._full_name(table))
-            return self.spark.table(self._full_name(table))
-        return self.spark.read.parquet(current(self.spark, child(self.location, table)))
+        """A table's current rows. An arranged one that this session's catalog has not heard of is registered again."""
+        name = self._full_name(table)
+        if self.spark.catalog.tableExists(name):
+            self.spark.catalog.refreshTable(name)
+        elif arranged := self._arrangement(table):
+            columns, layout = arranged
+            statement = f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet {layout.clauses()} LOCATION :at"
+            self.spark.sql(statement, {"at": self.folder(table)})
+            if layout.partition_by:
+                self.spark.catalog.recoverPartitions(name)
+        else:
+            return self.spark.read.parquet(self.folder(table))
+        return self.spark.table(name)
+
+    def folder(self, table: str) -> str:
+        """Where a table's current files are."""
+        return current(self.spark, child(self.location, table))
+
+    def _arrangement(self, table: str) -> tuple[str, Layout] | None:
+        path = child(self.folder(table), _LAYOUT_FILE)
+        if not exists(self.spark, path):
+            return None
+        stored = json.loads(read_text(self.spark, path))
+        return stored.pop("columns"), Layout(**stored)
 
     def declare(self, table: str, schema: StructType, comment: str, afresh: bool = False) -> None:
         """Create a typed table if it is absent. With ``afresh``, an empty one takes the place of any earlier one."""
@@ -78,24 +113,31 @@ class Namespace:
                 create_folder(self.spark, path)
         self.spark.catalog.createTable(self._full_name(table), current(self.spark, folder), "parquet", schema, comment)
 
-    def append(self, table: str, rows: DataFrame) -> None:
-        """Add rows to a declared table."""
-        rows.select(self.read(table).columns).write.insertInto(self._full_name(table))
+    def publish_like(self, table: str, rows: DataFrame, model: Namespace, comment: str = "") -> None:
+        """Store rows in place of any earlier table of that name, arranged as it is in ``model``."""
+        if arranged := model._arrangement(table):
+            self.publish(table, rows, arranged[1])
+            return
+        with new_version(self.spark, child(self.location, table)) as path:
+            rows.write.parquet(path)
+        self.drop(table)
+        self.declare(table, rows.schema, comment)
 
     def publish(self, table: str, rows: DataFrame, layout: Layout) -> None:
         """Store rows in the given arrangement, in place of any earlier table of that name."""
-        buckets = layout.buckets or self.spark.sparkContext.defaultParallelism
         # Gathering each file's rows in one task avoids a flood of small files. Unlike a plain repartition, a
         # rebalance splits the bucket of a hot key over several tasks.
         gathered = (
-            rows.withColumn("_bucket", F.pmod(F.hash(layout.bucket_by), F.lit(buckets)))
+            rows.withColumn("_bucket", F.pmod(F.hash(layout.bucket_by), F.lit(layout.buckets)))
             .hint("rebalance", *layout.partition_by, "_bucket")
             .drop("_bucket")
         )
-        writer = gathered.write.bucketBy(buckets, layout.bucket_by).sortBy(*layout.sort_by)
+        writer = gathered.write.bucketBy(layout.buckets, layout.bucket_by).sortBy(*layout.sort_by)
         successor = f"{table}_{uuid4().hex}"
         with new_version(self.spark, child(self.location, table)) as path:
             writer.partitionBy(*layout.partition_by).saveAsTable(self._full_name(successor), "parquet", path=path)
+            description = {"columns": rows.schema.toNullable().toDDL(), **asdict(layout)}
+            write_text(self.spark, child(path, _LAYOUT_FILE), json.dumps(description))
         self.drop(table)
         self.spark.sql(f"ALTER TABLE {self._full_name(successor)} RENAME TO {self._full_name(table)}")
 

@@ -1,15 +1,21 @@
-"""Headed CSV in which null is the empty field and any text, time or 64-bit id survives unchanged."""
+"""Headed CSV in which null is the empty field and any text, time or 64-bit id survives unchanged.
+
+Spark's own reader either splits files and breaks quoted line ends, or reads a file in one task and guesses a single
+line separator for all of it. Here files are always split into lines. A record ends at LF or CRLF outside quotes, which
+follows from the number of quotes so far, so only the lines of records that span several are brought together.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shopreach.schemas import ROW_ORDER, TEXT, TIME, record
-from shopreach.sources.scratch import materialize
+from shopreach.functions.parsing import read_strictly
+from shopreach.schemas import BIGINT, TEXT, TIME
+from shopreach.sources.scratch import Scratch
 
 DIALECT = {
     "header": "true",
@@ -19,12 +25,16 @@ DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-# A file up to this size is simply read by one task.
-WHOLE_FILE_BYTES = 512 * 1024 * 1024
-
 # The low bits of a monotonically increasing id, which count the rows of one task.
 _ROW_BITS = 33
 
+_FIELD = r'\G("(?:[^"]++|"")*+"|[^",\n][^,\n]*+|),'
+_RECORD = r'\G((?:[^"\n]++|"[^"]*+"?)*+)(?:\n|\z)'
+_BLANK = ("", "\r")
+
+# The names of the fields by position, or a function that gives them from the header.
+Columns = Sequence[str] | Callable[[list[str]], Sequence[str]]
+
 
 class MissingColumnError(ValueError):
     """An input lacks a column that a job needs."""
@@ -37,51 +47,170 @@ def require_columns(source: str, found: Sequence[str], needed: Iterable[str]) ->
         raise MissingColumnError(f"{source} lacks the column(s) {', '.join(missing)}; it has {', '.join(found)}")
 
 
-def _splits_safely(spark: SparkSession, path: str, whole_file_bytes: int) -> bool:
-    """Whether there is a large file and every line is a whole record.
+def _malformed(problem: str, record: Column) -> Column:
+    message = F.format_string(f"MALFORMED CSV in %s, {problem}: %s", F.col("file"), F.left(record, F.lit(200)))
+    return F.raise_error(message)
+
+
+def _fields(record: Column) -> Column:
+    """The fields of a record without their quotes. Quotes out of place fail, as they may have swallowed records."""
+    bare = F.when(record.endswith("\r"), F.left(record, F.length(record) - 1)).otherwise(record)
+
+    def unquoted(field: Column) -> Column:
+        inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(field.startswith('"'), inner).otherwise(field)
+
+    written = F.regexp_extract_all(F.concat(bare, F.lit(",")), F.lit(_FIELD), 1)
+    return (
+        F.when(~record.contains('"'), F.split(bare, ","))
+        .when(F.array_join(written, ",") == bare, F.transform(written, unquoted))
+        .otherwise(_malformed("a quote is out of place", record))
+    )
+
+
+def _cells(records: DataFrame, names: Sequence[str], types: StructType | None, *further: Column) -> DataFrame:
+    """Columns from ``fields``: all text, or with ``types`` typed and from records of just the right length."""
+    fields = F.col("fields")
+    if types is not None:
+        wrong_length = _malformed(f"{len(names)} fields were expected", F.array_join(fields, ","))
+        fields = F.when(F.size(fields) == len(names), fields).otherwise(wrong_length)
+    texts = records.withColumns({f"_{at}": F.nullif(F.get(fields, at), F.lit("")) for at in range(len(names))})
+    known = {field.name: field.dataType for field in types or []}
+    cells = (read_strictly(f"_{at}", known.get(name, TEXT), name).alias(name) for at, name in enumerate(names))
+    return texts.select(*cells, *further)
+
+
+def _place_in_task() -> Column:
+    return F.monotonically_increasing_id().bitwiseAND((1 << _ROW_BITS) - 1)
+
+
+def located_lines(lines: DataFrame) -> DataFrame:
+    """What the text source reads with LF as its separator, with each line's ``file`` and the ``split`` of it."""
+    return lines.select("_metadata.file_path", "_metadata.file_block_start", "value").toDF("file", "split", "line")
 
-    Spark cannot split a file whose quoted fields may hold line breaks. Such a field leaves a line with an
-    odd number of quotes, and looking for one is a scan that does split.
+
+def _header(splits: DataFrame) -> list[str]:
+    headers = splits.where(F.isnotnull("header_line")).select(_fields(F.col("header_line"))).distinct().take(2)
+    if len(headers) > 1:
+        raise MissingColumnError(f"the files have different headers: {' and '.join(str(row[0]) for row in headers)}")
+    return headers[0][0] if headers else []
+
+
+def _splits(lines: DataFrame) -> DataFrame:
+    """A row per split, with the ``shift`` that numbers its lines through all files and its file's ``header`` line.
+
+    A line with an odd number of quotes opens or closes a field. ``spans`` pairs those that open with the next one.
     """
-    if spark.read.format("binaryFile").load(path).where(F.col("length") > whole_file_bytes).isEmpty():
-        return False
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    return spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+    row, line = F.col("row"), F.col("line")
+    is_odd = (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2 == 1
+    filled = F.when(~line.isin(*_BLANK), row)
+    counted = lines.groupBy("file", "split").agg(
+        F.count("*").alias("lines"),
+        F.min(row).alias("first"),
+        F.min(filled).alias("first_filled"),
+        F.min_by(line, filled).alias("first_line"),
+        F.sort_array(F.collect_list(F.when(is_odd, row))).alias("odd"),
+    )
+
+    # The windows see one short row per split, not per record.
+    onwards, backwards = (Window.partitionBy("file").orderBy(order) for order in (F.asc("split"), F.desc("split")))
+    shift = F.sum("lines").over(Window.orderBy("file", "split")) - F.col("lines") - F.col("first")
+    first_filled, first_odd = (F.col(name) + F.col("shift") for name in ("first_filled", "first_odd"))
+    carried = (
+        counted.withColumns({"odd": F.size("odd"), "first_odd": F.get("odd", 0)})
+        .withColumn("shift", shift)
+        .select(
+            "file",
+            "split",
+            "shift",
+            F.min(first_filled).over(onwards).alias("header"),
+            (F.sum("odd").over(onwards) - F.col("odd")).alias("odd_before"),
+            F.min(first_odd).over(backwards.rowsBetween(Window.unboundedPreceding, -1)).alias("next_odd"),
+        )
+    )
+
+    def span(odd: Column, at: Column) -> Column:
+        start = odd + F.col("shift")
+        end = F.coalesce(F.get("odd", at + 1) + F.col("shift"), "next_odd", start)
+        return F.when((F.col("odd_before") + at) % 2 == 0, F.struct(start.alias("start"), end.alias("end")))
+
+    header_line = F.when(first_filled == F.col("header"), F.col("first_line")).alias("header_line")
+    spans = F.array_compact(F.transform("odd", span)).alias("spans")
+    return counted.join(carried, ["file", "split"]).select("file", "split", "shift", "header", header_line, spans)
+
+
+def _records(lines: DataFrame, splits: DataFrame) -> DataFrame:
+    """The ``file``, first line ``number`` and ``fields`` of every record but headers and blank lines."""
+    numbered = lines.join(splits.drop("spans"), ["file", "split"]).withColumn("number", F.col("row") + F.col("shift"))
+    spanned = splits.select(F.inline("spans")).select("start", F.explode(F.sequence("start", "end")).alias("number"))
+    in_order = F.sort_array(F.collect_list(F.struct("number", "line")))["line"]
+    joined = numbered.join(spanned, "number").groupBy("file", "header", "start").agg(F.array_join(in_order, "\n"))
+    records = numbered.join(spanned, "number", "left_anti").select("file", "header", "number", "line").union(joined)
+
+    line = F.col("line")
+    skipped = F.when(line.rlike(r"(?s)\r[^\n]"), _malformed("lines must end in LF or CRLF", line)).otherwise(False)
+    wanted = F.when(F.col("number") == F.col("header"), skipped).otherwise(~line.isin(*_BLANK))
+    return records.where(wanted).select("file", "number", _fields(line).alias("fields"))
+
+
+def parse_lines(
+    lines: DataFrame,
+    types: StructType | None = None,
+    columns: Columns = list,
+    order: str | None = None,
+    file: str | None = None,
+    scratch: Scratch | None = None,
+) -> DataFrame:
+    """Parse the :func:`located_lines` of whole files, once, into a table in ``scratch``. See :func:`read_csv`."""
+    with Scratch(lines.sparkSession) as working:
+        lines = working.save(lines.withColumn("row", _place_in_task()))
+        splits = working.save(_splits(lines))
+        names = columns(_header(splits)) if callable(columns) else columns
+        if not names:
+            return lines.sparkSession.range(0).select()
+        wanted = {order: "number", file: "file"}
+        further = [F.col(source).alias(name) for name, source in wanted.items() if name and name not in names]
+        return (scratch or Scratch(lines.sparkSession)).save(_cells(_records(lines, splits), names, types, *further))
 
 
 def read_csv(
-    spark: SparkSession, path: str, types: StructType | None = None, whole_file_bytes: int = WHOLE_FILE_BYTES
+    spark: SparkSession,
+    paths: str | Sequence[str],
+    types: StructType | None = None,
+    columns: Columns = list,
+    order: str | None = None,
+    file: str | None = None,
+    scratch: Scratch | None = None,
 ) -> DataFrame:
-    """Read a file, or a folder of files with one header, in the files' own column order.
+    """Read files or folders. Fields are named by ``columns``, which by default is the files' common header.
 
-    Without ``types`` every column is text and no value can fail the job. With them, the columns they
-    name are typed, and a value that does not fit or a line of the wrong length aborts the read.
+    Without ``types`` every column is text, missing fields are null and further ones are ignored. With them, the
+    columns they name are typed, and a value that does not fit or a record of the wrong length aborts the read.
+    Unless the files have columns of those names, ``order`` is added with the rows' order, by file name and then by
+    place in the file, and ``file`` with each row's file.
     """
-    header = spark.read.options(**DIALECT).csv(path).columns
-    known = {field.name: field.dataType for field in types or []}
-    return spark.read.options(**DIALECT).csv(
-        path,
-        schema=record(**{name: known.get(name, TEXT) for name in header}),
-        enforceSchema=False,
-        mode="PERMISSIVE" if types is None else "FAILFAST",
-        multiLine=not _splits_safely(spark, path, whole_file_bytes),
-    )
+    lines = spark.read.text(paths if isinstance(paths, str) else list(paths), lineSep="\n")
+    return parse_lines(located_lines(lines), types, columns, order, file, scratch)
 
 
-def with_file_order(rows: DataFrame) -> DataFrame:
-    """Give rows read straight from files a row order: by file name, then by place in the file."""
-    placed = materialize(
-        rows.withColumns(
-            {
-                "_split": F.struct("_metadata.file_path", "_metadata.file_block_start"),
-                "_row": F.monotonically_increasing_id().bitwiseAND((1 << _ROW_BITS) - 1),
-            }
-        )
-    )
-    # The unpartitioned window sees one row per input split, not per record.
+def parse_whole_files(files: DataFrame, header: Sequence[str]) -> DataFrame:
+    """The same records, as text, from rows that each hold a whole file. Needing no shuffle, this works on a stream."""
+    content = F.regexp_replace("value", r"\A\uFEFF", "")
+    records = F.filter(F.regexp_extract_all(content, F.lit(_RECORD), 1), lambda record: ~record.isin(*_BLANK))
+    placed = files.select(F.col("_metadata.file_path").alias("file"), F.posexplode(records).alias("place", "line"))
+    line = F.col("line")
+    skipped = F.when(_fields(line) == F.lit(list(header)), False).otherwise(_malformed("the header is wrong", line))
+    rows = placed.where(F.when(F.col("place") == 0, skipped).otherwise(True))
+    return _cells(rows.withColumn("fields", _fields(line)), header, None)
+
+
+def with_file_order(rows: DataFrame, name: str, scratch: Scratch) -> DataFrame:
+    """Give rows read straight from files an order: by file name, then by place in the file."""
+    split = F.struct("_metadata.file_path", "_metadata.file_block_start")
+    placed = scratch.save(rows.withColumns({"_split": split, "_row": _place_in_task()}))
     splits = placed.select("_split").distinct().withColumn("_rank", F.row_number().over(Window.orderBy("_split")))
-    order = F.shiftleft(F.col("_rank").cast("bigint"), _ROW_BITS) + F.col("_row")
-    return placed.join(splits, "_split").select(*(placed[f"`{name}`"] for name in rows.columns), order.alias(ROW_ORDER))
+    order = F.shiftleft(F.col("_rank").cast(BIGINT), _ROW_BITS) + F.col("_row")
+    return placed.join(splits, "_split").select(*(placed[f"`{column}`"] for column in rows.columns), order.alias(name))
 
 
 def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:

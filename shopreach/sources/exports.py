@@ -15,7 +15,7 @@ from shopreach.functions.parsing import read_whole
 from shopreach.schemas import BIGINT, ROW_ORDER, TEXT
 from shopreach.sources.csv_files import read_csv, require_columns, with_file_order
 from shopreach.sources.filesystem import child, exists
-from shopreach.sources.scratch import materialize
+from shopreach.sources.scratch import Scratch
 
 EXPORTS = {
     "raw_messages": schemas.RAW_MESSAGES,
@@ -27,6 +27,8 @@ EXPORTS = {
     "message_updates": schemas.RAW_MESSAGES,
     "campaign_updates": schemas.RAW_CAMPAIGNS,
     "event_document_files": schemas.DELIVERED_FILES,
+    "erasure_requests": schemas.ERASURE_REQUESTS,
+    "message_variants": schemas.MESSAGE_VARIANTS,
 }
 
 # The five exports that the cleaned tables come from, with the other name under which each is delivered.
@@ -53,7 +55,8 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.select(schema.fieldNames()).withColumns(conversions)
 
 
-def _find(spark: SparkSession, folder: str, name: str) -> str:
+def export_path(spark: SparkSession, folder: str, name: str) -> str:
+    """Where in a folder an export lies."""
     file_names = [f"{name}.parquet", f"{name}.csv"]
     if name in CORE_EXPORTS:
         file_names.append(f"{CORE_EXPORTS[name]}.csv")
@@ -70,24 +73,23 @@ def _expected_schema(name: str, columns: list[str]) -> StructType:
     return schemas.RAW_DEVICE_EVENTS if "client_id" in columns and "user_id" not in columns else schemas.RAW_EVENTS
 
 
-def read_export(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def read_export(spark: SparkSession, folder: str, name: str, scratch: Scratch | None = None) -> DataFrame:
     """One export with its ids as ``bigint`` and everything else as the text it was exported as.
 
     Further columns are ignored, and the two columns of friendships are taken by position. An export
     without a row order gets that of its files. CSV is parsed once and kept as Parquet for the jobs.
     """
-    path = _find(spark, folder, name)
-    is_csv = path.endswith(".csv")
-    rows = read_csv(spark, path) if is_csv else spark.read.parquet(path)
+    path = export_path(spark, folder, name)
+    order = ROW_ORDER if ROW_ORDER in EXPORTS[name].fieldNames() else None
+    rows = read_csv(spark, path, order=order, scratch=scratch) if path.endswith(".csv") else spark.read.parquet(path)
     schema = _expected_schema(name, rows.columns)
     if schema == schemas.RAW_FRIENDS:
         rows = rows.toDF(*(f"friend{position}" for position, _ in enumerate(rows.columns, start=1)))
     require_columns(path, rows.columns, (column for column in schema.fieldNames() if column != ROW_ORDER))
 
-    if ROW_ORDER in schema.fieldNames() and ROW_ORDER not in rows.columns:
-        return conform(with_file_order(rows), schema)
-    rows = conform(rows, schema)
-    return materialize(rows) if is_csv else rows
+    if order and order not in rows.columns:
+        rows = with_file_order(rows, order, scratch or Scratch(spark))
+    return conform(rows, schema)
 
 
 def read_exports(spark: SparkSession, folder: str, names: Iterable[str] = tuple(EXPORTS)) -> Frames:

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 def child(folder: str, *names: str) -> str:
@@ -58,3 +60,40 @@ def create_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless it is there."""
     file_system, hadoop_path = locate(spark, path)
     file_system.mkdirs(hadoop_path)
+
+
+def require_paths(spark: SparkSession, paths: Iterable[str]) -> None:
+    """Fail with a message that names every missing file or folder."""
+    missing = [str(path) for path in paths if not exists(spark, path)]
+    if missing:
+        raise FileNotFoundError(f"not found: {', '.join(missing)}")
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file."""
+    spark._jvm.org.apache.hadoop.fs.FileUtil.write(*locate(spark, path), bytearray(text.encode()))
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    file_system, hadoop_path = locate(spark, path)
+    stream = file_system.open(hadoop_path)
+    try:
+        return bytes(spark._jvm.org.apache.hadoop.io.IOUtils.readFullyToByteArray(stream)).decode()
+    finally:
+        stream.close()
+
+
+def move_data_files(spark: SparkSession, source: str, target: str) -> None:
+    """Move the files that Spark wrote into one folder to another. Doing so again finishes a stopped move."""
+    for name in list_names(spark, source):
+        if name.startswith("part-"):
+            file_system, path = locate(spark, child(source, name))
+            if not file_system.rename(path, locate(spark, child(target, name))[1]):
+                raise OSError(f"{child(source, name)} could not be moved to {target}")
+
+
+def files_fingerprint(spark: SparkSession, paths: Iterable[str]) -> str:
+    """A short text that changes when a file under the paths is added, removed or rewritten. No content is read."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
+    return files.agg(F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))).first()[0] or "0"

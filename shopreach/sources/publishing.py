@@ -18,8 +18,10 @@ from shopreach.sources.filesystem import child, create_marker, list_names
 
 MARKERS = "_published"
 
-# A version holds a change to what came before, or everything. A full one includes the change with its number.
+# A version holds one change, all changes since the number that follows its kind, or everything. The last two
+# include the change with their own number.
 CHANGE = "change"
+SINCE = "since"
 FULL = "full"
 
 
@@ -30,6 +32,13 @@ class Version(NamedTuple):
     kind: str
     path: str
 
+    @property
+    def first(self) -> int:
+        """The number of the earliest change that the version includes."""
+        if self.kind.startswith(SINCE):
+            return int(self.kind.removeprefix(SINCE))
+        return -1 if self.kind == FULL else self.number
+
 
 def versions(spark: SparkSession, folder: str) -> list[Version]:
     """The published versions of an output, oldest first."""
@@ -47,10 +56,13 @@ def next_number(spark: SparkSession, folder: str) -> int:
 
 
 def live_versions(spark: SparkSession, folder: str, before: int | None = None) -> list[Version]:
-    """The last full version and the changes since, now or as things stood before the given number."""
+    """The fewest versions that include every change once, now or as things stood before the given number."""
     known = [version for version in versions(spark, folder) if before is None or version.number < before]
-    last_full = max((index for index, version in enumerate(known) if version.kind == FULL), default=0)
-    return known[last_full:]
+    live: list[Version] = []
+    for version in sorted(known, key=lambda version: (-version.number, version.first)):
+        if not live or version.number < live[-1].first:
+            live.append(version)
+    return live[::-1]
 
 
 def current(spark: SparkSession, folder: str) -> str:
@@ -61,8 +73,9 @@ def current(spark: SparkSession, folder: str) -> str:
 
 def superseded_folders(spark: SparkSession, folder: str) -> list[str]:
     """Versions that neither the current nor the previous state needs, for a retention job to remove."""
-    needed = live_versions(spark, folder, before=next_number(spark, folder) - 1)
-    return [version.path for version in versions(spark, folder) if needed and version < needed[0]]
+    latest = next_number(spark, folder) - 1
+    needed = live_versions(spark, folder, before=latest)
+    return [version.path for version in versions(spark, folder) if version.number < latest and version not in needed]
 
 
 @contextmanager

@@ -15,21 +15,32 @@ from pyspark.sql.types import StructType
 from shopreach.frames import small_frame
 from shopreach.operators.dedup import last_per_key
 from shopreach.operators.merge import absent_rows
-from shopreach.schemas import BIGINT, FLAG, extended
-from shopreach.sources.publishing import CHANGE, FULL, Version, live_versions, new_version, next_number, versions
+from shopreach.schemas import BIGINT, FLAG, INT, extended
+from shopreach.sources.publishing import CHANGE, FULL, SINCE, Version, live_versions, new_version, next_number, versions
 
 # After this many upserts they are folded into a full version, which bounds the work of a read.
 UPSERTS_PER_SNAPSHOT = 32
 
+# This many appends are merged into one folder, this many of those into one again, and so on.
+APPENDS_PER_MERGE = 8
+
+KEY_BUCKETS = 4096
+
 
 class VersionedTable:
-    """What both kinds of table share. A change that is given no ``version`` takes the next free number."""
+    """What both kinds of table share. A change that is given no ``version`` takes the next free number.
+
+    Rows with one value of the column ``arranged_by`` are stored together, so that a filter on it skips the others.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: StructType, key: Sequence[str]) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, schema: StructType, key: Sequence[str], arranged_by: str | None = None
+    ) -> None:
         self.spark = spark
         self.folder = folder
         self.schema = schema
         self.key = list(key)
+        self.arranged_by = arranged_by
 
     def _live(self, before: int | None) -> list[Version]:
         return live_versions(self.spark, self.folder, before)
@@ -40,6 +51,11 @@ class VersionedTable:
     def _typed(self, rows: DataFrame) -> DataFrame:
         return rows.select(self.schema.fieldNames()).to(self.schema)
 
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        if self.arranged_by is None:
+            return rows
+        return rows.hint("rebalance", self.arranged_by).sortWithinPartitions(self.arranged_by)
+
     def _publish(self, rows: DataFrame, number: int | None, kind: str) -> str:
         published = versions(self.spark, self.folder)
         if number is not None and published and number < published[-1].number:
@@ -48,7 +64,7 @@ class VersionedTable:
             if (version.number, version.kind) == (number, kind):
                 return version.path
         with new_version(self.spark, self.folder, number, kind) as path:
-            rows.write.parquet(path)
+            self._arranged(rows).write.parquet(path)
         return path
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
@@ -57,7 +73,11 @@ class VersionedTable:
 
 
 class AppendTable(VersionedTable):
-    """A table whose stored rows stay as they are, so that reading it is a plain scan."""
+    """A table whose stored rows stay as they are, so that reading it is a plain scan.
+
+    Appends are merged in tiers. The folders that a read opens, and the times that a row is rewritten, both grow
+    with the logarithm of their number.
+    """
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or those that stood before the given version."""
@@ -65,16 +85,41 @@ class AppendTable(VersionedTable):
 
     def append(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Publish further rows, and return them as stored."""
-        return self._load([self._publish(self._typed(rows), version, CHANGE)], self.schema)
+        version = next_number(self.spark, self.folder) if version is None else version
+        appended = self._publish(self._typed(rows), version, CHANGE)
+        span = 1
+        while (version + 1) % (span * APPENDS_PER_MERGE) == 0:
+            span *= APPENDS_PER_MERGE
+        tier = [one for one in self._live(version + 1) if one.first > version - span] if span > 1 else []
+        if len(tier) > 1:
+            self._publish(self._load([one.path for one in tier], self.schema), version, f"{SINCE}{tier[0].first}")
+        return self._load([appended], self.schema)
+
+    def insert_absent(self, rows: DataFrame) -> DataFrame:
+        """Of rows with distinct keys, append and return those whose key is new. The first writer of a key wins."""
+        return self.append(absent_rows(rows, self.read(), self.key))
+
+
+class BucketedTable(AppendTable):
+    """An append table that keeps its keys sorted in hash buckets, for batches that are small beside it."""
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.hash(*self.key), F.lit(KEY_BUCKETS))
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        gathered = rows.withColumn("_bucket", self._bucket()).hint("rebalance", "_bucket")
+        return gathered.sortWithinPartitions("_bucket", *self.key)
 
-    def insert_absent(self, rows: DataFrame, keys: DataFrame | None = None) -> DataFrame:
-        """Of rows with distinct keys, append and return those whose key is new. The first writer of a key wins.
+    def insert_batch(self, rows: DataFrame, keys: DataFrame) -> DataFrame:
+        """Like :meth:`insert_absent`, given the rows' ``keys``, but reading only the keys in their buckets.
 
-        Given the rows' non-null ``keys``, the table is first narrowed to those. Spark can do that without shuffling
-        the table when the keys are few, which it cannot do for the anti join itself.
+        Those are first narrowed to the batch's. Spark can do that without shuffling them when the batch is small,
+        which it cannot do for the anti join itself.
         """
-        stored = self.read() if keys is None else self.read().join(keys.distinct(), self.key, "left_semi")
-        return self.append(absent_rows(rows, stored, self.key))
+        buckets = ", ".join(map(str, keys.agg(F.collect_set(self._bucket())).first()[0] or [-1]))
+        stored = self._load([version.path for version in self._live(None)], extended(self.schema, _bucket=INT))
+        nearby = stored.where(f"_bucket IN ({buckets}) OR _bucket IS NULL")
+        return self.append(absent_rows(rows, nearby.join(keys.distinct(), self.key, "left_semi"), self.key))
 
 
 class UpsertTable(VersionedTable):

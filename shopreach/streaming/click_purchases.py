@@ -14,7 +14,7 @@ from shopreach.operators.merge import absent_rows
 from shopreach.operators.temporal import join_following
 from shopreach.schemas import BIGINT, DATE, PRICE, PURCHASE, ROW_ORDER, TEXT, TIME, record
 from shopreach.sources.versioned import AppendTable
-from shopreach.streaming.job import StreamJob, days_around
+from shopreach.streaming.job import StreamJob, touched_by
 
 
 class ClickPurchases(StreamJob):
@@ -42,7 +42,7 @@ class ClickPurchases(StreamJob):
         super().__init__(spark, folder)
         self.window = window
         identity = ["user_id", "time", "message_id", "event_row_ord"]
-        self.history = AppendTable(spark, self._path("history"), self.HISTORY, identity)
+        self.history = AppendTable(spark, self._path("history"), self.HISTORY, identity, "day")
         self.matches = AppendTable(
             spark, self._path("matches"), self.MATCHES, ["message_id", "clicked_at", "event_row_ord"]
         )
@@ -66,7 +66,7 @@ class ClickPurchases(StreamJob):
         return join_following(clicked, bought, ["user_id"], "clicked_at", "event_time", self.window)
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        old = self.history.read(before=number).where(F.col("day").between(*days_around(batch, "time", self.window)))
+        old = self.history.read(before=number).where(touched_by(batch, "time", self.window))
         new = self.history.append(absent_rows(batch.distinct(), old, self.history.key), number)
         self.matches.append(self._pairs(new, new.union(old)).union(self._pairs(old, new)), number)
 

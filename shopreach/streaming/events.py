@@ -32,7 +32,7 @@ from shopreach.schemas import (
     record,
 )
 from shopreach.sources.versioned import AppendTable, UpsertTable
-from shopreach.streaming.job import StreamJob, days_around
+from shopreach.streaming.job import StreamJob, touched_by
 
 
 class TopProducts(StreamJob):
@@ -76,8 +76,8 @@ class HourlyActivity(StreamJob):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self.quarantine = AppendTable(spark, self._path("quarantine"), RAW_EVENTS, [ROW_ORDER])
-        self.events = AppendTable(spark, self._path("events"), self.EVENTS, TABLES["events"].columns)
-        self.hours = UpsertTable(spark, self._path("hours"), self.HOURS, ["hour_start", "event_type"])
+        self.events = AppendTable(spark, self._path("events"), self.EVENTS, TABLES["events"].columns, "day")
+        self.hours = UpsertTable(spark, self._path("hours"), self.HOURS, ["hour_start", "event_type"], "day")
 
     def start(self, raw_events: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume the job."""
@@ -87,7 +87,7 @@ class HourlyActivity(StreamJob):
         self.quarantine.append(batch.where(read_time("event_time").isNull()), number)
 
         arrived = relational.events(batch).drop(ROW_ORDER).withColumn("day", F.col("event_time").cast(DATE))
-        touched = F.col("day").between(*days_around(arrived, "event_time"))
+        touched = touched_by(arrived, "event_time")
         known = self.events.read(before=number).where(touched)
         new = self.events.append(absent_rows(arrived.dropna(subset="day").distinct(), known, self.events.key), number)
         self.hours.upsert(self._corrected(self.hours.read(before=number, where=touched), new), number)
@@ -120,13 +120,13 @@ class UserVisits(StreamJob):
     """Groups each user's events into visits that end after ``idle`` time. A late row may extend or join visits."""
 
     VISITS = record(
-        user_id=BIGINT, visit_start=TIME, visit_end=TIME, event_count=BIGINT, purchases=BIGINT, end_day=DATE
+        user_id=BIGINT, visit_start=TIME, visit_end=TIME, event_count=BIGINT, purchases=BIGINT, day=DATE, end_day=DATE
     )
 
     def __init__(self, spark: SparkSession, folder: str, idle: timedelta = timedelta(minutes=30)) -> None:
         super().__init__(spark, folder)
         self.idle = idle
-        self.visits = UpsertTable(spark, self._path("visits"), self.VISITS, ["user_id", "visit_start"])
+        self.visits = UpsertTable(spark, self._path("visits"), self.VISITS, ["user_id", "visit_start"], "day")
 
     def start(self, raw_events: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume the job."""
@@ -140,21 +140,22 @@ class UserVisits(StreamJob):
         return self._start(single_event_visits.dropna(subset=["user_id", "visit_start"]), "append", every)
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        first_day, _ = days_around(batch, "visit_start", self.idle)
+        touched = touched_by(batch, "visit_start", self.idle, last_day="end_day")
         reach = batch.groupBy("user_id").agg(
             (F.min("visit_start") - F.lit(self.idle)).alias("_after"),
             (F.max("visit_end") + F.lit(self.idle)).alias("_before"),
         )
         # A visit's end never moves back, so a filter on it cannot hide a newer version and expose an older one.
-        recent = self.visits.read(before=number, where=F.col("end_day") >= first_day)
+        recent = self.visits.read(before=number, where=touched)
         within_reach = (
             recent.join(reach, "user_id")
             .where((F.col("visit_end") > F.col("_after")) & (F.col("visit_start") < F.col("_before")))
             .select(recent.columns)
         )
-        spans = batch.unionByName(within_reach.drop("end_day"))
+        spans = batch.unionByName(within_reach.drop("day", "end_day"))
         merged = merge_spans(spans, ["user_id"], "visit_start", "visit_end", self.idle, ["event_count", "purchases"])
-        self.visits.upsert(merged.withColumn("end_day", F.col("visit_end").cast(DATE)), number, replacing=within_reach)
+        days = {"day": F.col("visit_start").cast(DATE), "end_day": F.col("visit_end").cast(DATE)}
+        self.visits.upsert(merged.withColumns(days), number, replacing=within_reach)
 
     def result(self) -> DataFrame:
-        return self.visits.read().drop("end_day")
+        return self.visits.read().drop("day", "end_day")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,8 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from shopreach.schemas import TEXT, record
-from shopreach.sources.csv_files import DIALECT
+from shopreach.sources.csv_files import located_lines, parse_whole_files
 from shopreach.sources.exports import conform
 from shopreach.sources.filesystem import child
 from shopreach.sources.scratch import Scratch
@@ -29,20 +29,38 @@ def parquet_stream(
 def csv_stream(
     spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """The same for headed CSV files. A file whose header is not the schema's stops the stream."""
-    as_text = record(**dict.fromkeys(schema.fieldNames(), TEXT))
-    reader = spark.readStream.options(**DIALECT, maxFilesPerTrigger=files_per_batch)
-    return conform(reader.csv(folder, as_text, multiLine=True, enforceSchema=False), schema)
+    """The same for small headed CSV files, each read whole. One whose header is not the schema's stops the stream."""
+    files = spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(folder, wholetext=True)
+    return conform(parse_whole_files(files, schema.fieldNames()), schema)
 
 
-def days_around(batch: DataFrame, time: str, margin: timedelta = timedelta(0)) -> tuple[Column, Column]:
-    """The first and last day within ``margin`` of a batch's times, as constants that a scan can skip files by.
+def line_stream(spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """The lines of arriving CSV files of any size, for a job that parses each batch itself."""
+    return located_lines(spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(folder, lineSep="\n"))
 
-    Days are used because Parquet statistics are not consulted for times without a zone.
+
+def _any_of(conditions: list[Column]) -> Column:
+    half = len(conditions) // 2
+    return _any_of(conditions[:half]) | _any_of(conditions[half:]) if half else (conditions or [F.lit(False)])[0]
+
+
+def touched_by(
+    batch: DataFrame, time: str, margin: timedelta = timedelta(0), first_day: str = "day", last_day: str = "day"
+) -> Column:
+    """Whether a stored row has a day within ``margin`` of one of a batch's times, in constants that a scan can skip by.
+
+    The days between are not touched. Days are used because Spark consults no Parquet statistics for times without a
+    zone, and because the calendar bounds how many there are.
     """
-    days = [F.unix_date(edge.cast("date")) for edge in (F.min(time) - F.lit(margin), F.max(time) + F.lit(margin))]
-    first, last = (F.date_from_unix_date(F.lit(day).cast("int")) for day in batch.agg(*days).first())
-    return first, last
+    edges = (F.unix_date((F.col(time) + F.lit(shift)).cast("date")) for shift in (-margin, margin))
+    runs: list[list[int]] = []
+    for first, last in sorted(batch.where(F.isnotnull(time)).select(*edges).distinct().collect()):
+        if runs and first <= runs[-1][1] + 1:
+            runs[-1][1] = last
+        else:
+            runs.append([first, last])
+    bounds = ([F.date_from_unix_date(F.lit(day)) for day in run] for run in runs)
+    return _any_of([(F.col(last_day) >= first) & (F.col(first_day) <= last) for first, last in bounds])
 
 
 class StreamJob(ABC):
@@ -67,13 +85,19 @@ class StreamJob(ABC):
     def _path(self, name: str) -> str:
         return child(self.folder, name)
 
-    def _start(self, stream: DataFrame, output_mode: str, every: str | None) -> StreamingQuery:
+    def _start(
+        self,
+        stream: DataFrame,
+        output_mode: str,
+        every: str | None,
+        save: Callable[[Scratch, DataFrame], DataFrame] = Scratch.save,
+    ) -> StreamingQuery:
         """Look for new files ``every`` so often, or without that, stop once those already there are done."""
 
         def handle(batch: DataFrame, number: int) -> None:
             # Saving the batch runs its stateful operators exactly once and gives the joins that follow its true size.
             with Scratch(self.spark) as scratch:
-                self.apply(scratch.save(batch), number)
+                self.apply(save(scratch, batch), number)
 
         writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", self._path("checkpoint"))
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)

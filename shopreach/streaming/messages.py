@@ -12,10 +12,13 @@ from shopreach.analytics.conversion import CONVERSION, COUNTS, LABELS, ranked_co
 from shopreach.functions.identifiers import client_user
 from shopreach.models import relational
 from shopreach.plans.graph_store import stored_set
-from shopreach.schemas import BIGINT, CAMPAIGN, TABLES, TEXT, record
-from shopreach.sources.scratch import materialize
+from shopreach.schemas import BIGINT, CAMPAIGN, RAW_MESSAGES, ROW_ORDER, TABLES, TEXT, record
+from shopreach.session import shuffle_partitions
+from shopreach.sources.csv_files import parse_lines, require_columns
+from shopreach.sources.exports import conform
+from shopreach.sources.scratch import Scratch, materialize
 from shopreach.sources.versioned import AppendTable, UpsertTable
-from shopreach.streaming.job import StreamJob
+from shopreach.streaming.job import FILES_PER_BATCH, StreamJob, line_stream
 
 
 class MessageVertices(StreamJob):
@@ -29,8 +32,20 @@ class MessageVertices(StreamJob):
         """Start or resume the job."""
         return self._start(relational.messages(raw_messages), "append", every)
 
+    def start_on_csv(
+        self, folder: str, files_per_batch: int = FILES_PER_BATCH, every: str | None = None
+    ) -> StreamingQuery:
+        """Start or resume the job on the headed CSV files that arrive in a folder. Large ones are split over tasks."""
+
+        def parse(scratch: Scratch, lines: DataFrame) -> DataFrame:
+            rows = parse_lines(lines, columns=lambda header: header or RAW_MESSAGES.fieldNames(), scratch=scratch)
+            require_columns(folder, rows.columns, RAW_MESSAGES.fieldNames())
+            return relational.messages(conform(rows, RAW_MESSAGES))
+
+        return self._start(line_stream(self.spark, folder, files_per_batch), "append", every, parse)
+
     def apply(self, batch: DataFrame, number: int) -> None:
-        self.vertices.insert_absent(relational.first_messages(batch), batch.select("message_id"))
+        self.vertices.insert_batch(relational.first_messages(batch), batch.select("message_id"))
 
     def result(self) -> DataFrame:
         return self.vertices.read()
@@ -60,14 +75,12 @@ class UserDevices(StreamJob):
 
 
 def _first_sightings(stream: DataFrame) -> DataFrame:
-    """In update mode, each distinct row once, in the batch that first brings it.
+    """Each distinct row, its row order apart, once, in the batch that first brings it.
 
-    ``dropDuplicates`` would send every copy of a row to one task, whereas an aggregation combines copies before
-    the shuffle. The current time is fixed for a batch, also when it is replayed, so it tells batches apart.
+    All copies of a row would meet in one task, so they are first dealt over all tasks and reduced to one in each.
     """
-    stamped = stream.withColumn("_batch", F.current_timestamp())
-    seen = stamped.groupBy(stream.columns).agg((F.min("_batch") == F.max("_batch")).alias("_new"))
-    return seen.where("_new").drop("_new")
+    lane = F.pmod(F.xxhash64(ROW_ORDER), F.lit(shuffle_partitions(stream.sparkSession)))
+    return stream.withColumn(ROW_ORDER, lane).dropDuplicates().drop(ROW_ORDER).dropDuplicates()
 
 
 class CampaignConversion(StreamJob):
@@ -85,9 +98,9 @@ class CampaignConversion(StreamJob):
         reached, converted = (F.lit(name) for name in COUNTS)
         raises = F.when(F.isnull("purchased_at"), F.array(reached)).otherwise(F.array(reached, converted))
         facts = relational.messages(raw_messages).select(
-            CAMPAIGN, client_user().alias("user_id"), F.explode(raises).alias("count")
+            CAMPAIGN, client_user().alias("user_id"), F.explode(raises).alias("count"), ROW_ORDER
         )
-        return self._start(_first_sightings(facts.dropna()), "update", every)
+        return self._start(_first_sightings(facts.dropna(subset=[CAMPAIGN, "user_id"])), "append", every)
 
     def apply(self, batch: DataFrame, number: int) -> None:
         gains = batch.select(CAMPAIGN, *((F.col("count") == name).cast(BIGINT).alias(name) for name in COUNTS))

@@ -2,12 +2,12 @@
 
 import math
 from collections import namedtuple
-from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 
 from shopreach.expected_sql import expected_sql
+from shopreach.session import changed_settings
 from shopreach.sources import publishing
 
 
@@ -70,22 +70,16 @@ def stop_before_publishing(monkeypatch, table):
     monkeypatch.setattr(publishing, "create_marker", create_or_stop)
 
 
-@contextmanager
-def settings(spark, values):
-    """Change session settings for the length of a block."""
-    before = {name: spark.conf.get(name) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
+def rows_scanned(result):
+    """How many rows the file scans of a plan without shuffles produce, before any filter."""
+    result.collect()
+    leaves = result._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(leaves.apply(at).metrics().apply("numOutputRows").value() for at in range(leaves.size()))
 
 
 def physical_plan(result, run=False):
     """The plan as text. After a run it shows what adaptive execution made of it."""
     if run:
         result.collect()
-    with settings(result.sparkSession, {"spark.sql.maxMetadataStringLength": "2000"}):
+    with changed_settings(result.sparkSession, {"spark.sql.maxMetadataStringLength": "2000"}):
         return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]

@@ -26,16 +26,26 @@ from shopreach.plans import (
     maintenance,
     refresh,
 )
-from shopreach.plans.warehouse import QUARANTINE, load_warehouse, read_warehouse, warehouse_contents
+from shopreach.plans.warehouse import QUARANTINE, load_tables, load_warehouse, read_warehouse, warehouse_contents
 from shopreach.quality import constraints
 from shopreach.schemas import ROW_ORDER, TABLES
+from shopreach.session import changed_settings
 from shopreach.sources.catalog import Namespace
 from shopreach.sources.csv_files import MissingColumnError
 from shopreach.sources.exports import CORE_EXPORTS, EXPORTS
+from shopreach.sources.filesystem import move_data_files
 from shopreach.sources.jdbc import Ranges
 from shopreach.sources.publishing import current
 from tests import shops
-from tests.support import Stopped, assert_rows, expected_rows, physical_plan, run_sql, settings, stop_before_publishing
+from tests.support import (
+    Stopped,
+    assert_rows,
+    expected_rows,
+    physical_plan,
+    rows_scanned,
+    run_sql,
+    stop_before_publishing,
+)
 
 
 @pytest.fixture(scope="module")
@@ -118,13 +128,38 @@ def test_cleaned_files_may_have_their_own_column_order(spark, tmp_path):
     assert_rows(cleaning.read_cleaned(spark, str(tmp_path))["categories"], [(5, None)])
 
 
+def test_other_header_names_are_skipped_and_fields_taken_by_position(spark, tmp_path):
+    (tmp_path / "own.csv").write_text("id,code\n5,a.b\n")
+    (tmp_path / "stated.csv").write_text("category_id,category_code\na.b,5\n")
+    for name, columns in (("own.csv", None), ("stated.csv", ["category_code", "category_id"])):
+        files = cleaning.TableFiles([str(tmp_path / name)], columns)
+        assert_rows(cleaning.read_table(spark, "categories", files), [(5, "a.b")])
+
+
+def test_a_retry_after_a_failed_append_doubles_nothing(spark, odd_shop, tmp_path, monkeypatch):
+    def move_or_stop(session, source, target):
+        if source.endswith("messages"):
+            raise Stopped
+        move_data_files(session, source, target)
+
+    tables, warehouse = Shop(spark, odd_shop).tables, Namespace.at(spark, str(tmp_path))
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr("shopreach.plans.warehouse.move_data_files", move_or_stop)
+        load_tables(tables, "monday", warehouse)
+    load_tables(tables, "monday", warehouse)
+    assert_rows(warehouse_contents(warehouse), expected_rows("load_relational_warehouse", odd_shop))
+
+
 def test_arranged_tables_join_without_a_shuffle_and_skip_other_months(spark, tiny_shop, sample_shop, tmp_path):
     arranged, tables = Namespace.at(spark, str(tmp_path)), Shop(spark, sample_shop).tables
     layout.publish_arranged(Shop(spark, tiny_shop).tables, arranged)
     layout.publish_arranged(tables, arranged)
+    # A later session's catalog has not heard of the tables.
+    for name in layout.LOOKUP_KEYS:
+        arranged.drop(name)
     assert arranged.read("messages").count() == tables["messages"].count()
 
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert "Exchange" not in physical_plan(
             arranged.read("messages").join(arranged.read("user_devices"), "client_id")
         )
@@ -144,7 +179,7 @@ def test_document_store_is_repeatable_and_answers_both_questions(spark, cleaned,
     delivered.write_text(json.dumps({"_id": "given", "event_type": "cart"}, indent=1))
 
     document_store.load_store(json_dir, store)
-    events = store.read("events").collect()
+    events = document_store.read_store(store)["events"].collect()
     generated = {row["_id"] for row in events} - {"given"}
     assert len(generated) == len(events) - 1 and all(re.fullmatch("[0-9a-f]{24}", text) for text in generated)
 
@@ -153,6 +188,7 @@ def test_document_store_is_repeatable_and_answers_both_questions(spark, cleaned,
     assert_rows(stored["events"], events)
     assert_rows(conversion.conversion_from_documents(stored), expected_rows("campaign_conversion_by_client", odd_shop))
     assert_rows(favourites.favourites_from_documents(stored), expected_rows("top_products_documents", odd_shop))
+    assert 0 < rows_scanned(layout.read_days(store, "events", date(2024, 4, 22), date(2024, 4, 22))) < len(events) / 4
 
 
 @pytest.mark.parametrize("shop", ["odd_shop", "sample_shop"])
@@ -260,6 +296,10 @@ def test_refresh_skips_finished_stages_and_redoes_unrecorded_ones(spark, raw_csv
     published = spark.read.parquet(current(spark, str(tmp_path / "top_products")))
     assert_rows(published, expected_rows("top_products", odd_shop))
 
+    Path(raw_csv, "friends.csv").touch()
+    with pytest.raises(refresh.ChangedInputError):
+        start()
+
 
 def test_a_database_gives_every_conversion_row_once_whatever_the_ranges(spark, odd_shop):
     """The database is an in-memory one inside Spark's own process; there is no server."""

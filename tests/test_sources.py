@@ -5,22 +5,32 @@ from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import MagicMock
 from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
-from shopreach.schemas import BIGINT, RAW_EVENTS, TEXT, record
+from shopreach.frames import small_frame
+from shopreach.schemas import BIGINT, RAW_EVENTS, TEXT, TIME, record
+from shopreach.session import changed_settings
 from shopreach.sources import versioned
 from shopreach.sources.catalog import Layout, Namespace
-from shopreach.sources.csv_files import MissingColumnError, read_csv, write_csv
+from shopreach.sources.csv_files import (
+    MissingColumnError,
+    located_lines,
+    parse_lines,
+    parse_whole_files,
+    read_csv,
+    write_csv,
+)
 from shopreach.sources.exports import read_export
 from shopreach.sources.json_files import parse_documents, read_json, write_json
-from shopreach.sources.publishing import current, publish_parquet, superseded_folders
+from shopreach.sources.publishing import current, live_versions, publish_parquet, superseded_folders
 from shopreach.sources.scratch import Scratch, shared_folder
 from shopreach.sources.versioned import AppendTable, UpsertTable
 from tests.shops import AWKWARD_TEXTS, write_csv_file
-from tests.support import assert_rows, frame, settings
+from tests.support import assert_rows, frame
 
 PAIRS = record(key=BIGINT, value=TEXT)
 
@@ -29,21 +39,44 @@ def test_csv_keeps_every_value(spark, tmp_path):
     schema = "first string, id bigint, at timestamp_ntz, price decimal(19,2), limit double, flag boolean, last string"
     rows = [
         (text, 2**63 - 1 - index, datetime(2024, 3, 10, 2, 30, 0, index), Decimal("-0.10"), 1e-7, True, text)
-        for index, text in enumerate([*AWKWARD_TEXTS, "\ufeffmarked", "nul\0inside", "\u2028"])
+        for index, text in enumerate([*AWKWARD_TEXTS, "\ufeffmarked", "nul\0inside", "\u2028", "return\r"])
     ]
     written = frame(spark, schema, [*rows, [None] * 7])
     write_csv(written, str(tmp_path / "out"))
     assert_rows(read_csv(spark, str(tmp_path / "out"), written.schema), written)
 
 
-@pytest.mark.parametrize("text, splits", [('one "line"', True), ("two\nlines", False)])
-def test_large_csv_is_split_only_when_no_record_spans_lines(spark, tmp_path, text, splits):
-    rows = [{"key": key, "value": text} for key in range(500)]
-    write_csv_file(tmp_path / "big.csv", ["key", "value"], rows)
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
-        result = read_csv(spark, str(tmp_path / "big.csv"), PAIRS, whole_file_bytes=1000)
-        assert (result.select(F.spark_partition_id()).distinct().count() > 1) == splits
-        assert_rows(result, [row.values() for row in rows])
+@pytest.mark.parametrize("split_bytes", ["7", "128m"])
+def test_csv_gives_the_same_records_however_it_is_split(spark, tmp_path, split_bytes):
+    files = {
+        b"a,b\r\n1,x\r\n2,y\n3,z\n4,w\r\n": [("1", "x"), ("2", "y"), ("3", "z"), ("4", "w")],
+        b"a,b\n1,2024-01-01\r\n2,y\n": [("1", "2024-01-01"), ("2", "y")],
+        b"a,b\n1,x\n \n\r\n2,y": [("1", "x"), (" ", None), ("2", "y")],
+        b'\xef\xbb\xbf"a",b\r\n"x\r\ny","\n\n1,""2""\n"\r\n"",\r\n': [("x\r\ny", '\n\n1,"2"\n'), (None, None)],
+        b"\na,b\n": [],
+    }
+    for number, content in enumerate(files):
+        (tmp_path / f"{number}.csv").write_bytes(content)
+    with changed_settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+        lines = located_lines(spark.read.text(str(tmp_path), lineSep="\n")).toArrow()
+    rows = parse_lines(spark.createDataFrame(lines).coalesce(1), order="place")
+    assert rows.orderBy("place").drop("place").collect() == sum(files.values(), [])
+    whole = spark.read.text([str(tmp_path / f"{number}.csv") for number in range(len(files))], wholetext=True)
+    assert_rows(parse_whole_files(whole, ["a", "b"]), sum(files.values(), []))
+
+
+@pytest.mark.parametrize("content", [b'a,b\n1,5" disk\n2,y\n3,3" disk\n', b'a,b\n1,"x\n2,y\n', b"a,b\r1,x\r2,y\r"])
+def test_csv_fails_rather_than_lose_records(spark, tmp_path, content):
+    (tmp_path / "bad.csv").write_bytes(content)
+    with pytest.raises(Exception, match="MALFORMED CSV in .*bad.csv"):
+        read_csv(spark, str(tmp_path), columns=["a", "b"])
+
+
+@pytest.mark.parametrize("text", ["2024", "2024-3"])
+def test_typed_csv_invents_no_time(spark, tmp_path, text):
+    (tmp_path / "cut.csv").write_text(f"at\n{text}\n")
+    with pytest.raises(Exception, match="MALFORMED value in at"):
+        read_csv(spark, str(tmp_path), record(at=TIME))
 
 
 @pytest.mark.parametrize("line", ["1.5,a", "1", "1,a,b"])
@@ -169,6 +202,25 @@ def test_a_failed_change_is_invisible_and_a_retry_completes_it(spark, tmp_path):
     assert_rows(table.read(), [(1, "first"), (2, "second"), (3, "second")])
 
 
+def test_appends_are_merged_in_tiers_without_losing_or_doubling_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "APPENDS_PER_MERGE", 2)
+    table = AppendTable(spark, str(tmp_path), PAIRS, ["key"])
+    for number in [0, 1, 2, 3, 3, 4, 5]:
+        table.append(small_frame(spark, [(number, "a")], PAIRS), number)
+    assert [version.kind for version in live_versions(spark, str(tmp_path))] == ["since0", "since4"]
+    for before in (3, 5, 6):
+        assert_rows(table.read(before), [(number, "a") for number in range(before)])
+
+
+def test_a_read_opens_few_folders_after_any_of_many_appends(spark, tmp_path, monkeypatch):
+    table, rows, opened = AppendTable(spark, str(tmp_path), PAIRS, ["key"]), MagicMock(), []
+    monkeypatch.setattr(table, "_load", lambda paths, schema: opened.append(len(paths)) or rows)
+    for _ in range(100):
+        table.append(rows)
+        table.read()
+    assert max(opened) <= 15 and opened[-1] == 9
+
+
 def test_upserts_replace_remove_and_survive_compaction(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(versioned, "UPSERTS_PER_SNAPSHOT", 2)
     table = UpsertTable(spark, str(tmp_path), PAIRS, ["key"])

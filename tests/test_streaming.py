@@ -7,16 +7,18 @@ from itertools import groupby
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from shopreach.models.shop import Shop
 from shopreach.schemas import RAW_MESSAGES
 from shopreach.sources.exports import EXPORTS
+from shopreach.sources.versioned import AppendTable
 from shopreach.streaming.click_purchases import ClickPurchases
 from shopreach.streaming.events import HourlyActivity, TopProducts, UserVisits
-from shopreach.streaming.job import csv_stream, parquet_stream
+from shopreach.streaming.job import csv_stream, parquet_stream, touched_by
 from shopreach.streaming.messages import CampaignConversion, MessageVertices, UserDevices
 from tests import shops
-from tests.support import Stopped, assert_rows, expected_records, expected_rows, stop_before_publishing
+from tests.support import Stopped, assert_rows, expected_records, expected_rows, rows_scanned, stop_before_publishing
 
 DELIVERIES = 3
 
@@ -64,7 +66,18 @@ def events(odd_shop):
     return expected_records("event_rows", odd_shop)
 
 
-def test_message_vertices_keep_first_rows_and_ignore_a_redelivered_file(spark, odd_shop, tmp_path):
+def test_a_late_row_reads_no_history_between_its_day_and_today(spark, tmp_path):
+    per_day, day = 20_000, F.date_add(F.lit("2024-01-01"), (F.col("id") % 100).cast("int"))
+    rows = spark.range(100 * per_day).select(day.alias("day"))
+    history = AppendTable(spark, str(tmp_path), rows.schema, ["day"], arranged_by="day")
+    history.append(rows)
+    batch = spark.sql("VALUES (TIMESTAMP_NTZ '2024-01-02 23:45:00'), (TIMESTAMP_NTZ '2024-04-09 12:00:00'), (NULL)")
+    touched = history.read().where(touched_by(batch, "col1", timedelta(minutes=30)))
+    assert touched.count() == 3 * per_day and rows_scanned(touched) <= 6 * per_day
+
+
+@pytest.mark.parametrize("whole_files", [False, True])
+def test_message_vertices_keep_first_rows_and_ignore_a_redelivered_file(spark, odd_shop, tmp_path, whole_files):
     rows = sorted(shops.odd_exports()["raw_messages"], key=lambda row: row["row_ord"])
     batches = []
     for first_number, files in ((0, [rows[:200], rows[200:400]]), (2, [rows[400:], rows[:200]])):
@@ -73,9 +86,11 @@ def test_message_vertices_keep_first_rows_and_ignore_a_redelivered_file(spark, o
             shops.write_csv_file(path, RAW_MESSAGES.fieldNames(), content)
             os.utime(path, (number, number))
         job = MessageVertices(spark, str(tmp_path / "graph"))
-        query = job.start(csv_stream(spark, str(tmp_path / "arriving"), RAW_MESSAGES, files_per_batch=1))
-        query.awaitTermination()
-        batches += [progress.numInputRows for progress in query.recentProgress]
+        job.apply = lambda batch, number, apply=job.apply: batches.append(batch.count()) or apply(batch, number)
+        if whole_files:
+            job.start(csv_stream(spark, str(tmp_path / "arriving"), RAW_MESSAGES, files_per_batch=1)).awaitTermination()
+        else:
+            job.start_on_csv(str(tmp_path / "arriving"), files_per_batch=1).awaitTermination()
     assert batches == [200, 200, len(rows) - 400, 200]
     assert_rows(job.result(), expected_rows("message_vertices", odd_shop))
 
