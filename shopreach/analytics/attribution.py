@@ -4,15 +4,19 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopreach.functions.identifiers import client_user
-from shopreach.functions.measures import money_total
-from shopreach.operators.temporal import asof_join, not_followed
-from shopreach.schemas import CART, PURCHASE, REMOVE_FROM_CART, ROW_ORDER
+from shopreach.functions.measures import money_total, total
+from shopreach.functions.times import epoch_micros, span_micros
+from shopreach.operators.temporal import asof_join, merge_spans, not_followed, totals_until
+from shopreach.schemas import CAMPAIGN, CART, PURCHASE, REMOVE_FROM_CART, ROW_ORDER
 from shopreach.sources.scratch import materialize
 
+# Shares are added up as decimals, so that the difference of two long running sums loses nothing.
+_SHARE = "decimal(38,15)"
+
 
 def clicks(messages: DataFrame) -> DataFrame:
     """Who first clicked which message of which campaign, and when, for the message rows that tell all that."""
@@ -43,6 +47,77 @@ def revenue_per_campaign(credited: DataFrame) -> DataFrame:
     )
 
 
+def _edges(spans: DataFrame, window: timedelta) -> DataFrame:
+    """Two rows per span of clicks: at the ``instant`` before its ``first``, and ``closing`` the last one's window."""
+    closing = F.col("closing")
+    end, start = epoch_micros(F.col("last")) + span_micros(window), epoch_micros(F.col("first")) - 1
+    both = spans.withColumn("closing", F.explode(F.lit([False, True])))
+    return both.withColumn("instant", F.when(closing, end).otherwise(start)).drop("first", "last")
+
+
+def _shared_credit(actions: DataFrame, touches: DataFrame, window: timedelta) -> DataFrame:
+    """Per campaign, the purchases that its clicks touch and their shares of them.
+
+    Clicks and purchases are never paired. What a span of clicks touches is the difference of its user's running
+    totals at its two edges, and a purchase's number of touches is a running total of windows that opened and closed.
+    """
+
+    def signed(value: Column) -> Column:
+        return F.when(F.col("closing"), value).otherwise(-value)
+
+    single = touches.select("user_id", CAMPAIGN, *(F.col("clicked_at").alias(edge) for edge in ("first", "last")))
+    windows = _edges(single, window).select("user_id", F.col("instant") + 1, -signed(F.lit(1)))
+    orders = (
+        actions.where(F.col("event_type") == PURCHASE)
+        .groupBy("user_id", epoch_micros(F.col("event_time")).alias("instant"))
+        .agg(F.count("*").alias("purchases"), money_total("price").alias("revenue"))
+    )
+    touched = totals_until(orders, windows.toDF("user_id", "instant", "touches"), ["user_id"], "instant")
+    shares = {
+        f"shared_{name}": F.try_divide(F.col(name).cast("double"), "touches").cast(_SHARE)
+        for name in ("purchases", "revenue")
+    }
+    steps = touched.withColumns(shares).drop("revenue", "touches")
+
+    runs = merge_spans(single, ["user_id", CAMPAIGN], "first", "last", window + timedelta(microseconds=1), [])
+    spans = single.withColumn("run", F.lit(False)).unionByName(runs.withColumn("run", F.lit(True)))
+    return (
+        totals_until(_edges(spans, window), steps, ["user_id"], "instant")
+        .groupBy(CAMPAIGN)
+        .agg(
+            F.sum(F.when(F.col("run"), signed(F.col("purchases")))).alias("touched_purchases"),
+            *(F.sum(F.when(~F.col("run"), signed(F.col(name)))).cast("double").alias(name) for name in shares),
+        )
+        .where(F.col("touched_purchases") > 0)
+    )
+
+
+def multi_touch_credit(actions: DataFrame, messages: DataFrame, window: timedelta = timedelta(days=7)) -> DataFrame:
+    """Per campaign, its credit if each purchase is shared equally among all clicks of the preceding ``window``.
+
+    Its credit by last click stands beside that. Purchases without a click form one row that is not ``attributed``,
+    so both models add up to all purchases and their revenue. ``messages`` has one row per message.
+    """
+    clicked = messages.select("message_id", "client_id", CAMPAIGN, "clicked_first_time_at")
+    clicked = materialize(clicked.where(F.isnotnull("clicked_first_time_at")))
+    attributed, price = F.isnotnull("message_id"), F.col("price")
+    last_click = last_click_credit(actions, clicked, window).select(
+        attributed.alias("attributed"),
+        CAMPAIGN,
+        F.when(~attributed, 1.0).alias("shared_purchases"),
+        F.when(~attributed, price.cast("double")).alias("shared_revenue"),
+        F.lit(1).alias("last_click_purchases"),
+        price,
+    )
+    shared = _shared_credit(actions, clicks(clicked), window).withColumn("attributed", F.lit(True))
+    summed = ("touched_purchases", "shared_purchases", "shared_revenue", "last_click_purchases")
+    return (
+        last_click.unionByName(shared, allowMissingColumns=True)
+        .groupBy("attributed", CAMPAIGN)
+        .agg(*(total(name).alias(name) for name in summed), money_total(price).alias("last_click_revenue"))
+    )
+
+
 def abandoned_cart_items(
     actions: DataFrame, reminders: DataFrame, window: timedelta = timedelta(hours=24)
 ) -> DataFrame:

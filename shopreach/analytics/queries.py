@@ -9,9 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopreach.analytics import attribution, conversion, customers, favourites, messaging, shopping, sketches, summaries
+from shopreach.analytics.experiments import variant_comparison
 from shopreach.frames import Frames
 from shopreach.models import relational
 from shopreach.models.documents import event_documents, user_client_documents
+from shopreach.models.graph import delivery_graph
 from shopreach.models.shop import Shop
 from shopreach.operators.ranking import POSITION
 from shopreach.schemas import TRIGGER
@@ -50,13 +52,13 @@ def campaign_conversion_by_client(spark: SparkSession, data_dir: str) -> DataFra
 
 def campaign_conversion_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     """Campaign conversion from the graph, which keeps campaigns whose recipients are all unknown."""
-    return conversion.conversion_from_graph(Shop(spark, data_dir).graph)
+    return conversion.conversion_from_graph(delivery_graph(Shop(spark, data_dir).tables))
 
 
 def compare_conversion_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the tables, the documents and the graph disagree about a campaign's reach and conversion."""
     shop = Shop(spark, data_dir)
-    return conversion.model_comparison(shop.tables, shop.documents, shop.graph)
+    return conversion.model_comparison(shop.tables, shop.documents, delivery_graph(shop.tables))
 
 
 def unique_reach_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,6 +166,18 @@ def campaign_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return attribution.revenue_per_campaign(purchase_attribution(spark, data_dir))
 
 
+def multi_touch_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each campaign's credit when purchases are shared among all clicks of the preceding week, beside last click."""
+    shop = Shop(spark, data_dir)
+    return attribution.multi_touch_credit(shop.actions, shop.messages)
+
+
+def ab_test_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each A/B-tested campaign, whether one variant was opened, clicked or bought from significantly more."""
+    shop = Shop(spark, data_dir)
+    return variant_comparison(shop.messages, shop.graph["Campaign"], shop.raw["message_variants"])
+
+
 def abandoned_carts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products left in the cart for a day, and when a trigger message followed."""
     shop = Shop(spark, data_dir)

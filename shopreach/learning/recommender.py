@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopreach.frames import Frames, side_by_side, union_all
-from shopreach.operators.dedup import last_per_key
+from shopreach.operators.dedup import count_out, last_per_key
 from shopreach.operators.joins import keep_known, skew_join
 from shopreach.operators.ordered import number_rows
 from shopreach.operators.ranking import POSITION, top_k
@@ -59,7 +59,7 @@ class TasteModel:
 
     def recommend(self, k: int = 5) -> DataFrame:
         """Each user's ``k`` unseen products of highest ``score``, the modelled chance of being chosen next."""
-        enough = self.tastes.withColumn("place", F.explode(F.sequence(F.lit(1), F.col("seen") + k)))
+        enough = count_out(self.tastes, F.col("seen") + k, "place")
         scored = (
             skew_join(enough, self.shelves, ["shelf", "place"])
             .groupBy(PAIR)

@@ -2,99 +2,129 @@
 
 Users are of one kind if, at the start of the month, they agree in having bought before and in how much they
 browsed, bought and were messaged during the month before. Each recipient is set against all non-recipients of
-their kind over the same days, which removes season, known appetite and the pull of other campaigns. It cannot
+their kind over the very same window, which removes season, known appetite and the pull of other campaigns. It cannot
 remove what nothing here measures. A campaign that is sent because of what a user just did will look better than
 it is, and so may any campaign in the first month of the data, when all users look alike.
 
-Recipients and non-recipients are never paired. Totals are taken once per kind and day, and a campaign's
-comparison group is those totals minus its own recipients.
+Recipients and non-recipients are never paired. Running totals tell what each kind bought in the window that opens
+at any minute, and a campaign's comparison group is those totals minus the users it messaged at about that time.
 """
 
 from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopreach.functions.identifiers import client_user
 from shopreach.functions.measures import false_if_null, total
-from shopreach.functions.times import month_number
+from shopreach.functions.times import epoch_micros, month_number, span_micros
 from shopreach.operators.joins import keep_known, skew_join
-from shopreach.operators.temporal import join_following
+from shopreach.operators.tiles import fan_out_join
 from shopreach.schemas import CAMPAIGN, PURCHASE
-from shopreach.sources.scratch import materialize
+from shopreach.sources.scratch import Scratch, materialize
 
 # Where a user's numbers of the previous month are cut into bands.
 BAND_FLOORS = {"events": (1, 4, 16, 64), "purchases": (1, 3, 10), "messages": (1, 2, 4, 8, 16)}
 
-STRATUM = ["month", "kind"]
-CELL = [CAMPAIGN, *STRATUM, "day"]
+STRATUM = ["month", "was_customer", "bands"]
+USER_MONTH = ["user_id", "month"]
 
+_IDLE = "/".join("0" for _ in BAND_FLOORS)
+_MINUTE = timedelta(minutes=1)
 
-def _kinds(users: DataFrame, actions: DataFrame, sends: DataFrame, months: list[int]) -> DataFrame:
-    """Each user's ``kind`` in each of the months, from nothing later than that month's start."""
 
-    def by_following_month(rows: DataFrame, time: str, *counts: Column) -> DataFrame:
-        return rows.groupBy("user_id", (month_number(F.col(time)) + 1).alias("month")).agg(*counts)
+def _minute(time: Column) -> Column:
+    return F.floor(epoch_micros(time).cast("decimal(20,0)") / span_micros(_MINUTE)).cast("bigint")
 
-    def band(count: str) -> Column:
-        return sum(false_if_null(F.col(count) >= floor).cast("int") for floor in BAND_FLOORS[count])
 
-    purchases = F.count_if(F.col("event_type") == PURCHASE).alias("purchases")
-    shopped = by_following_month(actions, "event_time", F.count("*").alias("events"), purchases)
-    messaged = by_following_month(sends, "sent_at", F.count("*").alias("messages"))
-    was_customer = false_if_null(month_number(F.col("first_purchase_date")) < F.col("month"))
-    return (
-        users.withColumn("month", F.explode(F.lit(months).cast("array<int>")))
-        .join(shopped, ["user_id", "month"], "left")
-        .join(messaged, ["user_id", "month"], "left")
-        .select("user_id", "month", F.concat_ws("/", was_customer, *map(band, BAND_FLOORS)).alias("kind"))
-    )
+def _months_between(first: Column, last: Column) -> Column:
+    return F.explode(F.sequence(month_number(first), month_number(last))).alias("month")
 
 
-def _outcomes(purchases: DataFrame, kinds: DataFrame, days: int) -> DataFrame:
-    """Per user and starting ``day``, the purchases in the window that begins then, where there are any."""
-    bought_on = F.col("event_time").cast("date")
+def _activity(actions: DataFrame, first_sends: DataFrame) -> DataFrame:
+    """The ``bands`` of each user in each ``month`` that follows one in which they did or got anything."""
+    bought = F.when(F.col("event_type") == PURCHASE, 1).alias("purchases")
+    shopped = actions.select("user_id", F.col("event_time").alias("time"), F.lit(1).alias("events"), bought)
+    messaged = first_sends.select("user_id", F.col("sent_at").alias("time"), F.lit(1).alias("messages"))
+    bands = (sum((F.count(name) >= floor).cast("int") for floor in floors) for name, floors in BAND_FLOORS.items())
     return (
-        purchases.withColumn("day", F.explode(F.array(*(F.date_sub(bought_on, back) for back in range(days)))))
-        .groupBy("user_id", "day")
-        .agg(F.sum("bought").alias("bought"))
-        .withColumn("month", month_number(F.col("day")))
-        .join(kinds, ["user_id", "month"])
+        shopped.unionByName(messaged, allowMissingColumns=True)
+        .groupBy("user_id", (month_number(F.col("time")) + 1).alias("month"))
+        .agg(F.concat_ws("/", *bands).alias("bands"))
+        .dropna()
     )
 
 
-def _moments(rows: DataFrame, keys: list[str], prefix: str) -> DataFrame:
-    bought = F.col("bought")
-    return rows.groupBy(keys).agg(F.sum(bought).alias(f"{prefix}_sum"), F.sum(bought**2).alias(f"{prefix}_squares"))
+def _with_customers(rows: DataFrame, users: DataFrame) -> DataFrame:
+    was_customer = false_if_null(month_number(F.col("first_purchase_date")) < F.col("month"))
+    return skew_join(rows, users, ["user_id"]).withColumn("was_customer", was_customer).drop("first_purchase_date")
 
 
-def _head_counts(rows: DataFrame, keys: list[str], prefix: str) -> DataFrame:
-    return rows.groupBy(keys).agg(F.count("*").alias(f"{prefix}_users"))
+def _stratum_sizes(users: DataFrame, activity: DataFrame, months: DataFrame) -> DataFrame:
+    """The number of ``all_users`` per stratum. Everybody counts as idle, and the active are then moved to their bands.
 
+    The windows see one row per month.
+    """
+    first_month = (month_number(F.col("first_purchase_date")) + 1).alias("month")
+    arrivals = users.select(first_month, F.lit(1).alias("users")).unionByName(months, allowMissingColumns=True)
+    customers = F.sum(F.when(F.isnotnull("month"), F.col("users"))).over(Window.orderBy("month"))
+    others = F.sum("users").over(Window.partitionBy()) - customers
+    idle = (
+        arrivals.groupBy("month")
+        .agg(total("users").alias("users"))
+        .select("month", F.create_map(F.lit(True), customers, F.lit(False), others).alias("users"))
+        .select("month", F.lit(_IDLE).alias("bands"), F.explode("users").alias("was_customer", "users"))
+    )
+    moves = F.stack(F.lit(2), F.col("bands"), F.lit(1), F.lit(_IDLE), F.lit(-1)).alias("bands", "users")
+    moved = _with_customers(activity, users).select("month", "was_customer", moves)
+    return idle.unionByName(moved).groupBy(STRATUM).agg(F.sum("users").alias("all_users"))
+
+
+def _changes(actions: DataFrame, window: timedelta) -> DataFrame:
+    """How a user's purchases in the window, and their square, change at each ``minute`` at which it might open."""
+    time = F.col("event_time")
+    purchases = actions.where((F.col("event_type") == PURCHASE) & time.isNotNull())
+    entering, leaving = _minute(time) - window // _MINUTE + 1, _minute(time) + 1
+    steps = (
+        purchases.select("user_id", time, _months_between(time - F.lit(window + _MINUTE), time))
+        .select(*USER_MONTH, F.stack(F.lit(2), entering, F.lit(1), leaving, F.lit(-1)).alias("minute", "sum"))
+        .groupBy(*USER_MONTH, "minute")
+        .agg(F.sum("sum").alias("sum"))
+    )
+    after = F.sum("sum").over(Window.partitionBy(USER_MONTH).orderBy("minute"))
+    return steps.withColumn("squares", after**2 - (after - F.col("sum")) ** 2)
 
-def _own_figures(recipients: DataFrame, purchases: DataFrame, days: int) -> DataFrame:
-    """Per :data:`CELL`, the campaign's ``own`` recipients and what they bought after its message."""
-    responses = join_following(recipients, purchases, ["user_id"], "sent_at", "event_time", timedelta(days=days))
-    responders = responses.groupBy(*CELL, "user_id").agg(F.sum("bought").alias("bought"))
-    return _head_counts(recipients, CELL, "own").join(_moments(responders, CELL, "own"), CELL, "left")
 
+def _in_window(rows: DataFrame, changes: DataFrame, keys: list[str], prefix: str) -> DataFrame:
+    """Add what the users of each row's ``keys`` bought in the window that opens at its ``minute``.
 
-def _with_other_figures(cells: DataFrame, recipients: DataFrame, kinds: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """Add the same for the ``other`` users of each cell's kind: all of them, less any that the campaign reached."""
-    active_months = recipients.groupBy(CAMPAIGN).agg(F.collect_set("month").alias("months"))
-    reached = skew_join(recipients, active_months, [CAMPAIGN]).select(
-        CAMPAIGN, "user_id", F.explode("months").alias("month")
-    )
-    user_month, campaign_stratum, stratum_day = ["user_id", "month"], [CAMPAIGN, *STRATUM], [*STRATUM, "day"]
-    figures = (
-        cells.join(_head_counts(kinds, STRATUM, "all"), STRATUM)
-        .join(_head_counts(reached.join(kinds, user_month), campaign_stratum, "reached"), campaign_stratum)
-        .join(_moments(outcomes, stratum_day, "all"), stratum_day, "left")
-        .join(_moments(reached.join(outcomes, user_month), CELL, "reached"), CELL, "left")
+    The keys include the month, whose minutes bound what a task scans.
+    """
+    place, so_far = [*keys, "minute"], Window.partitionBy(keys).orderBy("minute")
+    timeline = changes.unionByName(rows.select(place), allowMissingColumns=True).groupBy(place)
+    steps = timeline.agg(*(total(name).alias(name) for name in ("sum", "squares")))
+    totals = steps.select(*place, *(F.sum(name).over(so_far).alias(f"{prefix}_{name}") for name in ("sum", "squares")))
+    return skew_join(rows, totals, place)
+
+
+def _cells(
+    recipients: DataFrame, reached: DataFrame, changes: DataFrame, sizes: DataFrame, scratch: Scratch
+) -> DataFrame:
+    """Per campaign, stratum and minute, the figures of its ``own`` recipients and of the ``other`` users."""
+    audience = [CAMPAIGN, *STRATUM]
+    own = (
+        _in_window(recipients, changes, USER_MONTH, "own")
+        .groupBy(*audience, "minute")
+        .agg(F.count("*").alias("own_users"), *(F.sum(name).alias(name) for name in ("own_sum", "own_squares")))
     )
-    return figures.fillna(0).withColumns(
+    with_all = scratch.save(_in_window(scratch.save(own), changes, STRATUM, "all"))
+    reached_changes = fan_out_join(reached.select(CAMPAIGN, *USER_MONTH), changes, USER_MONTH)
+    cells = skew_join(_in_window(with_all, reached_changes, audience, "reached"), sizes, STRATUM)
+    for rows, name in ((reached, "reached_users"), (recipients, "alike_recipients")):
+        cells = skew_join(cells, rows.groupBy(audience).agg(F.count("*").alias(name)), audience)
+    return cells.withColumns(
         {f"other_{name}": F.col(f"all_{name}") - F.col(f"reached_{name}") for name in ("users", "sum", "squares")}
     )
 
@@ -113,7 +143,7 @@ def _estimates(cells: DataFrame) -> DataFrame:
         purchases.alias("purchases"),
         expected.alias("expected_purchases"),
         (purchases - expected).alias("extra_purchases"),
-        F.sqrt(F.abs(F.sum(variance * own * everyone / others))).alias("standard_error"),
+        F.sqrt(F.abs(F.sum(variance * own * (1 + F.col("alike_recipients") / others)))).alias("standard_error"),
         F.try_divide(purchases - expected, expected).alias("relative_uplift"),
     )
 
@@ -121,21 +151,25 @@ def _estimates(cells: DataFrame) -> DataFrame:
 def uplift(messages: DataFrame, actions: DataFrame, campaigns: DataFrame, users: DataFrame, days: int = 7) -> DataFrame:
     """Per listed campaign, the shop purchases within ``days`` of a user's first message, and how many were extra.
 
-    ``users`` holds every known user with their ``first_purchase_date``, if any. In the result,
-    ``expected_purchases`` is what as many similar non-recipients bought, ``extra_purchases`` the difference and
-    ``standard_error`` its chance variation if the campaign did nothing.
+    The window opens at the first full minute from the sending on. ``users`` holds every known user with their
+    ``first_purchase_date``, if any. In the result, ``expected_purchases`` is what as many similar non-recipients
+    bought, ``extra_purchases`` the difference and ``standard_error`` its chance variation if the campaign did nothing.
     """
-    first_sends = messages.groupBy(CAMPAIGN, client_user().alias("user_id")).agg(
-        F.min("sent_at").alias("sent_at")
-    ).dropna()
-    sent_at = F.col("sent_at")
-    sends = materialize(first_sends.withColumns({"day": sent_at.cast("date"), "month": month_number(sent_at)}))
-    kinds = materialize(_kinds(users, actions, sends, months=sends.agg(F.collect_set("month")).first()[0]))
-    recipients = materialize(keep_known(sends, CAMPAIGN, campaigns, CAMPAIGN).join(kinds, ["user_id", "month"]))
-
-    orders = actions.where(F.col("event_type") == PURCHASE).groupBy("user_id", "event_time")
-    purchases = materialize(orders.agg(F.count("*").alias("bought")).dropna())
-    outcomes = materialize(_outcomes(purchases, kinds, days))
-
-    cells = _with_other_figures(_own_figures(recipients, purchases, days), recipients, kinds, outcomes)
-    return campaigns.select(CAMPAIGN, "channel").join(_estimates(cells), CAMPAIGN)
+    window, sent_at = timedelta(days=days), F.col("sent_at")
+    with Scratch(messages.sparkSession) as scratch:
+        users = scratch.save(users.select("user_id", "first_purchase_date"))
+        sends = scratch.save(messages.select(CAMPAIGN, client_user().alias("user_id"), sent_at).dropna())
+        first_sends = sends.groupBy(CAMPAIGN, "user_id").agg(F.min(sent_at).alias("sent_at"))
+        activity = scratch.save(_activity(actions, first_sends))
+
+        def in_strata(rows: DataFrame) -> DataFrame:
+            banded = skew_join(rows, activity, USER_MONTH, "left").fillna({"bands": _IDLE})
+            return scratch.save(_with_customers(banded, users))
+
+        opening = {"month": month_number(sent_at), "minute": _minute(sent_at - F.lit(timedelta.resolution)) + 1}
+        recipients = in_strata(keep_known(first_sends, CAMPAIGN, campaigns, CAMPAIGN).withColumns(opening))
+        affected_months = _months_between(sent_at - F.lit(window), sent_at + F.lit(window))
+        reached = in_strata(sends.select(CAMPAIGN, "user_id", affected_months).distinct())
+        sizes = _stratum_sizes(users, activity, recipients.select("month"))
+        cells = _cells(recipients, reached, in_strata(_changes(actions, window)), sizes, scratch)
+        return materialize(campaigns.select(CAMPAIGN, "channel").join(_estimates(cells), CAMPAIGN))

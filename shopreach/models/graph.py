@@ -18,8 +18,10 @@ from shopreach.operators.merge import update_matched
 from shopreach.schemas import (
     BIGINT,
     BULK_FIELDS,
+    CAMPAIGN,
     LIFECYCLE_FIELDS,
     NUMBER,
+    ROW_ORDER,
     SUBJECT_FIELDS,
     TABLES,
     TEXT,
@@ -27,6 +29,7 @@ from shopreach.schemas import (
     extended,
     record,
 )
+from shopreach.sources.scratch import materialize
 
 # The first column of a vertex set is its key.
 VERTEX_SETS = {
@@ -129,3 +132,18 @@ def property_graph(tables: Frames) -> Frames:
         USER_RECEIVED=lambda: _links(tables["messages"], client_user(), "message_id"),
         PERFORMED_EVENT=lambda: performed_event_edges(tables["events"], tables["users"]),
     )
+
+
+def delivery_graph(tables: Frames) -> Frames:
+    """Just the sets on the path ``Campaign -> Message <- User``, from a single pass over the message log.
+
+    Messages hold only their purchase time, and edges are neither made distinct nor checked against the campaigns.
+    """
+    columns = ["message_id", CAMPAIGN, client_user().alias("user_id"), "purchased_at", ROW_ORDER]
+    log = materialize(tables["messages"].where(F.isnotnull("message_id")).select(columns))
+    return {
+        "Campaign": first_versions(tables["campaigns"]),
+        "Message": first_messages(log.drop(CAMPAIGN, "user_id")),
+        "SENT_MESSAGE": log.select(CAMPAIGN, "message_id").dropna().toDF("src", "dst"),
+        "USER_RECEIVED": log.select("user_id", "message_id").dropna().toDF("src", "dst"),
+    }

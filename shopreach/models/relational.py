@@ -56,6 +56,8 @@ def device_descriptions(raw_messages: DataFrame) -> DataFrame:
     """Per client, the traits from the message that revealed most about the device. Works on a stream too."""
     traits = read_columns(**dict.fromkeys(DEVICE_TRAITS, TEXT))
     sightings = raw_messages.where(F.col("client_id").isNotNull()).select("client_id", *traits, ROW_ORDER)
+    if not sightings.isStreaming:
+        sightings = distinct_versions(sightings)
     return most_complete_per_key(sightings, ["client_id"], DEVICE_TRAITS).drop(ROW_ORDER)
 
 

@@ -43,13 +43,12 @@ def distinct_versions(rows: DataFrame) -> DataFrame:
     return rows.groupBy(rows.drop(ROW_ORDER).columns).agg(F.min(ROW_ORDER).alias(ROW_ORDER))
 
 
-def number_copies(rows: DataFrame, name: str, block_size: int = COPIES_PER_BLOCK) -> DataFrame:
-    """All rows, with identical ones told apart by a number ``name`` that runs from 1.
+def count_out(rows: DataFrame, copies: Column, name: str, block_size: int = COPIES_PER_BLOCK) -> DataFrame:
+    """Each row ``copies`` times, at least once, with a number ``name`` that runs from 1.
 
-    Copies are counted and then written out again. Those beyond the first block are spread over the
-    cluster block by block, so a row with a billion copies is not one task's work.
+    Copies beyond the first block are spread over the cluster block by block, so a billion are not one task's work.
     """
-    counted = rows.groupBy(rows.columns).agg(F.count("*").alias("_copies"))
+    counted = rows.withColumn("_copies", copies.cast("bigint"))
     first_blocks = counted.withColumn("_from", F.lit(1).cast("bigint"))
     further_blocks = (
         counted.where(F.col("_copies") > block_size)
@@ -58,3 +57,9 @@ def number_copies(rows: DataFrame, name: str, block_size: int = COPIES_PER_BLOCK
     )
     numbers = F.sequence("_from", F.least("_copies", F.col("_from") + block_size - 1))
     return first_blocks.unionByName(further_blocks).select(*rows.columns, F.explode(numbers).alias(name))
+
+
+def number_copies(rows: DataFrame, name: str, block_size: int = COPIES_PER_BLOCK) -> DataFrame:
+    """All rows, with identical ones told apart by a number ``name`` from 1. They are counted and written out again."""
+    counted = rows.groupBy(rows.columns).agg(F.count("*").alias("_count"))
+    return count_out(counted, F.col("_count"), name, block_size).drop("_count")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
@@ -28,10 +28,10 @@ def _with_slices(rows: DataFrame, order: str, slices: int) -> DataFrame:
     return sliced.withColumn(_SLICE, F.col(_SLICE).cast("int")).drop(_PLACE)
 
 
-def running(
-    rows: DataFrame, keys: Sequence[str], order: str, aggregate: Callable[[str], Column], value: Column, name: str
+def running_columns(
+    rows: DataFrame, keys: Sequence[str], order: str, aggregate: Callable[[str], Column], values: Mapping[str, Column]
 ) -> DataFrame:
-    """Add ``name``: the ``aggregate`` of ``value`` over the key's rows up to and including this one.
+    """Add, under each name in ``values``, that value's ``aggregate`` over the key's rows up to and including this one.
 
     ``aggregate`` is ``F.sum``, ``F.min`` or ``F.max``. ``order`` is a non-null number, unique within a key.
 
@@ -41,14 +41,14 @@ def running(
     away, so materialize it first if it is costly.
     """
     slices = max(shuffle_partitions(rows.sparkSession), 2)
-    sliced = _with_slices(rows, order, slices).withColumn(name, value)
+    sliced = _with_slices(rows, order, slices).withColumns(dict(values))
 
     earlier_slices = Window.partitionBy(*keys).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         sliced.groupBy(*keys, _SLICE)
-        .agg(aggregate(name).alias(name))
-        .withColumn(name, aggregate(name).over(earlier_slices))
-        .where(F.isnotnull(name))
+        .agg(*(aggregate(name).alias(name) for name in values))
+        .withColumns({name: aggregate(name).over(earlier_slices) for name in values})
+        .dropna("all", subset=list(values))
     )
     seeded = sliced.unionByName(carried, allowMissingColumns=True)
     if not keys:
@@ -59,7 +59,15 @@ def running(
         .orderBy(F.asc_nulls_first(order))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    return seeded.withColumn(name, aggregate(name).over(so_far)).where(F.col(order).isNotNull()).drop(_SLICE)
+    scanned = seeded.withColumns({name: aggregate(name).over(so_far) for name in values})
+    return scanned.where(F.col(order).isNotNull()).drop(_SLICE)
+
+
+def running(
+    rows: DataFrame, keys: Sequence[str], order: str, aggregate: Callable[[str], Column], value: Column, name: str
+) -> DataFrame:
+    """:func:`running_columns` for a single value."""
+    return running_columns(rows, keys, order, aggregate, {name: value})
 
 
 def number_rows(rows: DataFrame, keys: Sequence[str], order: str, name: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopreach.operators.joins import skew_join
-from shopreach.operators.tiles import TILE_SIDE, pairs_in_tiles
+from shopreach.operators.tiles import TILE_SIDE, fan_out_join
 from shopreach.sources.scratch import materialize
 
 # An element in at most this many sets is cheaper to join on than to look up afterwards.
@@ -24,6 +24,7 @@ COMMON_ABOVE = 32
 def _profiles(members: DataFrame, min_shared: int, min_similarity: Fraction, common_above: int) -> DataFrame:
     """Per set that is large enough: its ``size``, and how many elements it sets ``aside`` above which ``cutoff``.
 
+    The smaller set ``a`` of a pair must share more of itself than the larger ``b``, and so can set more aside.
     The windows run over a set's distinct frequencies, of which there are at most the square root of twice all rows.
     """
     histogram = members.groupBy("set", F.greatest("frequency", F.lit(common_above)).alias("frequency")).count()
@@ -35,21 +36,23 @@ def _profiles(members: DataFrame, min_shared: int, min_similarity: Fraction, com
         }
     )
     size, aside = F.col("size"), F.col("aside")
-    can_be_spared = (aside < min_shared) | (aside * min_similarity.denominator < size * min_similarity.numerator)
-    return (
-        sized.where((size >= min_shared) & can_be_spared)
-        .groupBy("set", "size")
-        .agg(F.min("frequency").alias("cutoff"), F.max("aside").alias("aside"))
-    )
 
+    def prefix(share: Fraction) -> Column:
+        can_be_spared = (aside < min_shared) | (aside * share.denominator < size * share.numerator)
+        cutoff = F.min(F.when(can_be_spared, F.col("frequency"))).alias("cutoff")
+        return F.struct("set", "size", cutoff, F.max(F.when(can_be_spared, aside)).alias("aside"))
+
+    as_smaller, as_larger = prefix(2 * min_similarity / (1 + min_similarity)), prefix(min_similarity)
+    return sized.where(size >= min_shared).groupBy("set", "size").agg(as_smaller.alias("a"), as_larger.alias("b"))
 
-def _candidates(prefixes: DataFrame, min_similarity: Fraction, tile_side: int) -> DataFrame:
-    """Profiles ``a`` and ``b`` of comparable size, with the number of elements ``shared`` by their prefixes."""
-    tiles = F.ceil(F.col("frequency") / tile_side)
-    smaller, larger = F.least("a.size", "b.size"), F.greatest("a.size", "b.size")
+
+def _candidates(profiled: DataFrame, min_similarity: Fraction, tile_side: int) -> DataFrame:
+    """A smaller set ``a`` and a larger ``b`` of comparable size, with the elements ``shared`` by their prefixes."""
+    prefixes = (profiled.where(F.col("frequency") <= F.col(side)["cutoff"]).select("element", side) for side in "ab")
     return (
-        pairs_in_tiles(prefixes, ["element"], "set", ["set", "size", "cutoff", "aside"], tiles)
-        .where(smaller * min_similarity.denominator >= larger * min_similarity.numerator)
+        fan_out_join(*prefixes, ["element"], tile_side)
+        .where(F.struct("a.size", "a.set") < F.struct("b.size", "b.set"))
+        .where(F.col("a.size") * min_similarity.denominator >= F.col("b.size") * min_similarity.numerator)
         .groupBy("a", "b")
         .agg(F.count("*").alias("shared"))
     )
@@ -76,31 +79,29 @@ def overlapping_sets(
     members = materialize(skew_join(memberships, frequencies, ["element"]))
     profiles = materialize(_profiles(members, min_shared, min_similarity, common_above))
     profiled = skew_join(members.where(F.col("frequency") > 1), profiles, ["set"])
-    in_prefix = F.col("frequency") <= F.col("cutoff")
 
     # Up to the lower of a pair's cutoffs both prefixes are complete, so whatever the join has not counted
     # is among the elements that the set with that cutoff put aside.
     a_is_lower = F.col("a.cutoff") <= F.col("b.cutoff")
     lower = F.when(a_is_lower, F.col("a")).otherwise(F.col("b"))
     other = F.when(a_is_lower, F.col("b")).otherwise(F.col("a"))
-    hopeful = materialize(
-        _candidates(profiled.where(in_prefix), min_similarity, tile_side).where(
-            qualifies(F.col("shared") + lower["aside"])
-        )
-    )
-    set_aside = profiled.where(~in_prefix).select("set", "element")
+    candidates = _candidates(profiled, min_similarity, tile_side)
+    hopeful = materialize(candidates.where(qualifies(F.col("shared") + lower["aside"])))
+    set_aside = profiled.where(F.col("frequency") > F.col("a.cutoff")).select("set", "element", "frequency")
     common = members.where(F.col("frequency") > common_above)
     found = (
         skew_join(hopeful.withColumn("set", lower["set"]), set_aside, ["set"])
+        .where(F.col("frequency") > lower["cutoff"])
         .withColumn("set", other["set"])
         .join(common, ["set", "element"], "left_semi")
         .select("a", "b", F.lit(1).alias("shared"))
     )
+    first, second = F.least("a", "b"), F.greatest("a", "b")
     return (
         hopeful.unionByName(found)
         .groupBy("a", "b")
         .agg(F.sum("shared").alias("shared"))
         .where(qualifies(F.col("shared")))
-        .select("a.set", "b.set", "shared", "a.size", "b.size")
+        .select(first["set"], second["set"], "shared", first["size"], second["size"])
         .toDF("set_a", "set_b", "shared", "size_a", "size_b")
     )

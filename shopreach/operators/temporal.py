@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shopreach.functions.measures import false_if_null
 from shopreach.functions.times import epoch_micros, span_micros, time_cell
 from shopreach.operators.joins import skew_join
-from shopreach.operators.ordered import running
+from shopreach.operators.ordered import running, running_columns
 from shopreach.operators.tiles import fan_out_join
 from shopreach.sources.scratch import materialize
 
@@ -104,6 +104,18 @@ def trailing_sum(
     return summed.where(F.col(time).isNotNull()).select(*rows.columns, (F.col(name) - F.col(weight)).alias(name))
 
 
+def totals_until(rows: DataFrame, steps: DataFrame, on: Sequence[str], instant: str) -> DataFrame:
+    """Give each row the sums of the further columns of its key's ``steps`` up to and including its ``instant``.
+
+    Instants are whole numbers. A sum is null before the first step, and rows with a null key or instant are left out.
+    """
+    place = [*on, instant]
+    values = steps.drop(*place).columns
+    both = steps.unionByName(rows.select(place), allowMissingColumns=True).dropna(subset=place)
+    timeline = materialize(both.groupBy(place).agg(*(F.sum(name).alias(name) for name in values)))
+    return skew_join(rows, running_columns(timeline, on, instant, F.sum, {name: F.col(name) for name in values}), place)
+
+
 def merge_spans(
     spans: DataFrame, keys: Sequence[str], start: str, end: str, gap: timedelta, sums: Sequence[str]
 ) -> DataFrame:

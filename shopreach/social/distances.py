@@ -1,70 +1,41 @@
-"""Distances from a set of users, by breadth-first search that learns to leap along chains."""
+"""Distances from a set of users, by a breadth-first search that moves only its frontier."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import chain, repeat
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopreach.frames import union_all
-from shopreach.operators.joins import skew_join
 from shopreach.social.network import Network
-from shopreach.sources.scratch import Scratch
+from shopreach.sources.scratch import Scratch, materialize
 
-# Most social graphs are settled after this many steps, and never pay for leaps.
-STEPS_BEFORE_LEAPING = 12
 
-
-def _leaps(network: Network, scratch: Scratch) -> Iterator[DataFrame]:
-    """Links of length 2, 3, 5, 9 and so on along chains, that is, through users who have exactly two friends.
-
-    A walk is stored as its first and last edge, so that two walks join where one's last is the other's first.
-    """
-    inner = (
-        network.edges.groupBy("src")
-        .agg(F.min("dst").alias("low"), F.max("dst").alias("high"), F.count("*").alias("friends"))
-        .where(F.col("friends") == 2)
-    )
-    walks = union_all(
-        inner.select(F.array(before, "src").alias("first"), F.array("src", after).alias("last"))
-        for before, after in (("low", "high"), ("high", "low"))
-    )
-    for doubling in range(network.users.count().bit_length()):
-        walks = scratch.save(walks)
-        if walks.isEmpty():
-            return
-        yield walks.select(F.col("first")[0], F.col("last")[1], F.lit(2**doubling + 1)).toDF("src", "dst", "length")
-        walks = walks.toDF("first", "joint").join(walks.toDF("joint", "last"), "joint").drop("joint")
-
-
-def _relax(routes: DataFrame, links: DataFrame) -> DataFrame:
-    """Offer every route that just ``improved`` to the users it links to, and keep each user's best."""
-    frontier = routes.where("improved").withColumnRenamed("user_id", "src")
-    offers = skew_join(links, frontier, ["src"]).select(
-        F.col("dst").alias("user_id"), (F.col("hops") + F.col("length")).alias("hops"), "nearest_user_id", "improved"
-    )
-    # An offer that only equals the standing route sorts after it, and so improves nothing.
-    best = F.min(F.struct("hops", "nearest_user_id", "improved")).alias("best")
-    standing = routes.withColumn("improved", F.lit(False))
-    return standing.unionByName(offers).groupBy("user_id").agg(best).select("user_id", "best.*")
-
-
-def nearest_source(network: Network, sources: DataFrame, steps_before_leaping: int = STEPS_BEFORE_LEAPING) -> DataFrame:
+def nearest_source(network: Network, sources: DataFrame) -> DataFrame:
     """Every user's ``hops`` to the nearest of the users in ``sources``, and the smallest such user's id.
 
-    Both are null where no source can be reached. Only users whose answer just improved pass it on, and the
-    search runs until none does. A chain would cost a step per user, so a long search adds leaps along chains.
+    Both are null where no source can be reached. Each layer of users is written once. As friendship is mutual, a
+    layer's friends are in the layer before, the same one or the next, so users settled earlier are never looked at
+    again, and the friend lists stay where they are. The search takes as many steps as the greatest distance.
     """
-    scratch = Scratch(network.spark)
-    start = {"hops": F.lit(0), "nearest_user_id": F.col("user_id"), "improved": F.lit(True)}
-    routes = scratch.save(sources.select("user_id").withColumns(start))
-    links = network.edges.withColumn("length", F.lit(1))
-    leaps = chain(repeat(None, steps_before_leaping), _leaps(network, scratch))
-
-    while not routes.where("improved").isEmpty():
-        if (longer := next(leaps, None)) is not None:
-            links = links.unionByName(longer)
-        routes = scratch.replace(routes, _relax(routes, links))
-    return network.users.join(routes.drop("improved"), "user_id", "left")
+    blocks, counts = network.friend_blocks.persist(), network.friend_counts.repartition("user_id").persist()
+    try:
+        with Scratch(network.spark) as scratch:
+            offers = sources.select("user_id", F.col("user_id").alias("nearest_user_id"))
+            read, recent = network.spark.read.schema(offers.schema).parquet, []
+            for hops in count():
+                # A user who is settled already brings a null, which no offer outweighs.
+                for layer in recent:
+                    offers = offers.unionByName(layer.select("user_id"), allowMissingColumns=True)
+                best = F.when(F.count("nearest_user_id") == F.count("*"), F.min("nearest_user_id"))
+                path = scratch.path(f"hops={hops}")
+                offers.groupBy("user_id").agg(best.alias("nearest_user_id")).dropna().write.parquet(path)
+                recent = [*recent[-1:], read(path)]
+                if recent[-1].isEmpty():
+                    break
+                offers = network.pass_to_friends(counts.join(recent[-1], "user_id"), "nearest_user_id")
+            reached = read(scratch.folder).select("user_id", F.col("hops").cast("int"), "nearest_user_id")
+            return materialize(network.users.join(reached, "user_id", "left"))
+    finally:
+        blocks.unpersist()
+        counts.unpersist()

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopreach.analytics.conversion import campaign_contacts
+from shopreach.operators.circles import CIRCLE, circles
+from shopreach.operators.dedup import count_out
 from shopreach.operators.joins import keep_known, skew_join
 from shopreach.operators.ordered import number_rows
 from shopreach.operators.ranking import POSITION, top_k
@@ -14,8 +16,8 @@ from shopreach.schemas import CAMPAIGN, PURCHASE
 from shopreach.social.network import Network
 from shopreach.sources.scratch import materialize
 
-# A user who bought more products than this does not send the whole list to every friend.
-HEAVY_BUYER_ABOVE = 200
+# Joining friendships with purchases directly makes at most this many rows for each row of the two.
+COPIES_PER_ROW = 200
 
 
 def friend_audiences(network: Network, messages: DataFrame, campaigns: DataFrame) -> DataFrame:
@@ -32,40 +34,47 @@ def friend_audiences(network: Network, messages: DataFrame, campaigns: DataFrame
     )
 
 
+def _ranked_per_circle(counts: DataFrame) -> DataFrame:
+    """Add each product's ``place`` in its circle, by ``buyers`` and then id, without sorting a circle in one task."""
+    tier = [CIRCLE, "buyers"]
+    ahead = F.sum("count").over(Window.partitionBy(CIRCLE).orderBy(F.desc("buyers"))) - F.col("count")
+    tiers = counts.groupBy(tier).count().select(*tier, ahead.alias("ahead"))
+    placed = skew_join(number_rows(counts, tier, "product_id", "place"), tiers, tier)
+    return placed.select(CIRCLE, "product_id", (F.col("ahead") + F.col("place")).alias("place"))
+
+
 def products_from_friends(
-    network: Network, actions: DataFrame, k: int = 5, heavy_above: int = HEAVY_BUYER_ABOVE
+    network: Network, actions: DataFrame, k: int = 5, copies_per_row: int = COPIES_PER_ROW
 ) -> DataFrame:
     """Per user, the ``k`` products that most of their friends bought and they did not; ties go to the lowest id.
 
-    A popular heavy buyer would multiply their friends by their products. So each user's heaviest friend is left
-    out of the join and accounted for exactly in two cheap ways. Products that other friends propose are looked
-    up in that friend's list. The rest all have one buyer, so only the lowest few ids of the list can win.
+    A *hub*, who has both many friends and many products, would multiply the two. So users with the same hubs among
+    their friends form a circle, whose products are counted and ranked once. A product that no other friend proposes
+    can win only from the top of that ranking. The result does not depend on who counts as a hub.
     """
     pair = ["user_id", "product_id"]
     bought = materialize(actions.where(F.col("event_type") == PURCHASE).select(pair).dropna().distinct())
     sizes = bought.groupBy("user_id").agg(F.count("*").alias("size"))
     friends, friends_bought = network.edges.toDF("user_id", "friend"), bought.toDF("friend", "product_id")
+    is_hub = F.least("size", "friend_count") > copies_per_row
+    hubs = materialize(sizes.join(network.friend_counts, "user_id").where(is_hub).select("user_id").toDF("friend"))
 
-    heavy = sizes.where(F.col("size") > heavy_above).withColumnRenamed("user_id", "friend")
-    heavy_bought = materialize(skew_join(friends_bought, heavy, ["friend"], "left_semi"))
-    heaviest = materialize(
-        skew_join(friends, heavy, ["friend"]).groupBy("user_id").agg(F.max_by("friend", "size").alias("friend"))
-    )
-
-    proposed = fan_out_join(friends.join(heaviest, ["user_id", "friend"], "left_anti"), friends_bought, ["friend"])
-    enough_places = F.sequence(F.lit(1), k + F.coalesce("size", F.lit(0)))
-    places = heaviest.join(sizes, "user_id", "left").withColumn("place", F.explode(enough_places))
-    lowest = skew_join(places, number_rows(heavy_bought, ["friend"], "product_id", "place"), ["friend", "place"])
+    members, circle_hubs = circles(keep_known(friends, "friend", hubs, "friend"), "user_id", "friend")
+    from_hubs = fan_out_join(circle_hubs, keep_known(friends_bought, "friend", hubs, "friend"), ["friend"])
+    hub_counts = materialize(from_hubs.groupBy(CIRCLE, "product_id").agg(F.count("*").alias("buyers")))
+    places = count_out(members.join(sizes, "user_id", "left"), k + F.coalesce("size", F.lit(0)), "place")
+    leading = skew_join(places, _ranked_per_circle(hub_counts), [CIRCLE, "place"])
 
+    proposed = fan_out_join(skew_join(friends, hubs, ["friend"], "left_anti"), friends_bought, ["friend"])
     candidates = (
-        proposed.select(*pair, F.lit(1).alias("buyers"))
-        .union(lowest.select(*pair, F.lit(0)))
+        proposed.select(*pair, F.lit(1).alias("others"))
+        .union(leading.select(*pair, F.lit(0)))
         .groupBy(pair)
-        .agg(F.sum("buyers").alias("buyers"))
+        .agg(F.sum("others").alias("others"))
         .join(bought, pair, "left_anti")
     )
-    with_friend = skew_join(candidates, heaviest, ["user_id"], "left")
-    looked_up = skew_join(with_friend, heavy_bought.withColumn("also", F.lit(1)), ["friend", "product_id"], "left")
-    counted = looked_up.select(*pair, (F.col("buyers") + F.coalesce("also", F.lit(0))).alias("friend_buyers"))
+    in_circle = skew_join(candidates, members, ["user_id"], "left")
+    looked_up = skew_join(in_circle, hub_counts, [CIRCLE, "product_id"], "left")
+    counted = looked_up.select(*pair, (F.col("others") + F.coalesce("buyers", F.lit(0))).alias("friend_buyers"))
     best = top_k(counted, ["user_id"], [F.desc("friend_buyers"), "product_id"], k)
     return best.select("user_id", POSITION, "product_id", "friend_buyers")

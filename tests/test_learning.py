@@ -12,10 +12,11 @@ import pytest
 from shopreach.learning import queries, segments
 from shopreach.learning.recommender import TasteModel
 from shopreach.schemas import MESSAGE_TIMES
+from shopreach.session import changed_settings
 from shopreach.sources.csv_files import read_csv
 from shopreach.sources.publishing import current
 from tests import shops
-from tests.support import assert_rows, expected_records, frame, settings
+from tests.support import assert_rows, expected_records, frame
 
 CUTOFF = datetime(2024, 6, 1)
 
@@ -138,7 +139,7 @@ def test_segments_are_tight_repeatable_and_reusable(spark, sample_shop, tmp_path
     points = np.log1p(table[:, 1:5])
     assert set(table[:, 5]) == set(range(6))
     assert spread(points, table[:, 5]) < 1.08 * best_spread(points)
-    with settings(spark, {"spark.sql.shuffle.partitions": "7"}):
+    with changed_settings(spark, {"spark.sql.shuffle.partitions": "7"}):
         assert_rows(queries.shopper_segments(spark, sample_shop), rows)
 
     newcomers = frame(spark, list(segments.COUNTS), [(0, 0, 0, 1), (900, 200, 90, 100)])
@@ -194,7 +195,7 @@ def test_uplift_finds_a_planted_effect_and_sees_through_targeting(spark, tmp_pat
 
 
 def test_uplift_by_hand(spark, tmp_path):
-    """Of four alike users one is messaged and buys twice; the other three buy once between them."""
+    """Of four alike users one is messaged and buys twice; so do the other three between them in that week."""
     users = [{"client_id": shops.client(user)} for user in (1, 2, 3, 4)]
     send = {"campaign_id": 1, "message_type": "bulk", "sent_at": "2024-03-05 09:00:00"}
     times = [(1, "2024-03-05 08:00:00"), (1, "2024-03-06"), (1, "2024-03-06"), (2, "2024-03-11"), (3, "2024-03-12")]
@@ -204,8 +205,27 @@ def test_uplift_by_hand(spark, tmp_path):
         "raw_events": [{"user_id": user, "event_type": "purchase", "event_time": time} for user, time in times],
     }
     data_dir = shops.write_shop(tmp_path, {name: shops.numbered(rows) for name, rows in exports.items()})
-    error = math.sqrt(np.var([2, 1, 0, 0], ddof=1) * (1 + 1 / 3))
+    error = math.sqrt(np.var([2, 1, 1, 0], ddof=1) * (1 + 1 / 3))
     assert_rows(
         queries.campaign_uplift(spark, data_dir),
-        [("bulk_1", "sms", 1, 1, 2, 1 / 3, 5 / 3, error, 5.0), ("bulk_2", "sms", 4, 0, 0, None, None, None, None)],
+        [("bulk_1", "sms", 1, 1, 2, 2 / 3, 4 / 3, error, 2.0), ("bulk_2", "sms", 4, 0, 0, None, None, None, None)],
     )
+
+
+def test_uplift_gives_both_groups_the_same_window(spark, tmp_path):
+    """Everybody buys just before the message, just before its week ends and just after. Half of them got it."""
+    users, times = range(1, 201), ["2024-03-05 10:00:00", "2024-03-12 10:00:00", "2024-03-12 19:00:00"]
+    send = {"campaign_id": 1, "message_type": "bulk", "sent_at": "2024-03-05 18:00:00"}
+    exports = {
+        "raw_campaigns": [{"id": 1, "campaign_type": "bulk", "channel": "sms"}],
+        "raw_first_purchase": [{"client_id": shops.client(user)} for user in users],
+        "raw_messages": [send | {"client_id": shops.client(user)} for user in users[:100]],
+        "raw_events": [
+            {"user_id": user, "event_type": "purchase", "event_time": time}
+            for user in users
+            for place, time in enumerate(times)
+            for _ in range(2**place)
+        ],
+    }
+    data_dir = shops.write_shop(tmp_path, {name: shops.numbered(rows) for name, rows in exports.items()})
+    assert_rows(queries.campaign_uplift(spark, data_dir), [("bulk_1", "sms", 100, 100, 200, 200.0, 0.0, 0.0, 0.0)])

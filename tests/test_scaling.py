@@ -2,11 +2,12 @@
 
 import re
 from datetime import timedelta
+from fractions import Fraction
 
 import pytest
 from pyspark.sql import functions as F
 
-from shopreach.analytics import conversion, favourites
+from shopreach.analytics import attribution, conversion, favourites
 from shopreach.catalogue import QUERIES
 from shopreach.models.shop import Shop
 from shopreach.operators import overlap
@@ -15,7 +16,9 @@ from shopreach.operators.joins import skew_join
 from shopreach.operators.ordered import number_rows
 from shopreach.operators.temporal import trailing_sum
 from shopreach.operators.tiles import fan_out_join
-from tests.support import assert_rows, expected_rows, physical_plan, settings
+from shopreach.session import changed_settings
+from tests.shops import client
+from tests.support import assert_rows, physical_plan
 
 ROWS = 60_000
 
@@ -32,7 +35,7 @@ AS_IF_LARGE = {
 @pytest.fixture
 def skewed(spark):
     """Rows of which every other one has the key 0."""
-    with settings(spark, AS_IF_LARGE):
+    with changed_settings(spark, AS_IF_LARGE):
         yield spark.range(ROWS, numPartitions=16).withColumn("key", F.col("id") * (F.col("id") % 2))
 
 
@@ -108,11 +111,40 @@ def test_document_queries_never_build_friend_arrays(spark, tiny_shop):
     assert "raw_friends" not in physical_plan(favourites.favourites_from_documents(Shop(spark, tiny_shop).documents))
 
 
-@pytest.mark.parametrize("crowded_above", [0, 1, 5])
-def test_counting_crowded_messages_whole_changes_no_result(spark, odd_shop, crowded_above):
-    graph = Shop(spark, odd_shop).graph
-    result = conversion.ranked_conversion(conversion.graph_counts(graph, crowded_above), graph["Campaign"])
-    assert_rows(result, expected_rows("campaign_conversion_graph", odd_shop))
+def test_two_crawlers_in_every_audience_propose_no_pairs(spark, monkeypatch):
+    own = [F.col("id") * 3 + place for place in range(3)]
+    audiences = spark.range(50_000).select("id", F.explode(F.array(F.lit(-1), F.lit(-2), *own))).toDF("set", "element")
+    twin = audiences.where("set = 0").withColumn("set", F.lit(-1).cast("bigint"))
+    candidates, proposed = overlap._candidates, []
+    monkeypatch.setattr(overlap, "_candidates", lambda *given: proposed.append(candidates(*given)) or proposed[0])
+    assert_rows(overlap.overlapping_sets(audiences.union(twin), 2, Fraction(3, 10)), [(-1, 0, 5, 5, 5)])
+    assert proposed[0].count() == 1
+
+
+def test_a_busy_buyer_does_not_multiply_clicks_by_purchases(spark):
+    at = F.lit("2024-01-01").cast("timestamp_ntz") + F.col("id") * F.lit(timedelta(seconds=1))
+    clicks = spark.range(ROWS).select(F.expr("string(id)"), F.lit(client(1)), F.expr("string(id % 2)"), at)
+    purchases = spark.range(ROWS, 2 * ROWS).select("id", F.lit("purchase"), F.lit(1).cast("bigint"), at, F.lit(3))
+    credit = attribution.multi_touch_credit(
+        purchases.toDF("row_ord", "event_type", "user_id", "event_time", "price"),
+        clicks.toDF("message_id", "client_id", "campaign_type_id", "clicked_first_time_at"),
+    )
+    shared = (ROWS, ROWS / 2, ROWS * 1.5)
+    assert_rows(credit, [(True, "0", *shared, 0, 0), (True, "1", *shared, ROWS, 3 * ROWS)])
+
+
+def test_three_placeholder_ids_do_not_multiply_campaigns_by_users(spark):
+    """The bits of a number tell which ids its user or campaign holds, and the first id is purchased."""
+    bits = spark.range(80_000).withColumn("bit", F.explode(F.lit([1, 2, 4])))
+    held = bits.where("id & bit > 0").select("id", F.col("bit").cast("string"))
+    graph = {
+        "Message": spark.sql("SELECT '1' AS message_id, localtimestamp() AS purchased_at"),
+        "SENT_MESSAGE": held.withColumn("id", F.col("id").cast("string")),
+        "USER_RECEIVED": held,
+    }
+    counts = conversion.graph_counts(graph).select(F.col("campaign_type_id").cast("int") % 8, *conversion.COUNTS)
+    reach = {1: 40_000, 2: 60_000, 3: 70_000}
+    assert_rows(counts.distinct(), [(ids, reach[ids.bit_count()], ids % 2 * 40_000) for ids in range(1, 8)])
 
 
 def test_a_placeholder_id_does_not_multiply_campaigns_by_users(spark):

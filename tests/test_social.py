@@ -3,12 +3,15 @@
 import random
 from collections import Counter, defaultdict
 from itertools import combinations, pairwise
+from math import gcd
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from shopreach.models.relational import user_friends
 from shopreach.models.shop import Shop
+from shopreach.session import changed_settings
 from shopreach.social import targeting
 from shopreach.social.communities import communities
 from shopreach.social.components import components
@@ -16,7 +19,7 @@ from shopreach.social.distances import nearest_source
 from shopreach.social.influence import influence
 from shopreach.social.network import Network
 from shopreach.social.triangles import triangles
-from tests.support import assert_rows, expected_rows, frame, settings
+from tests.support import assert_rows, expected_rows, frame
 
 CIRCLES = [range(start, start + 12) for start in range(0, 240, 12)]
 CELEBRITY = 999
@@ -36,10 +39,14 @@ def reported_pairs():
     return [*map(tuple, pairs), (4000, 4000), (4000, None), (4000, 777777), (777777, 1)]
 
 
+def network_of(spark, users, pairs):
+    friendships = user_friends(frame(spark, "a bigint, b bigint", pairs))
+    return Network({"users": frame(spark, "user_id bigint", zip(users)), "user_friends": friendships}, block_size=50)
+
+
 @pytest.fixture(scope="module")
 def network(spark):
-    pairs = user_friends(frame(spark, "a bigint, b bigint", reported_pairs()))
-    return Network({"users": frame(spark, "user_id bigint", zip(USERS)), "user_friends": pairs}, block_size=50)
+    return network_of(spark, USERS, reported_pairs())
 
 
 @pytest.fixture(scope="module")
@@ -72,7 +79,7 @@ def test_components(network, friends):
     assert_rows(components(network), [(user, min(others), len(others)) for user, others in reachable.items()])
 
 
-def test_distances_are_exact_far_along_chains(spark, network, friends):
+def test_distances_are_exact_far_along_chains_and_a_long_ladder(spark, friends):
     sources = [5, 17, 1200, 2003, 2023, 4000]
     tables = {source: distances_from(source, friends) for source in sources}
     expected = [
@@ -80,7 +87,12 @@ def test_distances_are_exact_far_along_chains(spark, network, friends):
         for user in USERS
     ]
     assert max(row[1] or 0 for row in expected) > 90
-    assert_rows(nearest_source(network, frame(spark, "user_id bigint", zip(sources)), steps_before_leaping=2), expected)
+
+    ladder = range(5000, 5200)
+    expected += [(user, place // 2 + place % 2, ladder[0]) for place, user in enumerate(ladder)]
+    pairs = [*reported_pairs(), *zip(ladder, ladder[2:]), *zip(ladder[::2], ladder[1::2])]
+    starts = frame(spark, "user_id bigint", zip([*sources, ladder[0]]))
+    assert_rows(nearest_source(network_of(spark, [*USERS, *ladder], pairs), starts), expected)
 
 
 def test_influence_is_within_its_tolerance_of_the_solved_equations(network, friends):
@@ -112,7 +124,7 @@ def test_communities_rival_the_planted_circles_and_ignore_partitioning(spark, ne
     edges = [(user, friend) for user in USERS for friend in friends[user]]
     planted = {user: user // 12 if user < 240 else 100 + user // 50 for user in USERS}
     assert modularity({row.user_id: row.community_id for row in rows}, edges) > 0.9 * modularity(planted, edges)
-    with settings(spark, {"spark.sql.shuffle.partitions": "3", "spark.sql.adaptive.enabled": "false"}):
+    with changed_settings(spark, {"spark.sql.shuffle.partitions": "3", "spark.sql.adaptive.enabled": "false"}):
         assert_rows(communities(network), rows)
 
 
@@ -123,12 +135,43 @@ def test_communities_do_not_stall_where_everybody_wants_the_same_group(spark):
     assert_rows(found.select("user_id", "community_id"), [(user, user // 40 * 40) for user in range(80)])
 
 
+@pytest.mark.parametrize("circle_size, friends_each, noise", [(100, 8, 0.25), (25, 4, 0.3)])
+def test_communities_rival_sparse_and_noisy_planted_circles(spark, circle_size, friends_each, noise):
+    draw, size = random.Random(3), 1_000
+
+    def friend_of(user):
+        inside = user - user % circle_size + draw.randrange(circle_size)
+        return draw.randrange(size) if draw.random() < noise else inside
+
+    pairs = [(user, friend_of(user)) for user in range(size) for _ in range(friends_each // 2)]
+    graph = network_of(spark, range(size), pairs)
+    found, edges = dict(communities(graph).select("user_id", "community_id").collect()), graph.edges.collect()
+    assert modularity(found, edges) > 0.85 * modularity({user: user // circle_size for user in range(size)}, edges)
+
+
 def test_communities_of_a_realistic_graph_have_high_modularity(spark, sample_shop):
     found = communities(Network(Shop(spark, sample_shop).tables)).select("user_id", "community_id")
     assert modularity(dict(found.collect()), expected_rows("friendships", sample_shop)) > 0.7
 
 
-def test_setting_heavy_buyers_aside_changes_no_recommendation(spark, sample_shop):
+def test_ranking_by_circles_of_hubs_changes_no_recommendation(spark, sample_shop):
     shop = Shop(spark, sample_shop)
-    lists = targeting.products_from_friends(Network(shop.tables), shop.actions, heavy_above=2)
+    lists = targeting.products_from_friends(Network(shop.tables), shop.actions, copies_per_row=2)
     assert_rows(lists, expected_rows("friend_product_recommendations", sample_shop))
+
+
+def test_three_popular_heavy_buyers_do_not_multiply_friends_by_products(spark):
+    """Hub ``h`` is a friend of every ``h``-th user and bought every ``h``-th product. User 6 has product 0 already."""
+    size = 30_000
+    multiples = spark.range(size).withColumn("hub", F.explode(F.lit([1, 2, 3]))).where("id % hub = 0")
+    multiples = multiples.select(F.col("hub").cast("bigint"), "id")
+    friendships = user_friends(multiples.where("id > 3"))
+    graph = Network({"users": spark.range(size).toDF("user_id"), "user_friends": friendships})
+    bought = multiples.union(spark.sql("SELECT 6, 0")).toDF("user_id", "product_id")
+    lists = targeting.products_from_friends(graph, bought.withColumn("event_type", F.lit("purchase"))).collect()
+
+    def expected(user):
+        step = gcd(user, 6)
+        return [(user, place + 1, (place + (user == 6)) * step, {1: 1, 6: 3}.get(step, 2)) for place in range(5)]
+
+    assert sorted(row for row in lists if row.user_id > 3) == [row for user in range(4, size) for row in expected(user)]
