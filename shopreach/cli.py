@@ -4,19 +4,25 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopreach.analytics import conversion, favourites, summaries
 from shopreach.catalogue import QUERIES
+from shopreach.frames import row_counts
 from shopreach.models.shop import Shop
-from shopreach.plans import cleaning, document_files, document_store, graph_store, layout, warehouse
-from shopreach.plans.refresh import STAGES, Refresh
+from shopreach.plans import cleaning, document_files, document_store, erasure, graph_store, layout, warehouse
+from shopreach.plans.indexed_warehouse import load_indexed, read_indexed
+from shopreach.plans.refresh import STAGES, ChangedInputError, Refresh
 from shopreach.plans.reports import PREVIEW_ROWS, preview, write_campaign_report
+from shopreach.plans.restoration import restore_tables
+from shopreach.plans.stores import Stores, differences
 from shopreach.quality.constraints import ConstraintError
 from shopreach.quality.profiling import with_inferred_types
 from shopreach.session import start_session
@@ -39,6 +45,7 @@ SOURCES = {
     "exports": (lambda spark, folder: Shop(spark, folder).tables, "tables"),
     "cleaned": (cleaning.read_cleaned, "tables"),
     "warehouse": (lambda spark, folder: warehouse.read_warehouse(Namespace.at(spark, folder)), "tables"),
+    "indexed": (lambda spark, folder: read_indexed(Namespace.at(spark, folder)), "tables"),
     "documents": (lambda spark, folder: document_store.read_store(Namespace.at(spark, folder)), "documents"),
     "graph": (graph_store.read_graph, "graph"),
 }
@@ -65,6 +72,15 @@ def _namespace(spark: SparkSession, args: argparse.Namespace) -> Namespace:
     return Namespace.at(spark, args.output, args.namespace)
 
 
+def _json_file(path: str) -> dict[str, list[str]]:
+    return json.loads(Path(path).read_text("utf-8"))
+
+
+def _collection_files(spark: SparkSession, args: argparse.Namespace) -> dict[str, list[str]]:
+    listed = {name: [child(args.input, file) for file in files] for name, files in (args.files or {}).items()}
+    return document_files.collection_folders(spark, args.input) | listed
+
+
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run every stage from raw exports to both answers, resuming an unfinished refresh."""
     return Refresh(spark, args.input, args.output, args.namespace).run(args.stop_after)
@@ -77,7 +93,13 @@ def _clean(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _load_warehouse(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load cleaned tables into a warehouse under its constraints."""
-    return warehouse.load_warehouse(args.input, _namespace(spark, args), args.strict, args.replace)
+    files = cleaning.cleaned_files(spark, args.input, args.columns)
+    return warehouse.load_files(files, _namespace(spark, args), args.strict, args.replace)
+
+
+def _load_indexed(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Reload a warehouse from cleaned tables and arrange it for all its join keys."""
+    return load_indexed(cleaning.cleaned_files(spark, args.input, args.columns), _namespace(spark, args))
 
 
 def _arrange(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -95,7 +117,27 @@ def _export_documents(spark: SparkSession, args: argparse.Namespace) -> DataFram
 
 def _load_documents(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Reload the document store from exported JSON."""
-    return document_store.load_store(args.input, _namespace(spark, args))
+    delivered = document_files.read_listed_files(spark, _collection_files(spark, args))
+    return document_store.store_collections(delivered, _namespace(spark, args))
+
+
+def _restore_tables(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Restore the ten relational tables from exported JSON."""
+    return row_counts(restore_tables(spark, _collection_files(spark, args), args.output))
+
+
+def _reconcile(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """List what the three stores of a refresh hold in different numbers."""
+    return differences(Stores.at(spark, args.input))
+
+
+def _erase(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Erase the users of INPUT/erasure_requests from the three stores of a refresh, and name what is left to purge."""
+    stores = Stores.at(spark, args.output)
+    report = erasure.erase(Shop(spark, args.input).raw["erasure_requests"], stores)
+    for folder in erasure.folders_to_purge(stores):
+        print(f"shopreach: the erasure is complete once this is removed: {folder}", file=sys.stderr)
+    return report
 
 
 def _load_graph(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -133,9 +175,10 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _summarize(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Give the mean and standard deviation of every column, per file of a folder of CSV measurements."""
-    measurements = read_csv(spark, args.input)
-    metrics = measurements.columns
-    numbers = measurements.select(F.col("_metadata.file_name"), *(F.col(name).try_cast("double") for name in metrics))
+    measurements = read_csv(spark, args.input, file="file_name")
+    metrics = measurements.drop("file_name").columns
+    file_name = F.substring_index("file_name", "/", -1).alias("file_name")
+    numbers = measurements.select(file_name, *(F.col(name).try_cast("double") for name in metrics))
     summary = summaries.summarize_metrics(numbers, ["file_name"], metrics)
     return (summaries.mean_matrix(summary, ["file_name"], metrics) if args.matrix else summary).orderBy("file_name")
 
@@ -159,6 +202,9 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Start or resume a streaming job on the files that arrive in INPUT/raw_messages and INPUT/raw_events."""
     job_class, static, arriving = STREAMS[args.name]
     job = job_class(spark, args.output, *read_exports(spark, args.input, static).values())
+    if args.csv and isinstance(job, MessageVertices):
+        job.start_on_csv(child(args.input, *arriving), args.files_per_batch, args.every).awaitTermination()
+        return job.result()
     read = csv_stream if args.csv else parquet_stream
     streams = [read(spark, child(args.input, name), EXPORTS[name], args.files_per_batch) for name in arriving]
     job.start(*streams, every=args.every).awaitTermination()
@@ -191,9 +237,14 @@ def build_parser() -> argparse.ArgumentParser:
     load = publishing(_load_warehouse)
     load.add_argument("--strict", action="store_true", help="fail, loading nothing, if any row is rejected")
     load.add_argument("--replace", action="store_true", help="replace earlier loads instead of appending")
+    for loading in (load, publishing(_load_indexed)):
+        loading.add_argument("--columns", type=_json_file, help="a JSON file with each table's columns by position")
     publishing(_arrange).add_argument("--buckets", type=int)
     command(_export_documents, "input", "output")
-    publishing(_load_documents)
+    for reading in (publishing(_load_documents), command(_restore_tables, "input", "output")):
+        reading.add_argument("--files", type=_json_file, help="a JSON file with each collection's files under INPUT")
+    command(_reconcile, "input", rows=PREVIEW_ROWS)
+    command(_erase, "input", "output")
     command(_import_events, "input", "output", rows=PREVIEW_ROWS)
     command(_load_graph, "input", "output")
     command(_report, "input", "output")
@@ -236,7 +287,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         if "input" in args and not exists(spark, args.input):
             raise FileNotFoundError(f"{args.input} does not exist")
         preview(args.run(spark, args), args.rows, args.save)
-    except (ConstraintError, MissingColumnError, FileNotFoundError) as error:
+    except (ChangedInputError, ConstraintError, MissingColumnError, FileNotFoundError) as error:
         print(f"shopreach: {error}", file=sys.stderr)
         return 1
     return 0

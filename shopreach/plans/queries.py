@@ -5,21 +5,25 @@ Without an ``output_dir`` the job publishes to a new folder that lasts as long a
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopreach.models.documents import COLLECTIONS
 from shopreach.models.shop import Shop
-from shopreach.plans import cleaning, document_files, layout, maintenance
+from shopreach.plans import cleaning, document_files, indexed_warehouse, layout, maintenance, restoration
 from shopreach.plans.document_store import load_store
+from shopreach.plans.erasure import erase
 from shopreach.plans.graph_store import load_graph
 from shopreach.plans.reports import write_campaign_report
+from shopreach.plans.stores import Stores, differences
 from shopreach.plans.warehouse import load_warehouse
-from shopreach.schemas import MESSAGE_TIMES, ROW_ORDER
+from shopreach.schemas import MESSAGE_TIMES, ROW_ORDER, TABLES
 from shopreach.sources.catalog import Namespace
 from shopreach.sources.filesystem import child
 from shopreach.sources.publishing import new_version
-from shopreach.sources.scratch import output_folder
+from shopreach.sources.scratch import Scratch, output_folder
 
 
 def _cleaned_files(spark: SparkSession, data_dir: str, folder: str) -> str:
@@ -84,6 +88,43 @@ def load_property_graph(spark: SparkSession, data_dir: str, output_dir: str | No
     return load_graph(spark, _cleaned_files(spark, data_dir, folder), child(folder, "graph"))
 
 
+def indexed_warehouse_answers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load the warehouse by stated column lists, arrange it for its join keys, and answer both questions from it."""
+    folder = output_folder(spark, output_dir)
+    columns = {name: table.columns + [ROW_ORDER] * table.ordered for name, table in TABLES.items()}
+    files = cleaning.cleaned_files(spark, _cleaned_files(spark, data_dir, folder), columns)
+    warehouse = Namespace.at(spark, child(folder, "warehouse"))
+    indexed_warehouse.load_indexed(files, warehouse)
+    return indexed_warehouse.both_answers(warehouse)
+
+
+def restore_tables_from_documents(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Export the collections, restore the ten tables from the files, and count the rows that were lost or added."""
+    shop = Shop(spark, data_dir)
+    with Scratch(spark) as scratch:
+        document_files.export_collections(spark, shop.documents, scratch.folder)
+        exported = document_files.read_collections(spark, scratch.folder)
+        files = {name: [unquote(file) for file in documents.inputFiles()] for name, documents in exported.items()}
+        restored = restoration.restore_tables(spark, files, output_folder(spark, output_dir))
+    return restoration.restoration_losses(shop.tables, restored)
+
+
+def reconcile_stores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load all three stores, and list whatever they hold in different numbers."""
+    return differences(Stores.at(spark, output_folder(spark, output_dir)).load(Shop(spark, data_dir).tables))
+
+
+def erase_users(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load all three stores, erase the users who asked for it, and count each set before and after.
+
+    Only the erased stores are published. The complete ones are scratch tables, which are gone when this returns.
+    """
+    shop = Shop(spark, data_dir)
+    with Scratch(spark) as scratch:
+        complete = Stores.at(spark, scratch.folder).load(shop.tables)
+        return erase(shop.raw["erasure_requests"], complete, Stores.at(spark, output_folder(spark, output_dir)))
+
+
 def campaign_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the purchase ratio, reach by type, campaigns by channel and reach by channel as CSV, and return them."""
     return write_campaign_report(spark, Shop(spark, data_dir).tables, output_folder(spark, output_dir))
