@@ -51,7 +51,8 @@ def test_formats_on_odd_long_and_random_texts(spark):
 
 
 def test_confidence_spreads_from_seeds_through_specific_cues_only(spark):
-    seeds = [f"+1 555 010 01{number:02d}" for number in range(12)]
+    """The cue "ring me" earns 20 / 25, and through its four finds "pager" 4 * 0.8 / 6, but "order" only 3 / 8."""
+    seeds = [f"+1 555 010 01{number:02d}" for number in range(20)]
     local = ["555-0142", "555 0143", "(555) 0144", "555.0145"]
     texts = [f"Ring me: {number}, thanks" for number in seeds + local]
     texts += [f"Pager {number}" for number in [*local, "PG-77-1234"]]
