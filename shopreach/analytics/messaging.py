@@ -17,7 +17,7 @@ from shopreach.functions.times import hour_start, month_start
 from shopreach.operators.joins import skew_join
 from shopreach.operators.temporal import trailing_sum
 from shopreach.schemas import BULK, CAMPAIGN, SUBJECT_FLAGS
-from shopreach.sources.scratch import materialize
+from shopreach.sources.scratch import Scratch, materialize
 
 # The lifecycle time whose presence shows that a message reached each stage.
 STAGE_TIMES = {
@@ -160,19 +160,16 @@ def opt_out_breaches(messages: DataFrame, campaigns: DataFrame) -> DataFrame:
     """Messages sent to a client on a channel after it unsubscribed, complained or hard-bounced there."""
     channels = campaigns.where(F.isnotnull("channel")).select(CAMPAIGN, "channel")
     described = ["message_id", "client_id", "channel", CAMPAIGN, "sent_at"]
-    sends = materialize(
-        skew_join(messages.where(F.isnotnull("client_id")), channels, [CAMPAIGN]).select(*described, *OPT_OUT_TIMES)
-    )
+    addressed = skew_join(messages.where(F.isnotnull("client_id")), channels, [CAMPAIGN])
     earliest = F.least(*OPT_OUT_TIMES)
     reason = F.coalesce(*(F.when(F.col(name) == earliest, name) for name in OPT_OUT_TIMES))
-    opt_outs = (
-        sends.where(earliest.isNotNull())
-        .groupBy("client_id", "channel")
-        .agg(*(F.min(name).alias(name) for name in OPT_OUT_TIMES))
-        .select("client_id", "channel", earliest.alias("opted_out_at"), reason.alias("reason"))
-    )
-    return (
-        skew_join(sends, opt_outs, ["client_id", "channel"])
-        .where(F.col("sent_at") > F.col("opted_out_at"))
-        .select(*described, "opted_out_at", "reason")
-    )
+    with Scratch(messages.sparkSession) as scratch:
+        sends = scratch.save(addressed.select(*described, *OPT_OUT_TIMES))
+        opt_outs = (
+            sends.where(earliest.isNotNull())
+            .groupBy("client_id", "channel")
+            .agg(*(F.min(name).alias(name) for name in OPT_OUT_TIMES))
+            .select("client_id", "channel", earliest.alias("opted_out_at"), reason.alias("reason"))
+        )
+        breaches = skew_join(sends, opt_outs, ["client_id", "channel"]).where(F.col("sent_at") > F.col("opted_out_at"))
+        return materialize(breaches.select(*described, "opted_out_at", "reason"))

@@ -19,7 +19,7 @@ from shopreach.functions.measures import false_if_null
 from shopreach.functions.times import month_number
 from shopreach.operators.joins import skew_join
 from shopreach.schemas import CAMPAIGN, SUBJECT_FLAGS
-from shopreach.sources.scratch import materialize
+from shopreach.sources.scratch import Scratch
 
 RESPONSES = ("opened", "clicked", "purchased")
 TRACK_RECORDS = ("user_id", CAMPAIGN)
@@ -51,7 +51,9 @@ def _track_records(sends: DataFrame, owner: str, usual_rates: Mapping[str, float
     return periods.select(owner, "period", *(surprise(response).alias(f"{owner}_{response}") for response in RESPONSES))
 
 
-def examples(messages: DataFrame, campaigns: DataFrame, customers: DataFrame, cutoff: date) -> DataFrame:
+def examples(
+    messages: DataFrame, campaigns: DataFrame, customers: DataFrame, cutoff: date, scratch: Scratch | None = None
+) -> DataFrame:
     """One row of :data:`FEATURES` per sent message, with its label ``purchased`` and whether it ``is_training``.
 
     A period is a month before the cutoff, or all the time from it on. Track records cover earlier periods only,
@@ -59,7 +61,8 @@ def examples(messages: DataFrame, campaigns: DataFrame, customers: DataFrame, cu
     """
     sent_at = F.col("sent_at")
     is_training = sent_at.cast("date") < cutoff
-    sends = materialize(
+    scratch = scratch or Scratch(messages.sparkSession)
+    sends = scratch.save(
         messages.where(sent_at.isNotNull()).select(
             "message_id",
             CAMPAIGN,
@@ -87,7 +90,7 @@ def examples(messages: DataFrame, campaigns: DataFrame, customers: DataFrame, cu
             **{name: false_if_null(flag).cast("double") for name, flag in flags.items()},
         }
     )
-    return materialize(described.select("message_id", "is_training", "purchased", *FEATURES))
+    return scratch.replace(sends, described.select("message_id", "is_training", "purchased", *FEATURES))
 
 
 def fit(training: DataFrame) -> PipelineModel:

@@ -25,7 +25,7 @@ from shopreach.schemas import NUMBER, TEXT, record
 from shopreach.sources.csv_files import write_csv
 from shopreach.sources.filesystem import child
 from shopreach.sources.publishing import new_version, publish_parquet
-from shopreach.sources.scratch import materialize, output_folder
+from shopreach.sources.scratch import Scratch, materialize, output_folder
 
 log = logging.getLogger(__name__)
 
@@ -60,10 +60,9 @@ def message_purchase_propensity(
     """The chance of a purchase for every message sent from the cutoff on, learned from those sent before."""
     shop = Shop(spark, data_dir)
     campaigns = shop.campaigns.join(relational.first_versions(shop.tables["subject_attributes"]), "campaign_type_id")
-    rows = propensity.examples(shop.messages, campaigns, customer_since(shop.first_purchases), cutoff)
-    training, new = rows.where("is_training"), rows.where(~F.col("is_training"))
-
-    with new_version(spark, output_folder(spark, output_dir)) as version:
+    with Scratch(spark) as scratch, new_version(spark, output_folder(spark, output_dir)) as version:
+        rows = propensity.examples(shop.messages, campaigns, customer_since(shop.first_purchases), cutoff, scratch)
+        training, new = rows.where("is_training"), rows.where(~F.col("is_training"))
         propensity.fit(training).save(child(version, "model"))
         scored = propensity.score(PipelineModel.load(child(version, "model")), new)
         areas = [
@@ -71,7 +70,7 @@ def message_purchase_propensity(
             ("rate_by_message_type", propensity.area_under_roc(propensity.type_rate_baseline(training, new))),
         ]
         _report(small_frame(spark, areas, record(model=TEXT, area_under_roc=NUMBER)), child(version, "evaluation"))
-    return scored.select("message_id", "purchased", "probability")
+        return materialize(scored.select("message_id", "purchased", "probability"))
 
 
 def shopper_segments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

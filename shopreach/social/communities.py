@@ -17,8 +17,8 @@ from shopreach.social.network import Network, name_groups
 from shopreach.sources.scratch import Scratch
 
 # Sweeps within a level, and further levels, go on while they raise modularity by more than these shares.
-SWEEP_GAIN = Fraction(1, 4)
-LEVEL_GAIN = Fraction(1, 10)
+SWEEP_GAIN = Fraction(1, 12)
+LEVEL_GAIN = Fraction(1, 25)
 
 
 @dataclass(frozen=True)

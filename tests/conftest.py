@@ -9,6 +9,12 @@ from shopreach.session import start_session
 from tests import shops
 
 
+def _sample_folder(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds the sample tables in {name}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """The zone has daylight saving on purpose: no result may depend on it."""
@@ -23,13 +29,13 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_shop():
     """Half a year of a shop with some hundreds of users."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return _sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample_shop():
     """The same with thousands of users, which is enough purchases to measure a model on."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+    return _sample_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")
