@@ -66,8 +66,8 @@ class CopyLedger:
         self._schema = spark.read.parquet(self._source).select("doc_id", "text").schema
 
     def _located(self, files: DataFrame) -> DataFrame:
-        text = text_or_empty()
-        return files.select(_locator().alias("locator"), "doc_id", self._digest(text).alias("digest"), text.alias("text"))
+        digest = self._digest(text_or_empty()).alias("digest")
+        return files.select(_locator().alias("locator"), "doc_id", digest, text_or_empty().alias("text"))
 
     def _read(self, files: DataFrame) -> DataFrame:
         """The documents of some files, of which there are no more than Spark has listed for the stream."""

@@ -156,7 +156,8 @@ class Bootstrap:
         places = words.select("words", F.posexplode_outer("words").alias("place", "word"))
         phrases = places.select(F.explode(_cues(F.col("words"), F.col("place"))).alias("cue"))
         occurrences = keep_known(phrases, "cue", cues, "cue").groupBy("cue").agg(F.count("*").alias("occurrences"))
-        specific = cues.join(occurrences, "cue").where(F.col("introductions") >= self.specificity * F.col("occurrences"))
+        is_specific = F.col("introductions") >= self.specificity * F.col("occurrences")
+        specific = cues.join(occurrences, "cue").where(is_specific)
         return scratch.save(keep_known(edges.drop("count"), "cue", specific, "cue"))
 
     def discover(self, mentions: DataFrame, texts: DataFrame) -> DataFrame:
