@@ -22,7 +22,7 @@ from shopreach.models.graph import EDGE_ENDS, EDGE_SETS, VERTEX_SETS
 from shopreach.operators.joins import keep_known, skew_join
 from shopreach.plans.graph_store import stored_set
 from shopreach.plans.stores import DOCUMENTS, GRAPH, WAREHOUSE, Stores
-from shopreach.plans.warehouse import QUARANTINE, read_warehouse
+from shopreach.plans.warehouse import LOADS, QUARANTINE, complete_staged_load, read_warehouse
 from shopreach.quality.constraints import fail_on_any, orphans
 from shopreach.schemas import BIGINT, TABLES
 from shopreach.sources.filesystem import child, list_names
@@ -128,6 +128,7 @@ def erase(requests: DataFrame, stores: Stores, target: Stores | None = None) ->
     set's ``rows_before``, ``rows_after`` and ``rows_changed``, the last being the documents that lost friends.
     """
     spark, in_place, target = stores.spark, target is None, target or stores
+    complete_staged_load(stores.warehouse)
     with Scratch(spark) as scratch:
         erased = scratch.save(requests.select("user_id").dropna().distinct())
         sets = _read(stores)
@@ -157,8 +158,8 @@ def erase(requests: DataFrame, stores: Stores, target: Stores | None = None) ->
 def folders_to_purge(stores: Stores) -> list[str]:
     """The folders of earlier and of unfinished versions, which may still hold erased rows and which nothing reads."""
     roots = {WAREHOUSE: stores.warehouse.location, DOCUMENTS: stores.documents.location, GRAPH: stores.graph_dir}
-    stale = []
-    for folder in (child(roots[store], name) for store, names in SETS.items() for name in names):
+    folders, stale = [child(roots[store], name) for store, names in SETS.items() for name in names], []
+    for folder in (*folders, child(roots[WAREHOUSE], LOADS)):
         needed = {child(folder, MARKERS), *(version.path for version in live_versions(stores.spark, folder))}
         stale += sorted({child(folder, name) for name in list_names(stores.spark, folder)} - needed)
     return stale

@@ -35,7 +35,7 @@ QUARANTINE = "quarantine"
 QUARANTINE_SCHEMA = record(table_name=TEXT, verdict=TEXT, content=TEXT)
 
 # The folder in which loads are staged, and the files that tell which load one is and how far it has come.
-_LOADS, _LOAD_ID, _EMPTIED, _APPENDED = "_loads", "id", "emptied", "appended"
+LOADS, _LOAD_ID, _EMPTIED, _APPENDED = "_loads", "id", "emptied", "appended"
 
 
 def _screen(rows: DataFrame, table: Table, parent_keys: Frames) -> DataFrame:
@@ -103,12 +103,12 @@ def warehouse_contents(warehouse: Namespace) -> DataFrame:
     return row_counts(read_warehouse(warehouse), count_column="loaded").join(rejected, "table_name", "left").fillna(0)
 
 
-def _complete_staged_load(warehouse: Namespace) -> str | None:
+def complete_staged_load(warehouse: Namespace) -> str | None:
     """Append the last staged load, parents first, and give its id; or give nothing if it is appended already.
 
     Appending moves files, so a row is in its table or still staged, never both, however often this is stopped.
     """
-    spark, staged = warehouse.spark, versions(warehouse.spark, child(warehouse.location, _LOADS))
+    spark, staged = warehouse.spark, versions(warehouse.spark, child(warehouse.location, LOADS))
     if not staged or exists(spark, child(staged[-1].path, _APPENDED)):
         return None
     path = staged[-1].path
@@ -132,7 +132,7 @@ def load_tables(
     """
     spark = warehouse.spark
     _declare_tables(warehouse)
-    if _complete_staged_load(warehouse) == load_id and not replace:
+    if complete_staged_load(warehouse) == load_id and not replace:
         return
     stored = {name: rows.limit(0) if replace else rows for name, rows in read_warehouse(warehouse).items()}
 
@@ -149,10 +149,10 @@ def load_tables(
             fail_on_any(rejected, "rows break the warehouse's constraints")
         additions = {name: checked[name].where(F.isnull("verdict")).select(TABLES[name].columns) for name in TABLES}
         additions[QUARANTINE] = rejected
-        with new_version(spark, child(warehouse.location, _LOADS), kind=FULL if replace else CHANGE) as path:
+        with new_version(spark, child(warehouse.location, LOADS), kind=FULL if replace else CHANGE) as path:
             side_by_side(spark, additions, lambda name: additions[name].write.parquet(child(path, name)))
             write_text(spark, child(path, _LOAD_ID), load_id)
-    _complete_staged_load(warehouse)
+    complete_staged_load(warehouse)
 
 
 def load_files(

@@ -19,7 +19,12 @@ def _sample_folder(name):
 def spark(tmp_path_factory):
     """The zone has daylight saving on purpose: no result may depend on it."""
     home = tmp_path_factory.mktemp("spark")
-    settings = {"spark.sql.session.timeZone": "America/New_York", "spark.sql.warehouse.dir": str(home / "warehouse")}
+    settings = {
+        "spark.sql.session.timeZone": "America/New_York",
+        "spark.sql.warehouse.dir": str(home / "warehouse"),
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "3000",
+    }
     session = start_session(local_cores=4, settings=settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
