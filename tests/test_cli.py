@@ -35,6 +35,10 @@ def test_each_loader_feeds_the_questions(run, tiny_shop, tmp_path):
         assert shown.index("100.0") < shown.index(share) < shown.index("2 rows")
     assert "3 rows" in run("top-products", tmp_path / "warehouse", "--source", "warehouse", "--top", 2)
 
+    (tmp_path / "files.json").write_text('{"events": []}')
+    assert "10 rows" in run("restore-tables", tmp_path / "json", tmp_path / "back", "--files", tmp_path / "files.json")
+    assert "m6" in run("reconcile", tmp_path)
+
 
 def test_report_writes_four_csv_files(run, tiny_shop, tmp_path):
     run("report", tiny_shop, tmp_path)
