@@ -12,7 +12,7 @@ with another and so looks more common than it is. No key ever looks rarer.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from typing import Generic, NamedTuple, TypeVar
+from typing import Generic, TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +25,8 @@ from shopreach.llm.arrays import bounds_of, run_bounds
 SHARD_BYTES = 4 << 20
 KEYS_PER_BUCKET = 1 << 20
 
+_LOW_BITS = 0xFFFFFFFF
+
 Context = TypeVar("Context")
 
 
@@ -42,20 +44,15 @@ def _unpack(packed: pa.ChunkedArray, dtype: type) -> np.ndarray:
     return np.frombuffer(b"".join(packed.to_pylist()), dtype)
 
 
-class _Tally(NamedTuple):
-    """Distinct cells in order, with their summed counts and lowest marks, and each entry's place among them."""
-
-    cells: np.ndarray
-    counts: np.ndarray
-    marks: np.ndarray
-    places: np.ndarray
-
-
-def _tally(cells: np.ndarray, counts: np.ndarray | None, marks: np.ndarray) -> _Tally:
-    distinct, places = np.unique(cells, return_inverse=True)
-    lowest = np.full(len(distinct), np.iinfo(np.uint32).max, np.uint32)
-    np.minimum.at(lowest, places, marks)
-    return _Tally(distinct, np.bincount(places, counts), lowest, places)
+def _tally(cells: np.ndarray, marks: np.ndarray | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct cells in order, how often each occurs, and its lowest mark."""
+    if marks is None:
+        cells, marks = np.sort(cells), np.zeros(len(cells), np.uint32)
+    else:
+        order = np.argsort(cells)
+        cells, marks = cells[order], marks[order]
+    bounds = run_bounds(cells)
+    return cells[bounds[:-1]], np.diff(bounds), np.minimum.reduceat(marks, bounds[:-1])
 
 
 class Census(ABC, Generic[Context]):
@@ -64,8 +61,8 @@ class Census(ABC, Generic[Context]):
     answer_type: type
 
     @abstractmethod
-    def keys(self, rows: pa.Table) -> tuple[np.ndarray, np.ndarray, Context]:
-        """A shard's 64-bit keys, an unsigned 32-bit mark for each, and whatever :meth:`finish` needs to place them."""
+    def keys(self, rows: pa.Table) -> tuple[np.ndarray, np.ndarray | None, Context]:
+        """A shard's 64-bit keys, their 32-bit marks if any, and whatever :meth:`finish` needs to place them."""
 
     @abstractmethod
     def answer(self, counts: np.ndarray, marks: np.ndarray) -> np.ndarray:
@@ -80,28 +77,32 @@ class Census(ABC, Generic[Context]):
         shards = share_count(rows.sparkSession, total_bytes, SHARD_BYTES)
         buckets = share_count(rows.sparkSession, total_bytes * keys_per_byte, KEYS_PER_BUCKET)
 
-        def tallied(shard: pa.Table) -> tuple[_Tally, Context]:
+        def cells_of(shard: pa.Table) -> tuple[np.ndarray, np.ndarray | None, Context]:
             keys, marks, context = self.keys(shard)
-            return _tally((keys >> 32) % buckets << 32 | keys & 0xFFFFFFFF, None, marks), context
+            return (keys >> 32) * buckets >> 32 << 32 | keys & _LOW_BITS, marks, context
 
         def ask(shard: pa.Table) -> pa.Table:
-            tally, _ = tallied(shard)
-            bucket = (tally.cells >> 32).astype(np.int64)
+            cells, counts, marks = _tally(*cells_of(shard)[:2])
+            bucket = (cells >> 32).astype(np.int64)
             bounds = run_bounds(bucket)
-            packed = [_pack(values.astype(np.uint32), bounds) for values in (tally.cells, tally.counts, tally.marks)]
+            packed = [_pack(values.astype(np.uint32), bounds) for values in (cells, counts, marks)]
             address = [pa.repeat(shard["shard"][0], len(bounds) - 1), bucket[bounds[:-1]]]
             return pa.table([*address, *packed], ["shard", "bucket", "cells", "counts", "marks"])
 
         def reply(asked: pa.Table) -> pa.Table:
-            tally = _tally(*(_unpack(asked[name], np.uint32) for name in ("cells", "counts", "marks")))
-            answers = self.answer(tally.counts, tally.marks).astype(self.answer_type)[tally.places]
+            cells, counts, marks = (_unpack(asked[name], np.uint32) for name in ("cells", "counts", "marks"))
+            queue = np.sort(cells.astype(np.uint64) << 32 | np.arange(len(cells), dtype=np.uint64))
+            order, runs = (queue & _LOW_BITS).view(np.int64), run_bounds(queue >> 32)
+            totals = np.add.reduceat(counts[order], runs[:-1], dtype=np.int64)
+            answers = np.empty(len(cells), self.answer_type)
+            answers[order] = np.repeat(self.answer(totals, np.minimum.reduceat(marks[order], runs[:-1])), np.diff(runs))
             bounds = bounds_of(pc.binary_length(asked["cells"]).to_numpy() // 4)
             return asked.select(["shard", "bucket"]).append_column("answers", _pack(answers, bounds))
 
         def conclude(shard: pa.Table, replies: pa.Table) -> pa.Table:
-            tally, context = tallied(shard)
+            cells, _, context = cells_of(shard)
             answers = _unpack(replies.sort_by("bucket")["answers"], self.answer_type)
-            return self.finish(shard, context, tally.cells[tally.places], answers[tally.places])
+            return self.finish(shard, context, cells, answers[np.unique(cells, return_inverse=True)[1]])
 
         dealt = rows.withColumn("shard", F.pmod(F.xxhash64(identity), F.lit(shards))).groupBy("shard")
         asked = dealt.applyInArrow(ask, "shard long, bucket long, cells binary, counts binary, marks binary")

@@ -70,10 +70,9 @@ class _Prefixes(Census[list[np.ndarray]]):
     def __init__(self, width: int, threshold: Fraction) -> None:
         self.width, self.threshold = width, threshold
 
-    def keys(self, rows: pa.Table) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    def keys(self, rows: pa.Table) -> tuple[np.ndarray, None, list[np.ndarray]]:
         sets = _shingle_sets(rows["text"], self.width)
-        shingles = np.concatenate(sets)
-        return shingles, np.zeros(len(shingles), np.uint32), sets
+        return np.concatenate(sets), None, sets
 
     def answer(self, counts: np.ndarray, marks: np.ndarray) -> np.ndarray:
         return np.ceil(2 * np.log2(counts))
