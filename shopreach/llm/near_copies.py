@@ -24,9 +24,10 @@ from pyspark.sql import functions as F
 from shopreach.llm.arrays import RollingHash, bounds_of, owners, run_bounds, scramble
 from shopreach.llm.census import Census
 from shopreach.llm.columns import document_key, text_or_empty, total_bytes
+from shopreach.llm.link_components import contract_in_shards, lowest_reachable
 from shopreach.llm.words import SPLIT_AT_SPACE, Words, slices
-from shopreach.operators.components import contract, follow_merges
-from shopreach.operators.joins import both_directions, skew_join
+from shopreach.operators.components import follow_merges
+from shopreach.operators.joins import skew_join
 from shopreach.sources.scratch import Scratch, materialize
 
 SHINGLE_WORDS = 5
@@ -181,16 +182,6 @@ def _overlaps(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np
     return overlaps
 
 
-def _lowest_reachable(count: int, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """For each of ``count`` vertices, the lowest vertex that the edges connect it with."""
-    lowest = np.arange(count)
-    while (lowest[ones] != lowest[others]).any():
-        np.minimum.at(lowest, ones, lowest[others])
-        np.minimum.at(lowest, others, lowest[ones])
-        lowest = lowest[lowest]
-    return lowest
-
-
 def _verify(tile: pa.Table, width: int, threshold: Fraction) -> pa.Table:
     """A tile's linked members, each with a ``leader`` that it is connected to and the documents it ``links`` with.
 
@@ -208,7 +199,7 @@ def _verify(tile: pa.Table, width: int, threshold: Fraction) -> pa.Table:
     ones, others = np.nonzero(np.triu(linked, 1) if tile["low"][0] == tile["high"][0] else linked)
     ones, others = left[ones], right[others]
     links = np.bincount(ones, copies[others], len(sets)) + np.bincount(others, copies[ones], len(sets))
-    leaders = tile["member"].take(_lowest_reachable(len(sets), ones, others))
+    leaders = tile["member"].take(lowest_reachable(len(sets), ones, others))
     return pa.table({"member": tile["member"], "leader": leaders, "links": links.astype(np.int64)}).filter(links > 0)
 
 
@@ -245,7 +236,7 @@ def _classes(documents: DataFrame, width: int, similarity: float, block_rows: in
         census = _Prefixes(width, threshold)
         profiles = scratch.save(census.run(rows, F.col("key"), total_bytes(rows, "text"), 1 / _BYTES_PER_WORD, schema))
         found = _links(profiles, width, threshold, block_rows, scratch)
-        merges = contract(both_directions(found.where("member != leader"), "member", "leader"), scratch)
+        merges = contract_in_shards(found.where("member != leader").drop("links").toDF("src", "dst"), scratch)
 
         to_copies = profiles.where(F.isnotnull("group")).groupBy("member").agg((F.count("*") - 1).alias("links"))
         links = to_copies.unionByName(found.drop("leader")).groupBy("member").agg(F.sum("links").alias("links"))

@@ -5,8 +5,11 @@ from itertools import combinations
 from random import Random
 
 from shopreach.llm import queries
+from shopreach.llm.link_components import contract_in_shards
 from shopreach.llm.near_copies import drop_near_copies, find_near_copies
-from tests.llm.corpora import corpus, prose, stored, untouched
+from shopreach.operators.components import follow_merges
+from shopreach.sources.scratch import Scratch
+from tests.llm.corpora import corpus, prose, stored, table, untouched
 from tests.support import assert_rows
 
 ODD_ROWS = [(1, None), (2, ""), (3, " \t"), (4, "One two"), (5, "one\nTWO "), (6, "É"), (7, "é"), (None, "one two")]
@@ -54,6 +57,15 @@ def test_one_row_of_each_component_stays(spark):
     assert_rows(drop_near_copies(corpus(spark, rows)), untouched(set(rows) - set(gone)))
 
 
+def test_links_dealt_over_several_shards_give_the_same_components(spark):
+    links = [(b"%d" % number, b"%d" % (number + 3)) for number in range(300)]
+    nodes = table(spark, "number int, group binary", [(number, b"%d" % number) for number in range(303)])
+    with Scratch(spark) as scratch:
+        merges = contract_in_shards(table(spark, "src binary, dst binary", links), scratch, links_per_shard=160)
+        groups = {(row.number % 3, bytes(row.group)) for row in follow_merges(nodes, merges).collect()}
+    assert len(merges) > 1 and len(groups) == len({group for _, group in groups}) == 3
+
+
 def test_no_documents(spark):
     assert_rows(find_near_copies(corpus(spark, [])), [])
 
