@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from shopreach.functions import identifiers, measures, parsing, times
-from tests import support
+from shopreach.session import changed_settings
 from tests.shops import UNREADABLE_TIMES, client
 from tests.support import frame
 
@@ -60,7 +60,7 @@ def evaluate(spark, data_type, values, expression):
 @pytest.mark.parametrize("read", READINGS, ids=lambda read: read.__name__)
 def test_readers_accept_exactly_their_form(spark, read, ansi):
     cases = {**READINGS[read], None: None}
-    with support.settings(spark, {"spark.sql.ansi.enabled": ansi}):
+    with changed_settings(spark, {"spark.sql.ansi.enabled": ansi}):
         assert dict(zip(cases, evaluate(spark, "string", cases, read("value")))) == cases
 
 
