@@ -2,17 +2,20 @@
 
 1. Shingles are ordered from rare to common over the whole corpus. Two sets can reach the threshold only if their
    *prefixes*, the first few shingles in that order, meet. Most documents end here: all of their prefix is unique.
-2. Equal sets become one *member*, and members with the same prefix and size become one *group*.
+2. Sets of one size that differ only in shingles which nobody else has, like a form letter under many serial numbers,
+   overlap alike with every other set. They become one *member*, and members with the same prefix and size one *group*.
 3. Groups that share a prefix shingle are filtered pair by pair, by size and by the position of that shingle.
 4. The groups that remain are expanded into their members, whose whole sets are compared.
 
 A shingle with many groups or members is worked on in tiles of bounded size. Pairs exist only inside a task: a tile
-returns a spanning forest of its links, and how many each member has. Shingles are known by 64-bit hashes.
+returns a spanning forest of its links, and how many each member has. Where only the components are wanted, members
+that are already connected are not compared with each other. Shingles are known by 64-bit hashes.
 """
 
 from __future__ import annotations
 
 from fractions import Fraction
+from functools import reduce
 from hashlib import blake2b
 
 import numpy as np
@@ -26,8 +29,8 @@ from shopreach.llm.census import Census
 from shopreach.llm.columns import document_key, text_or_empty, total_bytes
 from shopreach.llm.link_components import contract_in_shards, lowest_reachable
 from shopreach.llm.words import SPLIT_AT_SPACE, Words, slices
-from shopreach.operators.components import follow_merges
-from shopreach.operators.joins import skew_join
+from shopreach.operators.components import at_both_ends, follow_merges
+from shopreach.operators.joins import keep_known, skew_join
 from shopreach.sources.scratch import Scratch, materialize
 
 SHINGLE_WORDS = 5
@@ -85,8 +88,10 @@ class _Prefixes(Census[list[np.ndarray]]):
         tokens = rarities[common].astype(np.int64) << _RARITY_SHIFT | cells[common].astype(np.int64)
         shared = np.bincount(owners(sizes)[common], minlength=len(sizes))
         lengths, bounds = np.minimum(shared - least_overlaps + 1, shared), bounds_of(shared)
-        prefixes, groups = [None] * len(sets), [None] * len(sets)
+        members, prefixes, groups = rows["key"].to_pylist(), [None] * len(sets), [None] * len(sets)
+        starts = bounds_of(sizes)
         for row in np.flatnonzero(lengths > 0):
+            members[row] = _digest(np.append(sets[row][common[starts[row] : starts[row + 1]]], np.uint64(sizes[row])))
             prefix = np.sort(tokens[bounds[row] : bounds[row + 1]])[: lengths[row]]
             prefixes[row] = prefix[run_bounds(prefix)[:-1]]
             groups[row] = _digest(np.append(prefix, [sizes[row], shared[row]]))
@@ -94,7 +99,7 @@ class _Prefixes(Census[list[np.ndarray]]):
             {
                 "doc_id": rows["doc_id"],
                 "key": rows["key"],
-                "member": pa.array(map(_digest, sets), pa.binary()),
+                "member": pa.array(members, pa.binary()),
                 "size": sizes,
                 "shared": shared,
                 "prefix": pa.array(prefixes, pa.list_(pa.int64())),
@@ -104,18 +109,27 @@ class _Prefixes(Census[list[np.ndarray]]):
         )
 
 
-def _in_tiles(rows: DataFrame, identity: str) -> DataFrame:
-    """Deal a token's rows into its number of ``blocks``, and copy each to the tiles (``low``, ``high``) of its block.
+def _block_of(identity: str, blocks: str = "blocks") -> Column:
+    return F.pmod(F.xxhash64(identity), F.col(blocks))
 
-    Any two rows of a token then face each other in exactly one tile, one as ``left`` and the other as ``right``.
+
+def _in_tiles(rows: DataFrame, block: Column, first_partner: Column, last_partner: Column) -> DataFrame:
+    """Copy each row to the tiles (``low``, ``high``) in which its ``block`` meets a range of its token's blocks.
+
+    Two rows of blocks that name each other face each other in exactly one tile, one as ``left``, one as ``right``.
     """
-    block, other = F.pmod(F.xxhash64(identity), F.col("blocks")), F.col("other")
+    other = F.col("other")
     tile = {"low": F.least(block, other), "high": F.greatest(block, other)}
     sides = {"left": block <= other, "right": block >= other}
-    copied = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    copied = rows.withColumn("other", F.explode(F.sequence(first_partner, last_partner)))
     return copied.withColumns(tile | sides).drop("other", "blocks")
 
 
+def _in_all_tiles(rows: DataFrame, identity: str) -> DataFrame:
+    """Deal a token's rows into its number of ``blocks``, and let every block meet all of them."""
+    return _in_tiles(rows, _block_of(identity), F.lit(0), F.col("blocks") - 1)
+
+
 def _postings(groups: DataFrame, threshold: Fraction) -> DataFrame:
     """A row per group and prefix token, with the ``recent`` tokens before it.
 
@@ -131,8 +145,11 @@ def _postings(groups: DataFrame, threshold: Fraction) -> DataFrame:
     return groups.select("group", "size", "members", F.inline(F.transform("prefix", posting)))
 
 
-def _candidate_groups(groups: DataFrame, threshold: Fraction, block_rows: int) -> DataFrame:
-    """The groups of each token that pass the filters with another group there, or have several members themselves."""
+def _candidate_groups(groups: DataFrame, threshold: Fraction, block_rows: int, scratch: Scratch) -> DataFrame:
+    """The groups of each token that pass the filters with another group there, or have several members themselves.
+
+    Groups that the filters cannot tell apart are one *kind* and are filtered once, however many they are.
+    """
     postings = _postings(groups, threshold)
 
     # Of tokens with the very same groups, only the rarest can be the first that two of them share.
@@ -143,26 +160,28 @@ def _candidate_groups(groups: DataFrame, threshold: Fraction, block_rows: int) -
         .where(F.col("members") > 1)
         .groupBy("groups", "roster_0", "roster_1")
         .agg(F.min("token").alias("token"))
-        .select("token", F.ceil(F.col("groups") / block_rows).alias("blocks"))
     )
+    traits = ["token", "size", "reach", "recent"]
+    postings = scratch.save(keep_known(postings, "token", tokens, "token")).withColumn("kind", F.xxhash64(*traits))
+    kinds = postings.groupBy(*traits, "kind").agg(F.sum("members").alias("members"))
+    blocks = kinds.groupBy("token").agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
 
     def may_link(one: Column, other: Column) -> Column:
         facing = (one.left & other.right) | (one.right & other.left)
         within_reach = (one.size <= other.reach) & (other.size <= one.reach)
-        two_members = (one.members > 1) | (one.group != other.group)
-        return facing & within_reach & two_members & ~F.arrays_overlap(one.recent, other.recent)
+        two_members = (one.members > 1) | (one != other)
+        return facing & within_reach & ~F.arrays_overlap(one.recent, other.recent) & two_members
 
-    entry = F.struct("group", "size", "members", "reach", "recent", "left", "right")
+    entry = F.struct("kind", "size", "members", "reach", "recent", "left", "right")
     passing = F.filter("entries", lambda one: F.exists("entries", lambda other: may_link(one, other)))
-    return (
-        _in_tiles(skew_join(postings, tokens, ["token"]), "group")
+    passed = (
+        _in_all_tiles(skew_join(kinds, blocks, ["token"]), "kind")
         .groupBy("token", "low", "high")
         .agg(F.collect_list(entry).alias("entries"))
-        .select("token", F.explode_outer(passing).alias("entry"))
-        .where(F.isnotnull("entry"))
-        .select("token", "entry.group", "entry.size", "entry.members")
+        .select(F.explode_outer(passing["kind"]).alias("kind"))
         .distinct()
     )
+    return keep_known(postings.drop("reach", "recent"), "kind", passed, "kind").drop("kind")
 
 
 def _overlaps(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -203,47 +222,102 @@ def _verify(tile: pa.Table, width: int, threshold: Fraction) -> pa.Table:
     return pa.table({"member": tile["member"], "leader": leaders, "links": links.astype(np.int64)}).filter(links > 0)
 
 
-def _links(profiles: DataFrame, width: int, threshold: Fraction, block_rows: int, scratch: Scratch) -> DataFrame:
-    """What :func:`_verify` finds in all tiles."""
+class _Join:
+    """The members of a corpus and their candidate groups, kept in ``scratch`` for the comparisons that follow."""
 
-    def same_for_all(*names: str) -> list[Column]:
-        return [F.any_value(name).alias(name) for name in names]
+    def __init__(self, documents: DataFrame, width: int, similarity: float, block_rows: int, scratch: Scratch) -> None:
+        threshold = Fraction(similarity).limit_denominator(1_000_000)
+        if width < 1 or not 0 < threshold <= 1:
+            raise ValueError("a shingle has at least one word, and the similarity is above 0 and at most 1")
+        self._width, self._threshold, self._block_rows, self._scratch = width, threshold, block_rows, scratch
 
-    members = scratch.save(
-        profiles.where(F.isnotnull("group"))
-        .groupBy("group", "member")
-        .agg(F.count("*").alias("copies"), *same_for_all("size", "shared", "prefix", "text"))
-    )
-    groups = members.groupBy("group").agg(F.count("*").alias("members"), *same_for_all("size", "shared", "prefix"))
-    candidates = scratch.save(_candidate_groups(groups, threshold, block_rows))
-    by_shingles = F.least(F.sum(F.col("members") * F.col("size")) / SHINGLES_PER_BLOCK, F.sum("members"))
-    blocks = F.ceil(F.greatest(F.sum("members") / block_rows, by_shingles)).alias("blocks")
-    wanted = skew_join(candidates.select("token", "group"), candidates.groupBy("token").agg(blocks), ["token"])
-    expanded = skew_join(members.drop("size", "shared"), wanted, ["group"]).drop("group")
-    tiles = _in_tiles(expanded, "member").groupBy("token", "low", "high")
-    found = tiles.applyInArrow(lambda tile: _verify(tile, width, threshold), "member binary, leader binary, links long")
-    return scratch.save(found)
-
-
-def _classes(documents: DataFrame, width: int, similarity: float, block_rows: int) -> DataFrame:
-    """Each row's ``doc_id``, ``key``, ``size`` and ``links``, and as ``group`` a name for its component."""
-    threshold = Fraction(similarity).limit_denominator(1_000_000)
-    if width < 1 or not 0 < threshold <= 1:
-        raise ValueError("a shingle has at least one word, and the similarity is above 0 and at most 1")
-    rows = documents.select("doc_id", document_key().alias("key"), text_or_empty().alias("text"))
-    schema = f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, {_Prefixes.columns}"
-    with Scratch(documents.sparkSession) as scratch:
-        census = _Prefixes(width, threshold)
-        profiles = scratch.save(census.run(rows, F.col("key"), total_bytes(rows, "text"), 1 / _BYTES_PER_WORD, schema))
-        found = _links(profiles, width, threshold, block_rows, scratch)
-        merges = contract_in_shards(found.where("member != leader").drop("links").toDF("src", "dst"), scratch)
-
-        to_copies = profiles.where(F.isnotnull("group")).groupBy("member").agg((F.count("*") - 1).alias("links"))
-        links = to_copies.unionByName(found.drop("leader")).groupBy("member").agg(F.sum("links").alias("links"))
-        linked = follow_merges(links.withColumn("group", F.col("member")), merges)
-        every_row = skew_join(profiles.select("doc_id", "key", "size", "member"), linked, ["member"], "left")
+        def same_for_all(*names: str) -> list[Column]:
+            return [F.any_value(name).alias(name) for name in ("size", "shared", "prefix", *names)]
+
+        rows = documents.select("doc_id", document_key().alias("key"), text_or_empty().alias("text"))
+        schema = f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, {_Prefixes.columns}"
+        census, size = _Prefixes(width, threshold), total_bytes(rows, "text")
+        self._profiles = scratch.save(census.run(rows, F.col("key"), size, 1 / _BYTES_PER_WORD, schema))
+        self._members = scratch.save(
+            self._profiles.where(F.isnotnull("group"))
+            .groupBy("group", "member")
+            .agg(F.count("*").alias("copies"), *same_for_all("text"))
+        )
+        groups = self._members.groupBy("group").agg(F.count("*").alias("members"), *same_for_all())
+        candidates = scratch.save(_candidate_groups(groups, threshold, block_rows, scratch))
+        blocks = candidates.groupBy("token").agg(self._blocks(F.col("members")).alias("blocks"))
+        self._wanted = skew_join(candidates.select("token", "group"), blocks, ["token"])
+
+    def _blocks(self, members: Column) -> Column:
+        """How many blocks it takes to hold so many ``members`` of each ``size``."""
+        by_shingles = F.least(F.sum(members * F.col("size")) / SHINGLES_PER_BLOCK, F.sum(members))
+        return F.ceil(F.greatest(F.sum(members) / self._block_rows, by_shingles))
+
+    def _expanded(self, wanted: DataFrame) -> DataFrame:
+        return skew_join(self._members.drop("shared"), wanted, ["group"]).drop("group")
+
+    def _compare(self, tiled: DataFrame) -> DataFrame:
+        """What :func:`_verify` finds in all tiles."""
+        width, threshold = self._width, self._threshold
+        tile = ["token", "low", "high"]
+        tiles = tiled.select(*tile, "left", "right", "member", "copies", "prefix", "text").groupBy(tile)
+        schema = "member binary, leader binary, links long"
+        return self._scratch.save(tiles.applyInArrow(lambda rows: _verify(rows, width, threshold), schema))
+
+    def _contract(self, links: DataFrame) -> list[DataFrame]:
+        return contract_in_shards(links.toDF("src", "dst").where("src != dst"), self._scratch)
+
+    def _rows(self, found: DataFrame, *contractions: list[DataFrame]) -> DataFrame:
+        """Two rows of one member overlap in just its ``shared`` shingles, which tells whether they link."""
+        shared, union = F.col("shared"), 2 * F.col("size") - F.col("shared")
+        alike = shared * self._threshold.denominator >= union * self._threshold.numerator
+        within = self._members.where(alike).select("member", (F.col("copies") - 1).alias("links"))
+        links = within.unionByName(found.drop("leader")).groupBy("member").agg(F.sum("links").alias("links"))
+        linked = reduce(follow_merges, contractions, links.withColumn("group", F.col("member")))
+        every_row = skew_join(self._profiles.select("doc_id", "key", "size", "member"), linked, ["member"], "left")
         alone = {"group": F.coalesce("group", "key"), "links": F.coalesce("links", F.lit(0))}
-        return materialize(every_row.withColumns(alone).drop("member"))
+        return every_row.withColumns(alone).drop("member")
+
+    def counted_links(self) -> DataFrame:
+        """Each row's ``doc_id``, ``key``, ``size`` and ``links``, and as ``group`` a name for its component."""
+        found = self._compare(_in_all_tiles(self._expanded(self._wanted), "member"))
+        return self._rows(found, self._contract(found.drop("links")))
+
+    def _tiles_of_strays(self, components: DataFrame) -> DataFrame:
+        """For tokens with blocks that are not neighbours: all members against those outside the largest component."""
+        crowded = self._expanded(self._scratch.save(self._wanted.where(F.col("blocks") > 2)))
+        placed = skew_join(crowded, components.toDF("member", "component"), ["member"], "left")
+        sizes = placed.where(F.isnotnull("component")).groupBy("token", "component").count()
+        largest = sizes.groupBy("token").agg(F.max(F.struct("count", "component"))["component"].alias("largest"))
+        marked = skew_join(placed, self._scratch.save(largest), ["token"], "left")
+        stray = F.coalesce(F.col("component") != F.col("largest"), F.lit(True))
+        grids = marked.groupBy("token").agg(
+            self._blocks(stray.cast("long")).alias("strays"), self._blocks((~stray).cast("long")).alias("settled")
+        )
+        unsettled = skew_join(marked, self._scratch.save(grids.where(F.col("strays") > 0)), ["token"])
+        block = F.when(stray, _block_of("member", "strays")).otherwise(F.col("strays") + _block_of("member", "settled"))
+        last_partner = F.col("strays") - 1 + F.when(stray, F.col("settled")).otherwise(0)
+        return _in_tiles(unsettled, block, F.lit(0), last_partner)
+
+    def components(self) -> DataFrame:
+        """:meth:`counted_links` without the ``links``, in work that is linear in a large group of near copies.
+
+        Each block first meets only itself and its neighbours, which is enough to connect such a group. Any link that
+        is still needed has an end outside its token's largest component, so only those *strays* meet all blocks.
+        """
+        block = _block_of("member")
+        neighbours = F.greatest(block - 1, F.lit(0)), F.least(block + 1, F.col("blocks") - 1)
+        found = self._compare(_in_tiles(self._expanded(self._wanted), block, *neighbours))
+        merges = self._contract(found.drop("links"))
+
+        def placed(linked: DataFrame) -> DataFrame:
+            nodes = linked.select("member", "member").toDF("node", "group").distinct()
+            return self._scratch.save(follow_merges(nodes, merges).select("node", "group"))
+
+        further = self._compare(self._tiles_of_strays(placed(found)))
+        bridges = at_both_ends(further.drop("links").toDF("src", "dst"), placed(further))
+        further_merges = self._contract(bridges.select("src_value", "dst_value"))
+        return self._rows(found.union(further), merges, further_merges).drop("links")
 
 
 def find_near_copies(
@@ -259,7 +333,8 @@ def find_near_copies(
     other. A null id links like any other, and is a ``component_id`` only if its component has no other id. No
     documents give no rows, and other columns are ignored. ``block_rows`` only sizes the tiles.
     """
-    classes = _classes(documents, width, similarity, block_rows)
+    with Scratch(documents.sparkSession) as scratch:
+        classes = materialize(_Join(documents, width, similarity, block_rows, scratch).counted_links())
     names = classes.groupBy("group").agg(F.min("doc_id").alias("component_id"))
     return skew_join(classes, names, ["group"]).select(
         "doc_id", F.col("size").alias("n_shingles"), "component_id", F.col("links").alias("n_links")
@@ -273,7 +348,9 @@ def drop_near_copies(
 
     The row with the smallest id stays, a null id coming last. Of rows that agree in both id and text, one stays.
     """
-    rows = _classes(documents, width, similarity, block_rows).groupBy("group", "doc_id", "key").count()
+    with Scratch(documents.sparkSession) as scratch:
+        classes = materialize(_Join(documents, width, similarity, block_rows, scratch).components())
+    rows = classes.groupBy("group", "doc_id", "key").count()
     first = F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "key", "count")).alias("first")
     staying = rows.groupBy("group").agg(first).select("first.key", "first.count")
     kept = skew_join(documents.select(F.struct("*").alias("row"), document_key().alias("key")), staying, ["key"])

@@ -4,6 +4,8 @@ from fractions import Fraction
 from itertools import combinations
 from random import Random
 
+from pyspark.sql import functions as F
+
 from shopreach.llm import queries
 from shopreach.llm.link_components import contract_in_shards
 from shopreach.llm.near_copies import drop_near_copies, find_near_copies
@@ -51,6 +53,31 @@ def test_families_chains_and_a_large_group_in_small_tiles(spark):
     assert_rows(result, brute_force(rows, 3, Fraction(4, 5)))
 
 
+def test_form_letters_link_only_as_far_as_their_common_part_reaches(spark):
+    texts = [f"{prose(1, 60)} serial{number}" for number in range(9)]
+    texts += [f"{prose(2, 22)} {prose(100 + number, 4)}" for number in range(9)]
+    texts += [prose(3, 22), *(f"{prose(3, 22)} {prose(200 + number, 4)}" for number in range(9))]
+    rows = list(enumerate(texts))
+    alike = [(number, 59, 0, 8) for number in range(9)]
+    apart = [(number, 24, number, 0) for number in range(9, 18)]
+    through_the_blank_form = [(18, 20, 18, 9), *((number, 24, 18, 1) for number in range(19, 28))]
+    assert_rows(find_near_copies(corpus(spark, rows), width=3), alike + apart + through_the_blank_form)
+
+
+def test_a_form_letter_in_very_many_copies_needs_no_tiles(spark):
+    letters = spark.range(60_000).select(F.col("id").alias("doc_id"), F.concat(F.lit(prose(1, 60)), "id").alias("text"))
+    assert_rows(find_near_copies(letters).groupBy("component_id", "n_links").count(), [(0, 59_999, 60_000)])
+
+
+def test_links_between_blocks_that_are_not_neighbours_still_join_components(spark):
+    random = Random(2)
+    texts = [edited(random, prose(copy % 2, 40), random.randint(1, 4)) for copy in range(150)]
+    rows = list(enumerate(texts))
+    staying = {(component,) for _, _, component, _ in brute_force(rows, 3, Fraction(4, 5))}
+    assert 10 < len(staying) < 140
+    assert_rows(drop_near_copies(corpus(spark, rows), width=3, block_rows=4).select("doc_id"), staying)
+
+
 def test_one_row_of_each_component_stays(spark):
     rows = [*ODD_ROWS, (21, prose(1, 100)), (20, prose(1, 95)), (22, prose(1, 60)), (20, prose(2, 9))]
     gone = [(5, "one\nTWO "), (None, "one two"), (21, prose(1, 100))]
