@@ -13,12 +13,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopreach.llm.columns import text_or_empty
 from shopreach.operators.joins import skew_join
-from shopreach.operators.ordered import running
+from shopreach.operators.ordered import number_rows, running
 from shopreach.sources.scratch import Scratch, materialize
 
 _LEAST_QUALITY = 1e-9
@@ -36,9 +36,13 @@ def prose_share() -> Column:
 
 
 def repeating_weights(documents: DataFrame, cycle: Sequence[float]) -> DataFrame:
-    """A ``weight`` for every ``source``: the cycle over and over, in the order of code points with null last."""
-    place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    return documents.select("source").distinct().withColumn("weight", F.lit(list(cycle))[place % len(cycle)])
+    """A ``weight`` for every ``source``: the cycle over and over, in the order of code points with null last.
+
+    Sources are numbered in slices, so there may be as many as there are web sites.
+    """
+    ordered = documents.select("source").distinct().orderBy(F.asc_nulls_last("source"))
+    numbered = number_rows(materialize(ordered.withColumn("place", F.monotonically_increasing_id())), [], "place", "n")
+    return numbered.select("source", F.lit(list(cycle))[((F.col("n") - 1) % len(cycle)).cast("int")].alias("weight"))
 
 
 def _source_key() -> Column:
