@@ -20,7 +20,7 @@ from shopreach.schemas import TRIGGER
 from shopreach.sources.filesystem import child
 from shopreach.sources.json_files import read_json, write_json
 from shopreach.sources.publishing import new_version, publish_parquet
-from shopreach.sources.scratch import output_folder
+from shopreach.sources.scratch import Scratch, output_folder
 
 # The first day that backtests and models are measured on rather than built from.
 HOLDOUT_START = date(2024, 6, 1)
@@ -52,13 +52,15 @@ def campaign_conversion_by_client(spark: SparkSession, data_dir: str) -> DataFra
 
 def campaign_conversion_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     """Campaign conversion from the graph, which keeps campaigns whose recipients are all unknown."""
-    return conversion.conversion_from_graph(delivery_graph(Shop(spark, data_dir).tables))
+    with Scratch(spark) as scratch:
+        return conversion.conversion_from_graph(delivery_graph(Shop(spark, data_dir).tables, scratch))
 
 
 def compare_conversion_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the tables, the documents and the graph disagree about a campaign's reach and conversion."""
     shop = Shop(spark, data_dir)
-    return conversion.model_comparison(shop.tables, shop.documents, delivery_graph(shop.tables))
+    with Scratch(spark) as scratch:
+        return conversion.model_comparison(shop.tables, shop.documents, delivery_graph(shop.tables, scratch))
 
 
 def unique_reach_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,7 +29,7 @@ from shopreach.schemas import (
     extended,
     record,
 )
-from shopreach.sources.scratch import materialize
+from shopreach.sources.scratch import Scratch
 
 # The first column of a vertex set is its key.
 VERTEX_SETS = {
@@ -134,13 +134,14 @@ def property_graph(tables: Frames) -> Frames:
     )
 
 
-def delivery_graph(tables: Frames) -> Frames:
+def delivery_graph(tables: Frames, scratch: Scratch) -> Frames:
     """Just the sets on the path ``Campaign -> Message <- User``, from a single pass over the message log.
 
     Messages hold only their purchase time, and edges are neither made distinct nor checked against the campaigns.
+    Messages and edges last as long as ``scratch``.
     """
     columns = ["message_id", CAMPAIGN, client_user().alias("user_id"), "purchased_at", ROW_ORDER]
-    log = materialize(tables["messages"].where(F.isnotnull("message_id")).select(columns))
+    log = scratch.save(tables["messages"].where(F.isnotnull("message_id")).select(columns))
     return {
         "Campaign": first_versions(tables["campaigns"]),
         "Message": first_messages(log.drop(CAMPAIGN, "user_id")),

@@ -1,5 +1,6 @@
 """The properties of plans that decide whether a job holds up on large and skewed data."""
 
+import random
 import re
 from datetime import timedelta
 from fractions import Fraction
@@ -18,7 +19,7 @@ from shopreach.operators.temporal import trailing_sum
 from shopreach.operators.tiles import fan_out_join
 from shopreach.session import changed_settings
 from tests.shops import client
-from tests.support import assert_rows, physical_plan
+from tests.support import assert_rows, frame, physical_plan
 
 ROWS = 60_000
 
@@ -147,6 +148,26 @@ def test_three_placeholder_ids_do_not_multiply_campaigns_by_users(spark):
     assert_rows(counts.distinct(), [(ids, reach[ids.bit_count()], ids % 2 * 40_000) for ids in range(1, 8)])
 
 
+def test_graph_counts_equal_the_walked_paths_however_messages_branch(spark):
+    """Messages have from none to three campaigns and users each, some of them twice."""
+    draw, ids = random.Random(7), [str(number) for number in range(120)]
+    sent = [(f"bulk_{draw.randrange(40)}", message) for message in ids for _ in range(draw.randrange(4))]
+    received = [(draw.randrange(30), message) for message in ids for _ in range(draw.randrange(4))]
+    sent.append(("unheard", "lost"))
+    purchased = draw.sample(ids, 30)
+    graph = {
+        "Message": frame(spark, "message_id string", zip(purchased)).withColumn("purchased_at", F.localtimestamp()),
+        "SENT_MESSAGE": frame(spark, "src string, dst string", sent + sent[::5]),
+        "USER_RECEIVED": frame(spark, "src bigint, dst string", received + received[::5]),
+    }
+
+    def reached(campaign, through):
+        return len({user for user, message in received if message in through and (campaign, message) in sent})
+
+    expected = [(campaign, reached(campaign, ids), reached(campaign, purchased)) for campaign in dict(sent)]
+    assert_rows(conversion.graph_counts(graph), expected)
+
+
 def test_a_placeholder_id_does_not_multiply_campaigns_by_users(spark):
     everyone = spark.range(ROWS).withColumn("dst", F.lit("placeholder"))
     graph = {
