@@ -10,18 +10,20 @@ from pyspark.sql import functions as F
 
 from shopreach.session import shuffle_partitions
 
+ROWS_PER_SLICE = 250_000
+
 _SLICE = "_slice"
 _PLACE = "_place"
 _PROBES_PER_SLICE = 200
 
 
-def _with_slices(rows: DataFrame, order: str, slices: int) -> DataFrame:
+def _with_slices(rows: DataFrame, order: str, slices: int, row_count: int) -> DataFrame:
     """Cut the range of ``order`` at its quantiles.
 
     The cuts affect only the balance of the work, never its result, so a bounded number of values can place them.
     """
     placed = rows.withColumn(_PLACE, F.col(order).cast("double"))
-    probes = placed.select(_PLACE).sample(min(1.0, _PROBES_PER_SLICE * slices / max(rows.count(), 1)), seed=0)
+    probes = placed.select(_PLACE).sample(min(1.0, _PROBES_PER_SLICE * slices / max(row_count, 1)), seed=0)
     quantiles = probes.approxQuantile(_PLACE, [cut / slices for cut in range(1, slices)], 0.25 / slices)
     splits = [float("-inf"), *(sorted(set(quantiles)) or [0.0]), float("inf")]
     sliced = Bucketizer(splits=splits, inputCol=_PLACE, outputCol=_SLICE).transform(placed)
@@ -35,13 +37,15 @@ def running_columns(
 
     ``aggregate`` is ``F.sum``, ``F.min`` or ``F.max``. ``order`` is a non-null number, unique within a key.
 
-    The order is cut into as many slices as the session has shuffle partitions. Each slice of a key is
-    scanned on its own, starting from one extra row that carries the aggregate of the earlier slices.
+    The order is cut into as many slices as the session has shuffle partitions; a table without keys into more
+    if that keeps them small enough to sort in memory. Each slice of a key is scanned on its own, starting
+    from one extra row that carries the aggregate of the earlier slices.
     No window therefore exceeds one slice, whatever the keys. ``rows`` is read several times, starting right
     away, so materialize it first if it is costly.
     """
-    slices = max(shuffle_partitions(rows.sparkSession), 2)
-    sliced = _with_slices(rows, order, slices).withColumns(dict(values))
+    row_count = rows.count()
+    slices = max(shuffle_partitions(rows.sparkSession), 2, 0 if keys else -(-row_count // ROWS_PER_SLICE))
+    sliced = _with_slices(rows, order, slices, row_count).withColumns(dict(values))
 
     earlier_slices = Window.partitionBy(*keys).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
     carried = (

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,22 +26,24 @@ MESSAGE_PIECES = "message_pieces"
 PIECES = Parts(5, "piece_no", "piece_position")
 
 
-def write_message_pieces(messages: DataFrame, path: str) -> DataFrame:
+def write_message_pieces(messages: DataFrame, path: str, compressed: bool = False) -> DataFrame:
     """Write the messages as consecutive CSV pieces of nearly equal size, and return them with their places."""
     placed = split_evenly(messages, ROW_ORDER, PIECES.count, PIECES.number, PIECES.position)
-    PIECES.write(placed, TABLES["messages"].columns, path, write_csv)
+    PIECES.write(placed, TABLES["messages"].columns, path, partial(write_csv, compressed=compressed))
     return placed
 
 
-def write_cleaned(spark: SparkSession, tables: Frames, folder: str, with_pieces: bool = True) -> None:
+def write_cleaned(
+    spark: SparkSession, tables: Frames, folder: str, with_pieces: bool = True, compressed: bool = False
+) -> None:
     """Publish the ten tables, and the message pieces if wanted, together in place of the folder's earlier output."""
     with new_version(spark, folder) as version:
 
         def write(name: str) -> None:
             if name == MESSAGE_PIECES:
-                write_message_pieces(tables["messages"], child(version, name))
+                write_message_pieces(tables["messages"], child(version, name), compressed)
             else:
-                write_csv(tables[name], child(version, name))
+                write_csv(tables[name], child(version, name), compressed=compressed)
 
         side_by_side(spark, [MESSAGE_PIECES, *TABLES] if with_pieces else TABLES, write)
 
@@ -104,15 +107,15 @@ def table_contents(spark: SparkSession, tables: Frames) -> DataFrame:
     return union_all(side_by_side(spark, tables, measure).values())
 
 
-def publish_cleaned(spark: SparkSession, input_dir: str, output_dir: str) -> None:
-    """Clean the five core exports into ``output_dir``.
+def publish_cleaned(spark: SparkSession, input_dir: str, output_dir: str, compressed: bool = False) -> None:
+    """Clean the five core exports into ``output_dir``, as plain or ``compressed`` CSV.
 
     All exports are opened first, so one that is missing or lacks a column stops the job before anything
     is written.
     """
     with Scratch(spark) as scratch:
         raw = side_by_side(spark, CORE_EXPORTS, lambda name: read_export(spark, input_dir, name, scratch))
-        write_cleaned(spark, clean_tables(raw), output_dir)
+        write_cleaned(spark, clean_tables(raw), output_dir, compressed=compressed)
 
 
 def clean_exports(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,20 +32,20 @@ DELIVERED_EVENT = record(
 )
 
 
-def write_message_chunks(message_documents: DataFrame, path: str) -> DataFrame:
+def write_message_chunks(message_documents: DataFrame, path: str, compressed: bool = False) -> DataFrame:
     """Write the message documents as consecutive JSON chunks, and return them with their places."""
     placed = split_into_chunks(message_documents, ROW_ORDER, CHUNKS.count, CHUNKS.number, CHUNKS.position)
-    CHUNKS.write(placed, COLLECTIONS["messages"].fieldNames(), path, write_json)
+    CHUNKS.write(placed, COLLECTIONS["messages"].fieldNames(), path, partial(write_json, compressed=compressed))
     return placed
 
 
-def export_collections(spark: SparkSession, documents: Frames, folder: str) -> None:
+def export_collections(spark: SparkSession, documents: Frames, folder: str, compressed: bool = False) -> None:
     """Publish the five collections together, each under its name, in place of the folder's earlier output."""
     with new_version(spark, folder) as version:
 
         def write(name: str) -> None:
             writer = write_message_chunks if name == "messages" else write_json
-            writer(documents[name], child(version, name))
+            writer(documents[name], child(version, name), compressed=compressed)
 
         side_by_side(spark, COLLECTIONS, write)
 

@@ -33,7 +33,8 @@ class ChangedInputError(ValueError):
 class Refresh:
     """One refresh of an output folder. Each stage publishes its output and returns the count of what it published.
 
-    Every stage replaces or completes whatever a stopped attempt left, so it can simply be run again.
+    Every stage replaces or completes whatever a stopped attempt left, so it can simply be run again. The CSV and JSON
+    files that the stages hand to each other are compressed with gzip.
     """
 
     def __init__(self, spark: SparkSession, input_dir: str, output_dir: str, namespace: str | None = None) -> None:
@@ -52,7 +53,7 @@ class Refresh:
 
     def clean(self, tables: Frames) -> DataFrame:
         """The cleaned CSV files, which all later stages read."""
-        publish_cleaned(self.spark, self.input_dir, self.cleaned_dir)
+        publish_cleaned(self.spark, self.input_dir, self.cleaned_dir, compressed=True)
         return table_contents(self.spark, tables).agg(F.sum("row_count"))
 
     def warehouse(self, tables: Frames) -> DataFrame:
@@ -62,7 +63,7 @@ class Refresh:
 
     def documents(self, tables: Frames) -> DataFrame:
         """The JSON export and the document store loaded from it."""
-        export_collections(self.spark, collections(tables), self._path("document_files"))
+        export_collections(self.spark, collections(tables), self._path("document_files"), compressed=True)
         return load_store(self._path("document_files"), self._catalog("documents")).agg(F.sum("document_count"))
 
     def graph(self, tables: Frames) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from shopreach.functions.parsing import read_strictly
 from shopreach.schemas import BIGINT, TEXT, TIME
+from shopreach.sources.compression import GZIP_TEXT
 from shopreach.sources.scratch import Scratch
 
 DIALECT = {
@@ -213,7 +214,8 @@ def with_file_order(rows: DataFrame, name: str, scratch: Scratch) -> DataFrame:
     return placed.join(splits, "_split").select(*(placed[f"`{column}`"] for column in rows.columns), order.alias(name))
 
 
-def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Write a new folder of headed files."""
+def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = (), compressed: bool = False) -> None:
+    """Write a new folder of headed files, plain or ``compressed`` with gzip."""
     times = {field.name: F.col(field.name).cast(TEXT) for field in rows.schema if field.dataType == TIME}
-    rows.withColumns(times).write.options(**DIALECT).partitionBy(*partition_by).csv(path)
+    options = DIALECT | GZIP_TEXT if compressed else DIALECT
+    rows.withColumns(times).write.options(**options).partitionBy(*partition_by).csv(path)

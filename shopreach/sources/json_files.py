@@ -11,6 +11,7 @@ from pyspark.sql.types import ArrayType, StructType
 
 from shopreach.frames import union_all
 from shopreach.schemas import TEXT, record
+from shopreach.sources.compression import GZIP_TEXT
 from shopreach.sources.filesystem import exact_path
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -22,9 +23,10 @@ _WHOLE_LINE = r"(?s)\A\s*(\{.*\}|\[.*\])?\s*\z"
 _SPARK_FILE = re.compile(r"/part-\d+-[0-9a-f-]{36}[.-]c\d+\.json[^/]*$")
 
 
-def write_json(documents: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Write a new folder with one document per line, null fields spelled out."""
-    documents.write.partitionBy(*partition_by).json(path, ignoreNullFields=False)
+def write_json(documents: DataFrame, path: str, partition_by: Sequence[str] = (), compressed: bool = False) -> None:
+    """Write a new folder with one document per line, null fields spelled out, plain or ``compressed`` with gzip."""
+    options = GZIP_TEXT if compressed else {}
+    documents.write.options(**options).partitionBy(*partition_by).json(path, ignoreNullFields=False)
 
 
 def _spread_over_lines(spark: SparkSession, files: Sequence[str]) -> dict[str, bool]:

@@ -11,6 +11,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shopreach.sources.compression import TABLE_CODEC
 from shopreach.sources.filesystem import child, locate
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -52,10 +53,10 @@ class Scratch:
         """A place inside the folder."""
         return child(self.folder, name)
 
-    def save(self, rows: DataFrame) -> DataFrame:
-        """Compute the rows now, once, and return them as read from storage."""
+    def save(self, rows: DataFrame, compact: bool = False) -> DataFrame:
+        """Compute the rows now, once, and return them as read from storage. ``compact`` trades some time for space."""
         path = self.path(uuid4().hex)
-        rows.write.parquet(path)
+        rows.write.parquet(path, compression=TABLE_CODEC if compact else None)
         saved = self._spark.read.schema(rows.schema).parquet(path)
         self._tables[saved] = path
         return saved

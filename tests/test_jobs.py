@@ -293,6 +293,8 @@ def test_refresh_skips_finished_stages_and_redoes_unrecorded_ones(spark, raw_csv
         ],
     )
     assert sorted((tmp_path / "cleaned").rglob("*")) == cleaned_files
+    for handed_over in ("cleaned", "document_files"):
+        assert {file.suffix for file in (tmp_path / handed_over).rglob("part-*")} == {".gz"}
     published = spark.read.parquet(current(spark, str(tmp_path / "top_products")))
     assert_rows(published, expected_rows("top_products", odd_shop))
 
