@@ -40,6 +40,21 @@ def composite_key(first: Column | str, second: Column | str) -> Column:
     return F.concat(first, F.lit("_"), second)
 
 
+def packed_key(text: str) -> list[Column]:
+    """A text key as ``_uuid`` and ``_text``, which are equal exactly where the keys are but smaller in a shuffle.
+
+    A lower-case uuid becomes its 16 bytes. Any other text stays as it is.
+    """
+    is_uuid = F.col(text).rlike(r"\A[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}\z")
+    as_bytes = F.unhex(F.replace(text, F.lit("-")))
+    return [F.when(is_uuid, as_bytes).alias("_uuid"), F.when(~is_uuid, F.col(text)).alias("_text")]
+
+
+def unpacked_key() -> Column:
+    """The inverse of :func:`packed_key`."""
+    return F.coalesce("_text", F.regexp_replace(F.lower(F.hex("_uuid")), r"\A(.{8})(.{4})(.{4})(.{4})", "$1-$2-$3-$4-"))
+
+
 def exact_json(*parts: Column | str) -> Column:
     """The parts as a JSON object that loses nothing: nulls are spelled out and times keep their microseconds."""
     options = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}

@@ -16,15 +16,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopreach.frames import side_by_side, union_all
-from shopreach.functions.identifiers import client_user
+from shopreach.functions.identifiers import client_user, packed_key
 from shopreach.models.documents import COLLECTIONS
 from shopreach.models.graph import EDGE_ENDS, EDGE_SETS, VERTEX_SETS
 from shopreach.operators.joins import keep_known, skew_join
+from shopreach.operators.sieve import Sieve, key_hashes
 from shopreach.plans.graph_store import stored_set
 from shopreach.plans.stores import DOCUMENTS, GRAPH, WAREHOUSE, Stores
 from shopreach.plans.warehouse import LOADS, QUARANTINE, complete_staged_load, read_warehouse
 from shopreach.quality.constraints import fail_on_any, orphans
-from shopreach.schemas import BIGINT, TABLES
+from shopreach.schemas import BIGINT, INT, TABLES, TEXT
 from shopreach.sources.filesystem import child, list_names
 from shopreach.sources.publishing import MARKERS, live_versions
 from shopreach.sources.scratch import Scratch, materialize
@@ -59,29 +60,41 @@ def _users_named(name: str, rows: DataFrame) -> list[Column]:
     return users or [client_user()] * ("client_id" in rows.columns)
 
 
-def _without(rows: DataFrame, values: list[Column], unwanted: DataFrame) -> DataFrame:
-    """The rows in which none of the values is unwanted."""
-    for value in values:
-        marked = rows.withColumn("_value", value)
-        rows = skew_join(marked, unwanted.toDF("_value"), ["_value"], "left_anti").select(rows.columns)
-    return rows
+class _Values:
+    """The values of a one-column frame, against which large sets are matched without being shuffled whole."""
 
+    def __init__(self, values: DataFrame, scratch: Scratch) -> None:
+        self.rows = scratch.save(values.toDF("_value").dropna().distinct())
+        self._sieve = Sieve(scratch, key_hashes(self.rows, ["_value"]))
 
-def _erased_friends(user_documents: DataFrame, erased: DataFrame) -> DataFrame:
-    friends = user_documents.select("user_id", F.explode("friends").alias("friend"))
-    return keep_known(friends, "friend", erased, "user_id")
+    def within(self, rows: DataFrame, column: str) -> DataFrame:
+        """The rows whose column holds one of these values."""
+        return keep_known(self._sieve.catch(rows, [column]), column, self.rows, "_value")
 
+    def without(self, rows: DataFrame, cells: list[Column]) -> DataFrame:
+        """The rows in which none of the cells holds one of these values."""
+        if not cells:
+            return rows
+        caught, others = self._sieve.split(rows, *([cell] for cell in cells))
+        for cell in cells:
+            caught = skew_join(caught.withColumn("_value", cell), self.rows, ["_value"], "left_anti").drop("_value")
+        return others.unionByName(caught)
 
-def _remaining(sets: dict[SetName, DataFrame], erased: DataFrame, scratch: Scratch) -> dict[SetName, DataFrame]:
+
+def _erased_friends(user_documents: DataFrame, erased: _Values) -> DataFrame:
+    return erased.within(user_documents.select("user_id", F.explode("friends").alias("friend")), "friend")
+
+
+def _remaining(sets: dict[SetName, DataFrame], erased: _Values, scratch: Scratch) -> dict[SetName, DataFrame]:
     """Every set without the erased users. User documents tell by ``_changed`` whether they lost friends."""
-    kept = {key: _without(rows, _users_named(key[1], rows), erased) for key, rows in sets.items()}
+    kept = {key: erased.without(rows, _users_named(key[1], rows)) for key, rows in sets.items()}
 
     receivers = sets[_DELIVERIES].withColumn("user_id", client_user("src"))
-    marked = skew_join(receivers, erased.withColumn("erased", F.lit(True)), ["user_id"], "left")
-    fates = marked.groupBy("dst").agg(F.bool_and(F.isnotnull("erased")).alias("unreceived"))
-    unreceived = scratch.save(fates.where("unreceived").select("dst"))
+    touched = _Values(erased.within(receivers, "user_id").select("dst"), scratch)
+    still_received = touched.within(kept[_DELIVERIES], "dst").select(F.col("dst").alias("_value")).distinct()
+    unreceived = _Values(touched.rows.join(still_received, "_value", "left_anti"), scratch)
     for name, column in {"Message": "message_id", "SENT_MESSAGE": "dst", "USER_RECEIVED": "dst"}.items():
-        kept[GRAPH, name] = _without(kept[GRAPH, name], [F.col(column)], unreceived)
+        kept[GRAPH, name] = unreceived.without(kept[GRAPH, name], [F.col(column)])
 
     users = kept[_USER_DOCUMENTS]
     lost = _erased_friends(users, erased).groupBy("user_id").agg(F.collect_set("friend").alias("_lost"))
@@ -91,26 +104,33 @@ def _remaining(sets: dict[SetName, DataFrame], erased: DataFrame, scratch: Scrat
     return kept
 
 
-def _leftovers(sets: dict[SetName, DataFrame], erased: DataFrame) -> Iterator[DataFrame]:
-    """A row naming the set for each mention of an erased user, and for each end of an edge that has no vertex."""
+def _leftovers(sets: dict[SetName, DataFrame], erased: _Values) -> Iterator[DataFrame]:
+    """A row naming a set for each mention of an erased user, and for each missing vertex at which an edge ends."""
     mentions = union_all(
         rows.select(F.lit(" ".join(key)).alias("set_name"), F.explode(F.array(*users)).alias("user_id"))
         for key, rows in sets.items()
         if (users := _users_named(key[1], rows))
     )
-    yield keep_known(mentions.distinct(), "user_id", erased, "user_id").select("set_name")
+    yield erased.within(mentions, "user_id").distinct().select("set_name")
     yield _erased_friends(sets[_USER_DOCUMENTS], erased).select(F.lit("friend lists").alias("set_name"))
 
-    def labelled(rows: DataFrame, column: str, label: str, name: str) -> DataFrame:
-        return rows.select(F.concat_ws(" ", F.lit(label), column).alias("vertex"), F.lit(name).alias("set_name"))
+    def labelled(rows: DataFrame, column: str, label: str, edge_set: int | None = None) -> DataFrame:
+        keys = rows.select(F.col(column).cast(TEXT).alias("key"))
+        return keys.select(F.lit(label).alias("label"), *packed_key("key"), F.lit(edge_set).cast(INT).alias("edge_set"))
 
-    vertices = union_all(labelled(sets[GRAPH, name], keyed[0].name, name, name) for name, keyed in VERTEX_SETS.items())
-    ends = union_all(
-        labelled(sets[GRAPH, name], end, label, name)
-        for name, labels in EDGE_ENDS.items()
+    vertices = [labelled(sets[GRAPH, name], keyed[0].name, name) for name, keyed in VERTEX_SETS.items()]
+    ends = [
+        labelled(sets[GRAPH, name], end, label, number)
+        for number, (name, labels) in enumerate(EDGE_ENDS.items())
         for end, label in zip(("src", "dst"), labels)
+    ]
+    yield (
+        union_all([*vertices, *ends])
+        .groupBy("label", "_text", "_uuid")
+        .agg(F.min("edge_set").alias("edge_set"), F.bool_or(F.isnull("edge_set")).alias("has_vertex"))
+        .where("NOT has_vertex")
+        .select(F.get(F.lit(list(EDGE_ENDS)), "edge_set").alias("set_name"))
     )
-    yield ends.distinct().join(vertices, "vertex", "left_anti").select("set_name")
 
 
 def _counts(sets: dict[SetName, DataFrame], column: str) -> DataFrame:
@@ -130,7 +150,7 @@ def erase(requests: DataFrame, stores: Stores, target: Stores | None = None) ->
     spark, in_place, target = stores.spark, target is None, target or stores
     complete_staged_load(stores.warehouse)
     with Scratch(spark) as scratch:
-        erased = scratch.save(requests.select("user_id").dropna().distinct())
+        erased = _Values(requests.select("user_id"), scratch)
         sets = _read(stores)
         before = scratch.save(_counts(sets, "rows_before"))
         kept = _remaining(sets, erased, scratch)

@@ -1,6 +1,7 @@
 """Helpers for building frames and comparing results."""
 
 import math
+import re
 from collections import namedtuple
 from pathlib import Path
 
@@ -77,6 +78,13 @@ def rows_scanned(result):
     return sum(leaves.apply(at).metrics().apply("numOutputRows").value() for at in range(leaves.size()))
 
 
+def rows_shuffled(result):
+    """How many rows, to three digits, the shuffles of a plan move when it is run."""
+    result.collect()
+    plan = result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
+    return sum(map(float, re.findall(r"ShuffleQueryStage .*rowCount=([\d.E+]+)", plan)))
+
+
 def physical_plan(result, run=False):
     """The plan as text. After a run it shows what adaptive execution made of it."""
     if run:

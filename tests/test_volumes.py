@@ -3,7 +3,14 @@
 import pytest
 from pyspark.sql import functions as F
 
-from shopreach.operators import ordered
+from shopreach.frames import small_frame, union_all
+from shopreach.models.documents import COLLECTIONS
+from shopreach.models.graph import EDGE_SETS, VERTEX_SETS
+from shopreach.operators import ordered, sieve
+from shopreach.plans import erasure
+from shopreach.session import changed_settings
+from shopreach.sources.scratch import Scratch
+from tests.support import assert_rows, rows_shuffled
 
 ROWS = 4_000
 
@@ -14,3 +21,32 @@ def test_a_longer_table_is_numbered_in_more_slices_not_larger_ones(spark, monkey
     numbered = ordered.number_rows(spark.range(rows), [], "id", "number")
     tasks = numbered.groupBy(F.spark_partition_id()).agg(F.count_if(F.expr("number = id + 1"))).collect()
     assert sum(size for _, size in tasks) == rows and max(size for _, size in tasks) < 400
+
+
+@pytest.fixture
+def scratch(spark):
+    """A scratch folder in a session that finds no table small enough to broadcast."""
+    with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), Scratch(spark) as folder:
+        yield folder
+
+
+@pytest.mark.parametrize("words, most_shuffled", [(sieve.WORDS, ROWS / 4), (1, 3 * ROWS)])
+def test_erasure_shuffles_few_rows_and_stays_exact_when_the_bitmap_is_full(
+    spark, scratch, monkeypatch, words, most_shuffled
+):
+    monkeypatch.setattr(sieve, "WORDS", words)
+    pairs = spark.range(ROWS).selectExpr("id AS src", "nullif(id + 1, 7) AS dst")
+    kept = erasure._Values(spark.range(0, ROWS, 50), scratch).without(pairs, [F.col("src"), F.col("dst")])
+    assert_rows(kept, [pair for pair in pairs.collect() if set(pair).isdisjoint(range(0, ROWS, 50))])
+    assert 0 < rows_shuffled(kept) < most_shuffled
+
+
+def test_a_dangling_edge_is_found_with_one_shuffle_of_each_end(spark, scratch):
+    sets = {("graph", name): small_frame(spark, [], schema) for name, schema in (VERTEX_SETS | EDGE_SETS).items()}
+    sets["documents", "users"] = small_frame(spark, [], COLLECTIONS["users"])
+    sets["graph", "Campaign"] = spark.sql("SELECT 'bulk_1' AS campaign_type_id")
+    sets["graph", "Message"] = spark.range(1, ROWS).selectExpr("string(id) AS message_id")
+    sets["graph", "SENT_MESSAGE"] = spark.range(ROWS).selectExpr("'bulk_1' AS src", "string(id) AS dst")
+    found = union_all(erasure._leftovers(sets, erasure._Values(spark.range(1), scratch)))
+    assert_rows(found, [("SENT_MESSAGE",)])
+    assert rows_shuffled(found) < 2.5 * ROWS
