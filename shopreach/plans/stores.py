@@ -8,11 +8,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopreach.frames import Frames, side_by_side, union_all
-from shopreach.functions.identifiers import composite_key
+from shopreach.functions.identifiers import composite_key, packed_key, unpacked_key
 from shopreach.models.documents import collections
 from shopreach.plans.document_files import export_collections
 from shopreach.plans.document_store import load_store, read_store
 from shopreach.plans.graph_store import add_to_graph, read_graph
+from shopreach.plans.layout import LOG_TIMES
 from shopreach.plans.warehouse import load_tables, read_warehouse
 from shopreach.schemas import CAMPAIGN, TEXT
 from shopreach.sources.catalog import Namespace
@@ -42,12 +43,14 @@ class Stores:
         return self.warehouse.spark
 
     def load(self, tables: Frames) -> Stores:
-        """Fill all three from the ten cleaned tables."""
+        """Fill all three from the ten cleaned tables. The logs are only typed row by row, so they are not copied."""
         with Scratch(self.spark) as scratch:
-            saved = side_by_side(self.spark, tables, lambda name: scratch.save(tables[name]))
+            saved = side_by_side(
+                self.spark, tables, lambda name: tables[name] if name in LOG_TIMES else scratch.save(tables[name])
+            )
 
             def load_documents() -> None:
-                export_collections(self.spark, collections(saved), scratch.path("json"))
+                export_collections(self.spark, collections(saved), scratch.path("json"), compressed=True)
                 load_store(scratch.path("json"), self.documents)
 
             loads = [
@@ -115,7 +118,8 @@ def differences(stores: Stores) -> DataFrame:
     counts = {f"in_{store}": F.count_if(F.col("store") == store) for store in STORES}
     return (
         held.dropna()
-        .groupBy("entity", F.col("key").alias("entity_key"))
+        .groupBy("entity", *packed_key("key"))
         .agg(*(count.alias(name) for name, count in counts.items()))
         .where(F.least(*counts) < F.greatest(*counts))
+        .select("entity", unpacked_key().alias("entity_key"), *counts)
     )

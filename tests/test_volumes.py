@@ -4,13 +4,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from shopreach.frames import small_frame, union_all
+from shopreach.functions.identifiers import packed_key, unpacked_key
 from shopreach.models.documents import COLLECTIONS
 from shopreach.models.graph import EDGE_SETS, VERTEX_SETS
+from shopreach.models.shop import Shop
 from shopreach.operators import ordered, sieve
-from shopreach.plans import erasure
+from shopreach.plans import erasure, stores
 from shopreach.session import changed_settings
 from shopreach.sources.scratch import Scratch
-from tests.support import assert_rows, rows_shuffled
+from tests.support import assert_rows, frame, rows_shuffled
 
 ROWS = 4_000
 
@@ -50,3 +52,20 @@ def test_a_dangling_edge_is_found_with_one_shuffle_of_each_end(spark, scratch):
     found = union_all(erasure._leftovers(sets, erasure._Values(spark.range(1), scratch)))
     assert_rows(found, [("SENT_MESSAGE",)])
     assert rows_shuffled(found) < 2.5 * ROWS
+
+
+def test_packing_halves_a_uuid_and_keeps_every_spelling_apart(spark):
+    # A made-up id, and spellings of it that are damaged on purpose.
+    uuid = "0123abcd-4567-89ef-0123-456789abcdef"
+    keys = [uuid, uuid.upper(), f"{uuid} ", f"{uuid}\n", uuid.replace("-", ""), uuid[:-1], "", None]
+    packed = frame(spark, "key string", zip(keys)).select(packed_key("key")).distinct()
+    assert_rows(packed.select(unpacked_key(), F.length("_uuid")), [(key, 16 if key == uuid else None) for key in keys])
+
+
+def test_the_stores_are_filled_without_a_copy_of_the_logs(spark, tiny_shop, tmp_path, monkeypatch):
+    given = {}
+    monkeypatch.setattr(stores, "load_tables", lambda tables, *_, **__: given.update(tables))
+    for loader in ("export_collections", "load_store", "add_to_graph"):
+        monkeypatch.setattr(stores, loader, lambda *_, **__: None)
+    stores.Stores.at(spark, str(tmp_path)).load(Shop(spark, tiny_shop).tables)
+    assert all(f"raw_{log}" in given[log].inputFiles()[0] for log in ("messages", "events"))
