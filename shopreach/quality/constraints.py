@@ -8,9 +8,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopreach.frames import Frames, union_all
+from shopreach.frames import Frames, side_by_side, union_all
 from shopreach.functions import parsing
+from shopreach.operators.sieve import possible_repeats
 from shopreach.schemas import MESSAGE_TIMES, SUBJECT_FLAGS, TABLES
+from shopreach.sources.scratch import Scratch
 
 _TIME = ("time", parsing.read_time)
 _WHOLE = ("whole", parsing.read_whole)
@@ -51,11 +53,18 @@ def fail_on_any(violations: DataFrame, problem: str) -> None:
 
 
 def repeated_keys(tables: Frames, strict: bool = False) -> DataFrame:
-    """Key values that several rows share. ``versions`` is 1 for plain repeats and more if the rows conflict."""
+    """Key values that several rows share. ``versions`` is 1 for plain repeats and more if the rows conflict.
+
+    Hashes of the keys are counted first, right away, so whole rows are compared only where a key may be repeated.
+    """
+    keyed = [name for name in tables if TABLES[name].key]
+    spark = tables[keyed[0]].sparkSession
+    scratch = Scratch(spark)
 
     def check(name: str) -> DataFrame:
         table = TABLES[name]
-        copies = tables[name].dropna(subset=table.key).groupBy(table.columns).count()
+        suspects = possible_repeats(tables[name].dropna(subset=table.key), table.key, scratch)
+        copies = suspects.groupBy(table.columns).count()
         return (
             copies.groupBy(*table.key)
             .agg(F.sum("count").alias("row_count"), F.count("*").alias("versions"))
@@ -68,7 +77,7 @@ def repeated_keys(tables: Frames, strict: bool = False) -> DataFrame:
             )
         )
 
-    violations = union_all(check(name) for name in tables if TABLES[name].key)
+    violations = union_all(side_by_side(spark, keyed, check).values())
     if strict:
         fail_on_any(violations, "keys are repeated")
     return violations

@@ -10,8 +10,11 @@ from shopreach.models.graph import EDGE_SETS, VERTEX_SETS
 from shopreach.models.shop import Shop
 from shopreach.operators import ordered, sieve
 from shopreach.plans import erasure, stores
+from shopreach.quality.constraints import repeated_keys
+from shopreach.schemas import BIGINT, TABLES, extended
 from shopreach.session import changed_settings
 from shopreach.sources.scratch import Scratch
+from tests.shops import A, client
 from tests.support import assert_rows, frame, rows_shuffled
 
 ROWS = 4_000
@@ -69,3 +72,33 @@ def test_the_stores_are_filled_without_a_copy_of_the_logs(spark, tiny_shop, tmp_
         monkeypatch.setattr(stores, loader, lambda *_, **__: None)
     stores.Stores.at(spark, str(tmp_path)).load(Shop(spark, tiny_shop).tables)
     assert all(f"raw_{log}" in given[log].inputFiles()[0] for log in ("messages", "events"))
+
+
+@pytest.fixture
+def long_logs(spark):
+    """Many messages and events. Message 0 comes twice, a row of each log is an orphan, and an event has no user."""
+    rows = {
+        "users": spark.sql(f"SELECT {A} AS user_id"),
+        "user_devices": spark.sql(f"SELECT {A} AS user_id, {client(A)} AS client_id"),
+        "campaigns": spark.sql("SELECT 'bulk_1' campaign_type_id, 1 campaign_id, 'bulk' campaign_type, 'sms' channel"),
+        "messages": spark.range(ROWS).selectExpr(
+            f"string(id % {ROWS - 1}) AS message_id",
+            f"{client(A)} AS client_id",
+            "if(id = 5, 'bulk_2', 'bulk_1') AS campaign_type_id",
+            "id AS row_ord",
+        ),
+        "events": spark.range(ROWS).selectExpr(
+            f"CASE id WHEN 5 THEN 0 WHEN 6 THEN NULL ELSE {A} END AS user_id", "id AS product_id", "id AS row_ord"
+        ),
+    }
+    schemas = {
+        name: extended(table.schema, row_ord=BIGINT) if table.ordered else table.schema
+        for name, table in TABLES.items()
+    }
+    return {name: rows.get(name, spark.range(1).limit(0)).to(schema) for name, schema in schemas.items()}
+
+
+def test_only_rows_with_repeated_keys_are_compared(long_logs, scratch):
+    repeated = repeated_keys({name: long_logs[name] for name in ("users", "messages")})
+    assert_rows(repeated, [("messages", "0", 2, 1)])
+    assert 0 < rows_shuffled(repeated) < ROWS / 10
