@@ -27,6 +27,11 @@ def skew_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "
     return hashed_left.join(hashed_right, [*on, _KEY_HASH], how).drop(_KEY_HASH)
 
 
+def shuffled(rows: DataFrame) -> DataFrame:
+    """Rows whose next join broadcasts neither side. In a loop, each step would gather its table on one machine."""
+    return rows.hint("merge")
+
+
 def keep_known(rows: DataFrame, column: str, known: DataFrame, key: str) -> DataFrame:
     """The rows whose ``column`` holds a value of ``known[key]``. Repeated keys never multiply a row."""
     return skew_join(rows, known.select(F.col(key).alias(column)), [column], "left_semi").select(rows.columns)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shopreach.functions.measures import total
 from shopreach.operators.components import at_both_ends
-from shopreach.operators.joins import skew_join
+from shopreach.operators.joins import shuffled, skew_join
 from shopreach.social.network import Network, name_groups
 from shopreach.sources.scratch import Scratch
 
@@ -44,7 +44,7 @@ def _modularity(links: DataFrame, total_weight: int) -> Fraction:
 
 def _wishes(links: DataFrame, nodes: DataFrame, total_weight: int) -> DataFrame:
     """Each node's best ``target`` among its own and neighbouring groups, and the ``benefit`` if it alone moved."""
-    pulls = skew_join(links, nodes.select("node", "group").toDF("dst", "group"), ["dst"])
+    pulls = skew_join(links, shuffled(nodes.select("node", "group").toDF("dst", "group")), ["dst"])
     options = (
         pulls.select(F.col("src").alias("node"), "degree", "group", "weight")
         .unionByName(nodes.withColumn("own", F.lit(True)), allowMissingColumns=True)
@@ -55,7 +55,7 @@ def _wishes(links: DataFrame, nodes: DataFrame, total_weight: int) -> DataFrame:
     own, degree = F.col("own"), F.col("degree")
     gain = F.col("weight") - degree * ((F.col("volume") - F.when(own, degree).otherwise(0)) / total_weight)
     return (
-        skew_join(options, volumes, ["group"])
+        skew_join(options, shuffled(volumes), ["group"])
         .groupBy("node", "degree")
         .agg(
             F.max_by("group", own).alias("group"),
@@ -83,7 +83,7 @@ def _grant(wishes: DataFrame, total_weight: int, turn: int) -> DataFrame:
     lot = F.abs(F.xxhash64(F.lit(turn), "node") / 2.0**63)
     admitted = applies & ((F.col("benefit") > lot * crowding) | (F.col("node") == F.col("keenest")))
     new_group = F.when(admitted, F.col("target")).otherwise(F.col("group"))
-    return skew_join(wishes, crowds, ["target"], "left").select("node", "degree", new_group.alias("group"))
+    return skew_join(wishes, shuffled(crowds), ["target"], "left").select("node", "degree", new_group.alias("group"))
 
 
 def _divide(
@@ -91,12 +91,12 @@ def _divide(
 ) -> _Division | None:
     """The best grouping of a weighted graph's nodes that sweeps of moves find, if any beats leaving them apart."""
     degrees = links.groupBy("src").agg(F.sum("weight").alias("degree"))
-    outward = scratch.save(skew_join(links.where(F.col("src") != F.col("dst")), degrees, ["src"]))
+    outward = scratch.save(skew_join(links.where(F.col("src") != F.col("dst")), shuffled(degrees), ["src"]))
     nodes, best = degrees.select(F.col("src").alias("node"), "degree", F.col("src").alias("group")), None
     while True:
         for turn in islice(turns, 2):
             nodes = scratch.save(_grant(_wishes(outward, nodes, total_weight), total_weight, turn))
-        grouped = at_both_ends(links, nodes.select("node", "group")).groupBy("src_value", "dst_value")
+        grouped = at_both_ends(links, shuffled(nodes.select("node", "group"))).groupBy("src_value", "dst_value")
         contracted = scratch.save(grouped.agg(F.sum("weight")).toDF("src", "dst", "weight"))
         division = _Division(nodes, contracted, _modularity(contracted, total_weight))
         if division.modularity > to_beat:
@@ -127,5 +127,5 @@ def communities(network: Network) -> DataFrame:
     all sums are whole numbers, so the same graph always gives the same circles.
     """
     with Scratch(network.spark) as scratch:
-        merges = [level.nodes.select("node", "group") for level in _levels(network.edges, scratch)]
-        return name_groups(network.friend_counts, merges, "community")
+        merges = [shuffled(level.nodes.select("node", "group")) for level in _levels(network.edges, scratch)]
+        return name_groups(shuffled(network.friend_counts), merges, "community")

@@ -13,9 +13,11 @@ from shopreach.plans import erasure, stores
 from shopreach.quality.constraints import repeated_keys
 from shopreach.schemas import BIGINT, TABLES, extended
 from shopreach.session import changed_settings
+from shopreach.social.communities import communities
+from shopreach.social.network import Network
 from shopreach.sources.scratch import Scratch
 from tests.shops import A, client
-from tests.support import assert_rows, frame, rows_shuffled
+from tests.support import assert_rows, frame, physical_plan, rows_shuffled
 
 ROWS = 4_000
 
@@ -102,3 +104,12 @@ def test_only_rows_with_repeated_keys_are_compared(long_logs, scratch):
     repeated = repeated_keys({name: long_logs[name] for name in ("users", "messages")})
     assert_rows(repeated, [("messages", "0", 2, 1)])
     assert 0 < rows_shuffled(repeated) < ROWS / 10
+
+
+def test_no_sweep_for_communities_broadcasts_a_table(spark, monkeypatch):
+    pairs = frame(spark, "user_id_1 bigint, user_id_2 bigint", [(0, 1), (2, 3)])
+    network = Network({"users": spark.range(4).toDF("user_id"), "user_friends": pairs})
+    save, plans = Scratch.save, []
+    monkeypatch.setattr(Scratch, "save", lambda self, rows: plans.append(physical_plan(rows)) or save(self, rows))
+    assert_rows(communities(network).select("user_id", "community_id"), [(0, 0), (1, 0), (2, 2), (3, 2)])
+    assert plans and not any("Broadcast" in plan for plan in plans)
