@@ -28,7 +28,7 @@ from shopreach.sources.scratch import Scratch, output_folder
 
 def _cleaned_files(spark: SparkSession, data_dir: str, folder: str) -> str:
     cleaned_dir = child(folder, "cleaned")
-    cleaning.write_cleaned(spark, Shop(spark, data_dir).tables, cleaned_dir, with_pieces=False)
+    cleaning.write_cleaned(spark, Shop(spark, data_dir).tables, cleaned_dir, with_pieces=False, compressed=True)
     return cleaned_dir
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shopreach.sources.compression import TABLE_CODEC, write_table
 from shopreach.sources.filesystem import child, create_folder, exists, qualified, read_text, write_text
 from shopreach.sources.publishing import current, new_version, versions
 
@@ -119,7 +120,7 @@ class Namespace:
             self.publish(table, rows, arranged[1])
             return
         with new_version(self.spark, child(self.location, table)) as path:
-            rows.write.parquet(path)
+            write_table(rows, path)
         self.drop(table)
         self.declare(table, rows.schema, comment)
 
@@ -133,6 +134,7 @@ class Namespace:
             .drop("_bucket")
         )
         writer = gathered.write.bucketBy(layout.buckets, layout.bucket_by).sortBy(*layout.sort_by)
+        writer = writer.option("compression", TABLE_CODEC)
         successor = f"{table}_{uuid4().hex}"
         with new_version(self.spark, child(self.location, table)) as path:
             writer.partitionBy(*layout.partition_by).saveAsTable(self._full_name(successor), "parquet", path=path)

@@ -9,7 +9,7 @@ from shopreach.models.documents import COLLECTIONS
 from shopreach.models.graph import EDGE_SETS, VERTEX_SETS
 from shopreach.models.shop import Shop
 from shopreach.operators import ordered, sieve
-from shopreach.plans import erasure, stores
+from shopreach.plans import erasure, queries, stores
 from shopreach.quality.constraints import repeated_keys
 from shopreach.schemas import BIGINT, TABLES, extended
 from shopreach.session import changed_settings
@@ -113,3 +113,13 @@ def test_no_sweep_for_communities_broadcasts_a_table(spark, monkeypatch):
     monkeypatch.setattr(Scratch, "save", lambda self, rows: plans.append(physical_plan(rows)) or save(self, rows))
     assert_rows(communities(network).select("user_id", "community_id"), [(0, 0), (1, 0), (2, 2), (3, 2)])
     assert plans and not any("Broadcast" in plan for plan in plans)
+
+
+def file_kinds(folder):
+    return {file.name.partition(".")[2].removeprefix("c000.") for file in folder.rglob("part-*")}
+
+
+def test_cleaned_files_and_arranged_copies_are_compressed(spark, tiny_shop, tmp_path):
+    queries.indexed_warehouse_answers(spark, tiny_shop, str(tmp_path))
+    assert file_kinds(tmp_path / "cleaned") == {"csv.gz"}
+    assert file_kinds(tmp_path / "warehouse" / "messages_by_client_id") == {"zstd.parquet"}
