@@ -90,6 +90,12 @@ def located_lines(lines: DataFrame) -> DataFrame:
     return lines.select("_metadata.file_path", "_metadata.file_block_start", "value").toDF("file", "split", "line")
 
 
+def _in_fixed_tasks(rows: DataFrame) -> DataFrame:
+    """Rows that every query reads in the same tasks. Otherwise each cuts the files by the cluster's current size."""
+    spark = rows.sparkSession
+    return DataFrame(spark._jsparkSession.createDataFrame(rows._jdf.javaRDD(), rows._jdf.schema()), spark)
+
+
 def _header(splits: DataFrame) -> list[str]:
     headers = splits.where(F.isnotnull("header_line")).select(_fields(F.col("header_line"))).distinct().take(2)
     if len(headers) > 1:
@@ -162,16 +168,20 @@ def parse_lines(
     file: str | None = None,
     scratch: Scratch | None = None,
 ) -> DataFrame:
-    """Parse the :func:`located_lines` of whole files, once, into a table in ``scratch``. See :func:`read_csv`."""
+    """Parse the :func:`located_lines` of whole files, once, into a table in ``scratch``. See :func:`read_csv`.
+
+    The lines are read again rather than copied, so they must come straight from files that stay as they are.
+    """
+    lines = _in_fixed_tasks(lines.withColumn("row", _place_in_task()))
     with Scratch(lines.sparkSession) as working:
-        lines = working.save(lines.withColumn("row", _place_in_task()))
         splits = working.save(_splits(lines))
         names = columns(_header(splits)) if callable(columns) else columns
         if not names:
             return lines.sparkSession.range(0).select()
         wanted = {order: "number", file: "file"}
         further = [F.col(source).alias(name) for name, source in wanted.items() if name and name not in names]
-        return (scratch or Scratch(lines.sparkSession)).save(_cells(_records(lines, splits), names, types, *further))
+        cells = _cells(_records(lines, splits), names, types, *further)
+        return (scratch or Scratch(lines.sparkSession)).save(cells, compact=True)
 
 
 def read_csv(

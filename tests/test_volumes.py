@@ -15,6 +15,7 @@ from shopreach.schemas import BIGINT, TABLES, extended
 from shopreach.session import changed_settings
 from shopreach.social.communities import communities
 from shopreach.social.network import Network
+from shopreach.sources.csv_files import read_csv, write_csv
 from shopreach.sources.scratch import Scratch
 from tests.shops import A, client
 from tests.support import assert_rows, frame, physical_plan, rows_shuffled
@@ -123,3 +124,31 @@ def test_cleaned_files_and_arranged_copies_are_compressed(spark, tiny_shop, tmp_
     queries.indexed_warehouse_answers(spark, tiny_shop, str(tmp_path))
     assert file_kinds(tmp_path / "cleaned") == {"csv.gz"}
     assert file_kinds(tmp_path / "warehouse" / "messages_by_client_id") == {"zstd.parquet"}
+
+
+@pytest.fixture
+def saved_rows(monkeypatch):
+    """The number of rows in each scratch table that is saved."""
+    save, sizes = Scratch.save, []
+
+    def save_and_count(*arguments, **options):
+        saved = save(*arguments, **options)
+        sizes.append(saved.count())
+        return saved
+
+    monkeypatch.setattr(Scratch, "save", save_and_count)
+    return sizes
+
+
+@pytest.mark.parametrize("compressed", [False, True])
+def test_csv_lines_are_not_copied_even_if_the_split_size_changes(spark, tmp_path, monkeypatch, saved_rows, compressed):
+    written = spark.range(ROWS).withColumn("text", F.when(F.col("id") % 9 == 0, 'a\n"b"\nc').otherwise("d"))
+    write_csv(written, str(tmp_path / "out"), compressed=compressed)
+
+    def name_columns(header):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "128m")
+        return header
+
+    with changed_settings(spark, {"spark.sql.files.maxPartitionBytes": "5k"}):
+        assert_rows(read_csv(spark, str(tmp_path / "out"), written.schema, name_columns), written)
+    assert sum(saved_rows) < 1.1 * ROWS
