@@ -10,10 +10,12 @@ from shopreach.functions.identifiers import document_id
 from shopreach.functions.times import unwrap_time
 from shopreach.models.documents import COLLECTIONS
 from shopreach.operators.dedup import number_copies
+from shopreach.operators.sieve import Sieve, repeated_hashes
 from shopreach.plans.document_files import read_collections
 from shopreach.plans.layout import DAY, MONTH, publish_by_key
 from shopreach.schemas import TIME
 from shopreach.sources.catalog import Layout, Namespace, bucket_count
+from shopreach.sources.scratch import Scratch
 
 # The field that each collection stores as a real time rather than as text.
 TIME_FIELDS = {"events": "event_time", "messages": "sent_at"}
@@ -31,7 +33,11 @@ LOOKUP_KEYS = {
 def with_ids(documents: DataFrame) -> DataFrame:
     """Fill in each missing ``_id`` from the document's content and its number among identical documents."""
     generated = document_id(*documents.columns, "_copy")
-    return number_copies(documents, "_copy").withColumn("_id", F.coalesce("_id", generated)).drop("_copy")
+    content = [F.xxhash64(*documents.columns)]
+    repeats = Sieve(Scratch(documents.sparkSession), repeated_hashes(documents, content))
+    alike, single = repeats.split(documents, content)
+    numbered = number_copies(alike, "_copy").unionByName(single.withColumn("_copy", F.lit(1)))
+    return numbered.withColumn("_id", F.coalesce("_id", generated)).drop("_copy")
 
 
 def with_user_ids(users: DataFrame) -> DataFrame:

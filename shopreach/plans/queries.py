@@ -78,7 +78,7 @@ def load_document_store(spark: SparkSession, data_dir: str, output_dir: str | No
     """Export the collections, reload a document store from the files, and describe each stored collection."""
     folder = output_folder(spark, output_dir)
     json_dir = child(folder, "document_files")
-    document_files.export_collections(spark, Shop(spark, data_dir).documents, json_dir)
+    document_files.export_collections(spark, Shop(spark, data_dir).documents, json_dir, compressed=True)
     return load_store(json_dir, Namespace.at(spark, child(folder, "documents")))
 
 

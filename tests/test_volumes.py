@@ -10,6 +10,7 @@ from shopreach.models.graph import EDGE_SETS, VERTEX_SETS
 from shopreach.models.shop import Shop
 from shopreach.operators import ordered, sieve
 from shopreach.plans import erasure, queries, stores
+from shopreach.plans.document_store import with_ids
 from shopreach.quality.constraints import repeated_keys
 from shopreach.schemas import BIGINT, TABLES, extended
 from shopreach.session import changed_settings
@@ -18,7 +19,7 @@ from shopreach.social.network import Network
 from shopreach.sources.csv_files import read_csv, write_csv
 from shopreach.sources.scratch import Scratch
 from tests.shops import A, client
-from tests.support import assert_rows, frame, physical_plan, rows_shuffled
+from tests.support import assert_rows, expected_rows, frame, physical_plan, rows_shuffled
 
 ROWS = 4_000
 
@@ -152,3 +153,15 @@ def test_csv_lines_are_not_copied_even_if_the_split_size_changes(spark, tmp_path
     with changed_settings(spark, {"spark.sql.files.maxPartitionBytes": "5k"}):
         assert_rows(read_csv(spark, str(tmp_path / "out"), written.schema, name_columns), written)
     assert sum(saved_rows) < 1.1 * ROWS
+
+
+def test_the_document_store_is_loaded_from_compressed_files(spark, tiny_shop, tmp_path):
+    contents = queries.load_document_store(spark, tiny_shop, str(tmp_path))
+    assert_rows(contents, expected_rows("load_document_store", tiny_shop))
+    assert file_kinds(tmp_path) == {"json.gz", "zstd.parquet"}
+
+
+def test_only_identical_documents_are_shuffled_to_get_their_ids(spark):
+    documents = with_ids(spark.range(ROWS).selectExpr("string(NULL) AS _id", f"id % {ROWS - 3} AS user_id"))
+    assert documents.count() == documents.select("_id").distinct().count() == ROWS
+    assert 0 < rows_shuffled(documents) < ROWS / 10
