@@ -102,7 +102,7 @@ def restore_tables_from_documents(spark: SparkSession, data_dir: str, output_dir
     """Export the collections, restore the ten tables from the files, and count the rows that were lost or added."""
     shop = Shop(spark, data_dir)
     with Scratch(spark) as scratch:
-        document_files.export_collections(spark, shop.documents, scratch.folder)
+        document_files.export_collections(spark, shop.documents, scratch.folder, compressed=True)
         exported = document_files.read_collections(spark, scratch.folder)
         files = {name: [unquote(file) for file in documents.inputFiles()] for name, documents in exported.items()}
         restored = restoration.restore_tables(spark, files, output_folder(spark, output_dir))

@@ -15,6 +15,7 @@ from shopreach.models.documents import DEVICE_DEFAULTS
 from shopreach.models.relational import user_friends
 from shopreach.plans.document_files import read_listed_files
 from shopreach.schemas import CAMPAIGN, TABLES, TIME
+from shopreach.sources.compression import write_table
 from shopreach.sources.filesystem import child
 from shopreach.sources.publishing import new_version
 
@@ -54,7 +55,7 @@ def restore_tables(spark: SparkSession, files: Mapping[str, Sequence[str]], outp
     """Publish the ten tables together from the JSON files listed for each collection, and return them as stored."""
     tables = tables_from_documents(read_listed_files(spark, files))
     with new_version(spark, output_dir) as version:
-        side_by_side(spark, TABLES, lambda name: tables[name].write.parquet(child(version, name)))
+        side_by_side(spark, TABLES, lambda name: write_table(tables[name], child(version, name)))
     return {name: spark.read.schema(table.schema).parquet(child(version, name)) for name, table in TABLES.items()}
 
 

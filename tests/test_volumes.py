@@ -9,7 +9,7 @@ from shopreach.models.documents import COLLECTIONS
 from shopreach.models.graph import EDGE_SETS, VERTEX_SETS
 from shopreach.models.shop import Shop
 from shopreach.operators import ordered, sieve
-from shopreach.plans import erasure, queries, stores
+from shopreach.plans import erasure, queries, restoration, stores
 from shopreach.plans.document_store import with_ids
 from shopreach.quality.constraints import repeated_keys
 from shopreach.schemas import BIGINT, TABLES, extended
@@ -165,3 +165,11 @@ def test_only_identical_documents_are_shuffled_to_get_their_ids(spark):
     documents = with_ids(spark.range(ROWS).selectExpr("string(NULL) AS _id", f"id % {ROWS - 3} AS user_id"))
     assert documents.count() == documents.select("_id").distinct().count() == ROWS
     assert 0 < rows_shuffled(documents) < ROWS / 10
+
+
+def test_tables_are_restored_from_and_to_compressed_files(spark, tiny_shop, tmp_path, monkeypatch):
+    read, listed = restoration.read_listed_files, {}
+    monkeypatch.setattr(restoration, "read_listed_files", lambda _, files: listed.update(files) or read(spark, files))
+    queries.restore_tables_from_documents(spark, tiny_shop, str(tmp_path))
+    assert {file.rpartition(".")[2] for files in listed.values() for file in files} == {"gz"}
+    assert file_kinds(tmp_path) == {"zstd.parquet"}
