@@ -4,17 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopreach.frames import Frames, LazyFrames, row_counts, side_by_side, union_all
 from shopreach.functions.identifiers import exact_json
 from shopreach.functions.parsing import read_uuid
 from shopreach.operators.joins import skew_join
+from shopreach.operators.sieve import Sieve, repeated_hashes, unknown_hashes
 from shopreach.plans.cleaning import TableFiles, cleaned_files, read_tables
 from shopreach.quality.constraints import fail_on_any
 from shopreach.schemas import ROW_ORDER, TABLES, TEXT, Table, record
 from shopreach.sources.catalog import Namespace
+from shopreach.sources.compression import write_table
 from shopreach.sources.filesystem import (
     child,
     create_marker,
@@ -38,14 +40,32 @@ QUARANTINE_SCHEMA = record(table_name=TEXT, verdict=TEXT, content=TEXT)
 LOADS, _LOAD_ID, _EMPTIED, _APPENDED = "_loads", "id", "emptied", "appended"
 
 
+def _cell_verdict(table: Table) -> Column:
+    return F.coalesce(
+        *(F.when(F.isnull(column), NULL) for column in table.required),
+        *(F.when(F.isnotnull(column) & read_uuid(column).isNull(), TYPE) for column in table.uuids),
+    )
+
+
+def _sift(
+    rows: DataFrame, stored: DataFrame, table: Table, parent_keys: Frames, scratch: Scratch
+) -> tuple[DataFrame, DataFrame]:
+    """The rows that may break a constraint, among them all that share a key, and the rows that surely break none."""
+    keys = [[column] for column in table.parents]
+    hashes = [unknown_hashes(rows, column, parent_keys[parent]) for column, parent in table.parents.items()]
+    if key := list(table.key):
+        keys.append(key)
+        hashes.append(repeated_hashes(rows.select(key).union(stored.select(key)), key))
+    return Sieve(scratch, *hashes).split(rows, *keys, also=_cell_verdict(table).isNotNull())
+
+
 def _screen(rows: DataFrame, table: Table, parent_keys: Frames) -> DataFrame:
     """Give each row an id and the verdict that it earns on its own, null if it passes."""
     for column, parent in table.parents.items():
         present = parent_keys[parent].toDF(column).withColumn(f"_has_{column}", F.lit(True))
         rows = skew_join(rows, present, [column], "left")
     verdict = F.coalesce(
-        *(F.when(F.isnull(column), NULL) for column in table.required),
-        *(F.when(F.isnotnull(column) & read_uuid(column).isNull(), TYPE) for column in table.uuids),
+        _cell_verdict(table),
         *(F.when(F.isnotnull(column) & F.isnull(f"_has_{column}"), ORPHAN) for column in table.parents),
     )
     order = F.col(ROW_ORDER) if table.ordered else F.lit(0)
@@ -63,16 +83,21 @@ def _contested_keys(screened: DataFrame, stored: DataFrame, table: Table) -> Dat
 
 
 def _with_verdicts(tables: Frames, stored: Frames, scratch: Scratch) -> Frames:
-    """Every row with its final verdict. Asking for a table screens its parents first, so rejections cascade."""
+    """Every row with its final verdict. Asking for a table screens its parents first, so rejections cascade.
+
+    Only the rows in doubt are joined and copied. The tables are read several times to find those.
+    """
+    sound: dict[str, DataFrame] = {}
 
     def screen(name: str) -> DataFrame:
-        return scratch.save(_screen(tables[name], TABLES[name], parent_keys))
+        doubtful, sound[name] = _sift(tables[name], stored[name], TABLES[name], parent_keys, scratch)
+        return scratch.save(_screen(doubtful, TABLES[name], parent_keys), compact=True)
 
     def admitted_keys(name: str) -> DataFrame:
-        key = list(TABLES[name].key)
-        return screened[name].where(F.isnull("verdict")).select(key).union(stored[name].select(key)).distinct()
+        admitted = screened[name].where(F.isnull("verdict")), sound[name], stored[name]
+        return scratch.save(union_all(rows.select(*TABLES[name].key) for rows in admitted).distinct())
 
-    def decide(name: str) -> DataFrame:
+    def settle_doubts(name: str) -> DataFrame:
         table = TABLES[name]
         if not table.key:
             return screened[name]
@@ -81,6 +106,9 @@ def _with_verdicts(tables: Frames, stored: Frames, scratch: Scratch) -> Frames:
         joined = skew_join(screened[name], contested, table.key, "left")
         return joined.withColumn("verdict", F.coalesce("verdict", F.when(lost, DUPLICATE)))
 
+    def decide(name: str) -> DataFrame:
+        return settle_doubts(name).unionByName(sound[name].select(TABLES[name].columns), allowMissingColumns=True)
+
     screened = LazyFrames.loading(TABLES, screen)
     parent_keys = LazyFrames.loading(TABLES, admitted_keys)
     return LazyFrames.loading(TABLES, decide)
@@ -150,7 +178,7 @@ def load_tables(
         additions = {name: checked[name].where(F.isnull("verdict")).select(TABLES[name].columns) for name in TABLES}
         additions[QUARANTINE] = rejected
         with new_version(spark, child(warehouse.location, LOADS), kind=FULL if replace else CHANGE) as path:
-            side_by_side(spark, additions, lambda name: additions[name].write.parquet(child(path, name)))
+            side_by_side(spark, additions, lambda name: write_table(additions[name], child(path, name)))
             write_text(spark, child(path, _LOAD_ID), load_id)
     complete_staged_load(warehouse)
 

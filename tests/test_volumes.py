@@ -11,11 +11,13 @@ from shopreach.models.shop import Shop
 from shopreach.operators import ordered, sieve
 from shopreach.plans import erasure, queries, restoration, stores
 from shopreach.plans.document_store import with_ids
+from shopreach.plans.warehouse import load_tables, warehouse_contents
 from shopreach.quality.constraints import repeated_keys
 from shopreach.schemas import BIGINT, TABLES, extended
 from shopreach.session import changed_settings
 from shopreach.social.communities import communities
 from shopreach.social.network import Network
+from shopreach.sources.catalog import Namespace
 from shopreach.sources.csv_files import read_csv, write_csv
 from shopreach.sources.scratch import Scratch
 from tests.shops import A, client
@@ -173,3 +175,11 @@ def test_tables_are_restored_from_and_to_compressed_files(spark, tiny_shop, tmp_
     queries.restore_tables_from_documents(spark, tiny_shop, str(tmp_path))
     assert {file.rpartition(".")[2] for files in listed.values() for file in files} == {"gz"}
     assert file_kinds(tmp_path) == {"zstd.parquet"}
+
+
+def test_the_warehouse_copies_only_the_rows_in_doubt(spark, long_logs, saved_rows, tmp_path):
+    warehouse = Namespace.at(spark, str(tmp_path))
+    load_tables(long_logs, "first", warehouse)
+    logs = [row for row in warehouse_contents(warehouse).collect() if row.table_name in ("messages", "events")]
+    assert_rows(logs, [("messages", ROWS - 2, 0, 0, 1, 1), ("events", ROWS - 2, 1, 0, 1, 0)])
+    assert sum(saved_rows) < ROWS / 10
