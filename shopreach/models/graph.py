@@ -15,6 +15,7 @@ from shopreach.models.relational import current_attributes, first_messages, firs
 from shopreach.operators.dedup import first_per_key
 from shopreach.operators.joins import both_directions, keep_known
 from shopreach.operators.merge import update_matched
+from shopreach.operators.sieve import Sieve, repeated_hashes, unknown_hashes
 from shopreach.schemas import (
     BIGINT,
     BULK_FIELDS,
@@ -64,8 +65,12 @@ EDGE_ENDS = {
 }
 
 
+def _ends(rows: DataFrame, src: Column | str, dst: str) -> DataFrame:
+    return rows.select(src, dst).toDF("src", "dst").where(F.isnotnull("src") & F.isnotnull("dst"))
+
+
 def _links(rows: DataFrame, src: Column | str, dst: str) -> DataFrame:
-    return rows.select(src, dst).toDF("src", "dst").where(F.isnotnull("src") & F.isnotnull("dst")).distinct()
+    return _ends(rows, src, dst).distinct()
 
 
 def product_vertices(products: DataFrame) -> DataFrame:
@@ -106,11 +111,14 @@ def sent_message_edges(messages: DataFrame, campaigns: DataFrame) -> DataFrame:
     return keep_known(_links(messages, "campaign_type_id", "message_id"), "src", campaigns, "campaign_type_id")
 
 
+def _event_edges(events: DataFrame) -> DataFrame:
+    edges = events.where(F.isnotnull("product_id")).withColumnsRenamed({"user_id": "src", "product_id": "dst"})
+    return edges.withColumn("price", F.col("price").cast(NUMBER)).select(EDGE_SETS["PERFORMED_EVENT"].fieldNames())
+
+
 def performed_event_edges(events: DataFrame, users: DataFrame) -> DataFrame:
     """From known users to products, one edge per event. The row order tells identical edges apart."""
-    edges = events.where(F.isnotnull("product_id")).withColumnsRenamed({"user_id": "src", "product_id": "dst"})
-    priced = edges.withColumn("price", F.col("price").cast(NUMBER)).select(EDGE_SETS["PERFORMED_EVENT"].fieldNames())
-    return keep_known(priced, "src", users, "user_id")
+    return keep_known(_event_edges(events), "src", users, "user_id")
 
 
 def property_graph(tables: Frames) -> Frames:
@@ -134,6 +142,29 @@ def property_graph(tables: Frames) -> Frames:
     )
 
 
+def sifted_graph(tables: Frames, scratch: Scratch) -> Frames:
+    """The sets of :func:`property_graph` for a job that needs them all. They last as long as ``scratch``.
+
+    The logs are sifted once, so only rows that may repeat a message or lack an end are shuffled for each set.
+    """
+    messages, events, key = tables["messages"].where(F.isnotnull("message_id")), tables["events"], ["message_id"]
+    unlisted = unknown_hashes(messages, CAMPAIGN, tables["campaigns"].select(CAMPAIGN))
+    strangers = unknown_hashes(events, "user_id", tables["users"].select("user_id"))
+    doubtful = dict(tables)
+    message_sieve = Sieve(scratch, repeated_hashes(messages, key), unlisted)
+    doubtful["messages"], sound_messages = message_sieve.split(messages, key, [CAMPAIGN])
+    doubtful["events"], sound_events = Sieve(scratch, strangers).split(events, ["user_id"], also=F.isnull("user_id"))
+    sound = {
+        "Message": sound_messages.select(VERTEX_SETS["Message"].fieldNames()),
+        "SENT_MESSAGE": _ends(sound_messages, CAMPAIGN, "message_id"),
+        "DEVICE_RECEIVED": _ends(sound_messages, "client_id", "message_id"),
+        "USER_RECEIVED": _ends(sound_messages, client_user(), "message_id"),
+        "PERFORMED_EVENT": _event_edges(sound_events),
+    }
+    checked = property_graph(doubtful)
+    return {name: sound[name].unionByName(rows) if name in sound else rows for name, rows in checked.items()}
+
+
 def delivery_graph(tables: Frames, scratch: Scratch) -> Frames:
     """Just the sets on the path ``Campaign -> Message <- User``, from a single pass over the message log.
 

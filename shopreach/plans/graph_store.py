@@ -10,9 +10,10 @@ from shopreach.models.graph import (
     EDGE_SETS,
     VERTEX_SETS,
     bare_campaign_vertices,
-    property_graph,
     set_campaign_properties,
+    sifted_graph,
 )
+from shopreach.operators.sieve import possible_repeats
 from shopreach.plans.cleaning import read_cleaned
 from shopreach.quality.constraints import fail_on_any
 from shopreach.sources.filesystem import child, exists
@@ -35,13 +36,14 @@ def read_graph(spark: SparkSession, graph_dir: str) -> Frames:
     return LazyFrames.loading([*VERTEX_SETS, *EDGE_SETS], lambda name: stored_set(spark, graph_dir, name).read())
 
 
-def repeated_vertex_keys(graph: Frames) -> DataFrame:
+def repeated_vertex_keys(graph: Frames, scratch: Scratch | None = None) -> DataFrame:
     """Keys that several vertices of one set share. A sound graph has none."""
     keys = union_all(
         graph[name].select(F.lit(name).alias("set_name"), F.col(schema[0].name).cast("string").alias("key_value"))
         for name, schema in VERTEX_SETS.items()
     )
-    return keys.groupBy("set_name", "key_value").count().where(F.col("count") > 1)
+    suspects = possible_repeats(keys, keys.columns, scratch or Scratch(keys.sparkSession))
+    return suspects.groupBy("set_name", "key_value").count().where(F.col("count") > 1)
 
 
 def graph_contents(graph: Frames) -> DataFrame:
@@ -56,7 +58,6 @@ def add_to_graph(spark: SparkSession, tables: Frames, graph_dir: str) -> DataFra
     Each set changes all at once and only by what is absent, so an edge never lacks an end, and a load that was
     stopped anywhere is completed by running it again.
     """
-    graph = property_graph(tables)
 
     def insert(name: str) -> None:
         target = stored_set(spark, graph_dir, name)
@@ -66,9 +67,11 @@ def add_to_graph(spark: SparkSession, tables: Frames, graph_dir: str) -> DataFra
         target.insert_absent(bare_campaign_vertices(tables["campaigns"]))
         target.replace(set_campaign_properties(target.read(), tables["bulk_attributes"], tables["subject_attributes"]))
 
-    side_by_side(spark, VERTEX_SETS, insert)
-    fail_on_any(repeated_vertex_keys(read_graph(spark, graph_dir)), "vertex keys are repeated")
-    side_by_side(spark, EDGE_SETS, insert)
+    with Scratch(spark) as scratch:
+        graph = sifted_graph(side_by_side(spark, tables, lambda name: tables[name]), scratch)
+        side_by_side(spark, VERTEX_SETS, insert)
+        fail_on_any(repeated_vertex_keys(read_graph(spark, graph_dir), scratch), "vertex keys are repeated")
+        side_by_side(spark, EDGE_SETS, insert)
     return graph_contents(read_graph(spark, graph_dir))
 
 

@@ -16,6 +16,7 @@ from shopreach.frames import small_frame
 from shopreach.operators.dedup import last_per_key
 from shopreach.operators.merge import absent_rows
 from shopreach.schemas import BIGINT, FLAG, INT, extended
+from shopreach.sources.compression import write_table
 from shopreach.sources.publishing import CHANGE, FULL, SINCE, Version, live_versions, new_version, next_number, versions
 
 # After this many upserts they are folded into a full version, which bounds the work of a read.
@@ -64,7 +65,7 @@ class VersionedTable:
             if (version.number, version.kind) == (number, kind):
                 return version.path
         with new_version(self.spark, self.folder, number, kind) as path:
-            self._arranged(rows).write.parquet(path)
+            write_table(self._arranged(rows), path)
         return path
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shopreach.frames import small_frame, union_all
 from shopreach.functions.identifiers import packed_key, unpacked_key
 from shopreach.models.documents import COLLECTIONS
-from shopreach.models.graph import EDGE_SETS, VERTEX_SETS
+from shopreach.models.graph import EDGE_SETS, VERTEX_SETS, property_graph, sifted_graph
 from shopreach.models.shop import Shop
 from shopreach.operators import ordered, sieve
 from shopreach.plans import erasure, queries, restoration, stores
@@ -183,3 +183,10 @@ def test_the_warehouse_copies_only_the_rows_in_doubt(spark, long_logs, saved_row
     logs = [row for row in warehouse_contents(warehouse).collect() if row.table_name in ("messages", "events")]
     assert_rows(logs, [("messages", ROWS - 2, 0, 0, 1, 1), ("events", ROWS - 2, 1, 0, 1, 0)])
     assert sum(saved_rows) < ROWS / 10
+
+
+def test_the_sifted_graph_is_the_same_without_shuffling_the_logs(long_logs, scratch):
+    plain, sifted = property_graph(long_logs), sifted_graph(long_logs, scratch)
+    for name in ("Message", "SENT_MESSAGE", "DEVICE_RECEIVED", "USER_RECEIVED", "PERFORMED_EVENT"):
+        assert_rows(sifted[name], plain[name])
+        assert rows_shuffled(sifted[name]) < rows_shuffled(plain[name]) / 10
