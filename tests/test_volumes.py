@@ -84,7 +84,7 @@ def test_the_stores_are_filled_without_a_copy_of_the_logs(spark, tiny_shop, tmp_
 def long_logs(spark):
     """Many messages and events. Message 0 comes twice, a row of each log is an orphan, and an event has no user."""
     rows = {
-        "users": spark.sql(f"SELECT {A} AS user_id"),
+        "users": spark.range(A, A + 2).toDF("user_id"),
         "user_devices": spark.sql(f"SELECT {A} AS user_id, {client(A)} AS client_id"),
         "campaigns": spark.sql("SELECT 'bulk_1' campaign_type_id, 1 campaign_id, 'bulk' campaign_type, 'sms' channel"),
         "messages": spark.range(ROWS).selectExpr(
